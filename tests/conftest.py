@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_export
+from tests.support import NO_BROADCAST, export, settings
 from zonelake import Database, Lake, ReadStore
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,3 +44,19 @@ def database(spark):
 @pytest.fixture
 def store(database):
     return ReadStore(database)
+
+
+@pytest.fixture(scope="session")
+def exports(data_dir, tmp_path_factory):
+    return {
+        "sample": str(data_dir / "sf0.01"),
+        "awkward": awkward_export(tmp_path_factory.mktemp("awkward")),
+        "empty": export(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def source_dir(request, spark, exports):
+    """Each export in turn. The awkward one is joined without broadcasts, as large tables are."""
+    with settings(spark, NO_BROADCAST if request.param == "awkward" else {}):
+        yield exports[request.param]

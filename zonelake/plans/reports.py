@@ -25,9 +25,9 @@ PRODUCT_TOTALS = Table(
 REPORT_TO_DATE = Table(CURATED, "drug_report_to_date", DRUG_REPORT.schema, key=PRODUCT)
 
 
-def product_totals(claims: DataFrame) -> DataFrame:
+def product_totals(claims: DataFrame, *also_by: str) -> DataFrame:
     """Claims and cost per product of the cleansed claims, listed or not, null names included."""
-    return claims.groupBy(*PRODUCT).agg(*totals("total_claims", "total_drug_cost"))
+    return claims.groupBy(*PRODUCT, *also_by).agg(*totals("total_claims", "total_drug_cost"))
 
 
 def label_products(product_rows: DataFrame, drugs: DataFrame) -> DataFrame:

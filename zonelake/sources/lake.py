@@ -103,10 +103,19 @@ class Lake:
             return 0
         return self.stage(table, frame, day, files=files, write_id=write_id).commit([day])
 
-    def replace_days(self, table: Table, frame: DataFrame, days: Iterable[date] = ()) -> int:
+    def replace_days(
+        self,
+        table: Table,
+        frame: DataFrame,
+        days: Iterable[date] = (),
+        *,
+        write_id: str | None = None,
+    ) -> int:
         """Replace the days that the rows' date columns name, and ``days`` even if they get none."""
         _require_dated(table)
-        staged = self.stage(table, frame)
+        if write_id and self.has_write(table, write_id):
+            return 0
+        staged = self.stage(table, frame, write_id=write_id)
         return staged.commit(sorted({*days, *staged.days()}))
 
     def replace(self, table: Table, frame: DataFrame) -> int:
