@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import cost_per_claim, row_count, totals
 from zonelake.operators.lookup import Lookup
-from zonelake.operators.selection import share_of, value_at_rank
+from zonelake.operators.selection import OrderStatistic, share_of
 from zonelake.plans.cleanse import priced_claims
 from zonelake.tables import PRODUCT
 
@@ -16,17 +16,16 @@ QUANTILE_ACCURACY = 1000
 
 
 def cost_outliers(raw_claims: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """The rows whose cost per claim is above ``factor`` times their product's exact lower median."""
+    """The rows whose cost per claim is above ``factor`` times their product's exact median.
+
+    Of an even number of costs, the median is the lower of the middle two.
+    """
     priced = priced_claims(raw_claims, "id").select(
         "id", "presc_id", *PRODUCT, cost_per_claim().alias("cost_per_claim")
     )
-    medians = value_at_rank(priced, PRODUCT, "cost_per_claim", share_of(1, 2), identity=["id"])
-    return (
-        Lookup(medians.drop("n_rows"), PRODUCT)
-        .join(priced, "inner", ["id"])
-        .where(F.col("cost_per_claim") > factor * F.col("cutoff"))
-        .select(*priced.columns, F.col("cutoff").alias("median_cost_per_claim"))
-    )
+    median = OrderStatistic(PRODUCT, "cost_per_claim", share_of(1, 2), identity=["id"])
+    outliers = median.filter(priced, lambda cost, cutoff: cost > factor * cutoff)
+    return outliers.select(*priced.columns, F.col("cutoff").alias("median_cost_per_claim"))
 
 
 def cost_quantiles(raw_claims: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from zonelake.functions import folded_or_null, row_count, totals
 from zonelake.operators.components import COMPONENT, connected_components
 from zonelake.operators.lookup import Lookup
 from zonelake.operators.neighbours import nearest_sets
-from zonelake.operators.selection import share_of, value_at_rank
+from zonelake.operators.selection import OrderStatistic, share_of
 from zonelake.plans.cleanse import ADDRESS, clean_claims, current_prescribers, drug_catalog
 from zonelake.tables import PRODUCT
 from zonelake.workspace import checkpoint
@@ -52,13 +52,9 @@ def high_prescribers(
         )
         .where(F.col(class_claims).isNotNull())
     )
-    thresholds = value_at_rank(prescribers, ["presc_specialty"], class_claims, share_of(9, 10))
-    return (
-        Lookup(thresholds, ["presc_specialty"])
-        .join(prescribers, "inner")
-        .where(F.col(class_claims) >= F.col("cutoff"))
-        .withColumnsRenamed({"n_rows": "n_peers", "cutoff": "threshold"})
-    )
+    threshold = OrderStatistic(["presc_specialty"], class_claims, share_of(9, 10), ["presc_id"])
+    highest = threshold.filter(prescribers, lambda claims, cutoff: claims >= cutoff)
+    return highest.withColumnsRenamed({"n_rows": "n_peers", "cutoff": "threshold"})
 
 
 def practice_networks(raw_prescriber: DataFrame) -> DataFrame:

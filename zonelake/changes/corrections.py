@@ -7,6 +7,8 @@ rows, which suits a stream. Deleted rows stay stored, flagged, and every row rem
 change, so neither redelivery nor the order of delivery matters.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from zonelake.functions import folder_date, on_days, row_count
 from zonelake.operators.latest import latest_rows
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.lake import Lake
-from zonelake.sources.upkeep import store_by_insertion_day
 from zonelake.tables import (
     BIGINT,
     BOOLEAN,
@@ -56,14 +57,14 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return winners.select(F.col("row_id").alias("id"), change.alias("change"))
 
 
-def store_claims(lake: Lake, raw_claims: DataFrame) -> int:
-    """Make the days of these claim rows, still uncorrected, part of the correctable copy."""
+def store_claims(lake: Lake, raw_claims: DataFrame, load_date: date) -> int:
+    """Make one day's load of claims, still uncorrected, that day of the correctable copy."""
     uncorrected = {
         "change_id": F.lit(None).cast(BIGINT),
         "changed_at": F.lit(None).cast(TIMESTAMP),
         "is_deleted": F.lit(False),
     }
-    return store_by_insertion_day(lake, CORRECTED_CLAIMS, raw_claims.withColumns(uncorrected))
+    return lake.replace_day(CORRECTED_CLAIMS, raw_claims.withColumns(uncorrected), load_date)
 
 
 def merge_changes(lake: Lake, changes: DataFrame) -> int:
@@ -75,7 +76,8 @@ def merge_changes(lake: Lake, changes: DataFrame) -> int:
     days = [day for (day,) in altered.select(folder_date()).distinct().collect()]
     if days:
         touched = winners.join(stored.where(on_days(days)), identity=["id"])
-        lake.replace_days(CORRECTED_CLAIMS, _applied(touched))
+        days_are_mixed = len(days) > 1 and not winners.is_small
+        lake.replace_days(CORRECTED_CLAIMS, _applied(touched), regroup=days_are_mixed)
     return len(days)
 
 

@@ -36,11 +36,13 @@ def claims_as_of_prescriber(spark: SparkSession, source_dir: str) -> DataFrame:
     return prescribers.claims_with_listing(*tables)
 
 
-def claims_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def claims_apply_changes(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Store the claims and merge all updates and deletes into them. Returns the stored claims."""
     raw_claims, changes = read_tables(spark, source_dir, RAW_CLAIMS, RAW_CHANGES)
     lake = Lake.scratch(spark)
-    corrections.store_claims(lake, raw_claims)
+    corrections.store_claims(lake, raw_claims, run_date)
     corrections.merge_changes(lake, changes)
     return corrections.current_claims(lake)
 

@@ -26,7 +26,7 @@ class Lookup:
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
         self.table, n_bytes = measured(checkpoint, table, F.sum(F.lit(0) + row_bytes))
         self.is_empty = n_bytes is None
-        self._is_small = (n_bytes or 0) <= _broadcast_limit(table.sparkSession)
+        self.is_small = (n_bytes or 0) <= _broadcast_limit(table.sparkSession)
         self._keys = list(keys)
         self._null_safe = null_safe
 
@@ -35,15 +35,16 @@ class Lookup:
     ) -> DataFrame:
         """A left, inner, semi or anti join of ``rows`` with the table on its keys.
 
-        ``identity`` names columns that tell the rows of one key apart; all columns by default.
-        Looking for hot keys reads ``rows`` twice more, so store them first if they are costly.
+        ``identity`` names columns that tell the rows apart; all columns by default. Unless those
+        are the keys, so that none can be hot, joining a large table first counts and samples
+        ``rows``. Store them beforehand if they are costly to compute.
         """
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         keys, identity = self._keys, identity or rows.columns
-        if self._is_small:
+        if self.is_small:
             return self._join(rows, F.broadcast(self.table), keys, how)
-        hot = find_hot_keys(rows, keys, identity)
+        hot = None if set(identity) <= set(keys) else find_hot_keys(rows, keys, identity)
         if hot is None:
             return self._join(rows, self.table.hint("merge"), keys, how)
 
@@ -72,7 +73,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def with_single_row(frame: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a frame of at most one row, such as a grand total, to every row."""
-    return frame.withColumns({name: single.select(name).scalar() for name in single.columns})
+    row = single.select(F.struct("*")).scalar()
+    return frame.withColumn("_single", row).select(*frame.columns, "_single.*")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -1,56 +1,99 @@
-"""Exact medians and other order statistics of groups too large to sort in one task."""
+"""Exact medians and other order statistics of groups too large to sort in one task.
+
+The input is read twice. The first pass counts each group's rows in bands of values, which shows the
+band that holds the wanted position. The second sets aside the rows of that band. A band that is
+still large is divided again, using only the rows set aside. Nothing but counts is ever shuffled.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
 from zonelake.operators.lookup import Lookup, with_single_row
+from zonelake.workspace import measured, save
+
+BANDS = 16_384
+# The first bands know nothing of the values' range, so each is this much wider than the one before.
+FIRST_BAND_GROWTH = 1.05
+
 
-BANDS = 4096
+def share_of(numerator: int, denominator: int) -> Callable[[Column], Column]:
+    """The rank ``ceil(n * numerator / denominator)``, in integer arithmetic."""
+    return lambda n: F.call_function("div", n * numerator + (denominator - 1), F.lit(denominator))
 
 
-def value_at_rank(
-    frame: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    rank: Callable[[Column], Column],
-    *,
-    identity: Sequence[str] | None = None,
-    bands: int = BANDS,
-) -> DataFrame:
-    """Each group's size ``n_rows`` and its ``cutoff``: the number at position ``rank(n_rows)``.
+@dataclass(frozen=True)
+class OrderStatistic:
+    """A group's ``cutoff``: its ``value`` at position ``rank(n_rows)``, ascending from 1.
 
-    Positions ascend from 1, null is a key like any other, and values must be finite and not null.
-    Each pass counts the rows in ``bands`` equal parts of the range known to hold the answer and
-    keeps the part that still does. Only those counts are shuffled. Once every range is down to
-    ``bands`` rows or to one value, a last pass counts the values themselves.
+    Groups are formed by ``keys`` (none: one group), null being a key like any other. Values must be
+    finite and not null. ``identity`` names columns that tell rows apart; all columns by default.
     """
-    number, low, high = F.col(value), F.col("_low"), F.col("_high")
-    extent = [row_count().alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
-    through = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_low"))
-    is_wide = (F.col("_size") > bands) & (low.cast("double") < high.cast("double"))
-
-    ranges = frame.groupBy(*keys).agg(*extent)
-    ranges = ranges.withColumns({"n_rows": F.col("_size"), "_rank": rank(F.col("_size"))})
-    narrowing = True
-    while narrowing:
-        known = Lookup(ranges, keys, null_safe=True)
-        narrowing = not known.table.where(is_wide).isEmpty()
-        rows = known.join(frame, "inner", identity) if keys else with_single_row(frame, known.table)
-        band = F.width_bucket(number, low, high, bands) if narrowing else number
-        ranges = (
-            rows.where(number.between(low, high))
-            .groupBy(*keys, "n_rows", "_rank", band.alias("_band"))
-            .agg(*extent)
-            .withColumn("_rank", F.col("_rank") - (through - F.col("_size")))
-            .where(F.col("_rank").between(1, F.col("_size")))
-            .drop("_band")
+
+    keys: Sequence[str]
+    value: str
+    rank: Callable[[Column], Column]
+    identity: Sequence[str] | None = None
+    bands: int = BANDS
+
+    def of(self, frame: DataFrame) -> DataFrame:
+        """One row per group, with its ``n_rows`` and ``cutoff``."""
+        return self._search(frame, also_keep=F.lit(False))[0]
+
+    def filter(self, frame: DataFrame, wanted: Callable[[Column, Column], Column]) -> DataFrame:
+        """The rows for which ``wanted(value, cutoff)`` holds, with ``n_rows`` and ``cutoff``.
+
+        ``wanted`` must be a comparison: true for all cutoffs up to some point, or from some point.
+        The second pass can then set aside every row that may qualify, and no third is needed.
+        """
+        value = F.col(self.value)
+        may_qualify = wanted(value, F.col("_low")) | wanted(value, F.col("_high"))
+        cutoffs, candidates = self._search(frame, may_qualify)
+        qualified = self._joined(candidates, cutoffs).where(wanted(value, F.col("cutoff")))
+        return qualified.select(*frame.columns, "n_rows", "cutoff")
+
+    def _search(self, frame: DataFrame, also_keep: Column) -> tuple[DataFrame, DataFrame]:
+        """The cutoffs, and the rows that the second pass set aside."""
+        value, low, high = F.col(self.value), F.col("_low"), F.col("_high")
+        in_band = value.between(low, high)
+        is_large = (F.col("_size") > self.bands) & (low.cast("double") < high.cast("double"))
+
+        def set_aside(rows: DataFrame, band: Column, keep: Column) -> tuple[DataFrame, bool]:
+            placed = self._joined(rows.select(frame.columns), self._band_at_rank(rows, band))
+            return measured(save, placed.where(keep), F.bool_or(is_large))
+
+        magnitude = F.log(FIRST_BAND_GROWTH, 1 + F.abs(value.cast("double")))
+        whole = frame.withColumns({"n_rows": F.lit(None).cast("long"), "_below": F.lit(0)})
+        candidates, any_large = set_aside(
+            whole, F.floor(F.signum(value) * magnitude), in_band | also_keep
         )
-    return ranges.select(*keys, "n_rows", low.alias("cutoff"))
+        rows = candidates.where(in_band)
+        while any_large:
+            rows, any_large = set_aside(rows, F.width_bucket(value, low, high, self.bands), in_band)
+        cutoffs = self._band_at_rank(rows, value).select(*self.keys, "n_rows", low.alias("cutoff"))
+        return cutoffs, candidates.select(frame.columns)
 
+    def _band_at_rank(self, rows: DataFrame, band: Column) -> DataFrame:
+        """Per group, the band with the wanted position: its size, ends and the rows below it."""
+        group = Window.partitionBy(*self.keys)
+        size, below = F.col("_size"), F.col("_below")
+        return (
+            rows.groupBy(*self.keys, "n_rows", "_below", band.alias("_band"))
+            .agg(
+                row_count().alias("_size"),
+                F.min(self.value).alias("_low"),
+                F.max(self.value).alias("_high"),
+            )
+            .withColumn("_below", below + F.sum(size).over(group.orderBy("_band")) - size)
+            .withColumn("n_rows", F.coalesce("n_rows", F.sum(size).over(group)))
+            .where(self.rank(F.col("n_rows")).between(below + 1, below + size))
+            .drop("_band")
+        )
 
-def share_of(numerator: int, denominator: int) -> Callable[[Column], Column]:
-    """The rank ``ceil(n * numerator / denominator)``, in integer arithmetic."""
-    return lambda n: F.call_function("div", n * numerator + (denominator - 1), F.lit(denominator))
+    def _joined(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        if not self.keys:
+            return with_single_row(rows, per_group)
+        return Lookup(per_group, self.keys, null_safe=True).join(rows, "inner", self.identity)

@@ -26,7 +26,6 @@ from zonelake.tables import (
     DATE_COLUMNS,
     DRUG_REPORT,
     INT,
-    PRESCRIBER_REPORT,
     RAW_CLAIMS,
     RAW_DRUG,
     RAW_PRESCRIBER,
@@ -145,28 +144,27 @@ def ingest_all_sources(
 
 def clean_drug(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Cleanse the drug listings into one labelled row per product. Returns the cleansed table."""
-    return _land_and_cleanse(ParquetSource(spark, source_dir), stages.CLEANSE_DRUGS, run_date)
+    return _run_stage(ParquetSource(spark, source_dir), stages.CLEANSE_DRUGS, run_date)
 
 
 def clean_prescriber(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Cleanse the prescriber listings into number, type and place. Returns the cleansed table."""
-    return _land_and_cleanse(ParquetSource(spark, source_dir), stages.CLEANSE_PRESCRIBERS, run_date)
+    return _run_stage(ParquetSource(spark, source_dir), stages.CLEANSE_PRESCRIBERS, run_date)
 
 
 def clean_prescriber_drug(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Cleanse the claims, dropping those without a specialty. Returns the cleansed table."""
-    return _land_and_cleanse(ParquetSource(spark, source_dir), stages.CLEANSE_CLAIMS, run_date)
+    return _run_stage(ParquetSource(spark, source_dir), stages.CLEANSE_CLAIMS, run_date)
 
 
 def claims_union_layouts(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Cleanse the current and the earlier release into one table. Returns that table's day."""
-    source, lake = ParquetSource(spark, source_dir), Lake.scratch(spark)
-    stages.CLEANSE_ALL_LAYOUTS.run_on_source(source, lake, run_date)
-    return lake.read_day(cleanse.ALL_CLAIMS, run_date)
+    stored = _run_stage(ParquetSource(spark, source_dir), stages.CLEANSE_ALL_LAYOUTS, run_date)
+    return stored.drop(*DATE_COLUMNS)
 
 
 def drug_claims_by_drug(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,9 +184,7 @@ def drug_report(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE)
 
 def prescriber_report(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build the 20-column prescriber report from the detail release. Returns the curated table."""
-    lake = Lake.scratch(spark)
-    stages.REPORT_PRESCRIBERS.run_on_source(ParquetSource(spark, source_dir), lake, run_date)
-    return lake.read(PRESCRIBER_REPORT)
+    return _run_stage(ParquetSource(spark, source_dir), stages.REPORT_PRESCRIBERS, run_date)
 
 
 def drug_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,11 +231,10 @@ def _load_weekly(source: ParquetSource, last_run: date, n_runs: int) -> Lake:
     return lake
 
 
-def _land_and_cleanse(source: ParquetSource, stage: stages.Stage, run_date: date) -> DataFrame:
+def _run_stage(source: ParquetSource, stage: stages.Stage, run_date: date) -> DataFrame:
+    """Run one stage with the exports as the run day's raw rows, and read its table back."""
     lake = Lake.scratch(source.spark)
-    for raw in stage.inputs:
-        ingest(source, lake, raw, run_date, files=None)
-    stage.run(lake, run_date)
+    stage.run_on_source(source, lake, run_date)
     return lake.read(stage.output)
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.operators.lookup import Lookup
-from zonelake.operators.selection import share_of, value_at_rank
+from zonelake.operators.selection import OrderStatistic, share_of
 
 STRATUM = "presc_state_code"
 
@@ -20,11 +19,7 @@ def audit_sample(raw_claims: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     rows = raw_claims.withColumnRenamed("prscrbr_state_abrvtn", STRATUM).select(
         *columns, F.xxhash64(F.lit(seed), "id").alias("lot")
     )
-    strata = value_at_rank(rows, [STRATUM], "lot", quota, identity=["id"])
+    last_winner = OrderStatistic([STRATUM], "lot", quota, identity=["id"])
+    drawn = last_winner.filter(rows, lambda lot, cutoff: lot <= cutoff)
     size = F.col("n_rows")
-    return (
-        Lookup(strata, [STRATUM], null_safe=True)
-        .join(rows, "inner", ["id"])
-        .where(F.col("lot") <= F.col("cutoff"))
-        .select(*columns, size.alias("stratum_rows"), (size / quota(size)).alias("weight"))
-    )
+    return drawn.select(*columns, size.alias("stratum_rows"), (size / quota(size)).alias("weight"))

@@ -81,27 +81,21 @@ class Lake:
         frame: DataFrame,
         day: date | None = None,
         *,
-        files: int | None = None,
         write_id: str | None = None,
+        **layout,
     ) -> int:
         """Add rows to ``day``, or else to the days that their date columns name."""
         if write_id and self.has_write(table, write_id):
             return 0
-        return self.stage(table, frame, day, files=files, write_id=write_id).commit()
+        return self.stage(table, frame, day, write_id=write_id, **layout).commit()
 
     def replace_day(
-        self,
-        table: Table,
-        frame: DataFrame,
-        day: date,
-        *,
-        files: int | None = None,
-        write_id: str | None = None,
+        self, table: Table, frame: DataFrame, day: date, *, write_id: str | None = None, **layout
     ) -> int:
-        """Make ``frame`` the content of one day, in ``files`` files if given. Other days stay."""
+        """Make ``frame`` the content of one day. Other days stay."""
         if write_id and self.has_write(table, write_id):
             return 0
-        return self.stage(table, frame, day, files=files, write_id=write_id).commit([day])
+        return self.stage(table, frame, day, write_id=write_id, **layout).commit([day])
 
     def replace_days(
         self,
@@ -110,17 +104,18 @@ class Lake:
         days: Iterable[date] = (),
         *,
         write_id: str | None = None,
+        **layout,
     ) -> int:
         """Replace the days that the rows' date columns name, and ``days`` even if they get none."""
         _require_dated(table)
         if write_id and self.has_write(table, write_id):
             return 0
-        staged = self.stage(table, frame, write_id=write_id)
+        staged = self.stage(table, frame, write_id=write_id, **layout)
         return staged.commit(sorted({*days, *staged.days()}))
 
-    def replace(self, table: Table, frame: DataFrame) -> int:
+    def replace(self, table: Table, frame: DataFrame, **layout) -> int:
         """Make ``frame`` the content of the whole table."""
-        return self.stage(table, frame).commit([ALL_DAYS])
+        return self.stage(table, frame, **layout).commit([ALL_DAYS])
 
     def stage(
         self,
@@ -128,24 +123,42 @@ class Lake:
         frame: DataFrame,
         day: date | None = None,
         *,
-        files: int | None = None,
         write_id: str | None = None,
+        files: int | None = None,
+        rows_per_file: int | None = None,
+        regroup: bool = True,
     ) -> "StagedWrite":
-        """The first half of every write: put the rows beside the table, where no reader looks."""
+        """The first half of every write: put the rows beside the table, where no reader looks.
+
+        The last three options are the ``layout`` that all writes take. By default each task writes
+        one file. ``files`` shuffles the rows to that many tasks, and ``rows_per_file`` makes a task
+        start a new file after that many rows. Rows of several days are first brought together by
+        day, unless ``regroup`` is off because they were read that way.
+        """
         if day is not None:
             _require_dated(table)
+        if files is not None and files < 1:
+            raise ValueError(f"cannot write {files} files")
         partition_by = DATE_COLUMNS if table.dated and day is None else ()
         table.check(StructType([field for field in frame.schema if field.name not in partition_by]))
 
+        frame = frame.select(*table.columns, *partition_by)
+        if files is not None:
+            frame = frame.repartition(files, *table.key)
+        elif partition_by and regroup:
+            # This gathers each day's rows into few files, yet splits a large day over many tasks.
+            frame = frame.hint("rebalance", *map(F.col, partition_by))
+
         folder, write_id = self._folder(table), write_id or uuid.uuid4().hex
         attempt = folder.new_attempt(write_id)
-        output = folder.output_root(attempt) + _part(day)
-        _, n_rows = measured(
-            lambda rows: rows.write.partitionBy(*partition_by).parquet(output),
-            _arranged(table, frame, partition_by, files),
-            row_count(),
-        )
-        # Spark leaves a file even for no rows. Going on without it keeps an empty day free of files.
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+
+        def write(rows: DataFrame) -> None:
+            writer = rows.write.options(**options).partitionBy(*partition_by)
+            writer.parquet(folder.output_root(attempt) + _part(day))
+
+        _, n_rows = measured(write, frame, row_count())
+        # Spark leaves a file even for no rows. Going on without it keeps an empty day empty.
         return StagedWrite(folder, attempt if n_rows else folder.new_attempt(write_id), n_rows)
 
     def _folder(self, table: Table) -> StagedFolder:
@@ -190,19 +203,6 @@ def _require_dated(table: Table) -> None:
         raise ValueError(f"{table} is not stored by day")
 
 
-def _arranged(
-    table: Table, frame: DataFrame, partition_by: Sequence[str], files: int | None
-) -> DataFrame:
-    """Rows in the declared column order, spread over the tasks that will each write a file."""
-    frame = frame.select(*table.columns, *partition_by)
-    if files is not None:
-        if files < 1:
-            raise ValueError(f"cannot write {files} files")
-        return frame.repartition(files, *table.key)
-    # Rebalancing gathers each day's rows into few files, yet splits a large day over many tasks.
-    return frame.hint("rebalance", *map(F.col, partition_by)) if partition_by else frame
-
-
 def _part(day: date | None) -> str:
     return "" if day is ALL_DAYS else f"/year={day.year}/month={day.month}/day={day.day}"
 

@@ -80,11 +80,15 @@ def cleanse_claims(feed: Feed, lake: Lake) -> StreamingQuery:
 
 
 def maintain_drug_catalog(feed: Feed, lake: Lake) -> StreamingQuery:
-    """Keep one labelled row per product, from the highest-id listing that has arrived."""
-    return feed.start(
-        clean_drugs(feed.read(RAW_DRUG), "listing_id"),
-        lambda batch, _: upsert(lake, LIVE_DRUGS, batch, version="listing_id"),
-    )
+    """Keep one labelled row per product, from the highest-id listing that has arrived.
+
+    The stored table remembers each product's highest id, so the stream needs no state of its own.
+    """
+
+    def merge(listings: DataFrame, _write_id: str) -> None:
+        upsert(lake, LIVE_DRUGS, clean_drugs(listings, "listing_id"), version="listing_id")
+
+    return feed.start(feed.read(RAW_DRUG), merge)
 
 
 def maintain_drug_report(feed: Feed, lake: Lake, drugs: DataFrame) -> StreamingQuery:
