@@ -42,7 +42,8 @@ def awkward_export(folder, seed=0):
         numbers, times = ids(n), sorted(INSTANTS)
         for index, number in enumerate(numbers):
             due = times[index * len(times) // len(numbers)]
-            yield {"id": number, "inserted_at": max(due, pick(times)) if rng.random() < 0.2 else due}
+            arrival = max(due, pick(times)) if rng.random() < 0.2 else due
+            yield {"id": number, "inserted_at": arrival}
 
     def person():
         return {
@@ -92,6 +93,9 @@ def awkward_export(folder, seed=0):
             "total_drug_cost": pick(COSTS),
             "total_claim_count_ge65": pick([None, pick(COUNTS)]),
             "ge65_suppress_flag": pick([None, "", "*", "#", "* "]),
+            "bene_count": pick(COUNTS),
+            "bene_count_ge65": pick([None, pick(COUNTS)]),
+            "bene_count_ge65_suppress_flag": pick([None, "*"]),
         }
         for _ in range(300)
     ]

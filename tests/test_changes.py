@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import permutations
 
@@ -33,8 +33,8 @@ def test_a_failed_merge_leaves_the_previous_table(spark, lake):
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
-    cities = [None, None, "Port", None]
-    rows = [prescriber(n, prscrbr_city=c, inserted_at=NOON + n * HOUR) for n, c in enumerate(cities)]
+    cities = enumerate([None, None, "Port", None])
+    rows = [prescriber(n, prscrbr_city=city, inserted_at=NOON + n * HOUR) for n, city in cities]
     overruled = prescriber(-1, prscrbr_city="Never", inserted_at=NOON + HOUR)
     versions = listing_history(frame(spark, RAW_PRESCRIBER, [*rows, overruled]))
     assert bag(versions.select("version", "presc_city", "valid_from", "valid_to")) == bag(
@@ -51,7 +51,7 @@ def test_changes_give_the_same_claims_in_any_order_and_by_either_way(spark, lake
     earlier = [change(1, 1, "D"), change(2, 2, tot_clms=5), change(3, 99, tot_clms=1)]
     later = [change(4, 1, tot_clms=None), change(0, 2, "D", changed_at=NOON + HOUR)]
     batches = (earlier, later) if ways < ways[::-1] else (later, earlier)
-    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, map(claim, [1, 2, 3])))
+    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, map(claim, [1, 2, 3])), NOON.date())
     for way, batch in zip(ways, batches, strict=True):
         apply = corrections.log_changes if way == "log" else corrections.merge_changes
         apply(lake, frame(spark, RAW_CHANGES, batch * 2))
@@ -60,8 +60,8 @@ def test_changes_give_the_same_claims_in_any_order_and_by_either_way(spark, lake
 
 
 def test_a_merge_rewrites_only_the_days_it_alters(spark, lake):
-    rows = [claim(1), claim(2, inserted_at=datetime(2024, 1, 1))]
-    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, rows))
+    for number, day in ((1, NOON.date()), (2, date(2024, 1, 1))):
+        corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(number)]), day)
     untouched = bag(lake.data_files(corrections.CORRECTED_CLAIMS, date(2024, 1, 1)))
     changes = frame(spark, RAW_CHANGES, [change(1, 1, "D"), change(2, 2, "X")])
     assert [corrections.merge_changes(lake, changes) for _ in range(2)] == [1, 0]
@@ -69,6 +69,15 @@ def test_a_merge_rewrites_only_the_days_it_alters(spark, lake):
     assert column(corrections.current_claims(lake), "id") == [2]
 
 
+def test_a_logged_change_waits_for_its_row_and_is_stored_by_the_next_merge(spark, lake):
+    corrections.log_changes(lake, frame(spark, RAW_CHANGES, [change(1, 2, "D")]))
+    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]), NOON.date())
+    assert column(corrections.merged_claims(lake), "id") == [1, 2]
+    assert column(corrections.current_claims(lake), "id") == [1]
+    corrections.merge_changes(lake, lake.read(RAW_CHANGES))
+    assert column(corrections.merged_claims(lake), "id") == [1]
+
+
 def test_the_report_follows_changes_across_repeated_merges(spark, lake):
     names = ["emptied", "deleted", "revived"]
     claims = frame(spark, RAW_CLAIMS, [claim(n, gnrc_name=name) for n, name in enumerate(names)])

@@ -18,7 +18,8 @@ TEXTS = [None, "", " ", "a", "a ", "A", "Ünï😀", "it's", "x" * 40_000]
 
 
 def report(spark, rows):
-    values = [(brand, "generic", n, Decimal("1234567890123456.78"), "Antibiotic") for brand, n in rows]
+    cost = Decimal("1234567890123456.78")
+    values = [(brand, "generic", n, cost, "Antibiotic") for brand, n in rows]
     return small_frame(spark, values, DRUG_REPORT.schema)
 
 
@@ -51,6 +52,17 @@ def test_the_database_itself_leaves_out_ids_up_to_the_mark(database, listings):
     assert database.read(RAW_PRESCRIBER, above=2**63 - 1).isEmpty()
 
 
+def test_all_connections_share_a_limited_read(spark, database):
+    database.write(frame(spark, RAW_PRESCRIBER, []), "prescriber", "error")
+    assert database.read_first(RAW_PRESCRIBER, 40).isEmpty()
+    listings = frame(spark, RAW_PRESCRIBER, map(prescriber, range(999)))
+    database.write(listings, "prescriber", "append")
+    first = replace(database, connections=4).read_first(RAW_PRESCRIBER, 40)
+    assert column(first, "id") == list(range(40))
+    sizes = column(first.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and max(sizes) <= 12
+
+
 def test_a_subquery_can_be_split_on_a_column_with_nulls(database, listings):
     subquery = '(SELECT NULLIF("id", 0) AS "n" FROM prescriber WHERE "id" BETWEEN 0 AND 51) small'
     assert bag(database.scan(subquery, split_on="n")) == bag([[None], [1], [2], [50], [51]])

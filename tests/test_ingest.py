@@ -1,12 +1,15 @@
 from datetime import date
+from itertools import count, islice
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, claim, column, export, frame, physical_plan
+from tests.support import arrow_table, bag, claim, column, export, frame, physical_plan
 from zonelake import ParquetSource, SchemaMismatch
 from zonelake.plans import ingest as ingestion
-from zonelake.plans.ingest import ingest, largest_id, repair_late_rows, smallest_ids
-from zonelake.tables import RAW_CLAIMS, RAW_DRUG
+from zonelake.plans.ingest import ingest, largest_id, loaded_rows
+from zonelake.plans.repair import compare_with_source, repair_late_rows
+from zonelake.tables import RAW_CLAIMS, RAW_DETAIL, RAW_DRUG
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
 
@@ -43,14 +46,14 @@ def test_a_limited_load_and_the_next_make_a_full_load(lake, source_with):
     assert bag(lake.read(RAW_CLAIMS).select(RAW_CLAIMS.columns)) == bag(source.read(RAW_CLAIMS))
 
 
-def test_the_limit_and_the_mark_reach_the_scan_as_filters(source_with):
+def test_the_limit_and_the_mark_reach_the_scan_as_filters(lake, source_with):
     source = source_with([5, 1, 9])
-    plan = physical_plan(smallest_ids(source.read(RAW_CLAIMS), 2))
+    plan = physical_plan(source.read_first(RAW_CLAIMS, 2))
     assert "LessThanOrEqual(id,5)" in plan and "Exchange" not in plan
     assert "GreaterThan(id,5)" in physical_plan(source.read(RAW_CLAIMS, above=5))
-    assert smallest_ids(source.read(RAW_CLAIMS), 3).count() == 3
+    assert source.read_first(RAW_CLAIMS, 3).count() == 3
     with pytest.raises(ValueError):
-        smallest_ids(source.read(RAW_CLAIMS), 0)
+        ingest(source, lake, RAW_CLAIMS, MONDAY, limit=0)
 
 
 def test_unfinished_output_neither_shows_nor_moves_the_mark(spark, lake, source_with):
@@ -70,6 +73,49 @@ def test_repair_adds_late_rows_once_and_does_not_lower_the_mark(lake, source_wit
     assert column(lake.read(RAW_CLAIMS), "id") == [1, 3, 5]
 
 
+def test_repair_tells_apart_ids_at_the_ends_of_a_bitmap_word(lake, source_with):
+    stored, late = [-64, 0, 62, 64, 2**63 - 1], [-(2**63), -65, -1, 63, 127, 2**63 - 2]
+    ingest(source_with(stored), lake, RAW_CLAIMS, MONDAY)
+    repair_late_rows(source_with(stored + late), lake, RAW_CLAIMS, TUESDAY)
+    assert column(lake.read_day(RAW_CLAIMS, TUESDAY), "id") == late
+
+
+def test_the_comparison_finds_missing_surplus_and_altered_rows(spark, lake, tmp_path):
+    stored = [claim(-1), claim(0), claim(4), claim(8, prscrbr_first_name="Bo")]
+    offered = [claim(-1), claim(0), claim(3), claim(8, prscrbr_last_org_name="Bo")]
+    lake.append(RAW_CLAIMS, frame(spark, RAW_CLAIMS, stored), MONDAY)
+    source = ParquetSource(spark, export(tmp_path / "source", prescriber_drug=offered))
+    assert bag(compare_with_source(source, lake, RAW_CLAIMS, range_bits=2)) == bag(
+        [
+            (-4, -1, 1, 1, "equal"),
+            (0, 3, 2, 1, "rows_missing"),
+            (4, 7, 0, 1, "rows_surplus"),
+            (8, 11, 1, 1, "content_differs"),
+        ]
+    )
+
+
+def test_a_table_without_ids_is_stored_as_one_snapshot_a_day(spark, lake, tmp_path):
+    for numbers, day in [([1], MONDAY), ([1, 1], MONDAY), ([2], WEDNESDAY)]:
+        folder = export(tmp_path / "source", prescriber_detail=[{"npi": n} for n in numbers])
+        assert ingest(ParquetSource(spark, folder), lake, RAW_DETAIL, day).mode == "full"
+    assert loaded_rows(lake, RAW_DETAIL, date(2024, 3, 3)).isEmpty()
+    assert column(loaded_rows(lake, RAW_DETAIL, TUESDAY), "npi") == [1, 1]
+    assert column(loaded_rows(lake, RAW_DETAIL, WEDNESDAY), "npi") == [2]
+
+
+@pytest.mark.parametrize("sizes", [[700, 301, 5], 8 * [100]], ids=["few pieces", "many pieces"])
+def test_a_load_has_the_target_number_of_files(spark, lake, tmp_path, sizes):
+    folder, ids = tmp_path / "prescriber_drug.parquet", count()
+    folder.mkdir()
+    for number, size in enumerate(sizes):
+        rows = arrow_table(RAW_CLAIMS, map(claim, islice(ids, size)))
+        pq.write_table(rows, folder / f"{number}.parquet")
+    ingest(ParquetSource(spark, str(tmp_path)), lake, RAW_CLAIMS, MONDAY, files=4)
+    assert lake.data_files(RAW_CLAIMS).count() == 4
+    assert column(lake.read(RAW_CLAIMS), "id") == list(range(sum(sizes)))
+
+
 def test_the_file_target_gives_way_for_a_large_load(lake, source_with, monkeypatch):
     ingest(source_with(range(1000)), lake, RAW_CLAIMS, MONDAY)
     assert lake.data_files(RAW_CLAIMS, MONDAY).count() == 20

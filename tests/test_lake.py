@@ -24,7 +24,7 @@ def files_below(folder):
 
 
 def failing(rows):
-    return rows.select(F.when(F.col("id") < 50, F.col("id")).otherwise(F.raise_error("lost"))).toDF("id")
+    return rows.selectExpr("if(id < 50, id, raise_error('lost')) AS id")
 
 
 def test_days_are_plain_parquet_in_unpadded_folders(spark, lake):
@@ -124,7 +124,8 @@ def test_writes_check_the_declared_schema(spark, lake, columns, problem):
 
 def test_a_write_id_takes_effect_once(spark, lake):
     assert not lake.has_write(NUMBERS, "batch-1")
-    assert [lake.append(NUMBERS, spark.range(2), MONDAY, write_id="batch-1") for _ in "ab"] == [2, 0]
+    for n_rows in (2, 0):
+        assert lake.append(NUMBERS, spark.range(2), MONDAY, write_id="batch-1") == n_rows
     assert lake.has_write(NUMBERS, "batch-1") and lake.read(NUMBERS).count() == 2
     with pytest.raises(ValueError):
         lake.append(NUMBERS, spark.range(2), MONDAY, write_id="../elsewhere")
@@ -199,6 +200,7 @@ def test_zone_inventory_counts_the_insertion_days(spark, source_dir):
     assert tuple(found.pop("state_city"))[1:] == (0, None, None, 0)
     assert sorted(found) == ["drug", "prescriber", "prescriber_drug"]
     for name, row in found.items():
-        days = f"SELECT count(DISTINCT d), min(d), max(d) FROM (SELECT inserted_at::DATE d FROM {name})"
+        arrivals = f"SELECT DISTINCT inserted_at::DATE AS d FROM {name}"
+        days = f"SELECT count(d), min(d), max(d) FROM ({arrivals})"
         assert [tuple(row)[1:4]] == run_sql(source_dir, days)[1]
         assert row.n_files >= row.n_days

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, claim, drug, frame, run_sql
+from tests.support import bag, claim, column, drug, frame, run_sql
 from zonelake.models import queries
 from zonelake.models.anomalies import anomaly_scores
 from zonelake.models.cost import estimate_costs
@@ -36,9 +36,10 @@ def with_held_out(raw_claims, name, value):
 
 def test_every_prescriber_gets_a_specialty_seen_in_training(spark, source_dir):
     sql = """
-    SELECT prscrbr_npi, first(prscrbr_type ORDER BY n DESC, prscrbr_type) FILTER (prscrbr_type <> '') k,
-           CASE WHEN k IS NULL THEN 'unlabelled' WHEN prscrbr_npi % 5 = 0 THEN 'test' ELSE 'train' END
-    FROM (SELECT prscrbr_npi, prscrbr_type, count(*) n FROM prescriber_drug GROUP BY 1, 2) GROUP BY 1
+    SELECT npi, first(kind ORDER BY n DESC, kind) FILTER (kind <> '') AS known,
+           CASE WHEN known IS NULL THEN 'unlabelled' WHEN npi % 5 = 0 THEN 'test' ELSE 'train' END
+    FROM (SELECT prscrbr_npi npi, prscrbr_type kind, count(*) n FROM prescriber_drug GROUP BY 1, 2)
+    GROUP BY 1
     """
     rows = queries.specialty_imputation(spark, source_dir).collect()
     assert bag([row[:3] for row in rows]) == bag(run_sql(source_dir, sql)[1])
@@ -72,7 +73,7 @@ def test_every_row_gets_a_finite_positive_cost(spark, source_dir):
 def test_costs_of_held_out_rows_halve_the_error_of_the_median(raw_claims):
     rows = estimate_costs(raw_claims).orderBy("id").collect()
     median = statistics.median(float(row.tot_drug_cst) for row in rows if row.split == "train")
-    held_out = [(float(row.tot_drug_cst), row.predicted_cost) for row in rows if row.split == "test"]
+    held_out = [(float(cost), predicted) for _, cost, split, predicted in rows if split == "test"]
     error = statistics.mean(abs(math.log(predicted / cost)) for cost, predicted in held_out)
     assert error <= statistics.mean(abs(math.log(median / cost)) for cost, _ in held_out) / 2
 
@@ -91,7 +92,7 @@ def test_one_incomplete_training_row_is_enough(spark):
     bare = {"brnd_name": None, "gnrc_name": None, "tot_clms": None, "tot_day_suply": None}
     rows = frame(spark, RAW_CLAIMS, [claim(1, **bare), claim(2, prscrbr_npi=5, prscrbr_type="x")])
     assert {row.predicted_specialty for row in impute_specialties(rows).collect()} == {"Dentistry"}
-    assert [row.predicted_cost for row in estimate_costs(rows).collect()] == pytest.approx([1.25] * 2)
+    assert column(estimate_costs(rows), "predicted_cost") == pytest.approx([1.25] * 2)
 
 
 def test_every_prescriber_gets_one_of_eight_segments(spark, source_dir):
@@ -125,7 +126,9 @@ def test_equal_profiles_share_a_segment(spark):
 
 
 def test_every_prescriber_with_claims_gets_a_finite_score(spark, source_dir):
-    sql = "SELECT DISTINCT prscrbr_npi FROM prescriber_drug WHERE gnrc_name NOT NULL AND tot_clms > 0"
+    sql = """
+    SELECT DISTINCT prscrbr_npi FROM prescriber_drug WHERE gnrc_name NOT NULL AND tot_clms > 0
+    """
     rows = queries.prescriber_anomaly_scores(spark, source_dir).collect()
     assert bag([row[:1] for row in rows]) == bag(run_sql(source_dir, sql)[1])
     assert all(0 <= row.anomaly_score < math.inf for row in rows)

@@ -3,13 +3,14 @@ import statistics
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
+from functools import cache
 from itertools import combinations
 
 import pytest
 
 from tests.support import bag, claim, column, drug, edit_distance, frame, prescriber, run_sql
 from zonelake import SchemaMismatch
-from zonelake.plans.sql import LATEST_PRESCRIBER_LISTINGS
+from zonelake.plans.sql import CLEANSED_DRUGS, LATEST_PRESCRIBER_LISTINGS, PRODUCT_TOTALS
 from zonelake.quality import audit, claims, queries
 from zonelake.quality.products import match_product_names
 from zonelake.quality.sampling import audit_sample
@@ -69,11 +70,14 @@ def test_every_row_is_accepted_or_quarantined_once(spark, lake):
     assert bag(accepted.union(rejected.drop("reasons"))) == bag(raw)
 
 
-def test_name_matching_equals_comparing_all_products(spark, source_dir):
+@cache
+def nearest_products(source_dir):
+    """Each unlisted product with its match and distance, from comparing it with all listed ones."""
     products = "SELECT brnd_name, gnrc_name FROM {} WHERE brnd_name || gnrc_name IS NOT NULL"
     listed = Counter(run_sql(source_dir, products.format("drug"))[1])
+    claimed = set(run_sql(source_dir, products.format("prescriber_drug"))[1])
     expected = []
-    for brand, generic in set(run_sql(source_dir, products.format("prescriber_drug"))[1]) - set(listed):
+    for brand, generic in claimed - set(listed):
         options = (
             (first + near(fold(generic), fold(other[1])), -n, *other)
             for other, n in listed.items()
@@ -81,7 +85,31 @@ def test_name_matching_equals_comparing_all_products(spark, source_dir):
         )
         distance, _, *match = min(options, default=(3, 0))
         expected.append((brand, generic, *([*match, distance] if distance <= 2 else [None] * 3)))
-    assert bag(queries.drug_name_matching(spark, source_dir)) == bag(expected)
+    return expected
+
+
+def test_name_matching_equals_comparing_all_products(spark, source_dir):
+    assert bag(queries.drug_name_matching(spark, source_dir)) == bag(nearest_products(source_dir))
+
+
+def test_the_respelt_report_credits_each_spelling_to_its_match(spark, source_dir):
+    def total(amounts):
+        known = [amount for amount in amounts if amount is not None]
+        return sum(known) if known else None
+
+    matches = {row[:2]: row[2:4] for row in nearest_products(source_dir)}
+    labels = {row[:2]: row[2] for row in run_sql(source_dir, CLEANSED_DRUGS)[1]}
+    credited = defaultdict(list)
+    for brand, generic, n_claims, cost in run_sql(source_dir, PRODUCT_TOTALS)[1]:
+        product = matches.get((brand, generic), (brand, generic))
+        if None not in product:
+            is_respelt = product != (brand, generic)
+            credited[product].append((n_claims, cost, is_respelt, cost if is_respelt else None))
+    expected = [
+        (*product, *map(total, zip(*rows, strict=True)), labels[product])
+        for product, rows in credited.items()
+    ]
+    assert bag(queries.drug_report_respelt(spark, source_dir)) == bag(expected)
 
 
 def test_letters_cannot_slip_from_one_name_into_the_other(spark):

@@ -108,7 +108,7 @@ def test_a_row_counts_in_its_own_hour_however_late_and_in_any_time_zone(spark, l
 
 
 def test_an_older_update_does_not_bring_a_deleted_row_back(spark, lake, deliver):
-    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]))
+    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]), NOON.date())
     deletion = change(1, 1, "D")
     deliver(jobs.apply_changes, RAW_CHANGES, [deletion])
     assert column(corrections.current_claims(lake), "id") == [2]

@@ -29,14 +29,14 @@ def cost_outliers(raw_claims: DataFrame, factor: float = OUTLIER_FACTOR) -> Data
 
 
 def cost_quantiles(raw_claims: DataFrame) -> DataFrame:
-    """Estimated quantiles of cost per claim for each product, from one pass of mergeable sketches."""
+    """Each product's estimated quantiles of cost per claim, from mergeable sketches."""
     estimates = F.percentile_approx(cost_per_claim(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     named = (estimates[index].alias(name) for index, name in enumerate(QUANTILES))
     return priced_claims(raw_claims).groupBy(*PRODUCT).agg(row_count().alias("n_rows"), *named)
 
 
 def expected_costs(raw_claims: DataFrame) -> DataFrame:
-    """Each prescriber's cost beside what the same claims would cost at the products' mean prices."""
+    """Each prescriber's cost beside that of the same claims at the products' mean prices."""
     priced = priced_claims(raw_claims, "id")
     price = F.sum("total_drug_cost").cast("double") / F.sum("total_claims")
     return (

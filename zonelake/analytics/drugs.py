@@ -15,10 +15,11 @@ from zonelake.plans.cleanse import (
     drug_listings,
     named_products,
 )
-from zonelake.plans.reports import product_totals
+from zonelake.plans.reports import drug_report_of_raw, product_totals
 from zonelake.tables import DRUG_REPORT, PRODUCT
-from zonelake.workspace import checkpoint
+from zonelake.workspace import checkpoint, save
 
+LAYOUTS = ("earlier", "current")
 MIN_SHARED_PRESCRIBERS = 20
 
 # The earlier release hides a count of 1 to 10, and flags whose count was that small.
@@ -50,9 +51,9 @@ def dashboard_cube(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
     return cube.select("rollup_level", *dimensions, "n_prescribers", "total_claims", "total_cost")
 
 
-def cost_pareto(report: DataFrame) -> DataFrame:
+def cost_pareto(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
     """The drug report's products with a cost, costliest first, with running cost and share."""
-    cost = F.col("total_cost")
+    report, cost = drug_report_of_raw(raw_claims, raw_drug), F.col("total_cost")
     costly = checkpoint(report.where(cost > 0).withColumn("descending_cost", -cost))
     ranked = OrderedGroups(costly, [], ["descending_cost", *PRODUCT]).scan(
         costly, n_before=sum_before(F.lit(1)), cost_before=sum_before(cost)
@@ -91,7 +92,7 @@ def generic_savings(raw_claims: DataFrame) -> DataFrame:
         .agg(*sums)
         .dropna(subset=["unbranded_days", "branded_days"])
         .withColumn("cost_if_unbranded", repriced / F.col("unbranded_days"))
-        .withColumn("price_ratio", F.col("branded_cost").cast("double") / F.col("cost_if_unbranded"))
+        .withColumn("price_ratio", F.col("branded_cost") / F.col("cost_if_unbranded"))
     )
 
 
@@ -132,13 +133,9 @@ def release_comparison(raw_claims: DataFrame, raw_detail: DataFrame) -> DataFram
 
     The releases spell names in different case, so case and outer spaces are ignored.
     """
-    figures, presence = {}, []
-    for layout in ("earlier", "current"):
-        applies = F.col("layout") == layout
-        figures[f"{layout}_claims"] = F.sum(F.when(applies, F.col("total_claims")))
-        figures[f"{layout}_cost"] = money_total(F.when(applies, F.col("total_drug_cost")))
-        presence.append(F.bool_or(applies).alias(layout))
-    earlier, current = F.col("earlier"), F.col("current")
+    figures = _release_totals()
+    presence = (F.bool_or(F.col("layout") == layout).alias(layout) for layout in LAYOUTS)
+    earlier, current = map(F.col, LAYOUTS)
     return (
         clean_all_layouts(raw_claims, raw_detail)
         .where(F.col("drug").isNotNull())
@@ -154,9 +151,31 @@ def release_comparison(raw_claims: DataFrame, raw_detail: DataFrame) -> DataFram
     )
 
 
-def co_prescribed(raw_claims: DataFrame, min_prescribers: int = MIN_SHARED_PRESCRIBERS) -> DataFrame:
+def cost_change(raw_claims: DataFrame, raw_detail: DataFrame) -> DataFrame:
+    """Per generic name in both releases, its change in cost split into volume and price.
+
+    ``volume_effect`` is the change in claims at the earlier cost per claim, and ``price_effect`` is
+    the rest. Only rows with claims and cost above zero count; case and outer spaces are ignored.
+    """
+    earlier_price = F.col("earlier_cost").cast("double") / F.col("earlier_claims")
+    more_claims = F.col("current_claims") - F.col("earlier_claims")
+    return (
+        clean_all_layouts(raw_claims, raw_detail)
+        .where("drug IS NOT NULL AND total_claims > 0 AND total_drug_cost > 0")
+        .groupBy(folded("drug").alias("drug"))
+        .agg(*(total.alias(name) for name, total in _release_totals().items()))
+        .dropna()
+        .withColumn("cost_change", F.col("current_cost") - F.col("earlier_cost"))
+        .withColumn("volume_effect", more_claims * earlier_price)
+        .withColumn("price_effect", F.col("cost_change") - F.col("volume_effect"))
+    )
+
+
+def co_prescribed(
+    raw_claims: DataFrame, min_prescribers: int = MIN_SHARED_PRESCRIBERS
+) -> DataFrame:
     """Pairs of generic names that share enough prescribers; ``lift`` is 1 if only by chance."""
-    prescribed = checkpoint(clean_claims(raw_claims).select("presc_id", "drug").dropna().distinct())
+    prescribed = save(clean_claims(raw_claims).select("presc_id", "drug").dropna().distinct())
     pairs = frequent_pairs(prescribed, "presc_id", "drug", min_prescribers)
     everyone = prescribed.agg(F.count_distinct("presc_id").cast("double").alias("n_all"))
     lift = F.col("n_both") * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))
@@ -173,13 +192,14 @@ def families(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
 
     A family is named after its first generic name and comes with its size and total cost.
     """
-    listed = drug_listings(raw_drug).select(*PRODUCT).where("drug_brand_name <> '' AND drug <> ''")
-    products = checkpoint(
-        listed.distinct().join(product_totals(clean_claims(raw_claims)), list(PRODUCT), "left")
+    listed = drug_catalog(raw_drug).where("drug_brand_name <> '' AND drug <> ''")
+    products = checkpoint(listed.select(*PRODUCT, "listing_id"))
+    names = products.unpivot("listing_id", list(PRODUCT), "kind", "name")
+    components = connected_components(names, "listing_id", ["kind", "name"])
+    spending = product_totals(clean_claims(raw_claims))
+    grouped = checkpoint(
+        products.join(components, "listing_id").join(spending, list(PRODUCT), "left")
     )
-    # Products of one generic name always belong together, so it is enough to connect those names.
-    components = Lookup(connected_components(products, "drug", ["drug_brand_name"]), ["drug"])
-    grouped = components.join(products)
     described = grouped.groupBy(COMPONENT).agg(
         F.min("drug").alias("family"),
         row_count().alias("family_size"),
@@ -187,3 +207,13 @@ def families(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
     )
     with_family = Lookup(described, [COMPONENT]).join(grouped)
     return with_family.select(*PRODUCT, "family", "family_size", "family_cost")
+
+
+def _release_totals() -> dict[str, Column]:
+    """``<layout>_claims`` and ``<layout>_cost`` of a group with rows of both releases."""
+    figures = {}
+    for layout in LAYOUTS:
+        applies = F.col("layout") == layout
+        figures[f"{layout}_claims"] = F.sum(F.when(applies, F.col("total_claims")))
+        figures[f"{layout}_cost"] = money_total(F.when(applies, F.col("total_drug_cost")))
+    return figures

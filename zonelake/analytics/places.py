@@ -57,7 +57,7 @@ def top_prescribers(raw_claims: DataFrame, n: int = 5) -> DataFrame:
 
 
 def drug_class_rates(raw_claims: DataFrame, raw_drug: DataFrame, towns: DataFrame) -> DataFrame:
-    """Per state: all claims, those of each drug class, and antibiotic claims per 1,000 residents."""
+    """Per state: all claims, those of each drug class, and antibiotic ones per 1,000 residents."""
 
     def claims_where(applies: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(applies, F.col("n_claims"))))
@@ -83,7 +83,7 @@ def drug_class_rates(raw_claims: DataFrame, raw_drug: DataFrame, towns: DataFram
 
 
 def city_report(raw_claims: DataFrame, raw_prescriber: DataFrame, towns: DataFrame) -> DataFrame:
-    """Per city of a prescriber's latest listing: prescribers, claims, cost, residents, postal codes.
+    """Per city: the prescribers last listed there, their totals, residents and postal codes.
 
     Places are matched ignoring case and outer spaces, and towns of one name and state count as one.
     """

@@ -76,4 +76,5 @@ def practice_networks(raw_prescriber: DataFrame) -> DataFrame:
 def similar_prescribers(raw_claims: DataFrame, n_peers: int = 5) -> DataFrame:
     """Approximately, each prescriber's peers with the most similar set of generic names."""
     prescribed = clean_claims(raw_claims).where(F.col("drug").isNotNull())
-    return nearest_sets(prescribed, "presc_id", "drug", n_peers).withColumnRenamed("peer", "peer_id")
+    nearest = nearest_sets(prescribed, "presc_id", "drug", n_peers)
+    return nearest.withColumnRenamed("peer", "peer_id")

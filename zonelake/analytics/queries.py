@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.analytics import costs, drugs, places, prescribers, reach
-from zonelake.plans.reports import drug_report_of_raw
 from zonelake.sources.lake import Lake
 from zonelake.sources.source import read_tables
 from zonelake.tables import RAW_CLAIMS, RAW_DETAIL, RAW_DRUG, RAW_PRESCRIBER, RAW_TOWNS
@@ -16,8 +15,7 @@ def drug_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drug_cost_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """The drug report ranked by cost, with the running share of all spending."""
-    tables = read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG)
-    return drugs.cost_pareto(drug_report_of_raw(*tables))
+    return drugs.cost_pareto(*read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG))
 
 
 def generic_savings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,6 +33,11 @@ def drug_release_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return drugs.release_comparison(*read_tables(spark, source_dir, RAW_CLAIMS, RAW_DETAIL))
 
 
+def drug_cost_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each drug's change in cost between the releases is volume and how much price."""
+    return drugs.cost_change(*read_tables(spark, source_dir, RAW_CLAIMS, RAW_DETAIL))
+
+
 def co_prescribed_drugs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pairs of drugs that share at least twenty prescribers, with their lift."""
     return drugs.co_prescribed(*read_tables(spark, source_dir, RAW_CLAIMS))

@@ -79,6 +79,25 @@ SELECT drug, sum(e.total_claims)::BIGINT AS earlier_claims, sum(e.total_cost) AS
 FROM e FULL JOIN c USING (drug, npi) GROUP BY 1
 """
 
+COST_CHANGE = f"""
+WITH e AS (
+    SELECT {folded("generic_name")} AS drug, sum(total_claim_count)::BIGINT AS earlier_claims,
+           sum(total_drug_cost) AS earlier_cost
+    FROM prescriber_detail
+    WHERE specialty_description IS NOT NULL AND total_claim_count > 0 AND total_drug_cost > 0
+    GROUP BY 1
+),
+c AS (
+    SELECT {folded("gnrc_name")} AS drug, sum(tot_clms)::BIGINT AS current_claims,
+           sum(tot_drug_cst) AS current_cost
+    FROM {CLAIMS} WHERE tot_clms > 0 AND tot_drug_cst > 0 GROUP BY 1
+)
+SELECT *, current_cost - earlier_cost AS cost_change,
+       (current_claims - earlier_claims) * (earlier_cost::DOUBLE / earlier_claims) AS volume_effect,
+       cost_change::DOUBLE - volume_effect AS price_effect
+FROM e JOIN c USING (drug)
+"""
+
 CO_PRESCRIBED = f"""
 WITH has AS (SELECT DISTINCT prscrbr_npi, gnrc_name FROM {CLAIMS} WHERE gnrc_name IS NOT NULL),
 counted AS (SELECT *, count(*) OVER (PARTITION BY gnrc_name) AS n FROM has)

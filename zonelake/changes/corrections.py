@@ -46,7 +46,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per claim ``id``, the struct ``change``: the values that its winning change leaves it with."""
+    """Per claim ``id``, the struct ``change``: the values that its winning change sets."""
     is_deleted = F.col("op") == DELETE
     change = F.struct(
         *CHANGE_ORDER,
@@ -58,7 +58,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def store_claims(lake: Lake, raw_claims: DataFrame, load_date: date) -> int:
-    """Make one day's load of claims, still uncorrected, that day of the correctable copy."""
+    """Make one day's load of claims, uncorrected until the next merge, that day of the copy."""
     uncorrected = {
         "change_id": F.lit(None).cast(BIGINT),
         "changed_at": F.lit(None).cast(TIMESTAMP),
@@ -69,14 +69,13 @@ def store_claims(lake: Lake, raw_claims: DataFrame, load_date: date) -> int:
 
 def merge_changes(lake: Lake, changes: DataFrame) -> int:
     """Rewrite the days in which the changes alter a row, all at once, and return their number."""
-    winners = Lookup(winning_changes(changes), ["id"])
     stored = lake.read(CORRECTED_CLAIMS)
-    altered = winners.join(stored, "inner", ["id"]).where(_supersedes())
+    pending = _pending(stored, changes)
     # One row per calendar day, however many changes there are.
-    days = [day for (day,) in altered.select(folder_date()).distinct().collect()]
+    days = [day for (day,) in pending.table.select("load_date").distinct().collect()]
     if days:
-        touched = winners.join(stored.where(on_days(days)), identity=["id"])
-        days_are_mixed = len(days) > 1 and not winners.is_small
+        touched = pending.join(stored.where(on_days(days)), identity=["id"]).drop("load_date")
+        days_are_mixed = len(days) > 1 and not pending.is_small
         lake.replace_days(CORRECTED_CLAIMS, _applied(touched), regroup=days_are_mixed)
     return len(days)
 
@@ -86,27 +85,41 @@ def log_changes(lake: Lake, changes: DataFrame, write_id: str | None = None) ->
     return lake.append(RAW_CHANGES, changes, write_id=write_id)
 
 
+def merged_claims(lake: Lake) -> DataFrame:
+    """The claims as the last merge left them, each with its winning ``change_id``: a plain scan."""
+    return _remaining(lake.read(CORRECTED_CLAIMS))
+
+
 def current_claims(lake: Lake) -> DataFrame:
-    """The stored claims after all merged and logged changes, with the winning ``change_id``."""
-    return _with_log(lake).where(~F.col("is_deleted")).select(*RAW_CLAIMS.columns, "change_id")
+    """:func:`merged_claims` with the logged changes that no merge has taken in yet."""
+    stored = lake.read(CORRECTED_CLAIMS)
+    pending = _pending(stored, lake.read(RAW_CHANGES))
+    return _remaining(_applied(pending.join(stored, identity=["id"])))
 
 
 def logged_corrections(lake: Lake) -> DataFrame:
     """The state of each stored row that the log corrects, and its number of distinct changes."""
+    logged = lake.read(RAW_CHANGES)
     counts = (
-        valid_changes(lake.read(RAW_CHANGES))
+        valid_changes(logged)
         .select(F.col("row_id").alias("id"), "change_id")
         .distinct()
         .groupBy("id")
         .agg(row_count().alias("n_changes"))
     )
-    corrected = _with_log(lake, "inner").join(counts, "id")
+    winners = winning_changes(logged).join(counts, "id")
+    corrected = _applied(lake.read(CORRECTED_CLAIMS).join(winners, "id"))
     return corrected.select("id", "change_id", "changed_at", "is_deleted", *AMOUNTS, "n_changes")
 
 
-def _with_log(lake: Lake, how: str = "left") -> DataFrame:
-    winners = winning_changes(lake.read(RAW_CHANGES))
-    return _applied(lake.read(CORRECTED_CLAIMS).join(winners, "id", how))
+def _pending(stored: DataFrame, changes: DataFrame) -> Lookup:
+    """The winning changes that alter a stored row, with its day. Only three columns are read."""
+    altered = stored.join(winning_changes(changes), "id").where(_supersedes())
+    return Lookup(altered.select("id", "change", folder_date().alias("load_date")), ["id"])
+
+
+def _remaining(stored: DataFrame) -> DataFrame:
+    return stored.where("NOT is_deleted").select(*RAW_CLAIMS.columns, "change_id")
 
 
 def _supersedes() -> Column:

@@ -29,7 +29,7 @@ CURRENT_PRESCRIBERS = Table(
 
 
 def merge_listings(lake: Lake, raw_prescriber: DataFrame) -> int:
-    """Merge a batch of listings into the current prescribers. A lower id never replaces a higher."""
+    """Merge listings into the current prescribers. A lower id never replaces a higher one."""
     return upsert(lake, CURRENT_PRESCRIBERS, current_prescribers(raw_prescriber), "listing_id")
 
 
@@ -56,7 +56,7 @@ def listing_history(raw_prescriber: DataFrame) -> DataFrame:
 
 
 def claims_with_listing(raw_claims: DataFrame, raw_prescriber: DataFrame) -> DataFrame:
-    """Each claim row's id with the listing in force when it arrived; nulls if there was none yet."""
+    """Each claim row's id with the listing in force when it arrived; nulls if there was none."""
     claims = raw_claims.select("id", F.col("prscrbr_npi").alias("presc_id"), "inserted_at")
     joined = as_of_join(claims, _timeline(raw_prescriber), ["presc_id"], "inserted_at", "id")
     return joined.select("id", "presc_id", "listing_id", *TRACKED)

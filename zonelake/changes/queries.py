@@ -44,12 +44,13 @@ def claims_apply_changes(
     lake = Lake.scratch(spark)
     corrections.store_claims(lake, raw_claims, run_date)
     corrections.merge_changes(lake, changes)
-    return corrections.current_claims(lake)
+    return corrections.merged_claims(lake)
 
 
 def drug_report_merge_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the drug report and merge the effect of all changes into it. Returns it as stored."""
-    raw_claims, raw_drug, changes = read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG, RAW_CHANGES)
+    tables = (RAW_CLAIMS, RAW_DRUG, RAW_CHANGES)
+    raw_claims, raw_drug, changes = read_tables(spark, source_dir, *tables)
     lake, drugs = Lake.scratch(spark), clean_drugs(raw_drug)
     report.start_report(lake, raw_claims, drugs)
     report.merge_into_report(lake, changes, raw_claims, drugs)

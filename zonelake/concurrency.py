@@ -11,7 +11,7 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Run the jobs at once, in the caller's job group. When all have ended, raise the first error."""
+    """Run the jobs at once in the caller's job group. Any error is raised after all have ended."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -20,7 +20,7 @@ from zonelake.models.specialty import known_specialties
 from zonelake.operators.lookup import Lookup
 from zonelake.plans.cleanse import claim_columns, current_prescribers, drug_catalog
 from zonelake.tables import PRODUCT
-from zonelake.workspace import checkpoint
+from zonelake.workspace import checkpoint, save
 
 MIN_PEERS = 10
 OTHER_PEERS = "(other)"
@@ -64,9 +64,7 @@ def anomaly_scores(
 
 def _measures(raw_claims: DataFrame, raw_prescriber: DataFrame, raw_drug: DataFrame) -> DataFrame:
     used = raw_claims.where(F.col("gnrc_name").isNotNull() & (F.col("tot_clms") > 0))
-    usage = checkpoint(
-        _drug_usage(used, raw_drug).join(_peer_groups(used, raw_prescriber), "presc_id")
-    )
+    usage = save(_drug_usage(used, raw_drug).join(_peer_groups(used, raw_prescriber), "presc_id"))
     popularity = usage.groupBy("peer_group", "drug").agg(row_count().alias("n_users"))
     # The prescriber is one of the users, and counts as only half of one.
     rarity = F.log(F.col("n_peers") / (F.col("n_users") - 0.5))
@@ -83,27 +81,29 @@ def _measures(raw_claims: DataFrame, raw_prescriber: DataFrame, raw_drug: DataFr
         )
     )
     prices = expected_costs(used.fillna("", ["prscrbr_type"]))
-    return profiles.join(prices.select("presc_id", F.log("cost_ratio").alias("cost")), "presc_id", "left")
+    markups = prices.select("presc_id", F.log("cost_ratio").alias("cost"))
+    return profiles.join(markups, "presc_id", "left")
 
 
 def _drug_usage(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
     opioids = drug_catalog(raw_drug).where("is_opioid").select(*PRODUCT, "is_opioid")
-    opioid_claims = F.when(F.col("is_opioid"), F.col("total_claims")).otherwise(0)
+    opioid_claims = F.sum(F.when(F.col("is_opioid"), F.col("total_claims")).otherwise(0))
     return (
         Lookup(opioids, PRODUCT)
         .join(claim_columns(raw_claims, "id"), identity=["id"])
         .groupBy("presc_id", "drug")
-        .agg(*totals("total_claims", "total_drug_cost"), F.sum(opioid_claims).alias("opioid_claims"))
+        .agg(*totals("total_claims", "total_drug_cost"), opioid_claims.alias("opioid_claims"))
     )
 
 
 def _peer_groups(raw_claims: DataFrame, raw_prescriber: DataFrame) -> DataFrame:
-    """Each prescriber's specialty as claimed, or else as listed. Rare and unknown ones are pooled."""
-    specialty = F.coalesce(folded_or_null("known_specialty"), folded_or_null("prscrbr_type"))
+    """Each prescriber's specialty as claimed, else as listed. Rare and unknown ones are pooled."""
+    stated = map(folded_or_null, ("known_specialty", "prscrbr_type"))
+    specialty = F.coalesce(*stated, F.lit(OTHER_PEERS))
     prescribers = checkpoint(
         known_specialties(raw_claims)
         .join(current_prescribers(raw_prescriber, "prscrbr_type"), "presc_id", "left")
-        .select("presc_id", "presc_type", F.coalesce(specialty, F.lit(OTHER_PEERS)).alias("specialty"))
+        .select("presc_id", "presc_type", specialty.alias("specialty"))
     )
     pooled = F.when(row_count() >= MIN_PEERS, F.col("specialty")).otherwise(OTHER_PEERS)
     specialties = prescribers.groupBy("specialty").agg(

@@ -29,7 +29,7 @@ _PAIRS = list(combinations_with_replacement(MEASURES, 2))
 
 
 def estimate_costs(raw_claims: DataFrame) -> DataFrame:
-    """Every row's id, cost, ``split`` and ``predicted_cost``, which is null without training rows."""
+    """Every row's id, cost, ``split`` and ``predicted_cost``; null only without training rows."""
     rows = raw_claims.select(
         "id",
         "tot_drug_cst",
@@ -43,15 +43,16 @@ def estimate_costs(raw_claims: DataFrame) -> DataFrame:
     fitted = sums.agg(_typical().alias("typical"), *(_scatter(a, b) for a, b in _PAIRS)).first()
 
     for level, keys in (("of_product", ["brand", "generic"]), ("of_generic", ["generic"])):
-        rows = Lookup(sums.groupBy(*keys).agg(_typical().alias(level)), keys).join(rows, "left", ["id"])
-    overall = F.struct(*(F.lit(fitted.typical[name]).cast("double").alias(name) for name in MEASURES))
-    rows = rows.withColumn("typical", F.coalesce("of_product", "of_generic", overall))
+        typical = Lookup(sums.groupBy(*keys).agg(_typical().alias(level)), keys)
+        rows = typical.join(rows, identity=["id"])
+    overall = (F.lit(fitted.typical[name]).cast("double").alias(name) for name in MEASURES)
+    rows = rows.withColumn("typical", F.coalesce("of_product", "of_generic", F.struct(*overall)))
 
     subsets = [VOLUMES, *((volume,) for volume in VOLUMES)]
     adjustment = F.coalesce(*(_adjustment(fitted, volumes) for volumes in subsets), F.lit(0.0))
     estimate = F.exp(F.col("typical.cost") + adjustment)
     lowest, highest = map(F.lit, COST_RANGE)
-    bounded = F.when(F.col("typical.cost").isNotNull(), F.greatest(lowest, F.least(estimate, highest)))
+    bounded = F.when(F.isnotnull("typical.cost"), F.greatest(lowest, F.least(estimate, highest)))
     return rows.select("id", "tot_drug_cst", "split", bounded.alias("predicted_cost"))
 
 
@@ -86,7 +87,7 @@ def _adjustment(fitted: Row, volumes: tuple[str, ...]) -> Column:
     def scatter(a: str, b: str) -> float:
         return fitted[f"{a}_{b}" if (a, b) in _PAIRS else f"{b}_{a}"]
 
-    gram = np.array([[scatter(a, b) for b in volumes] for a in volumes]) + RIDGE * np.eye(len(volumes))
+    gram = RIDGE * np.eye(len(volumes)) + [[scatter(a, b) for b in volumes] for a in volumes]
     slopes = np.linalg.solve(gram, [scatter(volume, "cost") for volume in volumes])
     return sum(
         float(slope) * (F.col(volume) - F.col("typical")[volume])

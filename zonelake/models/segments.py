@@ -1,71 +1,66 @@
-"""Segments of prescribers with a similar mix of drugs, found by k-means on sparse profiles."""
+"""Segments of prescribers with a similar mix of drugs, found by k-means on sparse profiles.
+
+Drugs are hashed, each with a random sign, into a fixed number of dimensions. That keeps distances
+nearly as they are (Weinberger and others, "Feature hashing for large scale multitask learning")
+and bounds both a prescriber's profile and the centres that every task needs.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
-from zonelake.operators.hot_keys import task_count
-from zonelake.operators.lookup import Lookup
-from zonelake.operators.ordered import OrderedGroups, sum_before
 from zonelake.plans.cleanse import clean_claims
-from zonelake.tables import schema_of
-from zonelake.workspace import checkpoint, measured
+from zonelake.tables import BIGINT, schema_of
+from zonelake.workspace import measured, save
 
 SEGMENTS = 8
+DIMENSIONS = 2**13
 MAX_ITERATIONS = 30
 TOLERANCE = 0.002
-# Bounds the centres, which every task needs. Beyond this many drugs, rare ones share dimensions.
-MAX_DIMENSIONS = 2**17
+
+_PROFILES = schema_of(presc_id=BIGINT, total_claims=BIGINT, features=VectorUDT())
 
 
-def segment_prescribers(raw_claims: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+def segment_prescribers(
+    raw_claims: DataFrame, segments: int = SEGMENTS, seed: int = 0
+) -> DataFrame:
     """Each prescriber's total claims and ``segment``, by the share of those that each drug has."""
-    usage = checkpoint(
-        clean_claims(raw_claims)
-        .where(F.col("drug").isNotNull() & (F.col("total_claims") > 0))
-        .groupBy("presc_id", "drug")
-        .agg(F.sum("total_claims").alias("n_claims"))
-    )
-    drugs, n_drugs = measured(
-        checkpoint, usage.groupBy("drug").agg((-row_count()).alias("rarity")), row_count()
+    used = clean_claims(raw_claims).where("drug IS NOT NULL AND total_claims > 0")
+    profiles, n_profiles = measured(
+        lambda rows: save(rows, read_as=_PROFILES), _profiles(used), row_count()
     )
-    if n_drugs == 0:
-        return usage.select("presc_id", "n_claims", F.lit(0)).toDF("presc_id", "total_claims", "segment")
-
-    profiles = checkpoint(_profiles(usage, drugs, min(n_drugs, MAX_DIMENSIONS)))
+    if n_profiles == 0:
+        return profiles.drop("features").withColumn("segment", F.lit(0))
     means = KMeans(
         k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
     )
     return means.fit(profiles).transform(profiles).drop("features")
 
 
-def _profiles(usage: DataFrame, drugs: DataFrame, size: int) -> DataFrame:
-    """One vector of shares per prescriber, in an order that makes the clustering repeatable."""
-    numbered = OrderedGroups(drugs, [], ["rarity", "drug"]).scan(drugs, rank=sum_before(F.lit(1)))
-    half = MAX_DIMENSIONS // 2
-    dimension = F.when(F.col("rank") < half, F.col("rank")).otherwise(half + F.col("rank") % half)
-    entries = (
-        Lookup(numbered.select("drug", dimension.alias("dimension")), ["drug"])
-        .join(usage)
-        .repartition(task_count(usage.sparkSession), "presc_id")
-        .groupBy("presc_id", "dimension")
-        .agg(F.sum("n_claims").alias("n_claims"))
+def _profiles(claims: DataFrame) -> DataFrame:
+    """Each prescriber's shares, in the struct as which Spark stores a sparse vector."""
+    code = F.xxhash64("drug")
+    dimension, sign = F.pmod(code, F.lit(DIMENSIONS)).cast("int"), F.when(code < 0, -1).otherwise(1)
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(DIMENSIONS).alias("size"),
+        F.col("entries.dimension").alias("indices"),
+        F.transform("entries.signed", lambda n: n / F.col("total_claims")).alias("values"),
+    )
+    return (
+        claims.groupBy("presc_id", dimension.alias("dimension"))
+        .agg(
+            F.sum("total_claims").alias("total_claims"),
+            F.sum(sign * F.col("total_claims")).alias("signed"),
+        )
+        .repartition("presc_id")
         .groupBy("presc_id")
         .agg(
-            F.sum("n_claims").alias("total_claims"),
-            F.sort_array(F.collect_list(F.struct("dimension", "n_claims"))).alias("entries"),
+            F.sum("total_claims").alias("total_claims"),
+            F.sort_array(F.collect_list(F.struct("dimension", "signed"))).alias("entries"),
         )
+        .select("presc_id", "total_claims", vector.alias("features"))
+        .sortWithinPartitions("presc_id")
     )
-    shares = F.transform("entries.n_claims", lambda n_claims: n_claims / F.col("total_claims"))
-    features = _sparse_vector(size, F.col("entries.dimension"), shares).alias("features")
-    return entries.select("presc_id", "total_claims", features).sortWithinPartitions("presc_id")
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that makes a sparse vector, but it can read one from JSON."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
-    text = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(text, schema_of(vector=VectorUDT()))["vector"]

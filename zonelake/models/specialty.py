@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
 from zonelake.models.split import TRAIN, split
+from zonelake.operators.hot_keys import task_count
 from zonelake.operators.lookup import Lookup, with_single_row
 from zonelake.plans.cleanse import claim_columns
-from zonelake.workspace import checkpoint
+from zonelake.workspace import checkpoint, save
 
 # The weight of all prescribers' drug frequencies in the blend.
 SMOOTHING = 0.3
@@ -44,10 +45,11 @@ def impute_specialties(raw_claims: DataFrame) -> DataFrame:
         "presc_id", F.col("known_specialty").alias("label")
     )
     priors = labels.groupBy("label").agg(row_count().alias("n_prescribers"))
-    usage = checkpoint(_drug_usage(raw_claims))
+    usage = save(_drug_usage(raw_claims))
     predictions = _predict(usage, _fit(usage.join(labels, "presc_id"), priors))
-    commonest = priors.agg(F.min(F.struct(-F.col("n_prescribers"), "label"))["label"].alias("guess"))
-    return with_single_row(prescribers.join(predictions, "presc_id", "left"), commonest).select(
+    commonest = priors.orderBy(F.desc("n_prescribers"), "label").limit(1).select("label")
+    predicted = prescribers.join(predictions, "presc_id", "left")
+    return with_single_row(predicted, commonest.toDF("guess")).select(
         *prescribers.columns, F.coalesce("label", "guess").alias("predicted_specialty")
     )
 
@@ -79,11 +81,12 @@ def _fit(examples: DataFrame, priors: DataFrame) -> DataFrame:
 
 
 def _predict(usage: DataFrame, model: DataFrame) -> DataFrame:
+    """Each prescriber's likeliest label. Their rows meet first, so no clue has to be shuffled."""
     score = F.log("n_prescribers") + F.sum(F.col("weight") * F.col("evidence"))
     # Rounding keeps the order of a floating-point sum from deciding between equal scores.
     return (
         Lookup(model, ["drug"])
-        .join(usage, "inner")
+        .join(usage.repartition(task_count(usage.sparkSession), "presc_id"), "inner")
         .select("presc_id", "weight", F.inline("clues"))
         .groupBy("presc_id", "label", "n_prescribers")
         .agg(F.rint(score * 1e6).alias("score"))

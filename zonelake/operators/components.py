@@ -1,24 +1,33 @@
 """Connected components by repeated contraction.
 
-Every pass merges each node into whichever of its neighbours, or itself, has the smallest hash. A
-constant share of the nodes disappears each time, so even one long chain takes a logarithmic number
-of ever cheaper passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+In every pass the nodes draw lots. Each task follows the edges it holds and offers every node the
+lowest lot it can reach there, and the node merges into the best offer from any task. A constant
+share of the nodes disappears each time, so even one long chain takes a logarithmic number of ever
+cheaper passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
+from zonelake.operators.blocks import map_blocks
 from zonelake.operators.lookup import Lookup
 from zonelake.workspace import measured, save
 
 COMPONENT = "component"
 
+BLOCK_EDGES = 250_000
 
-def connected_components(members: DataFrame, node: str, link: Sequence[str]) -> DataFrame:
-    """Each distinct ``node`` with a ``component`` label, equal for all that any chain connects.
+
+def connected_components(
+    members: DataFrame, node: str, link: Sequence[str], *, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
+    """Each distinct ``node``, a bigint, with a ``component`` that is equal along any chain.
 
     Two nodes are linked if they have rows with equal ``link`` columns; a null links nothing. Nodes
     sharing a link are joined to the smallest of them, not to each other, so edges never outnumber
@@ -27,16 +36,20 @@ def connected_components(members: DataFrame, node: str, link: Sequence[str]) ->
     members = members.select(F.col(node).alias("node"), *link)
     linked = members.dropna(subset=list(link))
     hubs = linked.groupBy(*link).agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    hubs = hubs.where(F.col("other") != F.col("last")).drop("last")
+    hubs = hubs.where("other <> last").drop("last")
     edges, n_edges = _stored_edges(Lookup(hubs, link).join(linked, "inner"))
 
     merges = []
     while n_edges:
-        merges.append(Lookup(_leaders(edges, seed=len(merges)), ["node"]))
+        shares = edges.coalesce(math.ceil(n_edges / block_edges))
+        merges.append(Lookup(_leaders(shares, block_edges, seed=len(merges)), ["node"]))
+        if n_edges <= block_edges:
+            # No edge lay outside the one block, so none would be left.
+            break
         edges, n_edges = _stored_edges(_contracted(edges, merges[-1]))
 
     # Resolving the last, smallest merge first keeps each join as small as its own pass.
-    labels = members.select("node", F.col("node").alias("leader")).distinct()
+    labels = members.selectExpr("node", "node AS leader").distinct()
     resolved = merges.pop() if merges else None
     while merges:
         resolved = Lookup(_followed(merges.pop().table, resolved), ["node"])
@@ -47,17 +60,30 @@ def connected_components(members: DataFrame, node: str, link: Sequence[str]) ->
 
 def _stored_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    edges = pairs.where(F.col("node") != F.col("other")).select(*ends).distinct()
-    return measured(save, edges, row_count())
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
-        return F.xxhash64(F.lit(seed), name)
-
-    better = F.when(priority("node") <= priority("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(F.explode(F.array("node", "other")).alias("end"), better.alias("offer"))
-    return offers.groupBy("end").agg(F.min_by("offer", priority("offer"))).toDF("node", "leader")
+    return measured(save, pairs.where("node <> other").select(*ends).distinct(), row_count())
+
+
+def _leaders(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    """Each node's best offer. The hash gives different 64-bit numbers different lots."""
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    schema = "node bigint, offer bigint, lot bigint"
+    offers = map_blocks(edges.withColumns(lots), _offers, schema, block_edges)
+    return offers.groupBy("node").agg(F.min_by("offer", "lot").alias("leader"))
+
+
+def _offers(edges: pa.Table) -> pa.Table:
+    """For each node of a block of edges, the node with the lowest lot that those edges reach."""
+    nodes = np.concatenate([edges["node"], edges["other"]])
+    lots = np.concatenate([edges["node_lot"], edges["other_lot"]])
+    lots, first_seen, ranks = np.unique(lots, return_index=True, return_inverse=True)
+    nodes, ends, best = nodes[first_seen], ranks.reshape(2, -1), np.arange(len(lots))
+    while ends.size:
+        np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(best, best[best]):
+            best = best[best]
+        ends = best[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"node": nodes, "offer": nodes[best], "lot": lots[best]})
 
 
 def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:

@@ -1,11 +1,16 @@
 """Counting the baskets that every two items share: a sparse matrix times its own transpose.
 
-The product is computed in tiles. A basket of ordinary size is one tile, and a large one is split
-into many, which go to different tasks. Each task adds up its tiles' contributions as it goes, so
-only partial counts per pair of items are shuffled. No basket is skipped or shortened.
+A basket's work grows with the square of its size, and three steps keep that in hand without
+changing any count:
+
+* An item in fewer baskets than a pair needs is left out first.
+* The very largest baskets, too few to make a pair frequent by themselves, are never multiplied
+  out. Each item notes in a bit mask which of them hold it, and pairs found elsewhere look there.
+* Any other large basket is split into tiles, which go to different tasks. A task adds up its tiles
+  as it goes, so only partial counts per pair of items are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
@@ -13,6 +18,7 @@ from zonelake.operators.hot_keys import task_count
 from zonelake.operators.lookup import Lookup
 
 TILE_ITEMS = 256
+MASK_BITS = 63
 
 
 def frequent_pairs(
@@ -20,35 +26,44 @@ def frequent_pairs(
 ) -> DataFrame:
     """The pairs ``item_a < item_b`` in at least ``min_baskets`` baskets.
 
-    ``members`` holds distinct rows of basket and item, and is read several times. ``n_both`` counts
-    a pair's baskets, and ``n_a`` and ``n_b`` those of either item.
+    ``members`` holds distinct rows of basket and item, without nulls, and is read several times.
+    ``n_both`` counts a pair's baskets, and ``n_a`` and ``n_b`` those of either item.
     """
-    # An item below the minimum cannot be in a pair that reaches it. The rest get short codes.
+    if min_baskets < 1:
+        raise ValueError(f"a pair needs at least one basket, not {min_baskets}")
+    sizes = members.groupBy(basket).agg(F.ceil(row_count() / tile_items).alias("n_strips"))
+    large = Lookup(sizes.where("n_strips > 1"), [basket])
+    by_size = large.table.orderBy(F.desc("n_strips"), basket)
+    largest = [row[basket] for row in by_size.take(min(min_baskets - 1, MASK_BITS))]
+
     items = Lookup(
         members.groupBy(item)
-        .agg(row_count().alias("n"))
+        .agg(row_count().alias("n"), F.bit_or(_bit_of(basket, largest)).alias("mask"))
         .where(F.col("n") >= min_baskets)
         .withColumn("code", F.monotonically_increasing_id()),
         [item],
     )
-    large = Lookup(
-        members.groupBy(basket)
-        .agg(F.ceil(row_count() / tile_items).alias("n_strips"))
-        .where(F.col("n_strips") > 1),
-        [basket],
-    )
-    coded = items.join(members, "inner").select(basket, "code")
-    counts = _pair_counts(_tiles(large.join(coded), basket)).where(F.col("n_both") >= min_baskets)
+    coded = items.join(members.where(~F.col(basket).isin(largest)), "inner").select(basket, "code")
+    counts = _pair_counts(_tiles(large.join(coded), basket))
 
+    described = items.table.select("code", F.struct(item, "n", "mask"))
     for side in ("x", "y"):
-        described = items.table.select(F.col("code").alias(side), F.struct(item, "n").alias("it"))
-        counts = counts.join(described, side).withColumn(side, F.col("it")).drop("it")
+        counts = counts.join(described.toDF(f"{side}_code", side), f"{side}_code")
     a, b = F.least("x", "y"), F.greatest("x", "y")
-    return counts.select(a[item], b[item], "n_both", a["n"], b["n"]).toDF(
-        "item_a", "item_b", "n_both", "n_a", "n_b"
+    n_both = F.col("n_tiled") + F.bit_count(F.col("x.mask").bitwiseAND(F.col("y.mask")))
+    return (
+        counts.where(n_both >= min_baskets)
+        .select(a[item], b[item], n_both, a["n"], b["n"])
+        .toDF("item_a", "item_b", "n_both", "n_a", "n_b")
     )
 
 
+def _bit_of(basket: str, largest: list) -> Column:
+    """A different bit for each of the ``largest`` baskets, and 0 for all others."""
+    bits = (F.when(F.col(basket) == name, 1 << place) for place, name in enumerate(largest))
+    return F.coalesce(*bits, F.lit(0)).cast("long")
+
+
 def _tiles(coded: DataFrame, basket: str) -> DataFrame:
     """One row per basket and two of its strips, with the codes of both: ``xs`` and ``ys``.
 
@@ -82,6 +97,7 @@ def _pair_counts(tiles: DataFrame) -> DataFrame:
     return (
         tiles.select("*", F.posexplode("xs").alias("position", "one"))
         .select("one", F.explode(partners).alias("other"))
-        .groupBy(F.least("one", "other").alias("x"), F.greatest("one", "other").alias("y"))
-        .agg(row_count().alias("n_both"))
+        .groupBy(F.least("one", "other"), F.greatest("one", "other"))
+        .count()
+        .toDF("x_code", "y_code", "n_tiled")
     )

@@ -1,10 +1,10 @@
 """An exact join on Levenshtein distance that does not compare everything with everything.
 
-Cut a text into one more segment than the edits allowed, and some segment survives those edits
-intact and close to its old position (Li, Deng, Wang and Feng, "Pass-Join"). Texts are therefore
-compared only if they meet in a bucket named by such a segment. Where very many do, as with a common
-first name at one hospital, the shared segment is taken out and the remainders are cut again. No
-bucket is dropped or truncated.
+Texts are compared only if they meet in a bucket, and no bucket may hold more than a fixed number of
+pairs. The first buckets go by length. A fuller one is split by this rule: cut a text into one more
+segment than the edits allowed, and some segment survives those edits intact and close to its old
+position (Li, Deng, Wang and Feng, "Pass-Join"). Where very many texts share that segment too, as
+with a common first name at one hospital, the remainders are cut again. Nothing is dropped.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.operators.hot_keys import task_count
 from zonelake.operators.lookup import Lookup
-from zonelake.workspace import save
+from zonelake.workspace import checkpoint, save
 
-MAX_BUCKET_PAIRS = 65_536
+MAX_BUCKET_PAIRS = 16_384
 
 
 def near_pairs(
@@ -28,47 +29,57 @@ def near_pairs(
     block: Sequence[str] = (),
     max_bucket_pairs: int = MAX_BUCKET_PAIRS,
 ) -> DataFrame:
-    """Every distinct pair of rows with equal ``block`` columns and ``text`` within the distance.
+    """Every pair of rows with equal ``block`` columns and ``text`` within the distance.
 
-    Both frames have the same columns, without nulls in ``text`` or ``block``, and are read several
-    times. Returns the two rows as structs ``left`` and ``right``, and their ``distance``.
+    Neither frame has nulls in ``text`` or ``block``, and each is read twice. Returns the two rows
+    as structs ``left`` and ``right``, and their ``distance``. Copies of a text are searched as one.
     """
-    entries = _entries(left, text, block, True, max_distance).union(
-        _entries(right, text, block, False, 0)
-    )
-    settled = []
+    key = F.struct(F.xxhash64(F.lit(0), *block).alias("block"), F.col(text).alias("text"))
+    texts = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
+    texts = texts.toDF("key", "is_left").repartition(task_count(left.sparkSession), "key")
+    pairs = _near_texts(checkpoint(texts.distinct()), max_distance, max_bucket_pairs)
+
+    for side, rows in (("left", left), ("right", right)):
+        keyed = rows.select(key, F.struct(*rows.columns)).toDF(f"{side}_key", side)
+        pairs = pairs.join(keyed, f"{side}_key")
+    for name in block:
+        # The search knew the block only by its hash.
+        pairs = pairs.where(F.col("left")[name] == F.col("right")[name])
+    return pairs.select("left", "right", "distance")
+
+
+def _near_texts(texts: DataFrame, max_distance: int, max_bucket_pairs: int) -> DataFrame:
+    """``left_key``, ``right_key`` and ``distance`` of the distinct texts that are near enough."""
+    entries, settled = _entries(texts, max_distance), []
     while True:
-        cut = _cut(entries, max_distance)
-        crowded = Lookup(_crowded_buckets(cut, max_distance, max_bucket_pairs), ["bucket"])
+        crowded = Lookup(_crowded_buckets(entries, max_distance, max_bucket_pairs), ["bucket"])
         if crowded.is_empty:
             break
-        settled.append(crowded.join(cut, "anti"))
-        entries = save(crowded.join(cut, "semi").distinct())
-
-    buckets = reduce(DataFrame.unionByName, settled, cut)
-    lefts = buckets.where("is_left").select("bucket", F.col("row").alias("left"))
-    rights = buckets.where("NOT is_left").select("bucket", F.col("row").alias("right"))
-    distance = F.levenshtein(F.col("left")[text], F.col("right")[text], max_distance)
-    same_block = [F.col("left")[name] == F.col("right")[name] for name in block]
+        settled.append(crowded.join(entries, "anti"))
+        entries = save(_cut(crowded.join(entries, "semi"), max_distance).distinct())
+
+    buckets = reduce(DataFrame.unionByName, settled, entries)
+    lefts = buckets.where("is_left").selectExpr("bucket", "key AS left_key")
+    rights = buckets.where("NOT is_left").selectExpr("bucket", "key AS right_key")
+    distance = F.levenshtein("left_key.text", "right_key.text", max_distance)
     return (
         lefts.join(rights.hint("merge"), "bucket")
-        .select("left", "right", distance.alias("distance"))
-        .where(reduce(Column.__and__, same_block, F.col("distance") >= 0))
+        .select("left_key", "right_key", distance.alias("distance"))
+        .where("distance >= 0")
         .distinct()
     )
 
 
-def _entries(
-    frame: DataFrame, text: str, block: Sequence[str], is_left: bool, max_gap: int
-) -> DataFrame:
-    """One entry per row and ``gap``: by how much its text may be longer than a right-hand one."""
-    gaps = F.explode(F.sequence(F.lit(-max_gap), F.least(F.lit(max_gap), F.length(text))))
-    return frame.withColumn("_gap", gaps).select(
-        F.xxhash64(*block, F.length(text) - F.col("_gap")).alias("bucket"),
-        F.lit(is_left).alias("is_left"),
-        F.col("_gap").alias("gap"),
-        F.col(text).alias("rest"),
-        F.struct(*frame.columns).alias("row"),
+def _entries(texts: DataFrame, max_distance: int) -> DataFrame:
+    """One entry per text and ``gap``: by how much it may be longer than a right-hand text."""
+    length = F.length("key.text")
+    widest = F.when(F.col("is_left"), max_distance).otherwise(0)
+    return texts.withColumn("gap", F.explode(F.sequence(-widest, F.least(widest, length)))).select(
+        F.xxhash64("key.block", length - F.col("gap")).alias("bucket"),
+        "is_left",
+        "gap",
+        F.col("key.text").alias("rest"),
+        "key",
     )
 
 
@@ -91,7 +102,7 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     return (
         entries.select("*", F.inline(F.array(*moves)))
-        .where(F.col("is_left") | (F.col("shift") == 0))
+        .where("is_left OR shift = 0")
         .where(F.abs(gap - F.col("shift")) <= max_distance - segment)
         .withColumns(
             {
@@ -105,16 +116,16 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
             "is_left",
             "gap",
             F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-            "row",
+            "key",
         )
     )
 
 
-def _crowded_buckets(cut: DataFrame, max_distance: int, max_pairs: int) -> DataFrame:
+def _crowded_buckets(entries: DataFrame, max_distance: int, max_pairs: int) -> DataFrame:
     """Buckets that are too full to compare and whose remainders are long enough to cut again."""
     n_left = F.count_if("is_left").cast("double")
     return (
-        cut.where(F.length("rest") - F.col("gap") > max_distance)
+        entries.where(F.length("rest") - F.col("gap") > max_distance)
         .groupBy("bucket")
         .agg((n_left * F.count_if(~F.col("is_left"))).alias("n_pairs"))
         .where(F.col("n_pairs") > max_pairs)

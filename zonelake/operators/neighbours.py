@@ -1,60 +1,77 @@
 """Approximate nearest neighbours of sets by Jaccard similarity.
 
-Shuffle the items, write each set in that order and sort the sets like words in a dictionary:
-similar sets tend to land side by side (the min-hash principle). Comparing each set with the next
-few, under many shuffles, takes work in proportion to the number of sets. How many shuffles are
-enough depends on the data, so the search measures itself against the exact answer for a few probe
-sets and goes on until it is good enough.
+Shuffle the items, spell each set in that order and sort the sets like words in a dictionary:
+similar sets tend to land close together (the min-hash principle). Searching only each set's own
+stretch of the dictionary, under several shuffles, takes work in proportion to the number of sets.
+How many shuffles are enough depends on the data, so the search measures itself against the exact
+answer for a few probe sets and goes on until it is good enough.
 """
 
 import logging
+import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
+from zonelake.operators.blocks import map_blocks
 from zonelake.operators.hot_keys import task_count
-from zonelake.operators.lookup import Lookup
-from zonelake.operators.ordered import OrderedGroups
-from zonelake.workspace import checkpoint, measured, save
+from zonelake.workspace import measured, save
 
 log = logging.getLogger(__name__)
 
-SHUFFLES_PER_PASS = 16
-REACH = 2
-PROBES = 64
+SHUFFLES_PER_PASS = 4
+SIGNATURE_HASHES = 8
+BLOCK_SETS = 512
+ITEMS_AT_ONCE = 4096
+PROBES = 128
 QUALITY = 0.85
 MIN_GAIN = 0.001
 
+_FOUND = "owner bigint, peer bigint, similarity double"
+
 
 def nearest_sets(
-    members: DataFrame, owner: str, item: str, k: int, *, quality: float = QUALITY
+    members: DataFrame,
+    owner: str,
+    item: str,
+    k: int,
+    *,
+    quality: float = QUALITY,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Up to ``k`` rows per ``owner``: a ``peer``, their exact ``similarity`` and its ``position``.
+    """Up to ``k`` rows per ``owner``, a bigint: ``peer``, exact ``similarity`` and ``position``.
 
     Stops when the probes' similarities add up to ``quality`` of their true best, or when a further
-    pass gains next to nothing. Items are compared by their 64-bit hashes.
+    pass gains next to nothing. A set holds one 64-bit hash per distinct item, however many rows
+    its owner has.
     """
-    sets = checkpoint(
-        members.select(F.col(owner).alias("owner"), F.xxhash64(item).alias("item"))
-        .distinct()
-        .repartition(task_count(members.sparkSession), "owner")
-        .groupBy("owner")
-        .agg(F.collect_list("item").alias("items"))
-    )
-    probes = [row.owner for row in sets.select("owner").orderBy(F.xxhash64("owner")).take(PROBES)]
-    attainable = _exact_total(sets, probes, k)
-    of_probes = F.when(F.col("owner").isin(probes), F.col("similarity"))
+    n_tasks = task_count(members.sparkSession)
+    distinct = members.select(owner, F.xxhash64(item)).toDF("owner", "item").distinct()
+    gathered = distinct.repartition(n_tasks, "owner").groupBy("owner")
+    sets, n_sets = measured(save, gathered.agg(F.collect_list("item").alias("items")), row_count())
+    n_tasks = max(1, min(n_tasks, math.ceil(n_sets / block_sets)))
+
+    probes = sets.orderBy(F.xxhash64("owner")).limit(PROBES).toArrow()
+    exact = _best(map_blocks(sets, _closest, _FOUND, block_sets, k=k, seekers=probes), k)
+    attainable = exact.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
+    of_probes = F.when(F.col("owner").isin(probes["owner"].to_pylist()), F.col("similarity"))
     sums = F.array(F.zeroifnull(F.sum(of_probes)), F.zeroifnull(F.sum("similarity")))
 
     best, total = None, 0.0
     for first_shuffle in count(step=SHUFFLES_PER_PASS):
-        found = _adjacent(sets, range(first_shuffle, first_shuffle + SHUFFLES_PER_PASS))
+        dictionary = _dictionary(sets, first_shuffle, n_tasks)
+        found = map_blocks(dictionary, _closest, _FOUND, block_sets, k=k)
         if best is not None:
             found = found.unionByName(best.drop("position"))
         before = total
-        best, (attained, total) = measured(save, _best(found, k), sums)
+        # An owner has a fixed number of rows here, however many others chose it as their peer.
+        ranked = _best(found.repartition("owner").distinct(), k)
+        best, (attained, total) = measured(save, ranked, sums)
         if attained >= quality * attainable:
             break
         if total - before <= MIN_GAIN * total:
@@ -63,61 +80,56 @@ def nearest_sets(
     return best.withColumnRenamed("owner", owner)
 
 
-def _adjacent(sets: DataFrame, shuffles: range) -> DataFrame:
-    """Owner, peer and similarity, both ways, of the sets that sort within ``REACH`` of each other."""
-    words = (
-        sets.withColumn("shuffle", F.explode(F.lit(list(shuffles))))
-        .withColumn("word", F.sort_array(F.transform("items", lambda i: F.xxhash64("shuffle", i))))
-        .withColumns({"initial": F.col("word")[0], "tiebreak": F.xxhash64("shuffle", "owner")})
-    )
-    dictionary = OrderedGroups(words, ["initial", "shuffle"], ["word", "tiebreak"], ["tiebreak"])
-    words, window = dictionary.slices(words)
-    entry = F.struct(F.col("owner").alias("peer"), F.col("word").alias("peer_word"))
-    following = F.array(*(F.lead(entry, step).over(window) for step in range(1, REACH + 1)))
-    shared = F.size(F.array_intersect("word", "peer_word"))
-    both_ways = F.array(
-        F.struct("owner", "peer"),
-        F.struct(F.col("peer").alias("owner"), F.col("owner").alias("peer")),
-    )
+def _dictionary(sets: DataFrame, first_shuffle: int, n_tasks: int) -> DataFrame:
+    """Each set once per shuffle, sorted. Ranges of equal size split even a mass of equal sets."""
+    shuffles = F.sequence(F.lit(first_shuffle), F.lit(first_shuffle + SHUFFLES_PER_PASS - 1))
+    spelling = F.sort_array(F.transform("items", lambda item: F.hash("shuffle", item)))
+    order = F.col("signature")[0], "signature", F.xxhash64("shuffle", "owner")
     return (
-        words.select("owner", "word", following.alias("following"))
-        .select("owner", "word", F.inline("following"))
-        .where(F.col("peer").isNotNull())
-        .withColumn("n_shared", shared)
-        .select(F.inline(both_ways), _jaccard(F.col("n_shared"), F.size("word"), F.size("peer_word")))
+        sets.withColumn("shuffle", F.explode(shuffles))
+        .withColumn("signature", F.slice(spelling, 1, SIGNATURE_HASHES))
+        .repartitionByRange(n_tasks, *order)
+        .sortWithinPartitions(*order)
+        .select("owner", "items")
     )
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best distinct peers. An owner has a fixed number of rows here, however popular."""
     ranking = Window.partitionBy("owner").orderBy(F.desc("similarity"), "peer")
-    return (
-        found.repartition("owner")
-        .distinct()
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= k)
-    )
-
-
-def _exact_total(sets: DataFrame, probes: list, k: int) -> float:
-    """The sum of the probes' true ``k`` best similarities, from an index of their items."""
-    members = sets.select("owner", F.size("items").alias("size"), F.explode("items").alias("item"))
-    probe = F.struct(F.col("owner").alias("probe"), F.col("size").alias("probe_size"))
-    index = members.where(F.col("owner").isin(probes)).groupBy("item")
-    ranking = Window.partitionBy("probe").orderBy(F.desc("similarity"))
-    return (
-        Lookup(index.agg(F.collect_list(probe).alias("probes")), ["item"])
-        .join(members, "inner")
-        .select("owner", "size", F.inline("probes"))
-        .where(F.col("owner") != F.col("probe"))
-        .groupBy("owner", "size", "probe", "probe_size")
-        .agg(_jaccard(row_count(), F.col("size"), F.col("probe_size")))
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= k)
-        .agg(F.zeroifnull(F.sum("similarity")))
-        .first()[0]
-    )
-
-
-def _jaccard(n_shared: Column, size: Column, other_size: Column) -> Column:
-    return (n_shared / (size + other_size - n_shared)).alias("similarity")
+    return found.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= k)
+
+
+def _closest(block: pa.Table, k: int, seekers: pa.Table | None = None) -> pa.Table:
+    """A block's ``k`` most similar other sets for each seeker; by default, for each of its own."""
+    peers, first_seen = np.unique(block["owner"], return_index=True)
+    block = block.take(first_seen)
+    seekers = block if seekers is None else seekers
+    owners, k = seekers["owner"].to_numpy(), min(k, len(peers))
+
+    similarity = _jaccard(seekers["items"].combine_chunks(), block["items"].combine_chunks())
+    similarity[owners[:, None] == peers] = 0
+    nearest = np.argpartition(similarity, -k)[:, -k:]
+    found = {
+        "owner": owners.repeat(k),
+        "peer": peers[nearest].ravel(),
+        "similarity": np.take_along_axis(similarity, nearest, axis=1).ravel(),
+    }
+    return pa.table(found).filter(found["similarity"] > 0)
+
+
+def _jaccard(sets: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """The matrix of similarities. Shared items are counted by multiplying incidence matrices."""
+    common = pa.array(np.intersect1d(sets.flatten().unique(), others.flatten().unique()))
+    shared = np.zeros((len(sets), len(others)))
+    for start in range(0, len(common), ITEMS_AT_ONCE):
+        items = common[start : start + ITEMS_AT_ONCE]
+        shared += _incidence(sets, items) @ _incidence(others, items).T
+    return shared / (np.add.outer(sets.value_lengths(), others.value_lengths()) - shared)
+
+
+def _incidence(sets: pa.ListArray, items: pa.Array) -> np.ndarray:
+    columns = pc.index_in(sets.flatten(), items)
+    rows = sets.value_parent_indices().filter(columns.is_valid())
+    matrix = np.zeros((len(sets), len(items)), np.float32)
+    matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
+    return matrix

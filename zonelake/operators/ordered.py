@@ -85,7 +85,7 @@ class OrderedGroups:
         return self._sliced(frame), Window.partitionBy(*self._keys, SLICE).orderBy(*self._order)
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan over whole groups. No two rows of a group may tie in the order."""
+        """Add one column per scan over whole groups. Rows of a group must not tie in the order."""
         sliced, window = self.slices(frame)
         if self._hot is None:
             return frame.withColumns(

@@ -69,7 +69,7 @@ def named_products(frame: DataFrame) -> DataFrame:
 
 
 def clean_all_layouts(raw_claims: DataFrame, raw_detail: DataFrame) -> DataFrame:
-    """The current claims and the earlier 20-column release, cleansed alike and told by ``layout``."""
+    """The current claims and the earlier release, cleansed alike and told apart by ``layout``."""
     current = clean_claims(raw_claims).select(F.lit("current").alias("layout"), "*")
     earlier = _with_specialty(_in_layout(raw_detail, EARLIER_LAYOUT, EARLIER_NAMES, keep=()))
     return current.unionByName(earlier.withColumn("layout", F.lit("earlier")))
@@ -111,7 +111,7 @@ def clean_prescribers(raw_prescriber: DataFrame, *keep: str) -> DataFrame:
 
 
 def current_prescribers(raw_prescriber: DataFrame, *keep: str) -> DataFrame:
-    """:func:`clean_prescribers` of each prescriber's highest-id listing, with its ``listing_id``."""
+    """:func:`clean_prescribers` of each number's highest-id listing, with its ``listing_id``."""
     listings = clean_prescribers(raw_prescriber, "id", *keep).withColumnRenamed("id", "listing_id")
     return latest_rows(listings, ["presc_id"], ["listing_id"])
 
@@ -119,8 +119,8 @@ def current_prescribers(raw_prescriber: DataFrame, *keep: str) -> DataFrame:
 def _in_layout(
     raw: DataFrame, layout: dict[str, str], names: tuple[str, str], keep: tuple[str, ...]
 ) -> DataFrame:
-    renamed = (F.col(source).alias(name) for name, source in layout.items())
-    return raw.select(*keep, *renamed, full_name(*names).alias("presc_fullname"))
+    selected = raw.select(*keep, *layout.values(), full_name(*names))
+    return selected.toDF(*keep, *layout, "presc_fullname")
 
 
 def _with_specialty(claims: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from zonelake.functions import row_count, stamp
 from zonelake.plans import cleanse, publish, reports, stages
 from zonelake.plans.backfill import backfill_drug_report
 from zonelake.plans.daily import run_daily
-from zonelake.plans.ingest import ingest, repair_late_rows
+from zonelake.plans.ingest import ingest
+from zonelake.plans.repair import compare_with_source, repair_late_rows
 from zonelake.plans.replay import DAILY, RUN_DATE, WEEKLY, replay
 from zonelake.sources.frames import small_frame
 from zonelake.sources.lake import Lake
@@ -27,6 +28,7 @@ from zonelake.tables import (
     DRUG_REPORT,
     INT,
     RAW_CLAIMS,
+    RAW_DETAIL,
     RAW_DRUG,
     RAW_PRESCRIBER,
     TEXT,
@@ -90,6 +92,13 @@ def ingest_limited_load(
     return lake.read(RAW_CLAIMS)
 
 
+def ingest_snapshot(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A load of the detail release, which has no ids and is copied whole. Returns the raw table."""
+    lake = Lake.scratch(spark)
+    ingest(ParquetSource(spark, source_dir), lake, RAW_DETAIL, run_date, files=None)
+    return lake.read(RAW_DETAIL)
+
+
 def ingest_incremental_load(
     spark: SparkSession, source_dir: str, last_run: date = RUN_DATE, n_runs: int = 3
 ) -> DataFrame:
@@ -107,6 +116,14 @@ def ingest_late_row_repair(
     return stamp(lake.read_day(RAW_CLAIMS, repair_day), repair_day)
 
 
+def raw_zone_verification(
+    spark: SparkSession, source_dir: str, last_run: date = RUN_DATE, n_runs: int = 3
+) -> DataFrame:
+    """Weekly loads of the claims. Returns, per range of ids, whether the lake equals the source."""
+    source = ParquetSource(spark, source_dir)
+    return compare_with_source(source, _load_weekly(source, last_run, n_runs), RAW_CLAIMS)
+
+
 def ingest_limited_then_catch_up(
     spark: SparkSession, source_dir: str, last_run: date = RUN_DATE
 ) -> DataFrame:
@@ -114,7 +131,7 @@ def ingest_limited_then_catch_up(
     source, lake = ParquetSource(spark, source_dir), Lake.scratch(spark)
     half = max(source.read(RAW_CLAIMS).count() // 2, 1)
     for day in (last_run - DAILY, last_run):
-        ingest(source, lake, RAW_CLAIMS, day, limit=half)
+        ingest(source, lake, RAW_CLAIMS, day, limit=half, files=None)
     return lake.read(RAW_CLAIMS).select("id", *DATE_COLUMNS)
 
 
@@ -128,13 +145,13 @@ def ingest_all_sources(
     source, lake = ParquetSource(spark, source_dir), Lake.scratch(spark)
 
     def logged_load(number: int, table: Table) -> tuple:
-        load = ingest(source, lake, table, run_date)
+        load = ingest(source, lake, table, run_date, files=None)
         stored = lake.read(table).agg(row_count(), F.max("id")).first()
         return number, table.name, load.mode, load.previous_max_id, load.n_rows, *stored
 
     def loads_of(table: Table) -> list[tuple]:
         if table is not RAW_CLAIMS:
-            ingest(source.as_of(run_date - WEEKLY), lake, table, run_date - WEEKLY)
+            ingest(source.as_of(run_date - WEEKLY), lake, table, run_date - WEEKLY, files=None)
         return [logged_load(number, table) for number in (1, 2)]
 
     tables = (RAW_DRUG, RAW_PRESCRIBER, RAW_CLAIMS)
@@ -227,7 +244,7 @@ def drug_report_publish_changes(
 def _load_weekly(source: ParquetSource, last_run: date, n_runs: int) -> Lake:
     lake = Lake.scratch(source.spark)
     for day, visible in replay(source, last_run, n_runs):
-        ingest(visible, lake, RAW_CLAIMS, day)
+        ingest(visible, lake, RAW_CLAIMS, day, files=None)
     return lake
 
 

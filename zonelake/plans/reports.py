@@ -55,7 +55,7 @@ def report_to_date(daily_totals: DataFrame, raw_drug: DataFrame) -> DataFrame:
     return label_products(summed, clean_drugs(raw_drug))
 
 
-def prescriber_report(detail: DataFrame) -> DataFrame:
+def prescriber_report(raw_detail: DataFrame) -> DataFrame:
     """The twenty columns of the detail release, unchanged. A missing one is an error."""
-    PRESCRIBER_REPORT.check(detail.schema, allow_extra=True)
-    return detail.select(PRESCRIBER_REPORT.columns)
+    PRESCRIBER_REPORT.check(raw_detail.schema, allow_extra=True)
+    return raw_detail.select(PRESCRIBER_REPORT.columns)

@@ -27,7 +27,7 @@ def date_parts(value: str) -> str:
 def latest_listings(listings: str) -> str:
     """Each product's highest-id row of a relation of drug listings, with its label."""
     return f"""
-    SELECT *, CASE WHEN antbtc_drug_flag = 'Y' THEN 'Antibiotic' ELSE 'Non-antibiotic' END AS drug_type
+    SELECT *, if(antbtc_drug_flag = 'Y', 'Antibiotic', 'Non-antibiotic') AS drug_type
     FROM {listings} QUALIFY id = max(id) OVER (PARTITION BY brnd_name, gnrc_name)
     """
 
@@ -67,7 +67,8 @@ def loaded_weekly(table: str) -> str:
 
 def report_of_run(day: str) -> str:
     """The dated drug report of the rows that one of the weekly runs loads."""
-    loads = (f"(FROM ({loaded_weekly(t)}) WHERE load_date = {day})" for t in ("prescriber_drug", "drug"))
+    tables = ("prescriber_drug", "drug")
+    loads = (f"(FROM ({loaded_weekly(table)}) WHERE load_date = {day})" for table in tables)
     return f"SELECT *, {date_parts(day)} FROM ({report_of(*loads)})"
 
 
@@ -88,6 +89,14 @@ SELECT * EXCLUDE (load_date), {date_parts("DATE '2024-03-08'")}
 FROM ({loaded_weekly("prescriber_drug")}) WHERE load_date IS NULL
 """
 
+DETAIL_SNAPSHOT = f"SELECT *, {RUN_DAY} FROM prescriber_detail"
+
+ID_RANGES = f"""
+SELECT id & ~4095 AS first_id, first_id + 4095 AS last_id, count(*) AS source_rows,
+       count(load_date) AS lake_rows, if(lake_rows < source_rows, 'rows_missing', 'equal') AS status
+FROM ({loaded_weekly("prescriber_drug")}) GROUP BY first_id
+"""
+
 LOAD_IN_HALVES = """
 SELECT id, 2024 AS "year", 3 AS "month",
        if(row_number() OVER (ORDER BY id) <= greatest(count(*) OVER () // 2, 1), 6, 7) AS "day"
@@ -118,7 +127,9 @@ FROM runs
 
 CLEANSED_DRUGS = f"SELECT {PRODUCT}, drug_type, {RUN_DAY} FROM ({LATEST_DRUG_LISTINGS})"
 
-CLEANSED_PRESCRIBERS = f"SELECT prscrbr_npi AS presc_id, {TYPE_AND_PLACE}, {RUN_DAY} FROM prescriber"
+CLEANSED_PRESCRIBERS = f"""
+SELECT prscrbr_npi AS presc_id, {TYPE_AND_PLACE}, {RUN_DAY} FROM prescriber
+"""
 
 CLEANSED_CLAIMS = f"""
 SELECT {CLAIM_COLUMNS}, {RUN_DAY} FROM prescriber_drug WHERE prscrbr_type IS NOT NULL

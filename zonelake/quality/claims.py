@@ -1,6 +1,8 @@
 """Checks of the raw claim rows: validity, repeats, column statistics and daily volume."""
 
+from collections import defaultdict
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ def with_reasons(raw_claims: DataFrame, raw_prescriber: DataFrame) -> DataFrame:
     that are, so that they can usually stay where they lie.
     """
     npi = "prscrbr_npi"
-    unlisted = raw_claims.select(npi).distinct().join(raw_prescriber.select(npi).distinct(), npi, "anti")
+    claiming, listed = (rows.select(npi).distinct() for rows in (raw_claims, raw_prescriber))
+    unlisted = claiming.join(listed, npi, "anti")
     marked = Lookup(unlisted.withColumn("is_unlisted", F.lit(True)), [npi])
     claims, cost = F.col("tot_clms"), F.col("tot_drug_cst")
     rules = {
@@ -73,21 +76,14 @@ def deduplicate(rows: DataFrame) -> DataFrame:
 def column_profile(frame: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values; for text also blanks and greatest length.
 
-    One scan counts every value of every column; the figures are then sums over distinct values.
+    Columns of one type are counted together, so each is read once and none is turned into text.
     """
-    value, n = F.col("value"), F.col("n")
-    frequencies = (
-        frame.select([F.col(name).cast("string") for name in frame.columns])
-        .unpivot([], frame.columns, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(row_count().alias("n"))
-    )
-    figures = frequencies.groupBy("column_name").agg(
-        F.sum(n).alias("n_rows"),
-        F.sum(F.when(value.isNull(), n)).alias("n_null"),
-        F.count(value).alias("n_distinct"),
-        F.sum(F.when(F.trim(value) == "", n)).alias("n_blank"),
-        F.max(F.length(value)).alias("max_length"),
+    names_by_type = defaultdict(list)
+    for column in frame.schema:
+        names_by_type[column.dataType].append(column.name)
+    figures = reduce(
+        DataFrame.union,
+        (_value_figures(frame, names, kind == TEXT) for kind, names in names_by_type.items()),
     )
     columns = small_frame(
         frame.sparkSession,
@@ -98,7 +94,26 @@ def column_profile(frame: DataFrame) -> DataFrame:
         "column_name",
         *(F.zeroifnull(name).alias(name) for name in ("n_rows", "n_null", "n_distinct")),
         F.when(F.col("is_text"), F.zeroifnull("n_blank")).alias("n_blank"),
-        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
+        "max_length",
+    )
+
+
+def _value_figures(frame: DataFrame, names: list[str], is_text: bool) -> DataFrame:
+    """The figures of columns of one type, as sums over the counts of their distinct values."""
+    value, n = F.col("value"), F.col("count")
+    text = value if is_text else F.lit(None).cast(TEXT)
+    return (
+        frame.select(F.posexplode(F.array(*names)).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .groupBy(F.get(F.lit(names), "position").alias("column_name"))
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.sum(F.when(value.isNull(), n)).alias("n_null"),
+            F.count(value).alias("n_distinct"),
+            F.sum(F.when(F.trim(text) == "", n)).alias("n_blank"),
+            F.max(F.length(text)).alias("max_length"),
+        )
     )
 
 

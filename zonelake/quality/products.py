@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import drug_type, folded, row_count, totals
+from zonelake.functions import drug_type, folded, money_total, row_count, totals
 from zonelake.functions.text import FLAG_CLEAR, FLAG_SET
 from zonelake.operators.fuzzy import near_pairs
-from zonelake.plans.cleanse import claim_columns, clean_claims, drug_listings, named_products
+from zonelake.plans.cleanse import (
+    claim_columns,
+    clean_claims,
+    clean_drugs,
+    drug_listings,
+    named_products,
+)
+from zonelake.plans.reports import product_totals
 from zonelake.tables import PRODUCT
 from zonelake.workspace import checkpoint
 
@@ -54,7 +61,7 @@ def unmatched_products(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
 
 
 def flag_conflicts(raw_drug: DataFrame) -> DataFrame:
-    """Products listed both as an antibiotic and as none, and whether most listings are overruled."""
+    """Products listed both as an antibiotic and as none, and if most listings are overruled."""
     flag, n_rows, n_antibiotic = F.col("antbtc_drug_flag"), F.col("n_rows"), F.col("n_antibiotic")
     n_overruled = F.when(F.col("is_antibiotic"), n_rows - n_antibiotic).otherwise(n_antibiotic)
     return (
@@ -113,5 +120,27 @@ def match_product_names(
     )
 
 
+def respelt_report(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
+    """The drug report with the claims of unlisted spellings credited to their nearest product.
+
+    ``n_respelt`` counts the spellings that a product took in, and ``respelt_cost`` is their cost.
+    """
+    is_respelt = F.col("distance").isNotNull()
+    return (
+        product_totals(clean_claims(raw_claims))
+        .join(match_product_names(raw_claims, raw_drug), list(PRODUCT), "left")
+        .groupBy(
+            F.coalesce("matched_brand_name", "drug_brand_name").alias("drug_brand_name"),
+            F.coalesce("matched_drug", "drug").alias("drug"),
+        )
+        .agg(
+            *totals("total_claims", "total_cost"),
+            F.count_if(is_respelt).alias("n_respelt"),
+            money_total(F.when(is_respelt, F.col("total_cost"))).alias("respelt_cost"),
+        )
+        .join(clean_drugs(raw_drug), list(PRODUCT))
+    )
+
+
 def _listing_counts(raw_drug: DataFrame) -> DataFrame:
     return drug_listings(raw_drug).groupBy(*PRODUCT).agg(row_count().alias("n_listings"))

@@ -9,10 +9,10 @@ from zonelake.concurrency import side_by_side
 from zonelake.plans import stages
 from zonelake.plans.replay import RUN_DATE
 from zonelake.plans.reports import drug_report_of_raw
-from zonelake.quality import audit, claims, prescribers, products, sampling
+from zonelake.quality import audit, claims, detail, prescribers, products, sampling
 from zonelake.sources.lake import Lake
 from zonelake.sources.source import ParquetSource, read_tables
-from zonelake.tables import PRODUCT, RAW, RAW_CLAIMS, RAW_DRUG, RAW_PRESCRIBER
+from zonelake.tables import PRODUCT, RAW, RAW_CLAIMS, RAW_DETAIL, RAW_DRUG, RAW_PRESCRIBER
 
 
 def validate_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,11 +83,21 @@ def drug_name_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.match_product_names(*read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG))
 
 
+def drug_report_respelt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The drug report as it would be if misspelt product names were credited to their match."""
+    return products.respelt_report(*read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG))
+
+
 def drug_flag_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products whose listings disagree on being an antibiotic."""
     return products.flag_conflicts(*read_tables(spark, source_dir, RAW_DRUG))
 
 
+def detail_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, the detail rows that reveal a small count or contradict themselves."""
+    return detail.rule_violations(*read_tables(spark, source_dir, RAW_DETAIL))
+
+
 def prescriber_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claiming prescriber's rows checked against their latest listing."""
     tables = read_tables(spark, source_dir, RAW_CLAIMS, RAW_PRESCRIBER)

@@ -61,9 +61,8 @@ QUALIFY id = min(id) OVER copies
 
 LOAD_DRIFT = """
 WITH calendar AS (
-    SELECT unnest(generate_series(min(inserted_at)::DATE, max(inserted_at)::DATE, INTERVAL 1 DAY))::DATE
-        AS load_date
-    FROM prescriber_drug
+    SELECT unnest(generate_series(min(arrival), max(arrival), INTERVAL 1 DAY))::DATE AS load_date
+    FROM (SELECT inserted_at::DATE AS arrival FROM prescriber_drug)
 ),
 marks AS (
     SELECT load_date, (SELECT max(id) FROM prescriber_drug WHERE inserted_at < load_date) AS mark
@@ -114,9 +113,28 @@ FROM (
 WHERE 0 < n_antibiotic AND n_antibiotic < n_rows
 """
 
+DETAIL_VIOLATIONS = """
+WITH d AS (
+    SELECT *, bene_count::BIGINT AS b, bene_count_ge65 AS b65,
+           total_claim_count::BIGINT AS c, total_claim_count_ge65 AS c65
+    FROM prescriber_detail
+)
+SELECT nppes_provider_state, count(*) AS n_rows,
+       count(*) FILTER (list_has_any([b, b65, c65], range(1, 11))) AS n_small_count_shown,
+       count(*) FILTER (list_has_any([b - b65, c - c65], range(1, 11))) AS n_small_count_derivable,
+       count(*) FILTER (coalesce(b65::TEXT, bene_count_ge65_suppress_flag) IS NULL
+                        OR coalesce(c65::TEXT, ge65_suppress_flag) IS NULL)
+           AS n_hidden_without_flag,
+       count(*) FILTER (b < b65 OR c < c65 OR total_day_supply < total_day_supply_ge65
+                        OR total_drug_cost < total_drug_cost_ge65) AS n_seniors_above_total,
+       count(*) FILTER (c < b) AS n_more_patients_than_claims
+FROM d GROUP BY 1
+"""
+
 LISTING_CONSISTENCY = f"""
 SELECT *, CASE WHEN listing_id IS NULL THEN 'unlisted'
-               WHEN n_other_state > 0 OR n_other_specialty > 0 THEN 'differs' ELSE 'ok' END AS status
+               WHEN n_other_state > 0 OR n_other_specialty > 0 THEN 'differs'
+               ELSE 'ok' END AS status
 FROM (
     SELECT prscrbr_npi AS presc_id, l.id AS listing_id, count(*) AS n_rows,
            count(*) FILTER (c.prscrbr_state_abrvtn <> l.prscrbr_state_abrvtn) AS n_other_state,

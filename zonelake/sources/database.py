@@ -5,13 +5,13 @@ import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from zonelake.sources.source import ID
-from zonelake.tables import SchemaMismatch, Table
+from zonelake.tables import ID, SchemaMismatch, Table
 
 URL_SETTING = "spark.zonelake.database.url"
 USER_SETTING = "spark.zonelake.database.user"
@@ -20,9 +20,21 @@ PASSWORD_SETTING = "spark.zonelake.database.password"
 CONNECTIONS = 20
 ROWS_PER_TRIP = 10_000
 
-_BACKTICK_DIALECTS = ("mysql", "mariadb")
-# Spark fits a wider decimal into these databases by dropping its cents, so it is narrowed first.
-_DECIMAL_DIGITS = {"derby": 31, "db2": 31}
+
+class _Dialect(NamedTuple):
+    """Where a database departs from standard SQL and from Spark's types."""
+
+    quote: str = '"'
+    limit: str = "FETCH FIRST {} ROWS ONLY"
+    decimal_digits: int = 38
+
+
+_DIALECTS = {
+    "mysql": _Dialect(quote="`", limit="LIMIT {}"),
+    "mariadb": _Dialect(quote="`", limit="LIMIT {}"),
+    "derby": _Dialect(decimal_digits=31),
+    "db2": _Dialect(decimal_digits=31),
+}
 
 
 @dataclass(frozen=True)
@@ -58,7 +70,7 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as it is written in this database's SQL."""
-        mark = "`" if self._dialect in _BACKTICK_DIALECTS else '"'
+        mark = self._dialect.quote
         return mark + column.replace(mark, 2 * mark) + mark
 
     def scan(self, relation: str, split_on: str | None = None) -> DataFrame:
@@ -70,8 +82,7 @@ class Database:
         if split_on is None:
             return self._load(relation)
         column = self.quote(split_on)
-        ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) ends"
-        low, high = self._load(ends).first()
+        low, high = self.ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}")
         if low is None:
             return self._load(relation)
         return self._load(
@@ -82,6 +93,10 @@ class Database:
             numPartitions=max(1, min(self.connections, high - low)),
         )
 
+    def ask(self, query: str) -> Row:
+        """The answer to a query that returns one row, worked out by the database."""
+        return self._load(f"({query}) answer").first()
+
     def verify(self, table: Table) -> None:
         """Check that no declared column is missing. Types may differ, as :meth:`read` casts."""
         found = {name.lower() for name in self.scan(sql_name(table)).columns}
@@ -91,19 +106,23 @@ class Database:
 
     def read(self, table: Table, above: int | None = None) -> DataFrame:
         """The table in its declared types. With ``above``, only larger ids leave the database."""
-        relation = sql_name(table)
-        if above is not None:
-            relation = f"(SELECT * FROM {relation} WHERE {self.quote(ID)} > {int(above)}) newer"
-        rows = self.scan(relation, split_on=ID if ID in table.columns else None)
-        return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
+        return self._read_ids(table, None if above is None else f"> {int(above)}")
+
+    def read_first(self, table: Table, limit: int) -> DataFrame:
+        """The rows with the smallest ids. The database finds the last of them in its index."""
+        key, only = self.quote(ID), self._dialect.limit.format(int(limit))
+        smallest = f"SELECT {key} FROM {sql_name(table)} ORDER BY {key} {only}"
+        (last,) = self.ask(f"SELECT MAX({key}) AS high FROM ({smallest}) smallest")
+        return self._read_ids(table, "IS NULL" if last is None else f"<= {int(last)}")
 
     def write(self, frame: DataFrame, name: str, mode: str, **options: str) -> None:
         """Write with one of Spark's save modes. Each task commits on its own."""
-        digits = _DECIMAL_DIGITS.get(self._dialect)
+        # Spark would fit a wider decimal by dropping its cents, so it is narrowed first.
+        digits = self._dialect.decimal_digits
         narrowed = {
             column.name: F.col(column.name).cast(DecimalType(digits, column.dataType.scale))
             for column in frame.schema
-            if digits and getattr(column.dataType, "precision", 0) > digits
+            if isinstance(column.dataType, DecimalType) and column.dataType.precision > digits
         }
         defaults = {"numPartitions": self.connections, "batchsize": ROWS_PER_TRIP}
         writer = frame.withColumns(narrowed).write.format("jdbc").mode(mode)
@@ -127,14 +146,22 @@ class Database:
                 raise
 
     @property
-    def _dialect(self) -> str:
-        return self.url.split(":")[1].lower()
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS.get(self.url.split(":")[1].lower(), _Dialect())
 
     @property
     def _properties(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, **self.options}
         return {name: value for name, value in given.items() if value is not None}
 
+    def _read_ids(self, table: Table, condition: str | None) -> DataFrame:
+        """The condition goes into a subquery, so the connections share just the ids it leaves."""
+        relation = sql_name(table)
+        if condition:
+            relation = f"(SELECT * FROM {relation} WHERE {self.quote(ID)} {condition}) wanted"
+        rows = self.scan(relation, split_on=ID if table.has_ids else None)
+        return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
+
     def _load(self, relation: str, **split) -> DataFrame:
         options = {"fetchsize": ROWS_PER_TRIP, "preferTimestampNTZ": True} | self._properties
         reader = self.spark.read.format("jdbc").options(**options | split)

@@ -172,7 +172,7 @@ class Lake:
         paths = (root + _part(day) for root in folder.roots())
         return [path for path in paths if folder.files.exists(path)]
 
-    def _read(self, table: Table, day: date | None, schema: StructType, options: Mapping) -> DataFrame:
+    def _read(self, table: Table, day: date | None, schema: StructType, options: dict) -> DataFrame:
         frames = [
             self.spark.read.options(**options).schema(schema).parquet(path)
             for path in self._existing(table, day)

@@ -42,7 +42,7 @@ def lake_day_overwrite(
 
 
 def zone_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days and data files of the three raw tables stored by day, and of the towns, which are not."""
+    """Days and data files of three raw tables stored by day, and of the towns, never loaded."""
     dated = (RAW_DRUG, RAW_PRESCRIBER, RAW_CLAIMS)
     lake = _lake_by_day(spark, source_dir, *dated)
     return inventory(lake, [*dated, RAW_TOWNS]).drop("zone", "n_bytes")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.functions import known_on
-from zonelake.tables import Table
-
-ID = "id"
+from zonelake.operators.selection import OrderStatistic
+from zonelake.tables import ID, Table
 
 
 class Source(Protocol):
@@ -22,6 +21,9 @@ class Source(Protocol):
     def read(self, table: Table, above: int | None = None) -> DataFrame:
         """The table's declared columns; only rows with a larger id if ``above`` is given."""
 
+    def read_first(self, table: Table, limit: int) -> DataFrame:
+        """The ``limit`` rows with the smallest ids, read in parallel like any others."""
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -45,6 +47,14 @@ class ParquetSource:
             rows = rows.where(known_on(self.last_day))
         return rows if above is None else rows.where(F.col(ID) > above)
 
+    def read_first(self, table: Table, limit: int) -> DataFrame:
+        """Find the last id to take, and filter by it: sorting would end in a single task."""
+        rows = self.read(table)
+        if rows.count() <= limit:
+            return rows
+        last = OrderStatistic([], ID, lambda _: F.lit(limit)).of(rows.select(ID)).first()
+        return rows.where(F.col(ID) <= last.cutoff)
+
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 

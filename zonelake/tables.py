@@ -22,6 +22,7 @@ MONEY_TOTAL = T.DecimalType(38, 2)
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
+ID = "id"
 DATE_COLUMNS = ("year", "month", "day")
 PRODUCT = ("drug_brand_name", "drug")
 
@@ -57,6 +58,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def has_ids(self) -> bool:
+        """Whether its rows carry the source's rising ``id``, by which a load can be continued."""
+        return ID in self.columns
+
     @property
     def stored_schema(self) -> T.StructType:
         """The schema of the whole table: with the date columns if it is dated."""

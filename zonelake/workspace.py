@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,20 +33,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, for a result that several later steps read."""
+    """Compute ``frame`` once, for a summary that several later steps read."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def save(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as Parquet and read it back.
+def save(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Write ``frame`` as Parquet and read it back, with its own schema or with ``read_as``.
 
-    Loops use this rather than :func:`checkpoint`: a checkpoint inherits its plan's size estimate,
-    which every join multiplies, whereas a written table starts again from its true size.
+    Large results and loops use this rather than :func:`checkpoint`. It is compressed and read by
+    column, and later plans see its true size instead of an estimate that every join multiplies.
     """
     path = new_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)
 
 
 def measured(
