@@ -8,11 +8,14 @@ from tests.awkward import awkward_export
 from tests.support import NO_BROADCAST, export, settings
 from zonelake import Database, Lake, ReadStore
 
+# A failed task runs again, as it does on a cluster.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*,{TASK_ATTEMPTS}]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")

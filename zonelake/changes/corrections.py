@@ -12,8 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import folder_date, on_days, row_count
-from zonelake.operators.latest import latest_rows
+from zonelake.functions import folder_date, on_days
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.lake import Lake
 from zonelake.tables import (
@@ -45,16 +44,19 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op").isin(UPDATE, DELETE))
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per claim ``id``, the struct ``change``: the values that its winning change sets."""
+def winning_changes(changes: DataFrame, *figures: Column) -> DataFrame:
+    """Per claim ``id``, the struct ``change``: the values that its winning change sets.
+
+    ``figures`` are further aggregates over the row's valid changes.
+    """
     is_deleted = F.col("op") == DELETE
     change = F.struct(
         *CHANGE_ORDER,
         is_deleted.alias("is_deleted"),
         *(F.when(~is_deleted, F.col(name)).alias(name) for name in AMOUNTS),
     )
-    winners = latest_rows(valid_changes(changes), ["row_id"], CHANGE_ORDER)
-    return winners.select(F.col("row_id").alias("id"), change.alias("change"))
+    by_row = valid_changes(changes).groupBy(F.col("row_id").alias("id"))
+    return by_row.agg(F.max(change).alias("change"), *figures)
 
 
 def store_claims(lake: Lake, raw_claims: DataFrame, load_date: date) -> int:
@@ -99,15 +101,8 @@ def current_claims(lake: Lake) -> DataFrame:
 
 def logged_corrections(lake: Lake) -> DataFrame:
     """The state of each stored row that the log corrects, and its number of distinct changes."""
-    logged = lake.read(RAW_CHANGES)
-    counts = (
-        valid_changes(logged)
-        .select(F.col("row_id").alias("id"), "change_id")
-        .distinct()
-        .groupBy("id")
-        .agg(row_count().alias("n_changes"))
-    )
-    winners = winning_changes(logged).join(counts, "id")
+    n_changes = F.count_distinct("change_id").alias("n_changes")
+    winners = winning_changes(lake.read(RAW_CHANGES), n_changes)
     corrected = _applied(lake.read(CORRECTED_CLAIMS).join(winners, "id"))
     return corrected.select("id", "change_id", "changed_at", "is_deleted", *AMOUNTS, "n_changes")
 

@@ -12,7 +12,7 @@ from zonelake.operators.ordered import (
     previous_value,
     sum_before,
 )
-from zonelake.plans.cleanse import clean_prescribers, current_prescribers
+from zonelake.plans.cleanse import prescriber_listings
 from zonelake.sources.lake import Lake
 from zonelake.tables import BIGINT, CLEANSED, TEXT, Table, schema_of
 from zonelake.workspace import checkpoint
@@ -30,7 +30,7 @@ CURRENT_PRESCRIBERS = Table(
 
 def merge_listings(lake: Lake, raw_prescriber: DataFrame) -> int:
     """Merge listings into the current prescribers. A lower id never replaces a higher one."""
-    return upsert(lake, CURRENT_PRESCRIBERS, current_prescribers(raw_prescriber), "listing_id")
+    return upsert(lake, CURRENT_PRESCRIBERS, prescriber_listings(raw_prescriber), "listing_id")
 
 
 def listing_history(raw_prescriber: DataFrame) -> DataFrame:
@@ -64,6 +64,5 @@ def claims_with_listing(raw_claims: DataFrame, raw_prescriber: DataFrame) -> Dat
 
 def _timeline(raw_prescriber: DataFrame) -> DataFrame:
     """One cleansed listing per prescriber and instant: of several, that with the highest id."""
-    listings = clean_prescribers(raw_prescriber, "id", "inserted_at")
-    latest = latest_rows(listings, ["presc_id", "inserted_at"], ["id"])
-    return checkpoint(latest.withColumnRenamed("id", "listing_id"))
+    listings = prescriber_listings(raw_prescriber, "inserted_at")
+    return checkpoint(latest_rows(listings, ["presc_id", "inserted_at"], ["listing_id"]))

@@ -24,7 +24,7 @@ from zonelake.workspace import measured, save
 
 log = logging.getLogger(__name__)
 
-SHUFFLES_PER_PASS = 4
+SHUFFLES_PER_PASS = 2
 SIGNATURE_HASHES = 8
 BLOCK_SETS = 512
 ITEMS_AT_ONCE = 4096
@@ -50,11 +50,9 @@ def nearest_sets(
     pass gains next to nothing. A set holds one 64-bit hash per distinct item, however many rows
     its owner has.
     """
-    n_tasks = task_count(members.sparkSession)
-    distinct = members.select(owner, F.xxhash64(item)).toDF("owner", "item").distinct()
-    gathered = distinct.repartition(n_tasks, "owner").groupBy("owner")
-    sets, n_sets = measured(save, gathered.agg(F.collect_list("item").alias("items")), row_count())
-    n_tasks = max(1, min(n_tasks, math.ceil(n_sets / block_sets)))
+    gathered = members.groupBy(owner).agg(F.collect_set(F.xxhash64(item))).toDF("owner", "items")
+    sets, n_sets = measured(save, gathered, row_count())
+    n_tasks = max(1, min(task_count(members.sparkSession), math.ceil(n_sets / block_sets)))
 
     probes = sets.orderBy(F.xxhash64("owner")).limit(PROBES).toArrow()
     exact = _best(map_blocks(sets, _closest, _FOUND, block_sets, k=k, seekers=probes), k)

@@ -86,6 +86,20 @@ class OrderedGroups:
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan over whole groups. Rows of a group must not tie in the order."""
+        return self._scanned(frame, scans, summarized=frame)
+
+    def carry_forward(self, frame: DataFrame, source: str, target: str) -> DataFrame:
+        """Add the :func:`previous_value` of a column that few rows fill, reading the rest once."""
+        filled = frame.where(F.isnotnull(source))
+        if self._hot is not None:
+            # Each cut stands in for its slice, which needs a summary even if it has no value.
+            cuts = self._hot.table.select(*self._keys, F.inline(_CUTS))
+            filled = filled.unionByName(cuts, allowMissingColumns=True)
+        return self._scanned(frame, {target: previous_value(F.col(source))}, summarized=filled)
+
+    def _scanned(
+        self, frame: DataFrame, scans: dict[str, Scan], summarized: DataFrame
+    ) -> DataFrame:
         sliced, window = self.slices(frame)
         if self._hot is None:
             return frame.withColumns(
@@ -96,7 +110,7 @@ class OrderedGroups:
             for name, scan in scans.items()
         ]
         # One row per slice of a hot group, so no more than about one per sampled row.
-        carried = F.broadcast(self._carried(sliced, scans))
+        carried = F.broadcast(self._carried(self._sliced(summarized), scans))
         joined = join_null_safe(sliced, carried, [*self._keys, SLICE], "left")
         return joined.select(*frame.columns, *results)
 
@@ -135,9 +149,8 @@ def as_of_join(
     packed = versions.select(*keys, time, F.struct(*values).alias("_version"))
     # A version has no event id, and nulls sort first: it precedes the events of the same instant.
     timeline = events.unionByName(packed, allowMissingColumns=True)
-    filled = OrderedGroups(timeline, keys, [time, event_id]).scan(
-        timeline, _in_force=previous_value(F.col("_version"))
-    )
+    ordered = OrderedGroups(timeline, keys, [time, event_id])
+    filled = ordered.carry_forward(timeline, "_version", "_in_force")
     return filled.where(F.col("_version").isNull()).select(*events.columns, "_in_force.*")
 
 

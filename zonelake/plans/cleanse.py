@@ -110,10 +110,14 @@ def clean_prescribers(raw_prescriber: DataFrame, *keep: str) -> DataFrame:
     return raw_prescriber.select(*keep, *(value.alias(name) for name, value in cleansed.items()))
 
 
+def prescriber_listings(raw_prescriber: DataFrame, *keep: str) -> DataFrame:
+    """:func:`clean_prescribers` with each row's ``listing_id``."""
+    return clean_prescribers(raw_prescriber, "id", *keep).withColumnRenamed("id", "listing_id")
+
+
 def current_prescribers(raw_prescriber: DataFrame, *keep: str) -> DataFrame:
-    """:func:`clean_prescribers` of each number's highest-id listing, with its ``listing_id``."""
-    listings = clean_prescribers(raw_prescriber, "id", *keep).withColumnRenamed("id", "listing_id")
-    return latest_rows(listings, ["presc_id"], ["listing_id"])
+    """One of :func:`prescriber_listings` per prescriber: that with the highest id."""
+    return latest_rows(prescriber_listings(raw_prescriber, *keep), ["presc_id"], ["listing_id"])
 
 
 def _in_layout(
