@@ -1,9 +1,11 @@
 import re
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tests.support import bag, claim, column, frame, physical_plan, run_sql
 from zonelake import Lake, SchemaMismatch, Table
 from zonelake.functions import on_days, stamp
 from zonelake.sources.filesystem import FileSystem
+from zonelake.sources.layout import divide, is_scattered_by_day
 from zonelake.sources.queries import zone_inventory
 from zonelake.sources.upkeep import inventory, resize_day, store_by_insertion_day
 from zonelake.tables import BIGINT, RAW, RAW_CLAIMS, RAW_PRESCRIBER, TEXT, schema_of
@@ -183,6 +186,36 @@ def test_resizing_keeps_the_rows(spark, lake, files_before):
     assert column(lake.read(NUMBERS), "id") == list(range(2000))
 
 
+@pytest.mark.parametrize(
+    "n_rows, pieces, files, by_cutting",
+    [(1000, 1, 7, 7), (1000, 30, 7, 7), (3, 2, 7, 3), (2000, 8, 20, 16)],
+)
+def test_files_meet_the_target_and_keep_the_order_even_where_cutting_falls_short(
+    spark, lake, n_rows, pieces, files, by_cutting
+):
+    rows = spark.range(n_rows, numPartitions=pieces)
+    assert divide(rows, files).n_files == by_cutting
+    assert lake.append(replace(NUMBERS, key=("id",)), rows, MONDAY, files=files) == n_rows
+    stored = [sorted(pq.read_table(path)["id"].to_pylist()) for path in files_below(lake.root)]
+    assert len(stored) == min(files, n_rows)
+    assert sum(sorted(stored), []) == list(range(n_rows))
+
+
+def test_only_scattered_days_are_worth_regrouping(spark):
+    def dated(day_of_row):
+        arrival = f"DATE '2024-01-01' + int({day_of_row}) AS arrival"
+        return stamp(spark.range(2000, numPartitions=40).selectExpr(arrival), "arrival")
+
+    assert not is_scattered_by_day(dated("id DIV 70"))
+    assert is_scattered_by_day(dated("id % 30"))
+
+
+def test_a_large_file_has_several_row_groups(spark, lake):
+    lake.append(NUMBERS, spark.range(2_500_000), MONDAY, files=1)
+    (path,) = files_below(lake.path(NUMBERS))
+    assert pq.ParquetFile(path).num_row_groups == 3
+
+
 def test_inventory_keeps_tables_with_similar_names_apart(spark, lake):
     rows = [claim(1, inserted_at=datetime(2024, 2, 9)), claim(2, inserted_at=datetime(2024, 2, 10))]
     for _ in range(2):

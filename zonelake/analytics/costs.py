@@ -35,12 +35,17 @@ def cost_quantiles(raw_claims: DataFrame) -> DataFrame:
     return priced_claims(raw_claims).groupBy(*PRODUCT).agg(row_count().alias("n_rows"), *named)
 
 
+def mean_prices(priced: DataFrame) -> DataFrame:
+    """Each product's ``price``: the cost of all its rows over their claims."""
+    price = F.sum("total_drug_cost").cast("double") / F.sum("total_claims")
+    return priced.groupBy(*PRODUCT).agg(price.alias("price"))
+
+
 def expected_costs(raw_claims: DataFrame) -> DataFrame:
     """Each prescriber's cost beside that of the same claims at the products' mean prices."""
     priced = priced_claims(raw_claims, "id")
-    price = F.sum("total_drug_cost").cast("double") / F.sum("total_claims")
     return (
-        Lookup(priced.groupBy(*PRODUCT).agg(price.alias("price")), PRODUCT)
+        Lookup(mean_prices(priced), PRODUCT)
         .join(priced, "inner", ["id"])
         .groupBy("presc_id")
         .agg(

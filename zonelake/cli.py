@@ -20,12 +20,13 @@ from zonelake.plans import stages
 from zonelake.plans.backfill import backfill_drug_report
 from zonelake.plans.cleanse import clean_drugs
 from zonelake.plans.daily import run_daily
-from zonelake.plans.ingest import TARGET_FILES, ingest, loaded_rows
+from zonelake.plans.ingest import ingest, loaded_rows
 from zonelake.plans.publish import publish_day, publish_history
 from zonelake.plans.repair import compare_with_source, repair_late_rows
 from zonelake.quality.claims import quarantine
 from zonelake.sources.database import CONNECTIONS, Database
 from zonelake.sources.lake import Lake
+from zonelake.sources.layout import TARGET_FILES
 from zonelake.sources.read_store import ReadStore
 from zonelake.sources.source import ParquetSource, Source
 from zonelake.sources.upkeep import inventory, resize_day

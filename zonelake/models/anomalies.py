@@ -14,7 +14,7 @@ A score points at a record worth reading. It is no evidence of wrongdoing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.analytics.costs import expected_costs
+from zonelake.analytics.costs import mean_prices
 from zonelake.functions import folded_or_null, row_count, totals
 from zonelake.models.specialty import known_specialties
 from zonelake.operators.lookup import Lookup
@@ -69,7 +69,7 @@ def _measures(raw_claims: DataFrame, raw_prescriber: DataFrame, raw_drug: DataFr
     # The prescriber is one of the users, and counts as only half of one.
     rarity = F.log(F.col("n_peers") / (F.col("n_users") - 0.5))
     claims = F.sum("total_claims")
-    profiles = (
+    return (
         Lookup(popularity, ["peer_group", "drug"])
         .join(usage, identity=["presc_id", "drug"])
         .groupBy("presc_id", "presc_type", "peer_group", "n_peers")
@@ -77,22 +77,29 @@ def _measures(raw_claims: DataFrame, raw_prescriber: DataFrame, raw_drug: DataFr
             *totals("total_claims", "total_cost"),
             (F.sum(rarity * F.col("total_claims")) / claims).alias("mix"),
             F.log(claims).alias("volume"),
+            F.log(F.sum("priced_cost") / F.sum("expected_cost")).alias("cost"),
             (F.sum("opioid_claims") / claims).alias("opioids"),
         )
     )
-    prices = expected_costs(used.fillna("", ["prscrbr_type"]))
-    markups = prices.select("presc_id", F.log("cost_ratio").alias("cost"))
-    return profiles.join(markups, "presc_id", "left")
 
 
 def _drug_usage(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
+    """Per prescriber and drug: totals, opioid claims, and the priced rows' true and usual cost."""
+    rows = claim_columns(raw_claims, "id")
+    claims, cost = F.col("total_claims"), F.col("total_drug_cost")
     opioids = drug_catalog(raw_drug).where("is_opioid").select(*PRODUCT, "is_opioid")
-    opioid_claims = F.sum(F.when(F.col("is_opioid"), F.col("total_claims")).otherwise(0))
+    products = mean_prices(rows.where(cost > 0)).join(opioids, list(PRODUCT), "full")
+    is_priced = (cost > 0) & F.isnotnull("price")
     return (
-        Lookup(opioids, PRODUCT)
-        .join(claim_columns(raw_claims, "id"), identity=["id"])
+        Lookup(products, PRODUCT)
+        .join(rows, identity=["id"])
         .groupBy("presc_id", "drug")
-        .agg(*totals("total_claims", "total_drug_cost"), opioid_claims.alias("opioid_claims"))
+        .agg(
+            *totals("total_claims", "total_drug_cost"),
+            F.sum(F.when(F.col("is_opioid"), claims).otherwise(0)).alias("opioid_claims"),
+            F.sum(F.when(is_priced, cost.cast("double"))).alias("priced_cost"),
+            F.sum(F.when(is_priced, claims * F.col("price"))).alias("expected_cost"),
+        )
     )
 
 

@@ -33,10 +33,9 @@ def segment_prescribers(
     )
     if n_profiles == 0:
         return profiles.drop("features").withColumn("segment", F.lit(0))
-    means = KMeans(
-        k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
-    )
-    return means.fit(profiles).transform(profiles).drop("features")
+    # Spark's other solver fails if there are fewer distinct profiles than segments.
+    means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    return means.setPredictionCol("segment").fit(profiles).transform(profiles).drop("features")
 
 
 def _profiles(claims: DataFrame) -> DataFrame:

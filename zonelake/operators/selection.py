@@ -15,7 +15,7 @@ from zonelake.functions import row_count
 from zonelake.operators.lookup import Lookup, with_single_row
 from zonelake.workspace import measured, save
 
-BANDS = 16_384
+BANDS = 131_072
 # The first bands know nothing of the values' range, so each is this much wider than the one before.
 FIRST_BAND_GROWTH = 1.05
 

@@ -13,12 +13,16 @@ from pyspark.sql.types import StructType
 from zonelake.functions import row_count
 from zonelake.sources.filesystem import FileSystem
 from zonelake.sources.frames import empty_frame
+from zonelake.sources.layout import divide
 from zonelake.sources.staging import StagedFolder
 from zonelake.tables import BIGINT, DATE, DATE_COLUMNS, TEXT, Table, schema_of
 from zonelake.workspace import measured, new_folder
 
 ALL_DAYS = None
 
+# Spark reads a row group in one task, so this lets even a single large file be read by many.
+ROW_GROUP_ROWS = 1_000_000
+
 _DAY_OF_FILE = r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$"
 _FILE_LISTING = schema_of(path=TEXT, n_bytes=BIGINT, load_date=DATE)
 
@@ -131,27 +135,27 @@ class Lake:
         """The first half of every write: put the rows beside the table, where no reader looks.
 
         The last three options are the ``layout`` that all writes take. By default each task writes
-        one file. ``files`` shuffles the rows to that many tasks, and ``rows_per_file`` makes a task
-        start a new file after that many rows. Rows of several days are first brought together by
-        day, unless ``regroup`` is off because they were read that way.
+        one file. Either ``files`` sets the number for one day's rows, which are counted first,
+        or ``rows_per_file`` the most that one may hold. Rows of several days are first brought
+        together by day, unless ``regroup`` is off because they were read that way.
         """
         if day is not None:
             _require_dated(table)
-        if files is not None and files < 1:
-            raise ValueError(f"cannot write {files} files")
         partition_by = DATE_COLUMNS if table.dated and day is None else ()
         table.check(StructType([field for field in frame.schema if field.name not in partition_by]))
 
         frame = frame.select(*table.columns, *partition_by)
         if files is not None:
-            frame = frame.repartition(files, *table.key)
+            frame, rows_per_file = _in_exactly(files, frame, table.key)
         elif partition_by and regroup:
             # This gathers each day's rows into few files, yet splits a large day over many tasks.
             frame = frame.hint("rebalance", *map(F.col, partition_by))
 
         folder, write_id = self._folder(table), write_id or uuid.uuid4().hex
         attempt = folder.new_attempt(write_id)
-        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        if rows_per_file:
+            options["maxRecordsPerFile"] = rows_per_file
 
         def write(rows: DataFrame) -> None:
             writer = rows.write.options(**options).partitionBy(*partition_by)
@@ -198,6 +202,14 @@ class StagedWrite:
         return self.n_rows
 
 
+def _in_exactly(files: int, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int | None]:
+    """The tasks and rows per file. Shuffles only if cutting falls short, and then in key order."""
+    division = divide(rows, files)
+    if division.n_files == files or division.rows_per_file == 1:
+        return division.rows, division.rows_per_file
+    return rows.repartitionByRange(files, *key) if key else rows.repartition(files), None
+
+
 def _require_dated(table: Table) -> None:
     if not table.dated:
         raise ValueError(f"{table} is not stored by day")

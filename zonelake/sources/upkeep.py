@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import row_count, stamp
 from zonelake.sources.lake import Lake
+from zonelake.sources.layout import is_scattered_by_day
 from zonelake.tables import Table
 
 
 def store_by_insertion_day(lake: Lake, table: Table, rows: DataFrame) -> int:
     """Store source rows in the days of their ``inserted_at``, replacing those days only."""
-    return lake.replace_days(table, stamp(rows, "inserted_at"))
+    dated = stamp(rows, "inserted_at")
+    return lake.replace_days(table, dated, regroup=is_scattered_by_day(dated))
 
 
 def resize_day(lake: Lake, table: Table, day: date, files: int) -> bool:
