@@ -82,6 +82,22 @@ def test_costs_of_held_out_rows_halve_the_error_of_the_median(raw_claims):
     assert np.allclose(predictions, [row.predicted_cost for row in rows], rtol=1e-9)
 
 
+def test_an_unseen_product_is_priced_like_its_generic_name_or_else_like_all(spark):
+    def row(number, brand, generic, cost):
+        names = {"brnd_name": brand, "gnrc_name": generic}
+        return claim(number, prscrbr_npi=number, tot_drug_cst=Decimal(cost), **names)
+
+    rows = [row(1, "A", "a", 1), row(2, "B", "b", 100), row(5, "New", "b", 7), row(10, "C", "c", 7)]
+    estimates = estimate_costs(frame(spark, RAW_CLAIMS, rows)).orderBy("id").collect()
+    assert [row.predicted_cost for row in estimates] == pytest.approx([1, 100, 100, 10])
+
+
+def test_a_label_is_predicted_even_if_every_one_is_rare(spark):
+    rows = [claim(n, prscrbr_npi=n, prscrbr_type=f"kind {n}") for n in range(1500)]
+    predicted = column(impute_specialties(frame(spark, RAW_CLAIMS, rows)), "predicted_specialty")
+    assert predicted == 1500 * ["kind 1"]
+
+
 def test_without_training_data_nothing_is_predicted(spark):
     held_out = frame(spark, RAW_CLAIMS, [claim(1, prscrbr_npi=5)])
     assert impute_specialties(held_out).first().predicted_specialty is None

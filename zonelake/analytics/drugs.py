@@ -193,7 +193,7 @@ def families(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
     A family is named after its first generic name and comes with its size and total cost.
     """
     listed = drug_catalog(raw_drug).where("drug_brand_name <> '' AND drug <> ''")
-    products = checkpoint(listed.select(*PRODUCT, "listing_id"))
+    products = listed.select(*PRODUCT, "listing_id")
     names = products.unpivot("listing_id", list(PRODUCT), "kind", "name")
     components = connected_components(names, "listing_id", ["kind", "name"])
     spending = product_totals(clean_claims(raw_claims))

@@ -40,6 +40,9 @@ from zonelake.tables import (
     RAW_DRUG,
     RAW_PRESCRIBER,
     RAW_TOWNS,
+    ZONES,
+    Table,
+    schema_of,
 )
 
 SHOWN_RANGES = 20
@@ -128,8 +131,12 @@ def _resize(lake: Lake, args: Namespace) -> None:
 
 
 def _inventory(lake: Lake, _args: Namespace) -> None:
-    """Show the days, files and bytes of each table."""
-    inventory(lake, list(LAKE_TABLES.values())).show(len(LAKE_TABLES), truncate=False)
+    """Show the days, files and bytes of each stored table."""
+    # No file is opened, so the tables' columns do not matter.
+    tables = [Table(zone, name, schema_of()) for zone in ZONES for name in lake.table_names(zone)]
+    if not tables:
+        raise SystemExit(f"there are no tables in {lake.root}")
+    inventory(lake, tables).show(len(tables), truncate=False)
 
 
 def _stream(lake: Lake, args: Namespace) -> None:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonelake.functions import folded, row_count
+from zonelake.functions import folded
 from zonelake.models.split import TRAIN, split
 from zonelake.operators.lookup import Lookup
 from zonelake.workspace import checkpoint
@@ -39,15 +39,10 @@ def estimate_costs(raw_claims: DataFrame) -> DataFrame:
         # The logarithm of zero or less is null, so such an amount counts as missing.
         *(F.log(F.col(source).cast("double")).alias(name) for name, source in MEASURES.items()),
     )
-    sums = checkpoint(_product_sums(rows.where(F.col("split") == TRAIN)))
+    sums = checkpoint(_product_sums(rows))
     fitted = sums.agg(_typical().alias("typical"), *(_scatter(a, b) for a, b in _PAIRS)).first()
 
-    for level, keys in (("of_product", ["brand", "generic"]), ("of_generic", ["generic"])):
-        typical = Lookup(sums.groupBy(*keys).agg(_typical().alias(level)), keys)
-        rows = typical.join(rows, identity=["id"])
-    overall = (F.lit(fitted.typical[name]).cast("double").alias(name) for name in MEASURES)
-    rows = rows.withColumn("typical", F.coalesce("of_product", "of_generic", F.struct(*overall)))
-
+    rows = Lookup(_typical_rows(sums, fitted), ["brand", "generic"]).join(rows, identity=["id"])
     subsets = [VOLUMES, *((volume,) for volume in VOLUMES)]
     adjustment = F.coalesce(*(_adjustment(fitted, volumes) for volumes in subsets), F.lit(0.0))
     estimate = F.exp(F.col("typical.cost") + adjustment)
@@ -56,22 +51,33 @@ def estimate_costs(raw_claims: DataFrame) -> DataFrame:
     return rows.select("id", "tot_drug_cst", "split", bounded.alias("predicted_cost"))
 
 
-def _product_sums(training: DataFrame) -> DataFrame:
-    """Per product, sums and cross products over its complete rows, and the cost of all rows."""
-    is_complete = F.col("claims").isNotNull() & F.col("days").isNotNull()
-    return training.groupBy("brand", "generic").agg(
-        row_count().alias("n_any"),
-        F.sum("cost").alias("cost_any"),
+def _product_sums(rows: DataFrame) -> DataFrame:
+    """Per product, the cost of its training rows, and sums and cross products of complete ones."""
+    is_training = F.col("split") == TRAIN
+    is_complete = is_training & F.isnotnull("claims") & F.isnotnull("days")
+    return rows.groupBy("brand", "generic").agg(
+        F.count_if(is_training).alias("n_any"),
+        F.sum(F.when(is_training, F.col("cost"))).alias("cost_any"),
         F.count_if(is_complete).alias("n"),
         *(F.sum(F.when(is_complete, F.col(name))).alias(name) for name in MEASURES),
         *(F.sum(F.when(is_complete, F.col(a) * F.col(b))).alias(f"{a}_{b}") for a, b in _PAIRS),
     )
 
 
+def _typical_rows(sums: DataFrame, fitted: Row) -> DataFrame:
+    """Each product's ``typical`` measures: its own, else its generic name's, else the overall."""
+    of_product = sums.groupBy("brand", "generic").agg(_typical().alias("own"))
+    of_generic = sums.groupBy("generic").agg(_typical().alias("shared"))
+    learnt = (F.when(F.isnotnull(f"{level}.cost"), F.col(level)) for level in ("own", "shared"))
+    overall = (F.lit(fitted.typical[name]).cast("double").alias(name) for name in MEASURES)
+    typical = F.coalesce(*learnt, F.struct(*overall)).alias("typical")
+    return of_product.join(of_generic, "generic").select("brand", "generic", typical)
+
+
 def _typical() -> Column:
     """The mean measures of a group of products; just the cost if none has a complete row."""
     means = {name: F.try_divide(F.sum(name), F.sum("n")) for name in MEASURES}
-    means["cost"] = F.coalesce(means["cost"], F.sum("cost_any") / F.sum("n_any"))
+    means["cost"] = F.coalesce(means["cost"], F.try_divide(F.sum("cost_any"), F.sum("n_any")))
     return F.struct(*(mean.alias(name) for name, mean in means.items()))
 
 

@@ -1,36 +1,25 @@
-"""Segments of prescribers with a similar mix of drugs, found by k-means on sparse profiles.
-
-Drugs are hashed, each with a random sign, into a fixed number of dimensions. That keeps distances
-nearly as they are (Weinberger and others, "Feature hashing for large scale multitask learning")
-and bounds both a prescriber's profile and the centres that every task needs.
-"""
+"""Segments of prescribers with a similar mix of drugs, found by k-means on sparse profiles."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
+from zonelake.models.features import drug_dimension, save_vectors
 from zonelake.plans.cleanse import clean_claims
-from zonelake.tables import BIGINT, schema_of
-from zonelake.workspace import measured, save
+from zonelake.workspace import measured
 
 SEGMENTS = 8
-DIMENSIONS = 2**13
 MAX_ITERATIONS = 30
 TOLERANCE = 0.002
 
-_PROFILES = schema_of(presc_id=BIGINT, total_claims=BIGINT, features=VectorUDT())
-
 
 def segment_prescribers(
     raw_claims: DataFrame, segments: int = SEGMENTS, seed: int = 0
 ) -> DataFrame:
     """Each prescriber's total claims and ``segment``, by the share of those that each drug has."""
     used = clean_claims(raw_claims).where("drug IS NOT NULL AND total_claims > 0")
-    profiles, n_profiles = measured(
-        lambda rows: save(rows, read_as=_PROFILES), _profiles(used), row_count()
-    )
+    profiles, n_profiles = measured(save_vectors, _profiles(used), row_count())
     if n_profiles == 0:
         return profiles.drop("features").withColumn("segment", F.lit(0))
     # Spark's other solver fails if there are fewer distinct profiles than segments.
@@ -39,17 +28,11 @@ def segment_prescribers(
 
 
 def _profiles(claims: DataFrame) -> DataFrame:
-    """Each prescriber's shares, in the struct as which Spark stores a sparse vector."""
-    code = F.xxhash64("drug")
-    dimension, sign = F.pmod(code, F.lit(DIMENSIONS)).cast("int"), F.when(code < 0, -1).otherwise(1)
-    vector = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(DIMENSIONS).alias("size"),
-        F.col("entries.dimension").alias("indices"),
-        F.transform("entries.signed", lambda n: n / F.col("total_claims")).alias("values"),
-    )
+    """Each prescriber's shares. Random signs keep drugs that share a dimension from adding up."""
+    sign = F.when(F.xxhash64("drug") < 0, -1).otherwise(1)
+    shares = F.transform("entries.signed", lambda n_claims: n_claims / F.col("total_claims"))
     return (
-        claims.groupBy("presc_id", dimension.alias("dimension"))
+        claims.groupBy("presc_id", drug_dimension().alias("dimension"))
         .agg(
             F.sum("total_claims").alias("total_claims"),
             F.sum(sign * F.col("total_claims")).alias("signed"),
@@ -60,6 +43,7 @@ def _profiles(claims: DataFrame) -> DataFrame:
             F.sum("total_claims").alias("total_claims"),
             F.sort_array(F.collect_list(F.struct("dimension", "signed"))).alias("entries"),
         )
-        .select("presc_id", "total_claims", vector.alias("features"))
+        .withColumns({"indices": F.col("entries.dimension"), "values": shares})
+        .drop("entries")
         .sortWithinPartitions("presc_id")
     )

@@ -1,22 +1,19 @@
-"""A prescriber's specialty, predicted from the drugs they prescribe by multinomial naive Bayes.
-
-Each specialty's drug frequencies are blended with those of all prescribers. A drug that a specialty
-never prescribes then adds nothing to its score, so the model is a sparse table, and both training
-and scoring are joins and sums that need no limit on the number of drugs or specialties.
-"""
+"""A prescriber's specialty, predicted from the drugs they prescribe by multinomial naive Bayes."""
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
+from zonelake.models.features import drug_dimension, save_vectors
 from zonelake.models.split import TRAIN, split
-from zonelake.operators.hot_keys import task_count
-from zonelake.operators.lookup import Lookup, with_single_row
 from zonelake.plans.cleanse import claim_columns
-from zonelake.workspace import checkpoint, save
+from zonelake.tables import TEXT
+from zonelake.workspace import measured
 
-# The weight of all prescribers' drug frequencies in the blend.
-SMOOTHING = 0.3
+SMOOTHING = 0.01
+# A label rarer than this is taken for a slip of the keyboard, which also bounds the model's size.
+RAREST_LABEL_ONE_IN = 1000
 
 
 def known_specialties(raw_claims: DataFrame) -> DataFrame:
@@ -35,61 +32,39 @@ def known_specialties(raw_claims: DataFrame) -> DataFrame:
 def impute_specialties(raw_claims: DataFrame) -> DataFrame:
     """Every claiming prescriber's known specialty, ``split`` and ``predicted_specialty``.
 
-    Only training prescribers shape the model. Those with no drug it knows get the commonest label.
+    Only training prescribers shape the model. Those who name no drug get the commonest label.
     """
-    labelled = F.col("known_specialty").isNotNull()
-    prescribers = checkpoint(
-        known_specialties(raw_claims).withColumn("split", split(labelled, "presc_id"))
-    )
-    labels = prescribers.where(F.col("split") == TRAIN).select(
-        "presc_id", F.col("known_specialty").alias("label")
+    labelled = known_specialties(raw_claims).withColumn(
+        "split", split(F.isnotnull("known_specialty"), "presc_id")
     )
-    priors = labels.groupBy("label").agg(row_count().alias("n_prescribers"))
-    usage = save(_drug_usage(raw_claims))
-    predictions = _predict(usage, _fit(usage.join(labels, "presc_id"), priors))
-    commonest = priors.orderBy(F.desc("n_prescribers"), "label").limit(1).select("label")
-    predicted = prescribers.join(predictions, "presc_id", "left")
-    return with_single_row(predicted, commonest.toDF("guess")).select(
-        *prescribers.columns, F.coalesce("label", "guess").alias("predicted_specialty")
+    is_training = F.col("split") == TRAIN
+    prescribers, n_training = measured(
+        save_vectors, labelled.join(_drugs_used(raw_claims), "presc_id"), F.count_if(is_training)
     )
+    if not n_training:
+        unknown = F.lit(None).cast(TEXT)
+        return prescribers.select(*labelled.columns, unknown.alias("predicted_specialty"))
 
-
-def _drug_usage(raw_claims: DataFrame) -> DataFrame:
-    """A weight per prescriber and drug: 1 for prescribing it, and a little more for many claims."""
-    claims = F.sum(F.greatest("total_claims", F.lit(1)))
-    return (
-        claim_columns(raw_claims)
-        .where(F.col("drug").isNotNull())
-        .groupBy("presc_id", "drug")
-        .agg((1 + F.log10(claims) / 10).alias("weight"))
-    )
+    training = prescribers.where(is_training)
+    labels = F.lit(_common_labels(training, n_training))
+    examples = training.withColumn("label", F.array_position(labels, F.col("known_specialty")) - 1)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(examples.where("label >= 0"))
+    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted_specialty")
+    return model.transform(prescribers).select(*labelled.columns, predicted)
 
 
-def _fit(examples: DataFrame, priors: DataFrame) -> DataFrame:
-    """Per drug, the ``clues`` it gives: the log evidence for each label that prescribes it."""
-    cells = checkpoint(examples.groupBy("label", "drug").agg(F.sum("weight").alias("mass")))
-    labels = cells.groupBy("label").agg(F.sum("mass").alias("label_mass")).join(priors, "label")
-    drugs = cells.groupBy("drug").agg(F.sum("mass").alias("drug_mass"))
-    everything = cells.agg(F.sum("mass").alias("all_mass"))
-    lift = (F.col("mass") / F.col("label_mass")) / (F.col("drug_mass") / F.col("all_mass"))
+def _drugs_used(raw_claims: DataFrame) -> DataFrame:
+    """Per prescriber, a one for each drug: which drugs they use says more than how often."""
     return (
-        with_single_row(cells.join(labels, "label").join(drugs, "drug"), everything)
-        .withColumn("evidence", F.log1p(lift * (1 - SMOOTHING) / SMOOTHING))
-        .groupBy("drug")
-        .agg(F.collect_list(F.struct("label", "n_prescribers", "evidence")).alias("clues"))
+        claim_columns(raw_claims)
+        .groupBy("presc_id")
+        .agg(F.sort_array(F.collect_set(drug_dimension())).alias("indices"))
+        .withColumn("values", F.array_repeat(F.lit(1.0), F.size("indices")))
     )
 
 
-def _predict(usage: DataFrame, model: DataFrame) -> DataFrame:
-    """Each prescriber's likeliest label. Their rows meet first, so no clue has to be shuffled."""
-    score = F.log("n_prescribers") + F.sum(F.col("weight") * F.col("evidence"))
-    # Rounding keeps the order of a floating-point sum from deciding between equal scores.
-    return (
-        Lookup(model, ["drug"])
-        .join(usage.repartition(task_count(usage.sparkSession), "presc_id"), "inner")
-        .select("presc_id", "weight", F.inline("clues"))
-        .groupBy("presc_id", "label", "n_prescribers")
-        .agg(F.rint(score * 1e6).alias("score"))
-        .groupBy("presc_id")
-        .agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"))
-    )
+def _common_labels(training: DataFrame, n_training: int) -> list[str]:
+    """The labels worth learning, commonest first; at least that one."""
+    counts = training.groupBy("known_specialty").count().orderBy(F.desc("count"), "known_specialty")
+    (commonest, _), *others = counts.take(RAREST_LABEL_ONE_IN)
+    return [commonest, *(label for label, n in others if n * RAREST_LABEL_ONE_IN >= n_training)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from zonelake.functions import row_count
 from zonelake.operators.blocks import map_blocks
 from zonelake.operators.lookup import Lookup
-from zonelake.workspace import measured, save
+from zonelake.workspace import checkpoint, measured, save
 
 COMPONENT = "component"
 
@@ -33,7 +33,7 @@ def connected_components(
     sharing a link are joined to the smallest of them, not to each other, so edges never outnumber
     the rows.
     """
-    members = members.select(F.col(node).alias("node"), *link)
+    members = checkpoint(members.select(F.col(node).alias("node"), *link).distinct())
     linked = members.dropna(subset=list(link))
     hubs = linked.groupBy(*link).agg(F.min("node").alias("other"), F.max("node").alias("last"))
     hubs = hubs.where("other <> last").drop("last")

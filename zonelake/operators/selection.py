@@ -15,7 +15,7 @@ from zonelake.functions import row_count
 from zonelake.operators.lookup import Lookup, with_single_row
 from zonelake.workspace import measured, save
 
-BANDS = 131_072
+BANDS = 16_384
 # The first bands know nothing of the values' range, so each is this much wider than the one before.
 FIRST_BAND_GROWTH = 1.05
 
@@ -38,6 +38,7 @@ class OrderStatistic:
     rank: Callable[[Column], Column]
     identity: Sequence[str] | None = None
     bands: int = BANDS
+    first_band_growth: float = FIRST_BAND_GROWTH
 
     def of(self, frame: DataFrame) -> DataFrame:
         """One row per group, with its ``n_rows`` and ``cutoff``."""
@@ -65,7 +66,7 @@ class OrderStatistic:
             placed = self._joined(rows.select(frame.columns), self._band_at_rank(rows, band))
             return measured(save, placed.where(keep), F.bool_or(is_large))
 
-        magnitude = F.log(FIRST_BAND_GROWTH, 1 + F.abs(value.cast("double")))
+        magnitude = F.log(self.first_band_growth, 1 + F.abs(value.cast("double")))
         whole = frame.withColumns({"n_rows": F.lit(None).cast("long"), "_below": F.lit(0)})
         candidates, any_large = set_aside(
             whole, F.floor(F.signum(value) * magnitude), in_band | also_keep

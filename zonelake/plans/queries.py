@@ -20,6 +20,7 @@ from zonelake.plans.repair import compare_with_source, repair_late_rows
 from zonelake.plans.replay import DAILY, RUN_DATE, WEEKLY, replay
 from zonelake.sources.frames import small_frame
 from zonelake.sources.lake import Lake
+from zonelake.sources.layout import TARGET_FILES
 from zonelake.sources.read_store import ReadStore, history_of
 from zonelake.sources.source import ParquetSource, read_tables
 from zonelake.tables import (
@@ -76,10 +77,12 @@ def drug_report_to_date(
     return store.read(reports.REPORT_TO_DATE)
 
 
-def ingest_full_load(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """A first load of all claims. Returns the raw table."""
+def ingest_full_load(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, files: int = TARGET_FILES
+) -> DataFrame:
+    """A first load of all claims, with a target number of ``files``. Returns the raw table."""
     lake = Lake.scratch(spark)
-    ingest(ParquetSource(spark, source_dir), lake, RAW_CLAIMS, run_date)
+    ingest(ParquetSource(spark, source_dir), lake, RAW_CLAIMS, run_date, files=files)
     return lake.read(RAW_CLAIMS)
 
 

@@ -51,6 +51,11 @@ class Lake:
         """The folder of a table, or of one of its days."""
         return self._folder(table).path + _part(day)
 
+    def table_names(self, zone: str) -> list[str]:
+        """The tables that have been written to a zone, sorted."""
+        root = self._zone_root(zone)
+        return FileSystem(self.spark, root).names(root)
+
     def days(self, table: Table) -> list[date]:
         """The days that hold rows, ascending, from the folder names alone."""
         folder = self._folder(table)
@@ -165,9 +170,12 @@ class Lake:
         # Spark leaves a file even for no rows. Going on without it keeps an empty day empty.
         return StagedWrite(folder, attempt if n_rows else folder.new_attempt(write_id), n_rows)
 
+    def _zone_root(self, zone: str) -> str:
+        return self._zone_roots.get(zone, f"{self.root}/{zone}")
+
     def _folder(self, table: Table) -> StagedFolder:
         if str(table) not in self._folders:
-            zone = self._zone_roots.get(table.zone, f"{self.root}/{table.zone}")
+            zone = self._zone_root(table.zone)
             self._folders[str(table)] = StagedFolder(FileSystem(self.spark, zone), zone, table.name)
         return self._folders[str(table)]
 

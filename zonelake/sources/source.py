@@ -52,8 +52,9 @@ class ParquetSource:
         rows = self.read(table)
         if rows.count() <= limit:
             return rows
-        last = OrderStatistic([], ID, lambda _: F.lit(limit)).of(rows.select(ID)).first()
-        return rows.where(F.col(ID) <= last.cutoff)
+        # A single group can afford narrow bands from the start.
+        last_id = OrderStatistic([], ID, lambda _: F.lit(limit), first_band_growth=1.001)
+        return rows.where(F.col(ID) <= last_id.of(rows.select(ID)).first().cutoff)
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 RAW = "raw"
 CLEANSED = "cleansed"
 CURATED = "curated"
+ZONES = (RAW, CLEANSED, CURATED)
 
 BIGINT = T.LongType()
 BINARY = T.BinaryType()
