@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_export
-from tests.support import NO_BROADCAST, export, settings
+from tests.support import EXPORT_SETTINGS, export, settings
 from zonelake import Database, Lake, ReadStore
 
 # A failed task runs again, as it does on a cluster.
@@ -62,8 +62,8 @@ def exports(data_dir, tmp_path_factory):
     }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=EXPORT_SETTINGS)
 def source_dir(request, spark, exports):
-    """Each export in turn. The awkward one is joined without broadcasts, as large tables are."""
-    with settings(spark, NO_BROADCAST if request.param == "awkward" else {}):
+    """Each export in turn, with its settings in force."""
+    with settings(spark, EXPORT_SETTINGS[request.param]):
         yield exports[request.param]

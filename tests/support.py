@@ -25,6 +25,8 @@ SOURCE_TABLES = (
 
 NOON = datetime(2024, 3, 7, 12)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The awkward export is joined without broadcasts, as large tables are.
+EXPORT_SETTINGS = {"sample": {}, "awkward": NO_BROADCAST, "empty": {}}
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -134,6 +134,13 @@ def test_a_write_id_takes_effect_once(spark, lake):
         lake.append(NUMBERS, spark.range(2), MONDAY, write_id="../elsewhere")
 
 
+def test_an_attempt_that_its_restart_has_overtaken_adds_nothing(spark, lake):
+    slow = lake.stage(NUMBERS, spark.range(2), MONDAY, write_id="batch-1")
+    lake.append(NUMBERS, spark.range(2), MONDAY, write_id="batch-1")
+    assert slow.commit() == 0
+    assert column(lake.read(NUMBERS), "id") == [0, 1]
+
+
 def test_a_failed_job_changes_nothing(spark, lake):
     lake.append(NUMBERS, spark.range(3), MONDAY)
     for write in (lake.append, lake.replace_day):

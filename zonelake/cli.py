@@ -7,7 +7,7 @@ ZONELAKE_STORE_USER and ZONELAKE_STORE_PASSWORD for --store.
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date
 
@@ -145,6 +145,13 @@ def _stream(lake: Lake, args: Namespace) -> None:
     STREAMS[args.stream](feed, lake).awaitTermination()
 
 
+def _zone_root(text: str) -> tuple[str, str]:
+    zone, _, root = text.partition("=")
+    if zone not in ZONES or not root:
+        raise ArgumentTypeError(f"expected one of {', '.join(ZONES)}, then '=' and a path")
+    return zone, root
+
+
 ARGUMENTS = {
     "table": {"choices": SOURCE_TABLES},
     "id_table": {"choices": [name for name, table in SOURCE_TABLES.items() if table.has_ids]},
@@ -152,6 +159,12 @@ ARGUMENTS = {
     "report": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
     "stream": {"choices": STREAMS},
     "--lake": {"help": "path or URI of the lake"},
+    "--zone": {
+        "type": _zone_root,
+        "action": "append",
+        "metavar": "ZONE=URI",
+        "help": "a zone that has a place of its own, such as raw=s3a://landing",
+    },
     "--source": {"help": "JDBC URL of the source database, or a folder of Parquet exports"},
     "--store": {"help": "JDBC URL of the read store"},
     "--connections": {"type": int, "default": CONNECTIONS, "help": "most connections per database"},
@@ -189,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("zonelake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"zonelake {args.command}").getOrCreate()
-    args.run(Lake(spark, args.lake), args)
+    args.run(Lake(spark, args.lake, dict(args.zone or ())), args)
 
 
 def _parser() -> ArgumentParser:
@@ -201,7 +214,7 @@ def _parser() -> ArgumentParser:
         for argument in ("--lake", *needed.split()):
             required = {"required": True} if argument.startswith("--") else {}
             command.add_argument(argument, **ARGUMENTS[argument], **required)
-        for argument in accepted.split():
+        for argument in (*accepted.split(), "--zone"):
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser
 

@@ -260,9 +260,9 @@ def _run_stage(source: ParquetSource, stage: stages.Stage, run_date: date) -> Da
 
 def _curate_twice(source: ParquetSource, lake: Lake, last_run: date, gap: timedelta) -> list[date]:
     """Store two reports, each on all rows known by its day, and return those days."""
-    days = []
-    for day, visible in replay(source, last_run, 2, gap):
-        report = reports.drug_report_of_raw(visible.read(RAW_CLAIMS), visible.read(RAW_DRUG))
-        lake.replace_day(DRUG_REPORT, report, day)
-        days.append(day)
-    return days
+    dated = {
+        day: stamp(reports.drug_report_of_raw(*map(visible.read, (RAW_CLAIMS, RAW_DRUG))), day)
+        for day, visible in replay(source, last_run, 2, gap)
+    }
+    lake.replace_days(DRUG_REPORT, DataFrame.union(*dated.values()), dated, regroup=False)
+    return list(dated)

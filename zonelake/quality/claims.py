@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.concurrency import side_by_side
-from zonelake.functions import row_count
+from zonelake.functions import row_count, totals
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.frames import small_frame
 from zonelake.sources.lake import Lake
-from zonelake.tables import BOOLEAN, CLEANSED, RAW_CLAIMS, TEXT, Table, schema_of
+from zonelake.tables import BOOLEAN, CLEANSED, DATE_COLUMNS, RAW_CLAIMS, TEXT, Table, schema_of
 
 ACCEPTED_CLAIMS = Table(CLEANSED, "prescriber_drug_accepted", RAW_CLAIMS.schema, key=("id",))
 QUARANTINED_CLAIMS = Table(
@@ -117,6 +117,17 @@ def _value_figures(frame: DataFrame, names: list[str], is_text: bool) -> DataFra
     )
 
 
+def control_totals(stored_claims: DataFrame) -> DataFrame:
+    """Per stored day: rows, distinct ids, their range, and totals, to check a load against."""
+    return stored_claims.groupBy(*DATE_COLUMNS).agg(
+        row_count().alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        *totals("tot_clms", "tot_drug_cst"),
+    )
+
+
 def load_drift(raw_claims: DataFrame) -> DataFrame:
     """Each calendar day's arrivals, with days without any, judged against the week before.
 

@@ -205,9 +205,9 @@ class StagedWrite:
         return _days_below(self.folder.files, self.folder.output_root(self.attempt))
 
     def commit(self, replacing: Iterable[date | None] = ()) -> int:
-        """Add it to the table in place of the given days, and return its number of rows."""
-        self.folder.commit(self.attempt, [_part(day) for day in replacing])
-        return self.n_rows
+        """Add it to the table in place of the given days, and return the number of rows added."""
+        is_committed = self.folder.commit(self.attempt, [_part(day) for day in replacing])
+        return self.n_rows if is_committed else 0
 
 
 def _in_exactly(files: int, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int | None]:

@@ -49,15 +49,21 @@ class StagedFolder:
         """Where the attempt writes its files, laid out like the table."""
         return f"{self._work}/{attempt}.new"
 
-    def commit(self, attempt: str, replaced: Sequence[str]) -> None:
-        """Swap the attempt's output in for the ``replaced`` sub-paths ('' is the whole table)."""
+    def commit(self, attempt: str, replaced: Sequence[str]) -> bool:
+        """Swap the attempt's output in for the ``replaced`` sub-paths ('' is the whole table).
+
+        Returns False instead if another attempt at the same write has overtaken this one.
+        """
         self._settle()
+        if self.has_write(attempt.partition(".")[0]):
+            return False
         marker = f"{self._work}/pending/{attempt}"
         self.files.touch(f"{marker}.old")
         for part in replaced:
             self.files.merge(self.path + part, f"{self._work}/{attempt}.old{part}")
         self.files.rename(f"{marker}.old", f"{marker}.new")
         self._settle()
+        return True
 
     def _pending(self) -> list[str]:
         # An object store renames by copying, so both markers can be left; '.new' sorts first.
