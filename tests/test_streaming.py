@@ -79,6 +79,16 @@ def test_the_report_is_current_after_every_batch(spark, lake, deliver):
     assert bag(stored) == bag([("generic", 6, Decimal("2.50")), ("other", 10, None)])
 
 
+def test_a_restart_with_new_listings_relabels_the_claims_already_counted(spark, lake, deliver):
+    listings = [drug(1), drug(2, antbtc_drug_flag="Y"), drug(3, gnrc_name="new")]
+    batches = {1: [claim(1), claim(2, gnrc_name="new")], 3: [claim(3, gnrc_name="unlisted")]}
+    for n_listings, claims in batches.items():
+        drugs = clean_drugs(frame(spark, RAW_DRUG, listings[:n_listings]))
+        deliver(partial(jobs.maintain_drug_report, drugs=drugs), RAW_CLAIMS, claims)
+    stored = lake.read(jobs.LIVE_REPORT).select("drug", "total_claims", "drug_type")
+    assert bag(stored) == bag([("generic", 10, "Antibiotic"), ("new", 10, "Non-antibiotic")])
+
+
 def test_without_listings_the_report_stays_empty(spark, lake, deliver):
     job = partial(jobs.maintain_drug_report, drugs=clean_drugs(frame(spark, RAW_DRUG, [])))
     for number in (1, 2):

@@ -32,23 +32,29 @@ def dashboard_cube(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:
     """Prescribers, claims and cost of the reported rows for every subset of three dimensions.
 
     ``rollup_level`` adds 4 where the antibiotic label is rolled up, 2 for the state and 1 for the
-    specialty. Rows are first summed per prescriber, so the cube multiplies far fewer by eight.
+    specialty. Rows are summed and gathered by prescriber before they are copied to each level,
+    so the copies are counted where they are made. Spark's own ``cube`` would shuffle them all.
     """
     dimensions = ("drug_type", "presc_state_code", "presc_specialty")
     catalog = Lookup(drug_catalog(raw_drug).select(*PRODUCT, "is_antibiotic"), PRODUCT)
-    cube = (
+    rolled_up = {
+        name: F.expr(f"if(getbit(rollup_level, {bit}) = 0, {name}, NULL)")
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return (
         catalog.join(clean_claims(raw_claims, "id"), "inner", ["id"])
         .withColumn("drug_type", drug_type(F.col("is_antibiotic")))
         .groupBy(*dimensions, "presc_id")
         .agg(*totals("total_claims", "total_drug_cost"))
-        .cube(*dimensions)
+        .repartition("presc_id")
+        .withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(rolled_up)
+        .groupBy("rollup_level", *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
             F.count_distinct("presc_id").alias("n_prescribers"),
             *totals("total_claims", "total_cost"),
         )
     )
-    return cube.select("rollup_level", *dimensions, "n_prescribers", "total_claims", "total_cost")
 
 
 def cost_pareto(raw_claims: DataFrame, raw_drug: DataFrame) -> DataFrame:

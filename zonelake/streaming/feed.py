@@ -32,8 +32,10 @@ class Feed:
         # By default Spark skips a file whose modification time is a week behind the newest.
         return reader.option("maxFileAge", "36500d").parquet(self.landing).select(table.columns)
 
-    def start(self, rows: DataFrame, store: Callable[[DataFrame, str], object]) -> StreamingQuery:
-        """Call ``store`` with the new or changed rows of each batch and an id for its write.
+    def start(
+        self, rows: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """Call ``store`` with each batch's rows, in Spark's output ``mode``, and a write id.
 
         A batch that is replayed after a stop has the same id as the first time.
         """
@@ -43,5 +45,5 @@ class Feed:
             store(batch, f"{context.getLocalProperty('sql.streaming.queryId')}_{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.progress).start()

@@ -1,8 +1,8 @@
 """The streaming jobs. Each starts and returns a query, and uses the batch jobs' own logic.
 
-Every sink can take a batch twice: appends carry the batch's write id, and upserts carry running
-totals rather than increments. No job sets a watermark, because no row may be dropped for being
-late. Their state is one small row per product or per hour, not per claim.
+Every sink can take a batch twice: appends carry the batch's write id, upserts go by version, and
+totals are stored as they stand rather than added to. No job sets a watermark, because no row may be
+dropped for being late. Their state is one small row per product or per hour, not per claim.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from zonelake.changes.corrections import log_changes
 from zonelake.changes.upsert import upsert
 from zonelake.functions import row_count, stamp, totals
 from zonelake.plans.cleanse import clean_claims, clean_drugs
+from zonelake.plans.reports import drug_report
 from zonelake.sources.lake import Lake
 from zonelake.sources.layout import is_scattered_by_day
 from zonelake.streaming.feed import Feed
@@ -47,13 +48,7 @@ LIVE_DRUGS = Table(
     key=PRODUCT,
     dated=False,
 )
-LIVE_REPORT = Table(
-    CURATED,
-    "drug_report_live",
-    schema_of(DRUG_REPORT.schema, n_rows=BIGINT),
-    key=PRODUCT,
-    dated=False,
-)
+LIVE_REPORT = Table(CURATED, "drug_report_live", DRUG_REPORT.schema, key=PRODUCT, dated=False)
 HOURLY_LOAD = Table(
     CURATED,
     "hourly_load",
@@ -94,19 +89,9 @@ def maintain_drug_catalog(feed: Feed, lake: Lake) -> StreamingQuery:
 
 
 def maintain_drug_report(feed: Feed, lake: Lake, drugs: DataFrame) -> StreamingQuery:
-    """Keep the drug report of all claims so far, labelled by ``drugs`` as they are at the start.
-
-    A product's row count only grows, so it serves as the version of its stored row.
-    """
-    running = (
-        clean_claims(feed.read(RAW_CLAIMS))
-        .groupBy(*PRODUCT)
-        .agg(*totals("total_claims", "total_drug_cost"), row_count().alias("n_rows"))
-    )
-    return feed.start(
-        running.join(save(drugs), list(PRODUCT)),
-        lambda batch, _: upsert(lake, LIVE_REPORT, batch, version="n_rows"),
-    )
+    """Keep the drug report of all claims so far, labelled by ``drugs`` as they are at the start."""
+    report = drug_report(clean_claims(feed.read(RAW_CLAIMS)), save(drugs))
+    return feed.start(report, lambda rows, _: lake.replace(LIVE_REPORT, rows), "complete")
 
 
 def monitor_load(feed: Feed, lake: Lake) -> StreamingQuery:
@@ -122,7 +107,7 @@ def monitor_load(feed: Feed, lake: Lake) -> StreamingQuery:
             *totals("tot_clms", "tot_drug_cst"),
         )
     )
-    return feed.start(hourly, lambda batch, _: upsert(lake, HOURLY_LOAD, batch, version="n_rows"))
+    return feed.start(hourly, lambda rows, _: lake.replace(HOURLY_LOAD, rows), "complete")
 
 
 def apply_changes(feed: Feed, lake: Lake) -> StreamingQuery:
