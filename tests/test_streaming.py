@@ -117,6 +117,16 @@ def test_a_row_counts_in_its_own_hour_however_late_and_in_any_time_zone(spark, l
     )
 
 
+def test_running_totals_do_not_take_the_partitions_of_the_batch_jobs(spark, lake, tmp_path):
+    feed = Feed(spark, str(tmp_path / "landing"), str(tmp_path / "progress"), state_partitions=3)
+    frame(spark, RAW_CLAIMS, [claim(1)]).write.parquet(feed.landing)
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        query = jobs.monitor_load(feed, lake)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
 def test_an_older_update_does_not_bring_a_deleted_row_back(spark, lake, deliver):
     corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]), NOON.date())
     deletion = change(1, 1, "D")

@@ -8,13 +8,7 @@ from zonelake.operators.components import COMPONENT, connected_components
 from zonelake.operators.cooccurrence import frequent_pairs
 from zonelake.operators.lookup import Lookup, with_single_row
 from zonelake.operators.ordered import OrderedGroups, sum_before
-from zonelake.plans.cleanse import (
-    clean_all_layouts,
-    clean_claims,
-    drug_catalog,
-    drug_listings,
-    named_products,
-)
+from zonelake.plans.cleanse import clean_all_layouts, clean_claims, drug_catalog, named_products
 from zonelake.plans.reports import drug_report_of_raw, product_totals
 from zonelake.tables import DRUG_REPORT, PRODUCT
 from zonelake.workspace import checkpoint, save

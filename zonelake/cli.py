@@ -65,7 +65,7 @@ STREAMS = {
 
 
 def _daily(lake: Lake, args: Namespace) -> None:
-    """Ingest, cleanse, report and publish, or finish the run that was stopped."""
+    """Ingest, cleanse, report and, with --store, publish; or finish the run that was stopped."""
     options = {"first_load_limit": args.limit, "to_date": args.to_date}
     run_daily(_source(lake, args), lake, _store(lake, args), args.date, **options)
 
@@ -106,8 +106,8 @@ def _merge(lake: Lake, args: Namespace) -> None:
 def _report(lake: Lake, args: Namespace) -> None:
     """Build a named report from the raw zone into the curated zone; with --store, publish it."""
     built = build_report(lake, args.report, _day(args))
-    if args.store:
-        publish_day(lake, _store(lake, args), built.table, built.day)
+    if store := _store(lake, args):
+        publish_day(lake, store, built.table, built.day)
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:
@@ -141,7 +141,8 @@ def _inventory(lake: Lake, _args: Namespace) -> None:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Keep a table current from files that land in a folder."""
-    feed = Feed(lake.spark, args.landing, args.progress, args.files_per_batch, args.interval)
+    pace = args.files_per_batch, args.interval
+    feed = Feed(lake.spark, args.landing, args.progress, *pace, args.state_partitions)
     STREAMS[args.stream](feed, lake).awaitTermination()
 
 
@@ -177,11 +178,12 @@ ARGUMENTS = {
     "--progress": {"help": "shared folder in which the stream saves its progress"},
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
     "--interval": {"help": "keep running, with batches this far apart, such as '1 minute'"},
+    "--state-partitions": {"type": int, "help": "stores of running totals; one per core if unset"},
 }
 
 # Each command's function, the arguments that it needs and those that it accepts.
 COMMANDS = {
-    "daily": (_daily, "--source --store", "--date --limit --to-date --connections"),
+    "daily": (_daily, "--source", "--store --date --limit --to-date --connections"),
     "ingest": (_ingest, "table --source", "--date --limit --files --connections"),
     "verify": (_verify, "id_table --source", "--connections"),
     "repair": (_repair, "id_table --source", "--date --connections"),
@@ -192,7 +194,11 @@ COMMANDS = {
     "publish": (_publish, "--store", "--date --history --connections"),
     "resize": (_resize, "lake_table", "--date --files"),
     "inventory": (_inventory, "", ""),
-    "stream": (_stream, "stream --landing --progress", "--files-per-batch --interval"),
+    "stream": (
+        _stream,
+        "stream --landing --progress",
+        "--files-per-batch --interval --state-partitions",
+    ),
 }
 
 
@@ -229,7 +235,9 @@ def _source(lake: Lake, args: Namespace) -> Source:
     return ParquetSource(lake.spark, args.source)
 
 
-def _store(lake: Lake, args: Namespace) -> ReadStore:
+def _store(lake: Lake, args: Namespace) -> ReadStore | None:
+    if args.store is None:
+        return None
     return ReadStore(Database(lake.spark, args.store, *_credentials("STORE"), args.connections))
 
 

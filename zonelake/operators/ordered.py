@@ -62,21 +62,14 @@ def sum_before(value: Column) -> Scan:
 class OrderedGroups:
     """The groups of ``frame`` by ``keys`` (none: one group), ascending in the ``order`` columns.
 
-    ``identity`` names columns that tell the rows apart; keys and order by default. Once made, it
-    serves any frame with the same key and order columns, such as a filtered copy.
+    Once made, it serves any frame with the same key and order columns, such as a filtered copy.
     """
 
-    def __init__(
-        self,
-        frame: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        identity: Sequence[str] | None = None,
-    ):
+    def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._place = F.struct(*order)
         cuts = F.sort_array(F.collect_set(self._place)).alias(_CUTS)
-        self._hot = find_hot_keys(frame, keys, identity or [*keys, *order], cuts)
+        self._hot = find_hot_keys(frame, keys, [*keys, *order], cuts)
 
     def slices(self, frame: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """``frame``, ready for the returned window, which sees one slice of a group at a time."""

@@ -70,11 +70,11 @@ def lake_scheduled_runs(
 def drug_report_to_date(
     spark: SparkSession, source_dir: str, last_run: date = RUN_DATE, n_runs: int = 3
 ) -> DataFrame:
-    """Weekly runs that also report on all rows loaded so far. Returns that report as published."""
-    lake, store = Lake.scratch(spark), ReadStore.of_session(spark)
+    """Weekly runs that also report on all rows loaded so far. Returns the last such report."""
+    lake = Lake.scratch(spark)
     for day, source in replay(ParquetSource(spark, source_dir), last_run, n_runs):
-        run_daily(source, lake, store, day, to_date=True)
-    return store.read(reports.REPORT_TO_DATE)
+        run_daily(source, lake, None, day, to_date=True)
+    return lake.read_day(reports.REPORT_TO_DATE, last_run)
 
 
 def ingest_full_load(

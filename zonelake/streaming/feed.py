@@ -4,10 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonelake.tables import Table
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -15,7 +17,8 @@ class Feed:
 
     With an ``interval`` such as '1 minute' the job keeps running. Without, it works through what
     has landed and stops. Either way a new start with the same ``progress`` folder, which the whole
-    cluster must share, carries on where the last one ended.
+    cluster must share, carries on where the last one ended. Running totals are kept in
+    ``state_partitions`` stores, by default one per core; the first start fixes their number.
     """
 
     spark: SparkSession
@@ -23,6 +26,7 @@ class Feed:
     progress: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, table: Table) -> DataFrame:
         """The arriving rows, with the table's declared schema."""
@@ -32,10 +36,8 @@ class Feed:
         # By default Spark skips a file whose modification time is a week behind the newest.
         return reader.option("maxFileAge", "36500d").parquet(self.landing).select(table.columns)
 
-    def start(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append"
-    ) -> StreamingQuery:
-        """Call ``store`` with each batch's rows, in Spark's output ``mode``, and a write id.
+    def start(self, rows: DataFrame, store: Callable[[DataFrame, str], object]) -> StreamingQuery:
+        """Call ``store`` with the new rows of each batch and an id for its write.
 
         A batch that is replayed after a stop has the same id as the first time.
         """
@@ -44,6 +46,23 @@ class Feed:
         def store_batch(batch: DataFrame, number: int) -> None:
             store(batch, f"{context.getLocalProperty('sql.streaming.queryId')}_{number}")
 
+        return self._writer(rows).foreachBatch(store_batch).start()
+
+    def start_totals(
+        self, totals: DataFrame, store: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
+        """Call ``store`` after each batch with all rows of an aggregation, as they then stand."""
+        writer = self._writer(totals).outputMode("complete")
+        # Every batch rewrites every store, and Spark would make one per shuffle partition: far too
+        # many in a session sized for the batch jobs. A query keeps the settings it starts with.
+        settings, n_cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, self.state_partitions or n_cores)
+        try:
+            return writer.foreachBatch(lambda rows, _: store(rows)).start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", self.progress).start()
+        return rows.writeStream.trigger(**trigger).option("checkpointLocation", self.progress)

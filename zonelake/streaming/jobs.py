@@ -5,6 +5,8 @@ totals are stored as they stand rather than added to. No job sets a watermark, b
 dropped for being late. Their state is one small row per product or per hour, not per claim.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,7 +93,7 @@ def maintain_drug_catalog(feed: Feed, lake: Lake) -> StreamingQuery:
 def maintain_drug_report(feed: Feed, lake: Lake, drugs: DataFrame) -> StreamingQuery:
     """Keep the drug report of all claims so far, labelled by ``drugs`` as they are at the start."""
     report = drug_report(clean_claims(feed.read(RAW_CLAIMS)), save(drugs))
-    return feed.start(report, lambda rows, _: lake.replace(LIVE_REPORT, rows), "complete")
+    return feed.start_totals(report, partial(lake.replace, LIVE_REPORT))
 
 
 def monitor_load(feed: Feed, lake: Lake) -> StreamingQuery:
@@ -107,7 +109,7 @@ def monitor_load(feed: Feed, lake: Lake) -> StreamingQuery:
             *totals("tot_clms", "tot_drug_cst"),
         )
     )
-    return feed.start(hourly, lambda rows, _: lake.replace(HOURLY_LOAD, rows), "complete")
+    return feed.start_totals(hourly, partial(lake.replace, HOURLY_LOAD))
 
 
 def apply_changes(feed: Feed, lake: Lake) -> StreamingQuery:
