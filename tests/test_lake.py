@@ -208,6 +208,13 @@ def test_files_meet_the_target_and_keep_the_order_even_where_cutting_falls_short
     assert sum(sorted(stored), []) == list(range(n_rows))
 
 
+def test_an_empty_first_piece_adds_no_file(spark, lake):
+    rows = spark.range(4000, numPartitions=2).where("id >= 2000")
+    lake.append(NUMBERS, rows, MONDAY, files=20)
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in files_below(lake.root)]
+    assert len(sizes) == 20 and min(sizes) > 0
+
+
 def test_only_scattered_days_are_worth_regrouping(spark):
     def dated(day_of_row):
         arrival = f"DATE '2024-01-01' + int({day_of_row}) AS arrival"

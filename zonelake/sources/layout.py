@@ -20,7 +20,7 @@ FILES_PER_PIECE = 2
 
 
 class Division(NamedTuple):
-    """Tasks that make ``n_files`` files if each starts a new one after ``rows_per_file`` rows."""
+    """Tasks that fill ``n_files`` files if each starts a new one after ``rows_per_file`` rows."""
 
     rows: DataFrame
     rows_per_file: int
@@ -40,12 +40,15 @@ def divide(rows: DataFrame, files: int) -> Division:
     if files < 1:
         raise ValueError(f"cannot write {files} files")
     merged = rows.coalesce(files)
-    sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = dict(merged.groupBy(F.spark_partition_id()).count().collect())
+    # Spark's first task leaves a file even if it has no rows, and that counts against the target.
+    room = files if 0 in sizes else files - 1
 
     def files_of(rows_per_file: int) -> int:
-        return sum(math.ceil(size / rows_per_file) for size in sizes)
+        return sum(math.ceil(size / rows_per_file) for size in sizes.values())
 
-    cut = bisect_left(range(sum(sizes)), True, lo=1, key=lambda size: files_of(size) <= files)
+    cuts = range(sum(sizes.values()))
+    cut = bisect_left(cuts, True, lo=1, key=lambda size: files_of(size) <= room)
     return Division(merged, cut, files_of(cut))
 
 
