@@ -11,7 +11,7 @@ from zonelake.plans.publish import publish_day, publish_differences, publish_his
 from zonelake.sources.database import PASSWORD_SETTING, URL_SETTING, USER_SETTING
 from zonelake.sources.frames import small_frame
 from zonelake.sources.read_store import history_of
-from zonelake.tables import DRUG_REPORT, RAW_PRESCRIBER
+from zonelake.tables import DRUG_REPORT, RAW_DETAIL, RAW_PRESCRIBER
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 TEXTS = [None, "", " ", "a", "a ", "A", "Ünï😀", "it's", "x" * 40_000]
@@ -63,6 +63,14 @@ def test_all_connections_share_a_limited_read(spark, database):
     assert len(sizes) == 4 and max(sizes) <= 12
 
 
+def test_a_table_without_ids_is_read_in_parallel_too(spark, database):
+    detail = frame(spark, RAW_DETAIL, [{"npi": number // 2} for number in range(100)])
+    database.write(detail, RAW_DETAIL.name, "error")
+    read = replace(database, connections=4).read(RAW_DETAIL)
+    assert read.rdd.getNumPartitions() == 4
+    assert bag(read) == bag(detail)
+
+
 def test_a_subquery_can_be_split_on_a_column_with_nulls(database, listings):
     subquery = '(SELECT NULLIF("id", 0) AS "n" FROM prescriber WHERE "id" BETWEEN 0 AND 51) small'
     assert bag(database.scan(subquery, split_on="n")) == bag([[None], [1], [2], [50], [51]])

@@ -10,6 +10,6 @@ TEST_ONE_IN = 5
 
 
 def split(is_labelled: Column, prescriber: str) -> Column:
-    """Hold out whole prescribers, by number, so that a model is judged on people it never saw."""
+    """Hold out whole prescribers, by number, so that a model is tested on people it never saw."""
     by_number = F.when(F.col(prescriber) % TEST_ONE_IN == 0, TEST).otherwise(TRAIN)
     return F.when(is_labelled, by_number).otherwise(UNLABELLED)

@@ -100,12 +100,16 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def _closest(block: pa.Table, k: int, seekers: pa.Table | None = None) -> pa.Table:
     """A block's ``k`` most similar other sets for each seeker; by default, for each of its own."""
     peers, first_seen = np.unique(block["owner"], return_index=True)
-    block = block.take(first_seen)
-    seekers = block if seekers is None else seekers
-    owners, k = seekers["owner"].to_numpy(), min(k, len(peers))
-
-    similarity = _jaccard(seekers["items"].combine_chunks(), block["items"].combine_chunks())
+    sets = block["items"].take(first_seen).combine_chunks()
+    items, n_holders = np.unique(sets.flatten(), return_counts=True)
+    if seekers is None:
+        owners, similarity = peers, _jaccard(sets, sets, items[n_holders > 1])
+    else:
+        owners, sought = seekers["owner"].to_numpy(), seekers["items"].combine_chunks()
+        similarity = _jaccard(sought, sets, np.intersect1d(items, sought.flatten()))
     similarity[owners[:, None] == peers] = 0
+
+    k = min(k, len(peers))
     nearest = np.argpartition(similarity, -k)[:, -k:]
     found = {
         "owner": owners.repeat(k),
@@ -115,12 +119,11 @@ def _closest(block: pa.Table, k: int, seekers: pa.Table | None = None) -> pa.Tab
     return pa.table(found).filter(found["similarity"] > 0)
 
 
-def _jaccard(sets: pa.ListArray, others: pa.ListArray) -> np.ndarray:
-    """The matrix of similarities. Shared items are counted by multiplying incidence matrices."""
-    common = pa.array(np.intersect1d(sets.flatten().unique(), others.flatten().unique()))
+def _jaccard(sets: pa.ListArray, others: pa.ListArray, common: np.ndarray) -> np.ndarray:
+    """The matrix of similarities of sets that share only ``common`` items, by matrix products."""
     shared = np.zeros((len(sets), len(others)))
     for start in range(0, len(common), ITEMS_AT_ONCE):
-        items = common[start : start + ITEMS_AT_ONCE]
+        items = pa.array(common[start : start + ITEMS_AT_ONCE])
         shared += _incidence(sets, items) @ _incidence(others, items).T
     return shared / (np.add.outer(sets.value_lengths(), others.value_lengths()) - shared)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from zonelake.tables import ID, SchemaMismatch, Table
+from zonelake.tables import BIGINT, ID, SchemaMismatch, Table
 
 URL_SETTING = "spark.zonelake.database.url"
 USER_SETTING = "spark.zonelake.database.user"
@@ -105,7 +105,10 @@ class Database:
             raise SchemaMismatch(f"{table}: the database lacks {', '.join(missing)}")
 
     def read(self, table: Table, above: int | None = None) -> DataFrame:
-        """The table in its declared types. With ``above``, only larger ids leave the database."""
+        """The table in its declared types, split on its ids or else on its first bigint column.
+
+        With ``above``, only larger ids leave the database.
+        """
         return self._read_ids(table, None if above is None else f"> {int(above)}")
 
     def read_first(self, table: Table, limit: int) -> DataFrame:
@@ -159,7 +162,8 @@ class Database:
         relation = sql_name(table)
         if condition:
             relation = f"(SELECT * FROM {relation} WHERE {self.quote(ID)} {condition}) wanted"
-        rows = self.scan(relation, split_on=ID if table.has_ids else None)
+        numbers = (column.name for column in table.schema if column.dataType == BIGINT)
+        rows = self.scan(relation, split_on=ID if table.has_ids else next(numbers, None))
         return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
 
     def _load(self, relation: str, **split) -> DataFrame:

@@ -17,7 +17,6 @@ from zonelake.functions import row_count, stamp, totals
 from zonelake.plans.cleanse import clean_claims, clean_drugs
 from zonelake.plans.reports import drug_report
 from zonelake.sources.lake import Lake
-from zonelake.sources.layout import is_scattered_by_day
 from zonelake.streaming.feed import Feed
 from zonelake.tables import (
     BIGINT,
@@ -70,12 +69,11 @@ HOURLY_LOAD = Table(
 
 def cleanse_claims(feed: Feed, lake: Lake) -> StreamingQuery:
     """Add arriving claim rows, cleansed and exactly once, to the days they were inserted on."""
-
-    def append(batch: DataFrame, write_id: str) -> None:
-        lake.append(LIVE_CLAIMS, batch, write_id=write_id, regroup=is_scattered_by_day(batch))
-
     cleansed = clean_claims(feed.read(RAW_CLAIMS), "id", "inserted_at")
-    return feed.start(stamp(cleansed, "inserted_at").drop("inserted_at"), append)
+    return feed.start(
+        stamp(cleansed, "inserted_at").drop("inserted_at"),
+        lambda batch, write_id: lake.append(LIVE_CLAIMS, batch, write_id=write_id),
+    )
 
 
 def maintain_drug_catalog(feed: Feed, lake: Lake) -> StreamingQuery:
