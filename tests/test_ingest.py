@@ -73,7 +73,14 @@ def test_repair_adds_late_rows_once_and_does_not_lower_the_mark(lake, source_wit
     assert column(lake.read(RAW_CLAIMS), "id") == [1, 3, 5]
 
 
-def test_repair_tells_apart_ids_at_the_ends_of_a_bitmap_word(lake, source_with):
+def test_repair_is_not_misled_by_a_deleted_row_that_evens_the_count(lake, source_with):
+    ingest(source_with([1, 2, 5]), lake, RAW_CLAIMS, MONDAY)
+    source = source_with([1, 3, 5])
+    assert [repair_late_rows(source, lake, RAW_CLAIMS, TUESDAY) for _ in range(2)] == [1, 0]
+    assert column(lake.read(RAW_CLAIMS), "id") == [1, 2, 3, 5]
+
+
+def test_repair_finds_negative_and_extreme_ids(lake, source_with):
     stored, late = [-64, 0, 62, 64, 2**63 - 1], [-(2**63), -65, -1, 63, 127, 2**63 - 2]
     ingest(source_with(stored), lake, RAW_CLAIMS, MONDAY)
     repair_late_rows(source_with(stored + late), lake, RAW_CLAIMS, TUESDAY)
@@ -95,6 +102,12 @@ def test_the_comparison_finds_missing_surplus_and_altered_rows(spark, lake, tmp_
     )
 
 
+def test_the_comparison_with_an_absent_table_needs_no_join(lake, source_with):
+    ranges = compare_with_source(source_with([1, 2]), lake, RAW_CLAIMS)
+    assert "Join" not in physical_plan(ranges)
+    assert bag(ranges) == bag([(0, 4095, 2, 0, "rows_missing")])
+
+
 def test_a_table_without_ids_is_stored_as_one_snapshot_a_day(spark, lake, tmp_path):
     for numbers, day in [([1], MONDAY), ([1, 1], MONDAY), ([2], WEDNESDAY)]:
         folder = export(tmp_path / "source", prescriber_detail=[{"npi": n} for n in numbers])

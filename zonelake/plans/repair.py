@@ -14,24 +14,48 @@ from zonelake.tables import ID, Table
 
 log = logging.getLogger(__name__)
 
-RANGE_BITS = 12
-
-# An id's place in a bitmap that has one 64-bit word for every 64 consecutive numbers.
-_WORD = f"shiftright({ID}, 6)"
-_BIT = f"shiftleft(1L, int({ID} & 63))"
+# Ids are compared in ranges of two to this power: narrow ones to report on, wide ones to repair.
+REPORT_RANGE_BITS = 12
+REPAIR_RANGE_BITS = 20
 
 
 def compare_with_source(
-    source: Source, lake: Lake, table: Table, range_bits: int = RANGE_BITS
+    source: Source, lake: Lake, table: Table, range_bits: int = REPORT_RANGE_BITS
 ) -> DataFrame:
     """Per range of ``2 ** range_bits`` ids, the rows in source and lake, and a ``status``.
 
     The status is 'equal', 'rows_missing' or 'rows_surplus' in the lake, or 'content_differs'. Each
     side is scanned once for a count and a checksum per range; no row is shuffled.
     """
-    first_id = F.shiftleft(F.shiftright(ID, range_bits), range_bits).alias("first_id")
+    return _compare(source.read(table), lake.read(table).select(table.columns), range_bits)
+
+
+def repair_late_rows(source: Source, lake: Lake, table: Table, run_date: date) -> int:
+    """Append every source row whose id is in no stored day, and return their number.
+
+    Checksums of the ids first show the stretch in which the two sides differ, which after an
+    earlier repair is near the end of the table. Only there are ids matched and whole rows read.
+    """
+    source.verify(table)
+    rows, stored = source.read(table), lake.read(table).select(ID)
+    differing = _compare(rows.select(ID), stored, REPAIR_RANGE_BITS).where("status <> 'equal'")
+    first, last = differing.agg(F.min("first_id"), F.max("last_id")).first()
+    if first is None:
+        return 0
+
+    rows, stored = (side.where(F.col(ID).between(first, last)) for side in (rows, stored))
+    missing = Lookup(rows.select(ID).join(stored, ID, "anti"), [ID])
+    if missing.is_empty:
+        return 0
+    n_rows = lake.append(table, missing.join(rows, "semi", [ID]).hint("rebalance"), run_date)
+    log.info("%s: added %d late rows", table, n_rows)
+    return n_rows
+
+
+def _compare(offered: DataFrame, stored: DataFrame, range_bits: int) -> DataFrame:
+    first_id = F.shiftleft(F.shiftright(ID, range_bits), range_bits)
     # The hash passes over nulls, so it is also told where they are.
-    digest = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    digest = F.xxhash64(*offered.columns, *map(F.isnull, offered.columns))
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
         figures = rows.groupBy(first_id).agg(row_count(), F.bit_xor(digest))
@@ -44,39 +68,9 @@ def compare_with_source(
         .otherwise("equal")
     )
     return (
-        summary(source.read(table), "source")
-        .join(summary(lake.read(table), "lake"), "first_id", "full")
+        summary(offered, "source")
+        .join(summary(stored, "lake"), "first_id", "full")
         .fillna(0, ["source_rows", "lake_rows"])
         .withColumns({"last_id": F.col("first_id") + (2**range_bits - 1), "status": status})
         .select("first_id", "last_id", "source_rows", "lake_rows", "status")
     )
-
-
-def repair_late_rows(source: Source, lake: Lake, table: Table, run_date: date) -> int:
-    """Append every source row whose id is in no stored day, and return their number.
-
-    The two sides are compared as bitmaps of their ids. Whole rows are read only from the first gap
-    on, which after an earlier repair is near the end of the table.
-    """
-    source.verify(table)
-    rows = source.read(table)
-    gaps = Lookup(
-        _bitmap(rows, "offered")
-        .join(_bitmap(lake.read(table), "stored"), "_word", "left")
-        .selectExpr("_word", "offered & ~coalesce(stored, 0) AS _missing")
-        .where("_missing <> 0"),
-        ["_word"],
-    )
-    if gaps.is_empty:
-        return 0
-    first_word = gaps.table.agg(F.min("_word")).first()[0]
-    candidates = rows.where(F.col(ID) >= first_word << 6).withColumn("_word", F.expr(_WORD))
-    # A word has at most 64 rows, so it can stand for them: no key of this join is hot.
-    late = gaps.join(candidates, "inner", identity=["_word"]).where(f"_missing & {_BIT} <> 0")
-    n_rows = lake.append(table, late.select(table.columns).hint("rebalance"), run_date)
-    log.info("%s: added %d late rows", table, n_rows)
-    return n_rows
-
-
-def _bitmap(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(F.expr(_WORD)).agg(F.bit_or(F.expr(_BIT))).toDF("_word", name)

@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, with the given columns."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    """No rows, with the given columns. Spark sees that it is empty and plans accordingly."""
+    return small_frame(spark, [], schema)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
