@@ -37,8 +37,17 @@ def connected_components(
     linked = members.dropna(subset=list(link))
     hubs = linked.groupBy(*link).agg(F.min("node").alias("other"), F.max("node").alias("last"))
     hubs = hubs.where("other <> last").drop("last")
-    edges, n_edges = _stored_edges(Lookup(hubs, link).join(linked, "inner"))
+    leaders = component_leaders(Lookup(hubs, link).join(linked, "inner"), block_edges=block_edges)
+    labels = members.selectExpr("node", "node AS leader").distinct()
+    return (_followed(labels, leaders) if leaders else labels).toDF(node, COMPONENT)
+
+
+def component_leaders(edges: DataFrame, *, block_edges: int = BLOCK_EDGES) -> Lookup | None:
+    """For each end of the edges (``node``, ``other``), the ``leader`` of its component.
 
+    The leader is one of the component's nodes. Without an edge between two nodes, there is none.
+    """
+    edges, n_edges = _stored_edges(edges)
     merges = []
     while n_edges:
         shares = edges.coalesce(math.ceil(n_edges / block_edges))
@@ -49,13 +58,10 @@ def connected_components(
         edges, n_edges = _stored_edges(_contracted(edges, merges[-1]))
 
     # Resolving the last, smallest merge first keeps each join as small as its own pass.
-    labels = members.selectExpr("node", "node AS leader").distinct()
     resolved = merges.pop() if merges else None
     while merges:
         resolved = Lookup(_followed(merges.pop().table, resolved), ["node"])
-    if resolved:
-        labels = _followed(labels, resolved)
-    return labels.toDF(node, COMPONENT)
+    return resolved
 
 
 def _stored_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
