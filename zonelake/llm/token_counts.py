@@ -17,13 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from zonelake.llm.batches import SeenWords, map_texts, offsets_of, pretokens
+from zonelake.llm.batches import map_texts, offsets_of
 
 # SentencePiece's stand-in for a space, and how far it scores unknown characters below any piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-MAX_TRIE_NODES = 500_000
+MAX_TRIE_NODES = 1_000_000
 
 _COUNTS = "doc_id bigint, n_pretokens bigint, n_tokens bigint"
 
@@ -62,6 +62,23 @@ def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     return dict(zip(pieces, scores.tolist()))
 
 
+def pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut before each run of spaces, without copying, and each text's first pre-token."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+
+    is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, bounds)
+
+
 class ScoredTrie:
     """A trie of words whose nodes hold the score and size of their prefix's best segmentation."""
 
@@ -121,17 +138,16 @@ def _count(
     processor = SentencePieceProcessor(model_proto=model.value)
     byte_fallback = processor.is_byte(processor.piece_to_id("<0x00>"))
     trie = ScoredTrie(piece_scores(processor), byte_fallback, max_trie_nodes)
-    seen, terminal_counts = SeenWords(), np.empty(0, np.int64)
     for rows in slices:
         normalised = pa.array(map(processor.normalize, rows["text"].to_pylist()), pa.string())
         words, first_words = pretokens(pc.replace_substring(normalised, SPACE_MARK, " "))
-        numbers, n_known, new_words = seen.add(words)
-        new_counts = np.fromiter(map(trie.insert, new_words), np.int64)
-        terminal_counts = np.concatenate([terminal_counts[:n_known], new_counts])
+        words = words.dictionary_encode()
+        terminal_counts = np.fromiter(map(trie.insert, words.dictionary.to_pylist()), np.int64)
+        counts = terminal_counts[words.indices.to_numpy()]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
                 "n_pretokens": np.diff(first_words),
-                "n_tokens": np.diff(offsets_of(terminal_counts[numbers])[first_words]),
+                "n_tokens": np.diff(offsets_of(counts)[first_words]),
             }
         )
