@@ -3,12 +3,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns
-from zonelake.llm.batches import SeenWords, pretokens
+from zonelake.llm.encoder import Encoder
 from zonelake.llm.packing import assemble_sequences, pack_documents
 from zonelake.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
 
@@ -73,13 +72,10 @@ def test_no_documents(spark):
     assert assemble_sequences(pack(corpus(spark, []), 8), PAD, 8).isEmpty()
 
 
-def test_pretokens_of_a_slice():
-    words, firsts = pretokens(pa.array(["skipped", "a b  c ", "", " d"])[1:])
-    assert (words.to_pylist(), firsts.tolist()) == (["a", " b  c ", " d"], [0, 2, 2, 3])
-
-
-def test_seen_words_forget_the_latest_when_full():
-    seen = SeenWords(capacity=2)
-    seen.add(pa.array(["a", "b", "c"], pa.large_string()))
-    numbers, n_known, new = seen.add(pa.array(["d", "c", "a"], pa.large_string()))
-    assert (numbers.tolist(), n_known, new) == ([2, 3, 0], 2, ["d", "c"])
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
+def test_the_encoder_agrees_with_the_tokenizer_on_every_kind_of_character(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = Encoder(tokenizer.to_str())
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
+    for text in ("".join(f"{each}'s \n{each}" for each in characters), " " * 1_100_000 + "a"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids

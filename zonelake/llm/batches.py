@@ -17,9 +17,6 @@ SLICE_BYTES = 2 << 20
 # The package's code travels with the tasks, so executors need no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
 
 def map_texts(
     documents: DataFrame, task: Callable[..., Iterator[pa.RecordBatch]], schema: str, **arguments
@@ -71,44 +68,3 @@ def scramble(values: np.ndarray, stream: int | np.ndarray = 0) -> np.ndarray:
         state ^= state >> np.uint64(shift)
         state *= np.uint64(factor)
     return state ^ (state >> np.uint64(31))
-
-
-def pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts cut before each single space that leads a word, and each text's first piece.
-
-    Subword tokenizers form no token across such a place, so the pieces can be encoded one by one.
-    Nothing is lost: a text is the concatenation of its pieces, and an empty one has none.
-    """
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-
-    is_space = data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = is_space[1:-1] & ~is_space[:-2] & ~_MAY_BEGIN_SPACE[data[2:]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return pieces, np.searchsorted(cuts, bounds)
-
-
-class SeenWords:
-    """Numbers the distinct words of a task, so that each is worked on only once.
-
-    Beyond ``capacity`` words it keeps those seen first, among which the common ones are.
-    """
-
-    def __init__(self, capacity: int = 600_000):
-        self._capacity = capacity
-        self._words = pa.array([], pa.large_string())
-
-    def add(self, words: pa.Array) -> tuple[np.ndarray, int, list[str]]:
-        """Each word's number, how many earlier numbers still hold, and the words after those."""
-        known = self._words[: self._capacity]
-        numbered = pa.concat_arrays([known, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        n_known = len(known)
-        return numbered.indices[n_known:].to_numpy(), n_known, self._words[n_known:].to_pylist()

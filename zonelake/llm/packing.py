@@ -6,7 +6,6 @@ fixed windows. No token is shuffled, and only the very last sequence can be shor
 """
 
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +13,9 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from zonelake.llm.batches import SeenWords, binary_rows, map_texts, offsets_of, pretokens, ranges
+from zonelake.llm.batches import binary_rows, map_texts, offsets_of
+from zonelake.llm.encoder import Encoder
 from zonelake.llm.expressions import let
 from zonelake.workspace import save
 
@@ -27,7 +26,6 @@ ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
 _TOKENISED = "doc_id bigint, ids binary, doc_tokens bigint, part int, part_offset bigint"
-_WORDS_PER_CALL = 2048
 
 
 def pack_documents(
@@ -38,7 +36,7 @@ def pack_documents(
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and the piece's ``ids``. Documents
     follow each other in the order of the input, each closed by ``end_id``. ``tokenizer_file`` is
-    the JSON file of a ``tokenizers`` model that forms no token across the start of a word.
+    the JSON file of a ``tokenizers`` model.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
     Every row is packed, also a repeated one or one with a null id. Other columns are ignored, and
@@ -113,9 +111,11 @@ def _tokenise(
 ) -> Iterator[pa.RecordBatch]:
     encoder, n_before = None, 0
     for rows in slices:
-        encoder = encoder or _Encoder(definition.value)
-        ids, bounds = encoder.encode(rows["text"])
-        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        encoder = encoder or Encoder(definition.value)
+        encoded = [encoder.encode(text) for text in rows["text"].to_pylist()]
+        bounds = offsets_of([len(own) for own in encoded])
+        ids = np.insert(np.concatenate(encoded, dtype=ID_TYPE), bounds[1:], end_id)
+        bounds += np.arange(len(bounds))
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -126,35 +126,3 @@ def _tokenise(
             }
         )
         n_before += bounds[-1]
-
-
-class _Encoder:
-    """Gives the tokenizer each distinct word once, and puts the texts together from the answers."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._seen = SeenWords()
-        self._ids = np.empty(0, ID_TYPE)
-        self._lengths = np.empty(0, np.int64)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets between the texts."""
-        words, first_words = pretokens(texts)
-        numbers, n_known, new_words = self._seen.add(words)
-        self._learn(n_known, new_words)
-        lengths = self._lengths[numbers]
-        ids = self._ids[ranges(offsets_of(self._lengths)[numbers], lengths)]
-        return ids, offsets_of(lengths)[first_words]
-
-    def _learn(self, n_known: int, words: list[str]) -> None:
-        lengths = [self._lengths[:n_known]]
-        ids = [self._ids[: lengths[0].sum()]]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            per_word = [word.ids for word in encoded]
-            lengths.append(np.fromiter(map(len, per_word), np.int64))
-            ids.append(np.fromiter(chain.from_iterable(per_word), ID_TYPE))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
