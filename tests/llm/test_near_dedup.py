@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, WORD, by_id, corpus, prose, with_clashing_columns
 from tests.support import NO_BROADCAST, bag, settings
-from zonelake.llm.bag_minhash import Bags, shingle_bags, signatures
+from zonelake.llm.bag_minhash import Bags, Overlaps, shingle_bags, signatures
 from zonelake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from zonelake.llm.queries import near_duplicate_classes
 
@@ -71,7 +71,15 @@ def test_bags_and_signatures_do_not_depend_on_the_other_texts_of_a_batch():
     alone = [signatures(shingle_bags(pa.array([text]), 5), 16)[0] for text in texts]
     assert np.array_equal(signatures(together, 16), alone)
     assert together.total_weights().tolist() == [shingles(text).total() for text in texts]
-    assert together.overlap(len(texts) - 2, len(texts) - 1) == 31
+
+
+def test_overlaps_equal_multiset_intersections():
+    texts = [prose(seed, 30 * seed, vocabulary=3) for seed in range(1, 13)] + ["alone"]
+    blocks = np.arange(len(texts)) // 4
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if blocks[a] == blocks[b]]
+    overlaps = Overlaps(shingle_bags(pa.array(texts), 5), np.diff(blocks, prepend=-1) > 0)
+    expected = [(shingles(texts[a]) & shingles(texts[b])).total() for a, b in pairs]
+    assert overlaps.between(*np.transpose(pairs)).tolist() == expected
 
 
 @pytest.mark.parametrize(("block_rows", "joins"), [(512, {}), (8, NO_BROADCAST)])

@@ -30,12 +30,38 @@ class Bags(NamedTuple):
     def total_weights(self) -> np.ndarray:
         return np.diff(offsets_of(self.weights)[self.offsets])
 
-    def overlap(self, one: int, other: int) -> int:
-        """The size of the multiset intersection of two bags."""
-        own, their = (slice(self.offsets[bag], self.offsets[bag + 1]) for bag in (one, other))
-        at = self.elements[their][:-1].searchsorted(self.elements[own])
-        is_shared = self.elements[their][at] == self.elements[own]
-        return np.minimum(self.weights[own], self.weights[their][at]) @ is_shared
+
+class Overlaps:
+    """Exact sizes of the multiset intersections of bags within blocks of consecutive bags.
+
+    Each occurrence of an element that two bags of a block have is one bit of that block's bitmaps,
+    so comparing two near copies takes a few machine words.
+    """
+
+    def __init__(self, bags: Bags, block_starts: np.ndarray):
+        block_of = block_starts.cumsum() - 1
+        holder = np.repeat(np.arange(len(block_of)), bags.total_weights())
+        repeat = ranges(np.zeros_like(bags.weights), bags.weights)
+        occurrence = scramble(np.repeat(bags.elements, bags.weights), repeat)
+        order = np.lexsort((occurrence, block_of[holder]))
+        holder, occurrence = holder[order], occurrence[order]
+
+        is_first = run_starts(block_of[holder], occurrence)
+        is_shared = ~(is_first & np.append(is_first[1:], True))
+        holder, is_first = holder[is_shared], is_first[is_shared]
+        n_bits = np.bincount(block_of[holder[is_first]], minlength=block_of[-1] + 1)
+        bit = is_first.cumsum() - 1 - offsets_of(n_bits)[block_of[holder]]
+
+        self._n_words = n_bits[block_of] // 64 + 1
+        self._starts = offsets_of(self._n_words)
+        self._words = np.zeros(self._starts[-1], np.uint64)
+        own_bits = np.uint64(1) << (bit % 64).astype(np.uint64)
+        np.add.at(self._words, self._starts[holder] + bit // 64, own_bits)
+
+    def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        n_words = self._n_words[left]
+        own, their = (self._words[ranges(self._starts[bag], n_words)] for bag in (left, right))
+        return np.diff(offsets_of(np.bitwise_count(own & their))[offsets_of(n_words)])
 
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:

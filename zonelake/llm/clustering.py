@@ -21,8 +21,8 @@ from zonelake.operators.key_filter import KeyFilter
 from zonelake.operators.lookup import Lookup
 from zonelake.workspace import measured, save
 
-# Given the payloads of some rows, a test of which pairs of row numbers are similar.
-Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given payloads and where their blocks start, a test of which pairs of row numbers are similar.
+Matcher = Callable[[pa.Array, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
@@ -113,7 +113,8 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterato
     for rows in _whole_blocks(batches):
         blocks, leaders = rows["block"].to_numpy(), rows["leader"].to_numpy()
         firsts = run_starts(blocks, leaders)
-        labels = _connect(blocks, firsts, matcher(rows["payload"].combine_chunks()))
+        similar = matcher(rows["payload"].combine_chunks(), run_starts(blocks))
+        labels = _connect(blocks, firsts, similar)
         moved = firsts & (labels != np.arange(len(labels)))
         yield pa.record_batch({"node": leaders[moved], "other": leaders[labels[moved]]})
 

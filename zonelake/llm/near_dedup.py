@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
-from zonelake.llm.bag_minhash import shingle_bags, signatures
+from zonelake.llm.bag_minhash import Overlaps, shingle_bags, signatures
 from zonelake.llm.batches import binary_rows, map_texts
 from zonelake.llm.clustering import BLOCK_ROWS, cluster_within_groups, with_leaders
 from zonelake.llm.corpus import doc_id, or_empty
@@ -141,22 +141,17 @@ def _sketch(slices: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
         )
 
 
-def _match_sketches(payloads: pa.Array, min_agreement: int) -> Callable:
+def _match_sketches(payloads: pa.Array, _block_starts: np.ndarray, min_agreement: int) -> Callable:
     sketches = np.frombuffer(b"".join(payloads.to_pylist()), np.uint8).reshape(len(payloads), -1)
     return lambda left, right: (sketches[left] == sketches[right]).sum(axis=1) >= min_agreement
 
 
-def _match_texts(payloads: pa.Array, similarity: Similarity) -> Callable:
-    texts = payloads.dictionary_encode()
-    bags = shingle_bags(texts.dictionary, similarity.shingle_words)
-    bag_of, sizes = texts.indices.to_numpy(), bags.total_weights()
+def _match_texts(payloads: pa.Array, block_starts: np.ndarray, similarity: Similarity) -> Callable:
+    bags = shingle_bags(payloads, similarity.shingle_words)
+    sizes, overlaps = bags.total_weights(), Overlaps(bags, block_starts)
 
     def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        left, right = bag_of[left], bag_of[right]
-        both, shared = sizes[left] + sizes[right], np.minimum(sizes[left], sizes[right])
-        # The smaller size bounds the overlap, and is the overlap of a text with itself.
-        in_doubt = (shared / (both - shared) >= similarity.threshold) & (left != right)
-        shared[in_doubt] = list(map(bags.overlap, left[in_doubt], right[in_doubt]))
-        return shared / (both - shared) >= similarity.threshold
+        shared = overlaps.between(left, right)
+        return shared / (sizes[left] + sizes[right] - shared) >= similarity.threshold
 
     return similar
