@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from zonelake.operators.hot_keys import task_count
+
 
 def map_blocks(
     frame: DataFrame, step: Callable[..., pa.Table], schema: str, block_rows: int, **arguments
@@ -16,8 +18,7 @@ def map_blocks(
     A block has ``block_rows`` rows. The last of a partition also takes the remainder, so it may
     have up to twice as many, and no task holds more than that however large its partition is.
     """
-    # The step's code travels with the tasks, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(inspect.getmodule(step))
+    _ship(step)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -31,3 +32,17 @@ def map_blocks(
             yield from step(pa.Table.from_batches(waiting), **arguments).to_batches()
 
     return frame.mapInArrow(run, schema)
+
+
+def map_groups(
+    frame: DataFrame, key: str, step: Callable[..., pa.Table], schema: str, **arguments
+) -> DataFrame:
+    """The rows that ``step(group, **arguments)`` returns for each group, which must be bounded."""
+    _ship(step)
+    spread = frame.repartition(task_count(frame.sparkSession), key)
+    return spread.groupBy(key).applyInArrow(lambda group: step(group, **arguments), schema)
+
+
+def _ship(step: Callable) -> None:
+    """The step's code travels with the tasks, so executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(inspect.getmodule(step))

@@ -39,15 +39,18 @@ def connected_components(
     hubs = hubs.where("other <> last").drop("last")
     leaders = component_leaders(Lookup(hubs, link).join(linked, "inner"), block_edges=block_edges)
     labels = members.selectExpr("node", "node AS leader").distinct()
-    return (_followed(labels, leaders) if leaders else labels).toDF(node, COMPONENT)
+    return _followed(labels, leaders).toDF(node, COMPONENT)
 
 
-def component_leaders(edges: DataFrame, *, block_edges: int = BLOCK_EDGES) -> Lookup | None:
+def component_leaders(edges: DataFrame, *, block_edges: int = BLOCK_EDGES) -> Lookup:
     """For each end of the edges (``node``, ``other``), the ``leader`` of its component.
 
-    The leader is one of the component's nodes. Without an edge between two nodes, there is none.
+    The leader is one of the component's nodes. An edge from a node to itself is ignored.
     """
     edges, n_edges = _stored_edges(edges)
+    if not n_edges:
+        return Lookup(edges.toDF("node", "leader"), ["node"])
+
     merges = []
     while n_edges:
         shares = edges.coalesce(math.ceil(n_edges / block_edges))
@@ -58,7 +61,7 @@ def component_leaders(edges: DataFrame, *, block_edges: int = BLOCK_EDGES) -> Lo
         edges, n_edges = _stored_edges(_contracted(edges, merges[-1]))
 
     # Resolving the last, smallest merge first keeps each join as small as its own pass.
-    resolved = merges.pop() if merges else None
+    resolved = merges.pop()
     while merges:
         resolved = Lookup(_followed(merges.pop().table, resolved), ["node"])
     return resolved

@@ -130,6 +130,11 @@ class OrderedGroups:
         return sliced.where(_IS_HOT).groupBy(*self._keys, SLICE).agg(*carried)
 
 
+def numbered(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place, from 0, in the ``order`` of the whole frame, which should be stored."""
+    return OrderedGroups(frame, [], order).scan(frame, **{name: sum_before(F.lit(1))})
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, event_id: str
 ) -> DataFrame:
