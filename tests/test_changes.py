@@ -1,11 +1,24 @@
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, bag, change, claim, column, drug, frame, prescriber
+from tests.support import (
+    NO_BROADCAST,
+    NOON,
+    bag,
+    change,
+    claim,
+    column,
+    drug,
+    frame,
+    prescriber,
+    settings,
+)
+from zonelake import Lake
 from zonelake.changes import corrections, report
 from zonelake.changes.prescribers import CURRENT_PRESCRIBERS, listing_history, merge_listings
 from zonelake.plans.cleanse import clean_drugs
@@ -46,19 +59,40 @@ def test_a_return_to_earlier_values_is_a_new_version(spark):
     )
 
 
-@pytest.mark.parametrize("ways", list(permutations(["merge", "merge again", "log"], 2)), ids=str)
-def test_changes_give_the_same_claims_in_any_order_and_by_either_way(spark, lake, ways):
-    earlier = [change(1, 1, "D"), change(2, 2, tot_clms=5), change(3, 99, tot_clms=1)]
-    later = [change(4, 1, tot_clms=None), change(0, 2, "D", changed_at=NOON + HOUR)]
-    batches = (earlier, later) if ways < ways[::-1] else (later, earlier)
-    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, map(claim, [1, 2, 3])), NOON.date())
-    for way, batch in zip(ways, batches, strict=True):
-        apply = corrections.log_changes if way == "log" else corrections.merge_changes
-        apply(lake, frame(spark, RAW_CHANGES, batch * 2))
-    current = corrections.current_claims(lake).select("id", "tot_clms", "change_id")
+def stored_files(lake):
+    return {path for path in Path(lake.root).rglob("*.parquet") if "_writes" not in path.parts}
+
+
+@pytest.mark.parametrize("order", list(permutations(["claims", "earlier", "later"])), ids=str)
+def test_claims_and_their_changes_may_arrive_in_any_order(spark, lake, order):
+    batches = {
+        "earlier": [change(1, 1, "D"), change(2, 2, tot_clms=5), change(3, 99, tot_clms=1)],
+        "later": [change(4, 1, tot_clms=None), change(0, 2, "D", changed_at=NOON + HOUR)],
+    }
+    for arrival in order:
+        if arrival == "claims":
+            claims = frame(spark, RAW_CLAIMS, map(claim, [1, 2, 3]))
+            corrections.store_claims(lake, claims, NOON.date())
+        else:
+            corrections.merge_changes(lake, frame(spark, RAW_CHANGES, batches[arrival] * 2))
+    current = corrections.merged_claims(lake).select("id", "tot_clms", "change_id")
     assert bag(current) == bag([(1, None, 4), (3, 10, None)])
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_one_change_rewrites_one_file_and_a_repeat_none(spark, lake, joins):
+    claims = frame(spark, RAW_CLAIMS, map(claim, range(100))).coalesce(1)
+    corrections.store_claims(lake, claims, NOON.date(), rows_per_file=10)
+    before, changes = stored_files(lake), frame(spark, RAW_CHANGES, [change(1, 42, tot_clms=7)] * 2)
+    with settings(spark, joins):
+        assert corrections.merge_changes(lake, changes) == 1
+        after = stored_files(lake)
+        assert corrections.merge_changes(lake, changes) == 0
+    assert (len(before), len(before & after)) == (10, 9) and stored_files(lake) == after
+    assert lake.read(RAW_CHANGES).count() == 1
+    assert column(corrections.merged_claims(lake), "tot_clms") == [7] + 99 * [10]
+
+
 def test_a_merge_rewrites_only_the_days_it_alters(spark, lake):
     for number, day in ((1, NOON.date()), (2, date(2024, 1, 1))):
         corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(number)]), day)
@@ -66,15 +100,14 @@ def test_a_merge_rewrites_only_the_days_it_alters(spark, lake):
     changes = frame(spark, RAW_CHANGES, [change(1, 1, "D"), change(2, 2, "X")])
     assert [corrections.merge_changes(lake, changes) for _ in range(2)] == [1, 0]
     assert bag(lake.data_files(corrections.CORRECTED_CLAIMS, date(2024, 1, 1))) == untouched
-    assert column(corrections.current_claims(lake), "id") == [2]
+    assert column(corrections.merged_claims(lake), "id") == [2]
 
 
-def test_a_logged_change_waits_for_its_row_and_is_stored_by_the_next_merge(spark, lake):
-    corrections.log_changes(lake, frame(spark, RAW_CHANGES, [change(1, 2, "D")]))
-    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]), NOON.date())
-    assert column(corrections.merged_claims(lake), "id") == [1, 2]
-    assert column(corrections.current_claims(lake), "id") == [1]
-    corrections.merge_changes(lake, lake.read(RAW_CHANGES))
+def test_storing_a_day_again_never_brings_a_deleted_row_back(spark, lake):
+    claims = frame(spark, RAW_CLAIMS, [claim(1), claim(2)])
+    corrections.store_claims(lake, claims, NOON.date())
+    corrections.merge_changes(lake, frame(spark, RAW_CHANGES, [change(1, 2, "D")]))
+    corrections.store_claims(lake, claims, NOON.date())
     assert column(corrections.merged_claims(lake), "id") == [1]
 
 
@@ -85,8 +118,29 @@ def test_the_report_follows_changes_across_repeated_merges(spark, lake):
     first = [change(1, 0, tot_clms=4), change(2, 1, "D"), change(3, 2, "D")]
     second = [change(4, 2, tot_drug_cst=Decimal("0.10"))]
     assert report.start_report(lake, claims, clean_drugs(listings)) == 3
-    for batch in (first, second, first):
-        changes = frame(spark, RAW_CHANGES, batch)
-        report.merge_into_report(lake, changes, claims, clean_drugs(listings))
+    for batch, n_changed in ((first, 3), (second, 1), (first, 0), (second, 0)):
+        before, changes = stored_files(lake), frame(spark, RAW_CHANGES, batch)
+        assert report.merge_into_report(lake, changes, claims, clean_drugs(listings)) == n_changed
+        assert (stored_files(lake) == before) == (n_changed == 0)
     stored = lake.read(report.CORRECTED_REPORT).select("drug", "total_claims", "total_cost")
     assert bag(stored) == bag([("emptied", 4, None), ("revived", None, Decimal("0.10"))])
+
+
+@pytest.mark.parametrize("fatal", [report.CORRECTED_REPORT, report.CORRECTED_TOTALS], ids=str)
+def test_a_stopped_merge_into_the_report_counts_once(spark, lake, monkeypatch, fatal):
+    claims = frame(spark, RAW_CLAIMS, [claim(1), claim(2)])
+    drugs = clean_drugs(frame(spark, RAW_DRUG, [drug(1)]))
+    changes, replace = frame(spark, RAW_CHANGES, [change(1, 1, tot_clms=3)]), Lake.replace
+
+    def dying_replace(self, table, rows):
+        if table is fatal:
+            raise ConnectionError
+        return replace(self, table, rows)
+
+    report.start_report(lake, claims, drugs)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Lake, "replace", dying_replace)
+        report.merge_into_report(lake, changes, claims, drugs)
+    report.merge_into_report(lake, changes, claims, drugs)
+    for table in (report.CORRECTED_REPORT, report.CORRECTED_TOTALS):
+        assert column(lake.read(table), "total_claims") == [13]

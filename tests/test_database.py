@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, column, frame, physical_plan, prescriber, settings
 from zonelake import Database, SchemaMismatch
-from zonelake.plans.publish import publish_day, publish_differences, publish_history
-from zonelake.sources.database import PASSWORD_SETTING, URL_SETTING, USER_SETTING
+from zonelake.plans.publish import DayNotBuilt, publish_day, publish_differences, publish_history
+from zonelake.sources.database import (
+    DRIVER_SETTING,
+    OPTION_SETTINGS,
+    PASSWORD_SETTING,
+    URL_SETTING,
+    USER_SETTING,
+)
 from zonelake.sources.frames import small_frame
-from zonelake.sources.read_store import history_of
+from zonelake.sources.read_store import ROW_KEY, history_of
 from zonelake.tables import DRUG_REPORT, RAW_DETAIL, RAW_PRESCRIBER
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -27,6 +33,12 @@ def tables_in(database):
     return column(database.scan("SYS.SYSTABLES").where("TABLETYPE = 'T'"), "TABLENAME")
 
 
+def indexed_tables(database):
+    indexes = "SYS.SYSCONGLOMERATES JOIN SYS.SYSTABLES USING (TABLEID)"
+    own = f"(SELECT TABLENAME FROM {indexes} WHERE ISINDEX AND TABLETYPE = 'T') own"
+    return column(database.scan(own), "TABLENAME")
+
+
 @pytest.fixture
 def listings(spark, database):
     ids = [-(2**63), -7, 0, 1, 2, 50, 51, 10**12, 2**63 - 1]
@@ -91,8 +103,9 @@ def test_table_names_cannot_carry_sql(database):
 def test_session_settings_name_the_database_and_stay_out_of_logs(spark):
     # The address and credentials are made up for this test.
     named = {URL_SETTING: "jdbc:mysql://db.invalid/x", USER_SETTING: "u", PASSWORD_SETTING: "hush"}
-    with settings(spark, named):
+    with settings(spark, named | {DRIVER_SETTING: "a.Driver", f"{OPTION_SETTINGS}useSSL": "true"}):
         database = Database.of_session(spark)
+    assert (database.driver, database.options) == ("a.Driver", {"useSSL": "true"})
     assert (database.url, database.user, database.password) == tuple(named.values())
     assert "hush" not in repr(database)
     assert database.quote("drug") == "`drug`"
@@ -104,7 +117,8 @@ def test_replacing_twice_equals_replacing_once_and_keeps_text_and_cents(spark, s
     for _ in range(2):
         assert store.replace(DRUG_REPORT, new) == len(TEXTS)
         assert bag(store.read(DRUG_REPORT)) == bag(new)
-    assert store.database.scan("drug_report").columns == DRUG_REPORT.columns
+    assert store.database.scan("drug_report").columns == [*DRUG_REPORT.columns, ROW_KEY]
+    assert indexed_tables(store.database) == ["DRUG_REPORT"]
     assert tables_in(store.database) == ["DRUG_REPORT"]
 
 
@@ -112,6 +126,34 @@ def test_a_table_with_other_columns_is_recreated(spark, store):
     store.database.write(spark.range(3), "drug_report", "error")
     store.replace(DRUG_REPORT, report(spark, [("a", 1)]))
     assert column(store.read(DRUG_REPORT), "drug_brand_name") == ["a"]
+    assert tables_in(store.database) == indexed_tables(store.database) == ["DRUG_REPORT"]
+
+
+def test_a_failed_change_of_layout_keeps_the_old_rows(spark, store, monkeypatch):
+    store.database.write(spark.range(3), "drug_report", "error")
+    transaction = Database.transaction
+
+    def failing_at_its_end(self, statements):
+        statements = list(statements)
+        transaction(self, statements + ["BROKEN"] * statements[0].startswith("RENAME"))
+
+    monkeypatch.setattr(Database, "transaction", failing_at_its_end)
+    with pytest.raises(Exception, match="BROKEN"):
+        store.replace(DRUG_REPORT, report(spark, [("a", 1)]))
+    assert column(store.database.scan("drug_report"), "id") == [0, 1, 2]
+    assert tables_in(store.database) == ["DRUG_REPORT"]
+
+
+def test_a_day_that_was_never_built_is_refused_and_an_empty_one_is_not(spark, lake, store):
+    lake.replace_day(DRUG_REPORT, report(spark, [("a", 1)]), MONDAY)
+    publish_day(lake, store, DRUG_REPORT, MONDAY)
+    for publish, *days in [(publish_day,), (publish_history,), (publish_differences, MONDAY)]:
+        with pytest.raises(DayNotBuilt):
+            publish(lake, store, DRUG_REPORT, *days, TUESDAY)
+    assert store.read(DRUG_REPORT).count() == 1
+    lake.replace_day(DRUG_REPORT, report(spark, []), TUESDAY)
+    publish_day(lake, store, DRUG_REPORT, TUESDAY)
+    assert store.read(DRUG_REPORT).isEmpty()
 
 
 def test_a_failed_publication_leaves_the_previous_report(spark, store):
@@ -152,7 +194,7 @@ def test_differences_turn_the_old_report_into_the_new(spark, lake, store):
     new = report(spark, [("a", 2), ("a ", 1), ("fresh", 1), ("same", None), (None, None)])
     lake.replace_day(DRUG_REPORT, old, MONDAY)
     lake.replace_day(DRUG_REPORT, new, TUESDAY)
-    publish_day(lake, store, DRUG_REPORT, MONDAY, keyed=True)
+    publish_day(lake, store, DRUG_REPORT, MONDAY)
     for _ in range(2):
         sent = publish_differences(lake, store, DRUG_REPORT, MONDAY, TUESDAY)
         assert bag(store.read(DRUG_REPORT)) == bag(new)

@@ -1,14 +1,14 @@
 from datetime import date
 from itertools import count, islice
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, claim, column, export, frame, physical_plan
+from tests.support import arrow_table, bag, claim, column, export, frame, physical_plan, settings
 from zonelake import ParquetSource, SchemaMismatch
-from zonelake.plans import ingest as ingestion
-from zonelake.plans.ingest import ingest, largest_id, loaded_rows
-from zonelake.plans.repair import compare_with_source, repair_late_rows
+from zonelake.plans.ingest import ingest, loaded_rows
+from zonelake.plans.repair import compare_with_source, ids_in_doubt, repair_late_rows
 from zonelake.tables import RAW_CLAIMS, RAW_DETAIL, RAW_DRUG
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -35,7 +35,7 @@ def test_a_full_load_is_followed_by_incremental_ones(lake, source_with):
         ("incremental", 0, 1),
     ]
     assert column(lake.read_day(RAW_CLAIMS, MONDAY), "id") == [-4, 0, 9]
-    assert largest_id(lake, RAW_DRUG) is None
+    assert lake.largest_id(RAW_DRUG) is None
 
 
 def test_a_limited_load_and_the_next_make_a_full_load(lake, source_with):
@@ -59,7 +59,7 @@ def test_the_limit_and_the_mark_reach_the_scan_as_filters(lake, source_with):
 def test_unfinished_output_neither_shows_nor_moves_the_mark(spark, lake, source_with):
     ingest(source_with([1]), lake, RAW_CLAIMS, MONDAY)
     lake.stage(RAW_CLAIMS, frame(spark, RAW_CLAIMS, [claim(3)]), TUESDAY)
-    assert largest_id(lake, RAW_CLAIMS) == 1
+    assert lake.largest_id(RAW_CLAIMS) == 1
     ingest(source_with([1, 2, 3]), lake, RAW_CLAIMS, TUESDAY)
     assert column(lake.read(RAW_CLAIMS), "id") == [1, 2, 3]
 
@@ -117,24 +117,40 @@ def test_a_table_without_ids_is_stored_as_one_snapshot_a_day(spark, lake, tmp_pa
     assert column(loaded_rows(lake, RAW_DETAIL, WEDNESDAY), "npi") == [2]
 
 
-@pytest.mark.parametrize("sizes", [[700, 301, 5], 8 * [100]], ids=["few pieces", "many pieces"])
-def test_a_load_has_the_target_number_of_files(spark, lake, tmp_path, sizes):
+@pytest.mark.parametrize("sizes", [[1000], [700, 301, 5], 12 * [100], 240 * [5]], ids=len)
+def test_a_load_has_the_target_number_of_files_and_tasks(spark, lake, tmp_path, sizes):
     folder, ids = tmp_path / "prescriber_drug.parquet", count()
     folder.mkdir()
     for number, size in enumerate(sizes):
         rows = arrow_table(RAW_CLAIMS, map(claim, islice(ids, size)))
         pq.write_table(rows, folder / f"{number}.parquet")
-    ingest(ParquetSource(spark, str(tmp_path)), lake, RAW_CLAIMS, MONDAY, files=4)
-    assert lake.data_files(RAW_CLAIMS).count() == 4
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        ingest(ParquetSource(spark, str(tmp_path)), lake, RAW_CLAIMS, MONDAY)
+    tasks = [Path(path).name[:10] for path in column(lake.data_files(RAW_CLAIMS), "path")]
+    assert tasks == [f"part-{task:05}" for task in range(20)]
     assert column(lake.read(RAW_CLAIMS), "id") == list(range(sum(sizes)))
 
 
-def test_the_file_target_gives_way_for_a_large_load(lake, source_with, monkeypatch):
-    ingest(source_with(range(1000)), lake, RAW_CLAIMS, MONDAY)
-    assert lake.data_files(RAW_CLAIMS, MONDAY).count() == 20
-    monkeypatch.setattr(ingestion, "MAX_ROWS_PER_FILE", 200)
-    ingest(source_with(range(2000)), lake, RAW_CLAIMS, TUESDAY, files=2)
-    assert lake.data_files(RAW_CLAIMS, TUESDAY).count() == 5
+def test_a_large_load_can_bound_the_rows_of_a_file_instead(lake, source_with):
+    ingest(source_with(range(1000)), lake, RAW_CLAIMS, MONDAY, files=None, rows_per_file=200)
+    assert lake.data_files(RAW_CLAIMS).count() == 5
+
+
+def test_a_load_finds_its_mark_without_opening_a_stored_file(lake, source_with):
+    for ids, day in [([1, 9], MONDAY), ([1, 9], MONDAY), ([12], TUESDAY)]:
+        ingest(source_with(ids), lake, RAW_CLAIMS, day, files=None)
+    for path in Path(lake.path(RAW_CLAIMS)).rglob("*.parquet"):
+        path.write_text("corrupted on purpose for this test")
+    load = ingest(source_with([12, 13]), lake, RAW_CLAIMS, WEDNESDAY, files=None)
+    assert (load.previous_max_id, load.n_rows) == (12, 1)
+
+
+def test_an_old_delete_at_the_source_does_not_put_later_ranges_in_doubt(spark):
+    equal = [number << 20 for number in range(1, 300)]
+    offered = frame(spark, RAW_CLAIMS, map(claim, [1, *equal, 300 << 20]))
+    stored = frame(spark, RAW_CLAIMS, map(claim, [-5, 1, 2, *equal]))
+    in_doubt = [column(side, "id") for side in ids_in_doubt(offered, stored)]
+    assert in_doubt == [[1, 300 << 20], [1, 2]]
 
 
 def test_a_source_that_lost_a_column_is_refused(spark, lake, tmp_path):

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from tests.support import bag, claim, column, frame, physical_plan, run_sql
 from zonelake import Lake, SchemaMismatch, Table
 from zonelake.functions import on_days, stamp
 from zonelake.sources.filesystem import FileSystem
-from zonelake.sources.layout import divide, is_scattered_by_day
+from zonelake.sources.layout import is_scattered_by_day
 from zonelake.sources.queries import zone_inventory
 from zonelake.sources.upkeep import inventory, resize_day, store_by_insertion_day
 from zonelake.tables import BIGINT, RAW, RAW_CLAIMS, RAW_PRESCRIBER, TEXT, schema_of
@@ -178,6 +179,7 @@ def test_a_swap_that_dies_at_any_move_shows_the_old_or_the_new_table(
         seen = column(lake.read(NUMBERS), "id")
         assert seen == (new if lake.has_write(NUMBERS, "swap") else old)
         assert column(lake.read_day(NUMBERS, MONDAY), "id") == seen[::2]
+        assert lake.largest_id(NUMBERS) == seen[-1]
         lake.append(NUMBERS, spark.range(99, 100), WEDNESDAY)
         assert column(spark.read.parquet(lake.path(NUMBERS)), "id") == [*seen, 99]
         outcomes.append(seen)
@@ -193,16 +195,13 @@ def test_resizing_keeps_the_rows(spark, lake, files_before):
     assert column(lake.read(NUMBERS), "id") == list(range(2000))
 
 
+@pytest.mark.parametrize("regroup", [True, False])
 @pytest.mark.parametrize(
-    "n_rows, pieces, files, by_cutting",
-    [(1000, 1, 7, 7), (1000, 30, 7, 7), (3, 2, 7, 3), (2000, 8, 20, 16)],
+    "n_rows, pieces, files", [(1000, 1, 7), (1000, 30, 7), (3, 2, 7), (2000, 8, 20)]
 )
-def test_files_meet_the_target_and_keep_the_order_even_where_cutting_falls_short(
-    spark, lake, n_rows, pieces, files, by_cutting
-):
-    rows = spark.range(n_rows, numPartitions=pieces)
-    assert divide(rows, files).n_files == by_cutting
-    assert lake.append(replace(NUMBERS, key=("id",)), rows, MONDAY, files=files) == n_rows
+def test_files_meet_the_target_and_keep_the_order(spark, lake, n_rows, pieces, files, regroup):
+    rows, keyed = spark.range(n_rows, numPartitions=pieces), replace(NUMBERS, key=("id",))
+    assert lake.append(keyed, rows, MONDAY, files=files, regroup=regroup) == n_rows
     stored = [sorted(pq.read_table(path)["id"].to_pylist()) for path in files_below(lake.root)]
     assert len(stored) == min(files, n_rows)
     assert sum(sorted(stored), []) == list(range(n_rows))
@@ -215,6 +214,57 @@ def test_an_empty_first_piece_adds_no_file(spark, lake):
     assert len(sizes) == 20 and min(sizes) > 0
 
 
+def test_the_target_is_met_by_copies_in_mostly_empty_pieces(spark, lake):
+    copies = spark.range(4000, numPartitions=40).where("id < 200").selectExpr("id * 0 AS id")
+    assert lake.append(NUMBERS, copies, MONDAY, files=20, regroup=False) == 200
+    assert len(files_below(lake.path(NUMBERS))) == 20
+    with pytest.raises(ValueError, match="file target"):
+        lake.append(NUMBERS, copies, MONDAY, files=20, rows_per_file=5)
+
+
+def test_files_are_moved_into_a_day_at_the_same_time(spark, lake, monkeypatch):
+    lake.append(NUMBERS, spark.range(1), MONDAY)
+    rename, all_moving = FileSystem.rename, Barrier(12, timeout=30)
+
+    def waiting_rename(self, source, target):
+        if source.endswith(".parquet"):
+            all_moving.wait()
+        rename(self, source, target)
+
+    monkeypatch.setattr(FileSystem, "rename", waiting_rename)
+    assert lake.append(NUMBERS, spark.range(120), MONDAY, files=12) == 120
+
+
+def test_a_day_built_without_rows_differs_from_one_never_built(spark, lake):
+    lake.replace_day(NUMBERS, spark.range(0), MONDAY)
+    lake.replace_days(NUMBERS, stamp(spark.range(0), MONDAY), [TUESDAY])
+    lake.stage(NUMBERS, spark.range(3), WEDNESDAY)
+    built = [day for day in (MONDAY, TUESDAY, WEDNESDAY) if lake.has_day(NUMBERS, day)]
+    assert built == [MONDAY, TUESDAY]
+
+
+def test_the_largest_id_follows_every_kind_of_write(spark, lake):
+    lake.append(NUMBERS, spark.range(-9, -4), MONDAY)
+    assert lake.largest_id(NUMBERS) == -5
+    lake.append(NUMBERS, stamp(spark.range(20), MONDAY))
+    lake.append(NUMBERS, spark.range(10), TUESDAY)
+    assert lake.largest_id(NUMBERS) == 19
+    lake.replace_day(NUMBERS, spark.range(0), MONDAY)
+    assert lake.largest_id(NUMBERS) == 9
+    lake.replace(NUMBERS, stamp(spark.range(0), MONDAY))
+    assert lake.largest_id(NUMBERS) is None
+
+
+def test_only_its_own_replaced_files_are_deleted_and_only_on_request(spark, lake):
+    whole = replace(NUMBERS, dated=False)
+    lake.replace(whole, spark.range(1), files=1)
+    tidy = Lake(spark, lake.root, keep_replaced=1)
+    for n_rows in range(2, 7):
+        tidy.replace(whole, spark.range(n_rows), files=1)
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in files_below(lake.root)]
+    assert sorted(sizes) == [1, 5, 6]
+
+
 def test_only_scattered_days_are_worth_regrouping(spark):
     def dated(day_of_row):
         arrival = f"DATE '2024-01-01' + int({day_of_row}) AS arrival"

@@ -117,12 +117,13 @@ def test_a_row_counts_in_its_own_hour_however_late_and_in_any_time_zone(spark, l
     )
 
 
-def test_running_totals_do_not_take_the_partitions_of_the_batch_jobs(spark, lake, tmp_path):
+def test_running_totals_have_a_session_and_partitions_of_their_own(spark, lake, tmp_path):
     feed = Feed(spark, str(tmp_path / "landing"), str(tmp_path / "progress"), state_partitions=3)
     frame(spark, RAW_CLAIMS, [claim(1)]).write.parquet(feed.landing)
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         query = jobs.monitor_load(feed, lake)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        assert not spark.streams.active
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
 
@@ -131,8 +132,27 @@ def test_an_older_update_does_not_bring_a_deleted_row_back(spark, lake, deliver)
     corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]), NOON.date())
     deletion = change(1, 1, "D")
     deliver(jobs.apply_changes, RAW_CHANGES, [deletion])
-    assert column(corrections.current_claims(lake), "id") == [2]
+    assert column(corrections.merged_claims(lake), "id") == [2]
     older = change(2, 1, tot_clms=3, changed_at=NOON - timedelta(days=8))
     deliver(jobs.apply_changes, RAW_CHANGES, [older, deletion, change(3, 99), change(4, 2, "X")])
-    assert column(corrections.current_claims(lake), "id") == [2]
-    assert bag(corrections.logged_corrections(lake)) == bag([(1, 1, NOON, True, None, None, 2)])
+    assert column(corrections.merged_claims(lake), "id") == [2]
+    assert bag(corrections.corrected_rows(lake)) == bag([(1, 1, NOON, True, None, None, 2)])
+
+
+def test_every_batch_changes_the_stored_files_and_a_replay_none(spark, lake, deliver, tmp_path):
+    corrections.store_claims(lake, frame(spark, RAW_CLAIMS, [claim(1), claim(2)]), NOON.date())
+
+    def stored():
+        rows = spark.read.parquet(lake.path(corrections.CORRECTED_CLAIMS))
+        return bag(rows.select("id", "tot_clms", "is_deleted"))
+
+    deliver(jobs.apply_changes, RAW_CHANGES, [change(1, 1, tot_clms=3)])
+    assert stored() == bag([(1, 3, False), (2, 10, False)])
+    deliver(jobs.apply_changes, RAW_CHANGES, [change(2, 2, "D")])
+    assert stored() == bag([(1, 3, False), (2, None, True)])
+
+    tables = corrections.CORRECTED_CLAIMS, RAW_CHANGES
+    files = [bag(lake.data_files(table)) for table in tables]
+    from_the_start = Feed(spark, str(tmp_path / "landing"), str(tmp_path / "lost progress"))
+    jobs.apply_changes(from_the_start, lake).awaitTermination()
+    assert [bag(lake.data_files(table)) for table in tables] == files

@@ -1,13 +1,28 @@
 """Ready-made runs of the reports on a folder of source exports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zonelake.analytics import costs, drugs, places, prescribers, reach
+from zonelake.analytics import costs, drugs, places, prescribers, reach, star
+from zonelake.functions import known_on
+from zonelake.plans.replay import RUN_DATE, WEEKLY
 from zonelake.sources.lake import Lake
 from zonelake.sources.source import read_tables
 from zonelake.tables import RAW_CLAIMS, RAW_DETAIL, RAW_DRUG, RAW_PRESCRIBER, RAW_TOWNS
 
 
+def claims_star_schema(
+    spark: SparkSession, source_dir: str, first_load: date = RUN_DATE - WEEKLY
+) -> DataFrame:
+    """Build facts and dimensions from two batches of claims. Returns the facts, described."""
+    claims, *listings = read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG, RAW_PRESCRIBER)
+    lake = Lake.scratch(spark)
+    for in_batch in (known_on(first_load), ~known_on(first_load)):
+        star.extend_star(lake, claims.where(in_batch), *listings)
+    return star.described_facts(lake)
+
+
 def drug_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's totals for every combination of antibiotic label, state and specialty."""
     return drugs.dashboard_cube(*read_tables(spark, source_dir, RAW_CLAIMS, RAW_DRUG))

@@ -260,3 +260,12 @@ reach(presc_id, other) AS (
 )
 SELECT presc_id, min(other) AS network_id, count(*) AS network_size FROM reach GROUP BY 1
 """
+
+DESCRIBED_CLAIMS = f"""
+SELECT c.id, {PRODUCT}, drug_type, prscrbr_npi AS presc_id, p.prscrbr_city AS presc_city,
+       p.prscrbr_state_abrvtn AS prscrbr_state_code, tot_clms AS total_claims,
+       tot_drug_cst AS total_drug_cost
+FROM {CLAIMS} c
+LEFT JOIN ({LATEST_DRUG_LISTINGS}) d USING (brnd_name, gnrc_name)
+LEFT JOIN ({LATEST_PRESCRIBER_LISTINGS}) p USING (prscrbr_npi)
+"""

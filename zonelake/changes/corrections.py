@@ -1,10 +1,10 @@
 """Updates and deletes of claim rows, which loading by largest id never sees.
 
-Of all changes to a row the latest wins, with ties going to the highest change id. Changes reach the
-stored claims in either of two ways. :func:`merge_changes` rewrites the days they touch, which suits
-a nightly batch. :func:`log_changes` only appends them to a log that readers lay over the stored
-rows, which suits a stream. Deleted rows stay stored, flagged, and every row remembers its winning
-change, so neither redelivery nor the order of delivery matters.
+Of all changes to a row the latest wins, with ties going to the highest change id. The corrected
+copy of the claims is stored in files of bounded size in the order of its ids, and a merge rewrites
+only the files that hold a changed row. Deleted rows stay stored, flagged, and every row remembers
+its winning change, so neither redelivery nor the order of delivery matters. Every change is also
+logged, once, for the rows that are loaded after it.
 """
 
 from datetime import date
@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import folder_date, on_days
+from zonelake.functions import row_count
+from zonelake.operators.id_ranges import IdRanges
 from zonelake.operators.lookup import Lookup
-from zonelake.sources.lake import Lake
+from zonelake.sources.lake import FILE, Lake
 from zonelake.tables import (
     BIGINT,
     BOOLEAN,
@@ -25,12 +26,16 @@ from zonelake.tables import (
     Table,
     schema_of,
 )
+from zonelake.workspace import save
 
 UPDATE = "U"
 DELETE = "D"
 AMOUNTS = ("tot_clms", "tot_drug_cst")
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# The most rows that one change can cause to be rewritten.
+ROWS_PER_FILE = 1_000_000
+
 CORRECTED_CLAIMS = Table(
     CLEANSED,
     "prescriber_drug_corrected",
@@ -44,11 +49,8 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op").isin(UPDATE, DELETE))
 
 
-def winning_changes(changes: DataFrame, *figures: Column) -> DataFrame:
-    """Per claim ``id``, the struct ``change``: the values that its winning change sets.
-
-    ``figures`` are further aggregates over the row's valid changes.
-    """
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """Per claim ``id``, the struct ``change``: the values that its winning change sets."""
     is_deleted = F.col("op") == DELETE
     change = F.struct(
         *CHANGE_ORDER,
@@ -56,78 +58,81 @@ def winning_changes(changes: DataFrame, *figures: Column) -> DataFrame:
         *(F.when(~is_deleted, F.col(name)).alias(name) for name in AMOUNTS),
     )
     by_row = valid_changes(changes).groupBy(F.col("row_id").alias("id"))
-    return by_row.agg(F.max(change).alias("change"), *figures)
+    return by_row.agg(F.max(change).alias("change"))
+
 
+def supersedes() -> Column:
+    """Whether the joined ``change`` is later than the one that the row already reflects."""
+    offered = F.struct(*(F.col("change")[name].alias(name) for name in CHANGE_ORDER))
+    # Within a struct null sorts first, so any change is later than none.
+    return offered > F.struct(*CHANGE_ORDER)
 
-def store_claims(lake: Lake, raw_claims: DataFrame, load_date: date) -> int:
-    """Make one day's load of claims, uncorrected until the next merge, that day of the copy."""
+
+def store_claims(
+    lake: Lake, raw_claims: DataFrame, load_date: date, rows_per_file: int = ROWS_PER_FILE
+) -> int:
+    """Make one day's load of claims that day of the copy, with all logged changes applied.
+
+    Both happen in one write, so storing a day again never brings a deleted row back.
+    """
     uncorrected = {
         "change_id": F.lit(None).cast(BIGINT),
         "changed_at": F.lit(None).cast(TIMESTAMP),
         "is_deleted": F.lit(False),
     }
-    return lake.replace_day(CORRECTED_CLAIMS, raw_claims.withColumns(uncorrected), load_date)
+    rows = raw_claims.withColumns(uncorrected)
+    if RAW_CHANGES.name in lake.table_names(RAW_CHANGES.zone):
+        known = lake.read(RAW_CHANGES).where(IdRanges(raw_claims, "id").cover("row_id"))
+        rows = _applied(rows, Lookup(winning_changes(known), ["id"]))
+    rows = rows.sortWithinPartitions("id")
+    return lake.replace_day(CORRECTED_CLAIMS, rows, load_date, rows_per_file=rows_per_file)
 
 
-def merge_changes(lake: Lake, changes: DataFrame) -> int:
-    """Rewrite the days in which the changes alter a row, all at once, and return their number."""
-    stored = lake.read(CORRECTED_CLAIMS)
-    pending = _pending(stored, changes)
-    # One row per calendar day, however many changes there are.
-    days = [day for (day,) in pending.table.select("load_date").distinct().collect()]
-    if days:
-        touched = pending.join(stored.where(on_days(days)), identity=["id"]).drop("load_date")
-        days_are_mixed = len(days) > 1 and not pending.is_small
-        lake.replace_days(CORRECTED_CLAIMS, _applied(touched), regroup=days_are_mixed)
-    return len(days)
+def merge_changes(lake: Lake, changes: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Log the changes, rewrite the files in which they alter a row, and return how many those are.
 
-
-def log_changes(lake: Lake, changes: DataFrame, write_id: str | None = None) -> int:
-    """Append changes to the log, at a cost that does not depend on the size of the claims."""
-    return lake.append(RAW_CHANGES, changes, write_id=write_id)
+    Readers see all of the merge or none. Repeating it, also after a failure, adds nothing twice.
+    """
+    changes = save(changes)
+    log_changes(lake, changes)
+    stored = lake.locate(CORRECTED_CLAIMS).where(IdRanges(changes, "row_id").cover("id"))
+    altered = stored.join(winning_changes(changes), "id").where(supersedes())
+    pending = Lookup(altered.select("id", "change", FILE), ["id"])
+    # One row per file to be replaced, however many changes there are.
+    files = [file for (file,) in pending.table.select(FILE).distinct().collect()]
+    if files:
+        rows = _applied(lake.read_files(CORRECTED_CLAIMS, files), pending)
+        lake.replace_files(CORRECTED_CLAIMS, rows, files, rows_per_file=rows_per_file)
+    return len(files)
+
+
+def log_changes(lake: Lake, changes: DataFrame) -> int:
+    """Append the changes that the log lacks, looking only at its stretches with their numbers."""
+    logged = lake.read(RAW_CHANGES).where(IdRanges(changes, "change_id").cover("change_id"))
+    unseen = changes.dropDuplicates(["change_id"]).join(logged, "change_id", "anti")
+    return lake.append(RAW_CHANGES, unseen)
 
 
 def merged_claims(lake: Lake) -> DataFrame:
-    """The claims as the last merge left them, each with its winning ``change_id``: a plain scan."""
-    return _remaining(lake.read(CORRECTED_CLAIMS))
-
-
-def current_claims(lake: Lake) -> DataFrame:
-    """:func:`merged_claims` with the logged changes that no merge has taken in yet."""
-    stored = lake.read(CORRECTED_CLAIMS)
-    pending = _pending(stored, lake.read(RAW_CHANGES))
-    return _remaining(_applied(pending.join(stored, identity=["id"])))
-
-
-def logged_corrections(lake: Lake) -> DataFrame:
-    """The state of each stored row that the log corrects, and its number of distinct changes."""
-    n_changes = F.count_distinct("change_id").alias("n_changes")
-    winners = winning_changes(lake.read(RAW_CHANGES), n_changes)
-    corrected = _applied(lake.read(CORRECTED_CLAIMS).join(winners, "id"))
-    return corrected.select("id", "change_id", "changed_at", "is_deleted", *AMOUNTS, "n_changes")
-
-
-def _pending(stored: DataFrame, changes: DataFrame) -> Lookup:
-    """The winning changes that alter a stored row, with its day. Only three columns are read."""
-    altered = stored.join(winning_changes(changes), "id").where(_supersedes())
-    return Lookup(altered.select("id", "change", folder_date().alias("load_date")), ["id"])
-
-
-def _remaining(stored: DataFrame) -> DataFrame:
-    return stored.where("NOT is_deleted").select(*RAW_CLAIMS.columns, "change_id")
-
-
-def _supersedes() -> Column:
-    """Whether the joined ``change`` is later than the one that the stored row already reflects."""
-    offered = F.struct(*(F.col("change")[name].alias(name) for name in CHANGE_ORDER))
-    # Within a struct null sorts first, so any change is later than none.
-    return offered > F.struct(*CHANGE_ORDER)
+    """The claims that remain, each with its winning ``change_id``: a plain scan."""
+    remaining = lake.read(CORRECTED_CLAIMS).where("NOT is_deleted")
+    return remaining.select(*RAW_CLAIMS.columns, "change_id")
+
+
+def corrected_rows(lake: Lake) -> DataFrame:
+    """The stored state of each row that was corrected, and its number of logged changes."""
+    logged = valid_changes(lake.read(RAW_CHANGES)).groupBy(F.col("row_id").alias("id"))
+    return (
+        lake.read(CORRECTED_CLAIMS)
+        .where(F.isnotnull("change_id"))
+        .select("id", "change_id", "changed_at", "is_deleted", *AMOUNTS)
+        .join(logged.agg(row_count().alias("n_changes")), "id")
+    )
 
 
-def _applied(joined: DataFrame) -> DataFrame:
-    supersedes = _supersedes()
+def _applied(rows: DataFrame, winners: Lookup) -> DataFrame:
     changed = {
-        name: F.when(supersedes, F.col("change")[name]).otherwise(F.col(name))
+        name: F.when(supersedes(), F.col("change")[name]).otherwise(F.col(name))
         for name in (*CHANGE_ORDER, "is_deleted", *AMOUNTS)
     }
-    return joined.withColumns(changed).drop("change")
+    return winners.join_few(rows, "left").withColumns(changed).select(rows.columns)

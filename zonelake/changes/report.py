@@ -1,25 +1,59 @@
 """Keeping a stored drug report in step with corrections, without summing all claims again.
 
-The report is the stored totals of the uncorrected rows plus the effect of every change logged so
-far: each corrected row is taken out with its original amounts and, unless deleted, put back with
-its new ones. Rows and non-null amounts are counted along, so a product disappears with its last row
-and a total becomes null with its last amount.
+A merge posts only the changes that supersede what a row already reflects: the row is taken out with
+the amounts that it had and, unless deleted, put back with its new ones. The postings are stored
+first and then added to the stored totals, which remember the last merge they include, so a merge
+that stopped halfway is completed by the next. Rows and non-null amounts are counted along, so a
+product disappears with its last row and a total becomes null with its last amount.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.changes.corrections import log_changes, winning_changes
+from zonelake.changes.corrections import CHANGE_ORDER, supersedes, winning_changes
 from zonelake.functions import money_total
+from zonelake.operators.id_ranges import IdRanges
+from zonelake.operators.latest import latest_rows
+from zonelake.operators.lookup import Lookup
 from zonelake.plans.cleanse import clean_claims
 from zonelake.plans.reports import PRODUCT_TOTALS, label_products
 from zonelake.sources.lake import Lake
-from zonelake.tables import BIGINT, CURATED, DRUG_REPORT, PRODUCT, RAW_CHANGES, Table, schema_of
+from zonelake.tables import (
+    BIGINT,
+    CURATED,
+    DRUG_REPORT,
+    INT,
+    MONEY,
+    PRODUCT,
+    TEXT,
+    TIMESTAMP,
+    Table,
+    schema_of,
+)
+from zonelake.workspace import save
+
+_ENTRY = schema_of(sign=INT, total_claims=INT, total_drug_cost=MONEY)
+_COUNTS = schema_of(n_rows=BIGINT, n_with_claims=BIGINT, n_with_cost=BIGINT)
 
-UNCORRECTED_TOTALS = Table(
+POSTINGS = Table(
     CURATED,
-    "product_totals_uncorrected",
-    schema_of(PRODUCT_TOTALS.schema, n_rows=BIGINT, n_with_claims=BIGINT, n_with_cost=BIGINT),
+    "drug_report_postings",
+    schema_of(
+        merge_number=INT,
+        id=BIGINT,
+        drug_brand_name=TEXT,
+        drug=TEXT,
+        changed_at=TIMESTAMP,
+        change_id=BIGINT,
+        taken_out=_ENTRY,
+        put_in=_ENTRY,
+    ),
+    dated=False,
+)
+CORRECTED_TOTALS = Table(
+    CURATED,
+    "product_totals_corrected",
+    schema_of(PRODUCT_TOTALS.schema, _COUNTS, merge_number=INT),
     key=PRODUCT,
     dated=False,
 )
@@ -29,38 +63,59 @@ CORRECTED_REPORT = Table(
 
 
 def start_report(lake: Lake, raw_claims: DataFrame, drugs: DataFrame) -> int:
-    """Store the report of the uncorrected rows, and the totals that later merges start from."""
-    lake.replace(UNCORRECTED_TOTALS, _tally(clean_claims(raw_claims).withColumn("sign", F.lit(1))))
-    return _store_report(lake, lake.read(UNCORRECTED_TOTALS), drugs)
+    """Store the report of the uncorrected rows and the totals behind it, forgetting any merges."""
+    if POSTINGS.name in lake.table_names(POSTINGS.zone):
+        lake.replace(POSTINGS, lake.read(POSTINGS).limit(0))
+    tally = _tally(clean_claims(raw_claims).withColumn("sign", F.lit(1)))
+    return _store(lake, tally, drugs, merge_number=0)
 
 
 def merge_into_report(
     lake: Lake, changes: DataFrame, raw_claims: DataFrame, drugs: DataFrame
 ) -> int:
-    """Log the changes and bring the stored report up to date. Repeating it leaves the same report.
+    """Bring the stored report up to date and return the number of claim rows that changed.
 
-    ``raw_claims`` are the uncorrected rows that the report was started from.
+    ``raw_claims`` are the uncorrected rows that the report was started from; only the stretches
+    with changed ids are read. Repeating a merge leaves all stored files as they are.
     """
-    log_changes(lake, changes)
-    winners = winning_changes(lake.read(RAW_CHANGES))
-    taken_out = _posting(F.lit(-1), "total_claims", "total_drug_cost")
-    put_back = _posting(
-        (~F.col("change.is_deleted")).cast("int"), "change.tot_clms", "change.tot_drug_cst"
+    totals = lake.read(CORRECTED_TOTALS)
+    number = totals.agg(F.zeroifnull(F.max("merge_number"))).first()[0] + 1
+    postings = _postings(lake, changes, raw_claims).withColumn("merge_number", F.lit(number))
+    n_changed = lake.append(POSTINGS, postings)
+
+    unsummed = lake.read(POSTINGS).where(F.col("merge_number") == number)
+    if n_changed or not unsummed.isEmpty():
+        effect = _tally(unsummed.select(*PRODUCT, F.inline(F.array("taken_out", "put_in"))))
+        figures = [F.sum(name).alias(name) for name in effect.columns if name not in PRODUCT]
+        merged = totals.select(effect.columns).union(effect).groupBy(*PRODUCT).agg(*figures)
+        _store(lake, merged, drugs, number)
+    return n_changed
+
+
+def _postings(lake: Lake, changes: DataFrame, raw_claims: DataFrame) -> DataFrame:
+    """For each row that a change alters, the entry that it last had and the one it gets."""
+    winners = Lookup(winning_changes(changes), ["id"])
+    nearby = IdRanges(winners.table, "id").cover("id")
+    original = _entry(F.lit(1), "total_claims", "total_drug_cost").alias("put_in")
+    versions = (
+        lake.read(POSTINGS)
+        .select("id", *PRODUCT, *CHANGE_ORDER, "put_in")
+        .unionByName(clean_claims(raw_claims, "id").select("id", *PRODUCT, original), True)
+    )
+    current = latest_rows(winners.join_few(versions.where(nearby), "inner"), ["id"], CHANGE_ORDER)
+    taken_out = _entry(-F.col("put_in.sign"), "put_in.total_claims", "put_in.total_drug_cost")
+    remains = (~F.col("change.is_deleted")).cast("int")
+    return current.where(supersedes()).select(
+        "id",
+        *PRODUCT,
+        *(f"change.{name}" for name in CHANGE_ORDER),
+        taken_out.alias("taken_out"),
+        _entry(remains, "change.tot_clms", "change.tot_drug_cst").alias("put_in"),
     )
-    corrected = clean_claims(raw_claims, "id").join(winners, "id")
-    effect = _tally(corrected.select(*PRODUCT, F.inline(F.array(taken_out, put_back))))
-
-    figures = [F.sum(name).alias(name) for name in effect.columns if name not in PRODUCT]
-    merged = lake.read(UNCORRECTED_TOTALS).unionByName(effect).groupBy(*PRODUCT).agg(*figures)
-    return _store_report(lake, merged, drugs)
 
 
-def _posting(sign: Column, claims: str, cost: str) -> Column:
-    return F.struct(
-        sign.alias("sign"),
-        F.col(claims).alias("total_claims"),
-        F.col(cost).alias("total_drug_cost"),
-    )
+def _entry(sign: Column, claims: str, cost: str) -> Column:
+    return F.struct(sign, claims, cost).cast(_ENTRY)
 
 
 def _tally(postings: DataFrame) -> DataFrame:
@@ -75,11 +130,15 @@ def _tally(postings: DataFrame) -> DataFrame:
     )
 
 
-def _store_report(lake: Lake, tally: DataFrame, drugs: DataFrame) -> int:
+def _store(lake: Lake, tally: DataFrame, drugs: DataFrame, merge_number: int) -> int:
+    """The totals go last: until they are stored, the merge counts as unfinished."""
+    tally = save(tally)
     remaining = tally.where(F.col("n_rows") > 0).withColumns(
         {
             "total_claims": F.when(F.col("n_with_claims") > 0, F.col("total_claims")),
             "total_cost": F.when(F.col("n_with_cost") > 0, F.col("total_cost")),
         }
     )
-    return lake.replace(CORRECTED_REPORT, label_products(remaining, drugs))
+    n_products = lake.replace(CORRECTED_REPORT, label_products(remaining, drugs))
+    lake.replace(CORRECTED_TOTALS, tally.withColumn("merge_number", F.lit(merge_number)))
+    return n_products

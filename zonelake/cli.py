@@ -13,15 +13,16 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from zonelake.analytics.star import extend_star
 from zonelake.catalog import REPORTS, build_report
-from zonelake.changes.corrections import merge_changes, store_claims
+from zonelake.changes.corrections import store_claims
 from zonelake.changes.prescribers import merge_listings
 from zonelake.plans import stages
 from zonelake.plans.backfill import backfill_drug_report
 from zonelake.plans.cleanse import clean_drugs
 from zonelake.plans.daily import run_daily
 from zonelake.plans.ingest import ingest, loaded_rows
-from zonelake.plans.publish import publish_day, publish_history
+from zonelake.plans.publish import publish_day, publish_history, stored_report
 from zonelake.plans.repair import compare_with_source, repair_late_rows
 from zonelake.quality.claims import quarantine
 from zonelake.sources.database import CONNECTIONS, Database
@@ -33,8 +34,6 @@ from zonelake.sources.upkeep import inventory, resize_day
 from zonelake.streaming import jobs
 from zonelake.streaming.feed import Feed
 from zonelake.tables import (
-    DRUG_REPORT,
-    RAW_CHANGES,
     RAW_CLAIMS,
     RAW_DETAIL,
     RAW_DRUG,
@@ -66,14 +65,25 @@ STREAMS = {
 
 def _daily(lake: Lake, args: Namespace) -> None:
     """Ingest, cleanse, report and, with --store, publish; or finish the run that was stopped."""
-    options = {"first_load_limit": args.limit, "to_date": args.to_date}
-    run_daily(_source(lake, args), lake, _store(lake, args), args.date, **options)
+    run_daily(
+        _source(lake, args),
+        lake,
+        _store(lake, args),
+        args.date,
+        first_load_limit=args.limit,
+        files=args.files,
+        rows_per_file=args.rows_per_file,
+        to_date=args.to_date,
+        prescriber_report=args.prescriber_report,
+    )
 
 
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Copy what is new in one source table into the raw zone."""
     table = SOURCE_TABLES[args.table]
-    ingest(_source(lake, args), lake, table, _day(args), limit=args.limit, files=args.files)
+    files = args.files if args.rows_per_file else _file_target(args)
+    options = {"limit": args.limit, "files": files, "rows_per_file": args.rows_per_file}
+    ingest(_source(lake, args), lake, table, _day(args), **options)
 
 
 def _verify(lake: Lake, args: Namespace) -> None:
@@ -96,11 +106,17 @@ def _quarantine(lake: Lake, args: Namespace) -> None:
 
 
 def _merge(lake: Lake, args: Namespace) -> None:
-    """Take one day's load, and all logged corrections, into the current prescribers and claims."""
+    """Take one day's load, with its logged corrections, into the current prescribers and claims."""
     day = _day(args)
     merge_listings(lake, lake.read_day(RAW_PRESCRIBER, day))
     store_claims(lake, lake.read_day(RAW_CLAIMS, day), day)
-    merge_changes(lake, lake.read(RAW_CHANGES))
+
+
+def _star(lake: Lake, args: Namespace) -> None:
+    """Add one day's load of claims to the dashboards' facts and dimensions."""
+    day = _day(args)
+    listings = (loaded_rows(lake, table, day) for table in (RAW_DRUG, RAW_PRESCRIBER))
+    extend_star(lake, lake.read_day(RAW_CLAIMS, day), *listings)
 
 
 def _report(lake: Lake, args: Namespace) -> None:
@@ -117,17 +133,17 @@ def _backfill(lake: Lake, args: Namespace) -> None:
 
 
 def _publish(lake: Lake, args: Namespace) -> None:
-    """Publish a stored day of the drug report."""
-    day = _day(args)
-    if day not in lake.days(DRUG_REPORT):
-        raise SystemExit(f"{DRUG_REPORT} has no rows on {day}")
-    publish = publish_history if args.history else publish_day
-    publish(lake, _store(lake, args), DRUG_REPORT, day)
+    """Publish a stored day of any curated report, without rebuilding it."""
+    day, publish = _day(args), publish_history if args.history else publish_day
+    try:
+        publish(lake, _store(lake, args), stored_report(lake, args.name, day), day)
+    except LookupError as missing:
+        raise SystemExit(str(missing)) from missing
 
 
 def _resize(lake: Lake, args: Namespace) -> None:
     """Merge or split the files of one day of a table."""
-    resize_day(lake, LAKE_TABLES[args.lake_table], _day(args), args.files)
+    resize_day(lake, LAKE_TABLES[args.lake_table], _day(args), _file_target(args))
 
 
 def _inventory(lake: Lake, _args: Namespace) -> None:
@@ -141,11 +157,18 @@ def _inventory(lake: Lake, _args: Namespace) -> None:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Keep a table current from files that land in a folder."""
-    pace = args.files_per_batch, args.interval
-    feed = Feed(lake.spark, args.landing, args.progress, *pace, args.state_partitions)
+    pace = args.files_per_batch, args.interval, args.state_partitions, args.max_file_age
+    feed = Feed(lake.spark, args.landing, args.progress, *pace)
     STREAMS[args.stream](feed, lake).awaitTermination()
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise ArgumentTypeError("expected a name, '=' and a value")
+    return name, value
+
+
 def _zone_root(text: str) -> tuple[str, str]:
     zone, _, root = text.partition("=")
     if zone not in ZONES or not root:
@@ -153,11 +176,14 @@ def _zone_root(text: str) -> tuple[str, str]:
     return zone, root
 
 
+_JDBC_OPTION = {"type": _option, "action": "append", "metavar": "NAME=VALUE"}
+
 ARGUMENTS = {
     "table": {"choices": SOURCE_TABLES},
     "id_table": {"choices": [name for name, table in SOURCE_TABLES.items() if table.has_ids]},
     "lake_table": {"choices": LAKE_TABLES, "metavar": "table", "help": "one of %(choices)s"},
     "report": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"nargs": "?", "default": "drug_report", "help": "a curated table (%(default)s)"},
     "stream": {"choices": STREAMS},
     "--lake": {"help": "path or URI of the lake"},
     "--zone": {
@@ -167,11 +193,17 @@ ARGUMENTS = {
         "help": "a zone that has a place of its own, such as raw=s3a://landing",
     },
     "--source": {"help": "JDBC URL of the source database, or a folder of Parquet exports"},
+    "--source-driver": {"metavar": "CLASS", "help": "JDBC driver class of the source"},
+    "--source-option": _JDBC_OPTION | {"help": "a JDBC option of the source; may be repeated"},
     "--store": {"help": "JDBC URL of the read store"},
+    "--store-driver": {"metavar": "CLASS", "help": "JDBC driver class of the read store"},
+    "--store-option": _JDBC_OPTION | {"help": "a JDBC option of the read store; may be repeated"},
     "--connections": {"type": int, "default": CONNECTIONS, "help": "most connections per database"},
     "--date": {"type": date.fromisoformat, "help": "the day to work on, such as 2024-03-07"},
     "--limit": {"type": int, "help": "most rows of the very first load"},
-    "--files": {"type": int, "default": TARGET_FILES, "help": "target number of files"},
+    "--files": {"type": int, "help": f"files per table ({TARGET_FILES}; for daily, one per task)"},
+    "--rows-per-file": {"type": int, "help": "instead of --files: most rows in one file"},
+    "--prescriber-report": {"action": "store_true", "help": "also build the prescriber report"},
     "--to-date": {"action": "store_true", "help": "also report on all runs so far"},
     "--history": {"action": "store_true", "help": "add to the dated history instead of replacing"},
     "--landing": {"help": "folder in which Parquet files arrive"},
@@ -179,25 +211,32 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
     "--interval": {"help": "keep running, with batches this far apart, such as '1 minute'"},
     "--state-partitions": {"type": int, "help": "stores of running totals; one per core if unset"},
+    "--max-file-age": {"help": "skip and forget files this much older than the newest, such as 7d"},
+    "--keep-replaced": {"type": int, "help": "replaced copies of its own files to keep (all)"},
 }
 
+_SOURCE = "--source-driver --source-option"
+_STORE = "--store-driver --store-option"
+_LOAD = f"--date --limit --files --rows-per-file --connections {_SOURCE}"
+
 # Each command's function, the arguments that it needs and those that it accepts.
 COMMANDS = {
-    "daily": (_daily, "--source", "--store --date --limit --to-date --connections"),
-    "ingest": (_ingest, "table --source", "--date --limit --files --connections"),
-    "verify": (_verify, "id_table --source", "--connections"),
-    "repair": (_repair, "id_table --source", "--date --connections"),
+    "daily": (_daily, "--source", f"{_LOAD} --to-date --prescriber-report --store {_STORE}"),
+    "ingest": (_ingest, "table --source", _LOAD),
+    "verify": (_verify, "id_table --source", f"--connections {_SOURCE}"),
+    "repair": (_repair, "id_table --source", f"--date --connections {_SOURCE}"),
     "quarantine": (_quarantine, "", "--date"),
     "merge": (_merge, "", "--date"),
-    "report": (_report, "report", "--date --store --connections"),
+    "star": (_star, "", "--date"),
+    "report": (_report, "report", f"--date --store --connections {_STORE}"),
     "backfill": (_backfill, "", "--date"),
-    "publish": (_publish, "--store", "--date --history --connections"),
+    "publish": (_publish, "--store", f"name --date --history --connections {_STORE}"),
     "resize": (_resize, "lake_table", "--date --files"),
     "inventory": (_inventory, "", ""),
     "stream": (
         _stream,
         "stream --landing --progress",
-        "--files-per-batch --interval --state-partitions",
+        "--files-per-batch --interval --state-partitions --max-file-age --keep-replaced",
     ),
 }
 
@@ -208,7 +247,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("zonelake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"zonelake {args.command}").getOrCreate()
-    args.run(Lake(spark, args.lake, dict(args.zone or ())), args)
+    args.run(Lake(spark, args.lake, dict(args.zone or ()), keep_replaced=args.keep_replaced), args)
 
 
 def _parser() -> ArgumentParser:
@@ -216,7 +255,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, needed, accepted) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, keep_replaced=None)
         for argument in ("--lake", *needed.split()):
             required = {"required": True} if argument.startswith("--") else {}
             command.add_argument(argument, **ARGUMENTS[argument], **required)
@@ -229,17 +268,27 @@ def _day(args: Namespace) -> date:
     return args.date or date.today()
 
 
+def _file_target(args: Namespace) -> int:
+    return TARGET_FILES if args.files is None else args.files
+
+
 def _source(lake: Lake, args: Namespace) -> Source:
     if args.source.startswith("jdbc:"):
-        return Database(lake.spark, args.source, *_credentials("SOURCE"), args.connections)
+        return _database(lake, args, "source")
     return ParquetSource(lake.spark, args.source)
 
 
 def _store(lake: Lake, args: Namespace) -> ReadStore | None:
-    if args.store is None:
-        return None
-    return ReadStore(Database(lake.spark, args.store, *_credentials("STORE"), args.connections))
-
-
-def _credentials(role: str) -> tuple[str | None, str | None]:
-    return os.environ.get(f"ZONELAKE_{role}_USER"), os.environ.get(f"ZONELAKE_{role}_PASSWORD")
+    return None if args.store is None else ReadStore(_database(lake, args, "store"))
+
+
+def _database(lake: Lake, args: Namespace, role: str) -> Database:
+    return Database(
+        lake.spark,
+        getattr(args, role),
+        os.environ.get(f"ZONELAKE_{role.upper()}_USER"),
+        os.environ.get(f"ZONELAKE_{role.upper()}_PASSWORD"),
+        args.connections,
+        options=dict(getattr(args, f"{role}_option") or ()),
+        driver=getattr(args, f"{role}_driver"),
+    )

@@ -4,14 +4,15 @@ Each takes a folder of source exports, runs its job in a new lake in the shared
 what the job stored. Those that publish use the session's read store.
 """
 
+from contextlib import suppress
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.concurrency import side_by_side
-from zonelake.functions import row_count, stamp
+from zonelake.functions import known_on, row_count, stamp
 from zonelake.plans import cleanse, publish, reports, stages
 from zonelake.plans.backfill import backfill_drug_report
 from zonelake.plans.daily import run_daily
@@ -28,6 +29,7 @@ from zonelake.tables import (
     DATE_COLUMNS,
     DRUG_REPORT,
     INT,
+    PRESCRIBER_REPORT,
     RAW_CLAIMS,
     RAW_DETAIL,
     RAW_DRUG,
@@ -57,6 +59,24 @@ def lake_end_to_end(spark: SparkSession, source_dir: str, run_date: date = RUN_D
     return store.read(DRUG_REPORT)
 
 
+def lake_run_file_target(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, files: int = TARGET_FILES
+) -> DataFrame:
+    """One daily run with both reports and a file target. Returns each table's rows and files."""
+    source, lake = ParquetSource(spark, source_dir), Lake.scratch(spark)
+    run = run_daily(source, lake, None, run_date, files=files, prescriber_report=True)
+    sizes = (
+        lake.read_day(step.table, run_date).agg(
+            F.lit(step.table.zone).alias("zone"),
+            F.lit(step.table.name).alias("table_name"),
+            row_count().alias("n_rows"),
+            F.lit(lake.data_files(step.table, run_date).count()).alias("n_files"),
+        )
+        for step in (*run.loads, *run.audits)
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def lake_scheduled_runs(
     spark: SparkSession, source_dir: str, last_run: date = RUN_DATE, n_runs: int = 3
 ) -> DataFrame:
@@ -224,6 +244,29 @@ def publish_drug_report(
     return store.read(DRUG_REPORT)
 
 
+def publish_named_report(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish two stored reports by name, and ask in vain for a day that was never built.
+
+    Returns the prescriber report as the read store holds it afterwards.
+    """
+    source, lake = ParquetSource(spark, source_dir), Lake.scratch(spark)
+    store = ReadStore.of_session(spark)
+    drugs = reports.drug_report_of_raw(source.read(RAW_CLAIMS), source.read(RAW_DRUG))
+    lake.replace_day(DRUG_REPORT, drugs, run_date)
+    stages.REPORT_PRESCRIBERS.run_on_source(source, lake, run_date)
+
+    def request(name: str, day: date) -> None:
+        publish.publish_day(lake, store, publish.stored_report(lake, name, day), day)
+
+    for name in ("prescriber_report", "prescriber_report", "drug_report"):
+        request(name, run_date)
+    with suppress(publish.DayNotBuilt):
+        request("prescriber_report", run_date + DAILY)
+    return store.read(PRESCRIBER_REPORT)
+
+
 def publish_report_append(
     spark: SparkSession, source_dir: str, last_run: date = RUN_DATE
 ) -> DataFrame:
@@ -240,7 +283,7 @@ def drug_report_publish_changes(
     """Publish one day's report and then only what differs the next day. Returns the rows sent."""
     lake, store = Lake.scratch(spark), ReadStore.of_session(spark)
     old, new = _curate_twice(ParquetSource(spark, source_dir), lake, last_run, DAILY)
-    publish.publish_day(lake, store, DRUG_REPORT, old, keyed=True)
+    publish.publish_day(lake, store, DRUG_REPORT, old)
     return publish.publish_differences(lake, store, DRUG_REPORT, old, new)
 
 
@@ -259,10 +302,9 @@ def _run_stage(source: ParquetSource, stage: stages.Stage, run_date: date) -> Da
 
 
 def _curate_twice(source: ParquetSource, lake: Lake, last_run: date, gap: timedelta) -> list[date]:
-    """Store two reports, each on all rows known by its day, and return those days."""
-    dated = {
-        day: stamp(reports.drug_report_of_raw(*map(visible.read, (RAW_CLAIMS, RAW_DRUG))), day)
-        for day, visible in replay(source, last_run, 2, gap)
-    }
-    lake.replace_days(DRUG_REPORT, DataFrame.union(*dated.values()), dated, regroup=False)
-    return list(dated)
+    """Store two reports, the second on all rows, from one pass over them. Returns their days."""
+    days = [last_run - gap, last_run]
+    seen_on = F.when(known_on(days[0]), F.lit(days[0])).otherwise(F.lit(last_run))
+    inputs = (source.read(raw).withColumn("inserted_at", seen_on) for raw in (RAW_CLAIMS, RAW_DRUG))
+    backfill_drug_report(lake, *inputs, days)
+    return days

@@ -3,10 +3,11 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
+from zonelake.operators.id_ranges import IdRanges
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.lake import Lake
 from zonelake.sources.source import Source
@@ -33,32 +34,41 @@ def compare_with_source(
 def repair_late_rows(source: Source, lake: Lake, table: Table, run_date: date) -> int:
     """Append every source row whose id is in no stored day, and return their number.
 
-    Checksums of the ids first show the stretch in which the two sides differ, which after an
-    earlier repair is near the end of the table. Only there are ids matched and whole rows read.
+    Checksums of the ids first show the ranges in which the two sides differ. Only there are ids
+    matched, and only where some are missing are whole rows read.
     """
     source.verify(table)
-    rows, stored = source.read(table), lake.read(table).select(ID)
-    differing = _compare(rows.select(ID), stored, REPAIR_RANGE_BITS).where("status <> 'equal'")
-    first, last = differing.agg(F.min("first_id"), F.max("last_id")).first()
-    if first is None:
-        return 0
-
-    rows, stored = (side.where(F.col(ID).between(first, last)) for side in (rows, stored))
-    missing = Lookup(rows.select(ID).join(stored, ID, "anti"), [ID])
+    rows = source.read(table)
+    offered, stored = ids_in_doubt(rows, lake.read(table))
+    missing = Lookup(offered.join(stored, ID, "anti"), [ID])
     if missing.is_empty:
         return 0
-    n_rows = lake.append(table, missing.join(rows, "semi", [ID]).hint("rebalance"), run_date)
+    late = missing.join_few(rows.where(IdRanges(missing.table, ID).cover(ID)), "semi")
+    n_rows = lake.append(table, late.hint("rebalance"), run_date)
     log.info("%s: added %d late rows", table, n_rows)
     return n_rows
 
 
+def ids_in_doubt(offered: DataFrame, stored: DataFrame) -> list[DataFrame]:
+    """The ids of both sides in those ranges that differ and in which the source has rows."""
+    sides = offered.select(ID), stored.select(ID)
+    ranges = _compare(*sides, REPAIR_RANGE_BITS).where("status <> 'equal' AND source_rows > 0")
+    differing = Lookup(ranges.select("first_id", "last_id"), ["first_id"])
+    nearby = IdRanges(differing.table, "first_id", until="last_id").cover(ID)
+    placed = (side.where(nearby).select(ID, _first_id(REPAIR_RANGE_BITS)) for side in sides)
+    return [differing.join(side, "semi", [ID]).select(ID) for side in placed]
+
+
+def _first_id(range_bits: int) -> Column:
+    return F.shiftleft(F.shiftright(ID, range_bits), range_bits).alias("first_id")
+
+
 def _compare(offered: DataFrame, stored: DataFrame, range_bits: int) -> DataFrame:
-    first_id = F.shiftleft(F.shiftright(ID, range_bits), range_bits)
     # The hash passes over nulls, so it is also told where they are.
     digest = F.xxhash64(*offered.columns, *map(F.isnull, offered.columns))
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
-        figures = rows.groupBy(first_id).agg(row_count(), F.bit_xor(digest))
+        figures = rows.groupBy(_first_id(range_bits)).agg(row_count(), F.bit_xor(digest))
         return figures.toDF("first_id", f"{side}_rows", f"{side}_checksum")
 
     status = (

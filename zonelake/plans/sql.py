@@ -181,3 +181,18 @@ SELECT n.*, if(o.drug_type IS NULL, 'insert', 'update') AS action,
        o.drug_type AS old_drug_type
 FROM (FROM later EXCEPT FROM earlier) n LEFT JOIN earlier o USING (drug_brand_name, drug)
 """
+
+PUBLISHED_PRESCRIBER_REPORT = "FROM prescriber_detail"
+
+ROWS_AND_FILES_OF_A_RUN = f"""
+SELECT *, least(n_rows, 20)::INT AS n_files FROM (VALUES
+    ('raw', 'drug', (SELECT count(*) FROM drug)),
+    ('raw', 'prescriber', (SELECT count(*) FROM prescriber)),
+    ('raw', 'prescriber_drug', (SELECT count(*) FROM prescriber_drug)),
+    ('cleansed', 'drug', (SELECT count(*) FROM ({CLEANSED_DRUGS}))),
+    ('cleansed', 'prescriber', (SELECT count(*) FROM prescriber)),
+    ('cleansed', 'prescriber_drug', (SELECT count(prscrbr_type) FROM prescriber_drug)),
+    ('curated', 'drug_report', (SELECT count(*) FROM ({DRUG_REPORT}))),
+    ('curated', 'prescriber_report', (SELECT count(*) FROM prescriber_detail))
+) AS sizes("zone", table_name, n_rows)
+"""

@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -16,6 +17,8 @@ from zonelake.tables import BIGINT, ID, SchemaMismatch, Table
 URL_SETTING = "spark.zonelake.database.url"
 USER_SETTING = "spark.zonelake.database.user"
 PASSWORD_SETTING = "spark.zonelake.database.password"
+DRIVER_SETTING = "spark.zonelake.database.driver"
+OPTION_SETTINGS = "spark.zonelake.database.option."
 
 CONNECTIONS = 20
 ROWS_PER_TRIP = 10_000
@@ -27,14 +30,14 @@ class _Dialect(NamedTuple):
     quote: str = '"'
     limit: str = "FETCH FIRST {} ROWS ONLY"
     decimal_digits: int = 38
+    rename: str = "ALTER TABLE {} RENAME TO {}"
+    # Where renaming is not transactional, several renames are made atomic by one statement.
+    renames_at_once: bool = False
 
 
-_DIALECTS = {
-    "mysql": _Dialect(quote="`", limit="LIMIT {}"),
-    "mariadb": _Dialect(quote="`", limit="LIMIT {}"),
-    "derby": _Dialect(decimal_digits=31),
-    "db2": _Dialect(decimal_digits=31),
-}
+_MYSQL = _Dialect(quote="`", limit="LIMIT {}", renames_at_once=True)
+_DB2 = _Dialect(decimal_digits=31, rename="RENAME TABLE {} TO {}")
+_DIALECTS = {"mysql": _MYSQL, "mariadb": _MYSQL, "derby": _DB2, "db2": _DB2}
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,7 @@ class Database:
     """A database at a JDBC ``url``, used over at most ``connections`` connections at a time.
 
     ``options`` are further options of Spark's JDBC data source or properties of the connection.
+    ``driver`` names the JDBC driver's class, which a jar added by ``--jars`` usually needs.
     """
 
     spark: SparkSession
@@ -50,6 +54,7 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = CONNECTIONS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    driver: str | None = None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -63,10 +68,16 @@ class Database:
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
         """The database that the ``spark.zonelake.database.*`` settings name, or an embedded one."""
-        url, user, password = (
-            spark.conf.get(name, None) for name in (URL_SETTING, USER_SETTING, PASSWORD_SETTING)
-        )
-        return cls(spark, url, user, password) if url else cls.embedded(spark)
+        names = URL_SETTING, USER_SETTING, PASSWORD_SETTING, DRIVER_SETTING
+        url, user, password, driver = (spark.conf.get(name, None) for name in names)
+        if not url:
+            return cls.embedded(spark)
+        options = {
+            name.removeprefix(OPTION_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTION_SETTINGS)
+        }
+        return cls(spark, url, user, password, options=options, driver=driver)
 
     def quote(self, column: str) -> str:
         """A column name as it is written in this database's SQL."""
@@ -97,6 +108,15 @@ class Database:
         """The answer to a query that returns one row, worked out by the database."""
         return self._load(f"({query}) answer").first()
 
+    def has_table(self, name: str) -> bool:
+        """Whether the table can be queried. Databases agree on no error for a missing one."""
+        with closing(self._connect()) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     def verify(self, table: Table) -> None:
         """Check that no declared column is missing. Types may differ, as :meth:`read` casts."""
         found = {name.lower() for name in self.scan(sql_name(table)).columns}
@@ -131,13 +151,19 @@ class Database:
         writer = frame.withColumns(narrowed).write.format("jdbc").mode(mode)
         writer.options(**defaults | self._properties | options).save(url=self.url, dbtable=name)
 
+    def exchange(self, name: str, other: str) -> None:
+        """Let two tables of one schema trade names, at once."""
+        spare = sibling_name(name)
+        steps = [(name, spare), (other, name), (spare, other)]
+        if self._dialect.renames_at_once:
+            self.transaction(["RENAME TABLE " + ", ".join(map(" TO ".join, steps))])
+        else:
+            rename = self._dialect.rename.format
+            self.transaction(rename(old, new.rpartition(".")[2]) for old, new in steps)
+
     def transaction(self, statements: Iterable[str]) -> None:
         """Run SQL statements inside the database; either all take effect or none."""
-        java = self.spark.sparkContext._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, str(value))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as cursor:
@@ -148,14 +174,24 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _connect(self):
+        jvm = self.spark.sparkContext._jvm
+        if driver := self._properties.get("driver"):
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        properties = jvm.java.util.Properties()
+        for name, value in self._properties.items():
+            properties.setProperty(name, str(value))
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
     @property
     def _dialect(self) -> _Dialect:
         return _DIALECTS.get(self.url.split(":")[1].lower(), _Dialect())
 
     @property
     def _properties(self) -> dict[str, str]:
-        given = {"user": self.user, "password": self.password, **self.options}
-        return {name: value for name, value in given.items() if value is not None}
+        named = {"user": self.user, "password": self.password, "driver": self.driver}
+        given = {name: value for name, value in named.items() if value is not None}
+        return {**given, **self.options}
 
     def _read_ids(self, table: Table, condition: str | None) -> DataFrame:
         """The condition goes into a subquery, so the connections share just the ids it leaves."""
@@ -177,3 +213,9 @@ def sql_name(table: Table) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", table.name, re.ASCII):
         raise ValueError(f"{table.name!r} is not a plain table name")
     return table.name
+
+
+def sibling_name(name: str) -> str:
+    """An unused name for a working table in the same schema as the table ``name``."""
+    schema, dot, _ = name.rpartition(".")
+    return f"{schema}{dot}zonelake_staging_{uuid.uuid4().hex}"

@@ -1,12 +1,22 @@
 """The few folder operations that DataFrames lack, on any file system Spark can read."""
 
 import posixpath
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
+# An object store moves a file by copying it, and does many such copies at once.
+PARALLEL_MOVES = 64
+
+_WRITER_LEFTOVERS = ("_SUCCESS", "_temporary")
+
+Move = tuple[str, str]
+
 
 class FileSystem:
-    """Lists, marks and moves paths on the file system that holds ``root``. It deletes nothing."""
+    """Lists, marks and moves paths on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
@@ -18,29 +28,56 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder that Spark would read; none if there is no such folder."""
-        path = self._path(folder)
-        if not self._hadoop.isDirectory(path):
-            return []
-        names = (status.getPath().getName() for status in self._hadoop.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return [name for name in self._entries(folder) if not name.startswith("_")]
+
+    def data_files(self, folder: str) -> list[str]:
+        """The Parquet files at any depth, each as the rest of its path after ``folder``."""
+        return [
+            f"/{name}{rest}"
+            for name in self.names(folder)
+            for rest in ([""] if name.endswith(".parquet") else self.data_files(f"{folder}/{name}"))
+        ]
 
     def touch(self, path: str) -> None:
         """Create an empty marker file, which must not exist yet."""
         self._hadoop.create(self._path(path), False).close()
 
+    def delete_file(self, path: str) -> None:
+        """Remove a single file, which the caller itself must have written."""
+        self._hadoop.delete(self._path(path), False)
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
         self._hadoop.mkdirs(self._path(posixpath.dirname(target)))
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def merge(self, source: str, target: str) -> None:
-        """Move the data below ``source`` to the same places below ``target``.
+    def merge(self, moves: Sequence[Move]) -> None:
+        """Move each source, or what lies below it, to the same place at its target, in parallel.
 
-        Folders that ``target`` lacks move in one rename. If interrupted, it can be called again.
+        Folders that a target lacks move in one rename. If interrupted, it can be called again.
         """
-        if self.exists(target):
-            for name in self.names(source):
-                self.merge(f"{source}/{name}", f"{target}/{name}")
-        elif self.exists(source):
-            self.rename(source, target)
+        _in_parallel(self.rename, list(chain(*_in_parallel(self._renames, moves))))
+
+    def _renames(self, source: str, target: str) -> list[Move]:
+        if not self.exists(target):
+            return [(source, target)] if self.exists(source) else []
+        renames, taken = [], set(self._entries(target))
+        for name in self._entries(source):
+            move = f"{source}/{name}", f"{target}/{name}"
+            renames += self._renames(*move) if name in taken else [move]
+        return renames
+
+    def _entries(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        if not self._hadoop.isDirectory(path):
+            return []
+        names = (status.getPath().getName() for status in self._hadoop.listStatus(path))
+        return sorted(name for name in names if not name.startswith((".", *_WRITER_LEFTOVERS)))
+
+
+def _in_parallel(action: Callable, moves: Sequence[Move]) -> list:
+    if len(moves) < 2:
+        return [action(*move) for move in moves]
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        return list(pool.map(action, *zip(*moves)))

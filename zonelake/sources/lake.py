@@ -6,26 +6,31 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelake.functions import row_count
+from zonelake.functions import on_days, row_count
 from zonelake.sources.filesystem import FileSystem
 from zonelake.sources.frames import empty_frame
-from zonelake.sources.layout import divide
+from zonelake.sources.layout import aimed_at, dealt_evenly
 from zonelake.sources.staging import StagedFolder
-from zonelake.tables import BIGINT, DATE, DATE_COLUMNS, TEXT, Table, schema_of
-from zonelake.workspace import measured, new_folder
+from zonelake.tables import BIGINT, DATE, DATE_COLUMNS, ID, TEXT, Table, schema_of
+from zonelake.workspace import new_folder
 
 ALL_DAYS = None
+FILE = "_file"
 
 # Spark reads a row group in one task, so this lets even a single large file be read by many.
 ROW_GROUP_ROWS = 1_000_000
 
 _DAY_OF_FILE = r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$"
+_FILE_IN_TABLE = r"(/year=\d+/month=\d+/day=\d+)?/[^/]+$"
 _FILE_LISTING = schema_of(path=TEXT, n_bytes=BIGINT, load_date=DATE)
 
+# Each write leaves a note "<day>_<largest id>" per day, or one of these in place of the id.
+_NO_ID, _UNMEASURED = "none", "unmeasured"
+
 
 class Lake:
     """Reads and writes the tables below ``root``, a path or URI on any Hadoop file system.
@@ -34,9 +39,22 @@ class Lake:
     own. Every write checks the declared schema, takes effect wholly or not at all, may read the
     table it changes, and returns the number of rows written. A write that names a ``write_id``
     happens once: repeating it, as a restarted job does, changes nothing and returns 0.
+
+    Replaced files are moved aside and kept. A long-running job can set ``keep_replaced``: files
+    that this object wrote are then deleted once that many later replacements have followed theirs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, zone_roots: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zone_roots: Mapping[str, str] | None = None,
+        *,
+        keep_replaced: int | None = None,
+    ):
+        if keep_replaced is not None and keep_replaced < 0:
+            raise ValueError(f"cannot keep {keep_replaced} replaced copies")
+        self._keep_replaced = keep_replaced
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._zone_roots = {zone: path.rstrip("/") for zone, path in (zone_roots or {}).items()}
@@ -61,6 +79,23 @@ class Lake:
         folder = self._folder(table)
         return sorted({day for root in folder.roots() for day in _days_below(folder.files, root)})
 
+    def has_day(self, table: Table, day: date) -> bool:
+        """Whether the day was ever written, be it without rows."""
+        noted = map(_day_of_note, self._folder(table).notes())
+        return day in noted or bool(self._existing(table, day))
+
+    def largest_id(self, table: Table) -> int | None:
+        """The largest id over all stored days; None if there are no rows.
+
+        A write to one day notes its own, so only days that were written otherwise are read.
+        """
+        notes = [(_day_of_note(note), note.split("_")[1]) for note in self._folder(table).notes()]
+        ids = [int(figure) for _, figure in notes if figure not in (_NO_ID, _UNMEASURED)]
+        unmeasured = {day for day, figure in notes if figure == _UNMEASURED}
+        if unknown := set(self.days(table)) - ({day for day, _ in notes} - unmeasured):
+            ids += self.read(table).where(on_days(unknown)).agg(F.max(ID)).first()
+        return max((id for id in ids if id is not None), default=None)
+
     def has_write(self, table: Table, write_id: str) -> bool:
         """Whether the write with this id has taken effect."""
         return self._folder(table).has_write(write_id)
@@ -73,6 +108,29 @@ class Lake:
         """One day, without date columns and without listing any other. A missing day is empty."""
         return self._read(table, day, table.schema, options)
 
+    def locate(self, table: Table) -> DataFrame:
+        """For the table's writer: all rows, with the ``FILE`` that each lies in."""
+        self._folder(table).settle()
+        if not self._existing(table, ALL_DAYS):
+            return empty_frame(self.spark, schema_of(table.stored_schema, **{FILE: TEXT}))
+        file = F.regexp_extract("_metadata.file_path", _FILE_IN_TABLE, 0)
+        return self.read(table).withColumn(FILE, file)
+
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        """The rows, with their date columns, of files that :meth:`locate` has named."""
+        root = self.path(table)
+        reader = self.spark.read.schema(table.stored_schema).option("basePath", root)
+        return reader.parquet(*(root + file for file in files))
+
+    def describe(self, zone: str, name: str, day: date) -> Table:
+        """An undeclared table, with the columns of ``day`` or, if that is empty, of its latest."""
+        table = Table(zone, name, schema_of())
+        days = self.days(table)
+        if not days:
+            raise LookupError(f"{table} holds no rows that would show its columns")
+        paths = self._existing(table, day if day in days else days[-1])
+        return Table(zone, name, self.spark.read.parquet(*paths, recursiveFileLookup=True).schema)
+
     def data_files(self, table: Table, day: date | None = None) -> DataFrame:
         """The path, size and day of each data file of a table or day. No file is opened."""
         paths = self._existing(table, day)
@@ -122,6 +180,14 @@ class Lake:
         staged = self.stage(table, frame, write_id=write_id, **layout)
         return staged.commit(sorted({*days, *staged.days()}))
 
+    def replace_files(
+        self, table: Table, frame: DataFrame, files: Sequence[str], rows_per_file: int | None = None
+    ) -> int:
+        """Put new versions of the rows of :meth:`read_files` in their place, in key order."""
+        ordered = frame.sortWithinPartitions(*(DATE_COLUMNS if table.dated else ()), *table.key)
+        staged = self.stage(table, ordered, rows_per_file=rows_per_file, regroup=False)
+        return staged.commit((), files)
+
     def replace(self, table: Table, frame: DataFrame, **layout) -> int:
         """Make ``frame`` the content of the whole table."""
         return self.stage(table, frame, **layout).commit([ALL_DAYS])
@@ -140,35 +206,47 @@ class Lake:
         """The first half of every write: put the rows beside the table, where no reader looks.
 
         The last three options are the ``layout`` that all writes take. By default each task writes
-        one file. Either ``files`` sets the number for one day's rows, which are counted first,
-        or ``rows_per_file`` the most that one may hold. Rows of several days are first brought
-        together by day, unless ``regroup`` is off because they were read that way.
+        one file. Either ``files`` sets their number for one day's rows, which is met whenever there
+        are that many rows, or ``rows_per_file`` the most that one may hold. Rows are first shuffled
+        into their files or days. Turn ``regroup`` off for rows that come straight from a scan, in
+        the order of their days, and they are shuffled only if there are fewer pieces than files.
         """
         if day is not None:
             _require_dated(table)
         partition_by = DATE_COLUMNS if table.dated and day is None else ()
         table.check(StructType([field for field in frame.schema if field.name not in partition_by]))
+        if files is not None and (files < 1 or rows_per_file or partition_by):
+            raise ValueError("a file target is positive, for one day, and excludes rows_per_file")
 
         frame = frame.select(*table.columns, *partition_by)
         if files is not None:
-            frame, rows_per_file = _in_exactly(files, frame, table.key)
+            frame = aimed_at(files, frame, table.key, regroup)
         elif partition_by and regroup:
             # This gathers each day's rows into few files, yet splits a large day over many tasks.
             frame = frame.hint("rebalance", *map(F.col, partition_by))
 
         folder, write_id = self._folder(table), write_id or uuid.uuid4().hex
-        attempt = folder.new_attempt(write_id)
         options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
         if rows_per_file:
             options["maxRecordsPerFile"] = rows_per_file
+        largest = F.max(ID).try_cast(BIGINT) if table.has_ids else F.lit(None)
 
-        def write(rows: DataFrame) -> None:
+        def write(rows: DataFrame) -> StagedWrite:
+            attempt, written = folder.new_attempt(write_id), Observation()
+            rows = rows.observe(written, row_count().alias("n_rows"), largest.alias("largest_id"))
             writer = rows.write.options(**options).partitionBy(*partition_by)
             writer.parquet(folder.output_root(attempt) + _part(day))
-
-        _, n_rows = measured(write, frame, row_count())
-        # Spark leaves a file even for no rows. Going on without it keeps an empty day empty.
-        return StagedWrite(folder, attempt if n_rows else folder.new_attempt(write_id), n_rows)
+            n_rows, largest_id = written.get.values()
+            # Spark leaves a file even for no rows. Going on without it keeps an empty day empty.
+            attempt = attempt if n_rows else folder.new_attempt(write_id)
+            return StagedWrite(folder, attempt, day, n_rows, largest_id)
+
+        staged = write(frame)
+        output = folder.output_root(staged.attempt) + _part(day)
+        if files is not None and len(folder.files.names(output)) != min(files, staged.n_rows):
+            uneven = self.spark.read.schema(table.schema).parquet(output)
+            return write(dealt_evenly(min(files, staged.n_rows), uneven, table.key))
+        return staged
 
     def _zone_root(self, zone: str) -> str:
         return self._zone_roots.get(zone, f"{self.root}/{zone}")
@@ -176,7 +254,8 @@ class Lake:
     def _folder(self, table: Table) -> StagedFolder:
         if str(table) not in self._folders:
             zone = self._zone_root(table.zone)
-            self._folders[str(table)] = StagedFolder(FileSystem(self.spark, zone), zone, table.name)
+            files = FileSystem(self.spark, zone)
+            self._folders[str(table)] = StagedFolder(files, zone, table.name, self._keep_replaced)
         return self._folders[str(table)]
 
     def _existing(self, table: Table, day: date | None) -> list[str]:
@@ -198,24 +277,33 @@ class StagedWrite:
 
     folder: StagedFolder
     attempt: str
+    day: date | None
     n_rows: int
+    largest_id: int | None
 
     def days(self) -> list[date]:
         """The days that it has rows for."""
         return _days_below(self.folder.files, self.folder.output_root(self.attempt))
 
-    def commit(self, replacing: Iterable[date | None] = ()) -> int:
-        """Add it to the table in place of the given days, and return the number of rows added."""
-        is_committed = self.folder.commit(self.attempt, [_part(day) for day in replacing])
+    def commit(self, replacing: Iterable[date | None] = (), files: Sequence[str] = ()) -> int:
+        """Add it to the table in place of the given days and files; return the rows added."""
+        days = set(replacing)
+        for day, figure in self._figures(days - {ALL_DAYS}).items():
+            self.folder.add_note(self.attempt, f"{day}_{figure}")
+        notes = self.folder.notes() if days else {}
+        outdated = [part for note, part in notes.items() if _day_of_note(note) in days]
+        is_committed = self.folder.commit(self.attempt, [*map(_part, days), *outdated, *files])
         return self.n_rows if is_committed else 0
 
+    def _figures(self, replaced: set[date]) -> dict[date, int | str]:
+        figures = dict.fromkeys(replaced, _NO_ID)
+        if self.day is None:
+            return figures | dict.fromkeys(self.days(), _UNMEASURED)
+        return figures | {self.day: _NO_ID if self.largest_id is None else self.largest_id}
+
 
-def _in_exactly(files: int, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int | None]:
-    """The tasks and rows per file. Shuffles only if cutting falls short, and then in key order."""
-    division = divide(rows, files)
-    if division.n_files == files or division.rows_per_file == 1:
-        return division.rows, division.rows_per_file
-    return rows.repartitionByRange(files, *key) if key else rows.repartition(files), None
+def _day_of_note(note: str) -> date:
+    return date.fromisoformat(note.split("_")[0])
 
 
 def _require_dated(table: Table) -> None:
@@ -231,6 +319,7 @@ def _days_below(files: FileSystem, root: str) -> list[date]:
     return [
         date(*(int(name.partition("=")[2]) for name in (year, month, day)))
         for year in files.names(root)
+        if year.startswith("year=")
         for month in files.names(f"{root}/{year}")
         for day in files.names(f"{root}/{year}/{month}")
     ]

@@ -1,13 +1,10 @@
-"""Dividing rows into files without a shuffle.
+"""Dividing rows into files.
 
-Rows that stay in the pieces they were read in keep their order, so each file covers a narrow range
-of ids and later reads can skip it by its statistics. These functions look at the rows before they
-are written, which is cheap for a scan and not for a join or an aggregation.
+Rows stay in the order of their key where possible, so each file covers a narrow range of ids and
+later reads can skip it by its statistics.
 """
 
-import math
-from bisect import bisect_left
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,38 +15,25 @@ TARGET_FILES = 20
 # Beyond the target of each day, so many more files per piece are still not worth a shuffle.
 FILES_PER_PIECE = 2
 
-
-class Division(NamedTuple):
-    """Tasks that fill ``n_files`` files if each starts a new one after ``rows_per_file`` rows."""
-
-    rows: DataFrame
-    rows_per_file: int
-    n_files: int
+_PLACE = "_place"
 
 
 def piece_count(rows: DataFrame) -> int:
-    """The number of tasks that read the rows."""
+    """The number of tasks that read the rows. For anything but a scan, asking runs its shuffles."""
     return rows.rdd.getNumPartitions()
 
 
-def divide(rows: DataFrame, files: int) -> Division:
-    """Merge surplus pieces, or cut off missing ones, to come as close to ``files`` as possible.
-
-    There may be fewer: pieces of equal size can only be cut into a multiple of their number.
-    """
-    if files < 1:
-        raise ValueError(f"cannot write {files} files")
-    merged = rows.coalesce(files)
-    sizes = dict(merged.groupBy(F.spark_partition_id()).count().collect())
-    # Spark's first task leaves a file even if it has no rows, and that counts against the target.
-    room = files if 0 in sizes else files - 1
+def aimed_at(files: int, rows: DataFrame, key: Sequence[str], regroup: bool) -> DataFrame:
+    """One task per file. A task can still be left without rows, as when a filter empties it."""
+    if not regroup and piece_count(rows) >= files:
+        return rows.coalesce(files)
+    return rows.repartitionByRange(files, *key) if key else rows.repartition(files)
 
-    def files_of(rows_per_file: int) -> int:
-        return sum(math.ceil(size / rows_per_file) for size in sizes.values())
 
-    cuts = range(sum(sizes.values()))
-    cut = bisect_left(cuts, True, lo=1, key=lambda size: files_of(size) <= room)
-    return Division(merged, cut, files_of(cut))
+def dealt_evenly(files: int, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored rows in ranges of equal size. Their places in storage tell even copies apart."""
+    placed = stored.withColumn(_PLACE, F.monotonically_increasing_id())
+    return placed.repartitionByRange(files, *key, _PLACE).drop(_PLACE)
 
 
 def is_scattered_by_day(rows: DataFrame) -> bool:

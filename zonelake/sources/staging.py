@@ -4,6 +4,7 @@ Spark's append and overwrite modes leave a table half changed when the applicati
 are being moved. Here Spark writes beside the table, and the finished output is then swapped in::
 
     <zone>/<table>/                        the table: plain Parquet, readable by any tool
+    <zone>/<table>/_notes/                 empty files that record facts in their names
     <zone>/_writes/<table>/<attempt>.new/  output of one attempt, until it is moved in
     <zone>/_writes/<table>/<attempt>.old/  the files it replaced
     <zone>/_writes/<table>/pending/        marker of the swap in progress
@@ -17,23 +18,44 @@ new one, and the next writer moves the marked folder in. A table has one writer
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Sequence
 
 from zonelake.sources.filesystem import FileSystem
 
+_NOTES = "/_notes"
+
 
 class StagedFolder:
-    """One table's folder together with its staging area."""
+    """One table's folder together with its staging area.
+
+    Replaced files are kept, unless ``keep_replaced`` limits them to those of so many swaps. Even
+    then only files that this very object committed are deleted, never those of an earlier run.
+    """
 
-    def __init__(self, files: FileSystem, zone_root: str, name: str):
+    def __init__(
+        self, files: FileSystem, zone_root: str, name: str, keep_replaced: int | None = None
+    ):
         self.files = files
         self.path = f"{zone_root}/{name}"
         self._work = f"{zone_root}/_writes/{name}"
+        self._keep_replaced = keep_replaced
+        self._own_files: set[str] = set()
+        self._own_copies: deque[str] = deque()
 
     def roots(self) -> list[str]:
         """The folders that make up the table now: its own, and that of an interrupted swap."""
         return [self.path, *(f"{self._work}/{marker}" for marker in self._pending()[:1])]
 
+    def notes(self) -> dict[str, str]:
+        """The notes in force, each with its sub-path. They are swapped together with the data."""
+        names = (name for root in self.roots() for name in self.files.names(root + _NOTES))
+        return {name: f"{_NOTES}/{name}" for name in names}
+
+    def add_note(self, attempt: str, name: str) -> None:
+        """Add a note to the output of an attempt."""
+        self.files.touch(f"{self.output_root(attempt)}{_NOTES}/{name}")
+
     def has_write(self, write_id: str) -> bool:
         """Whether an attempt at this write has been committed."""
         pending = (_committed_id(marker) for marker in self._pending())
@@ -54,29 +76,41 @@ class StagedFolder:
 
         Returns False instead if another attempt at the same write has overtaken this one.
         """
-        self._settle()
+        self.settle()
         if self.has_write(attempt.partition(".")[0]):
             return False
-        marker = f"{self._work}/pending/{attempt}"
+        if self._keep_replaced is not None:
+            self._own_files.update(self.files.data_files(self.output_root(attempt)))
+        marker, copy = f"{self._work}/pending/{attempt}", f"{self._work}/{attempt}.old"
         self.files.touch(f"{marker}.old")
-        for part in replaced:
-            self.files.merge(self.path + part, f"{self._work}/{attempt}.old{part}")
+        self.files.merge([(self.path + part, copy + part) for part in replaced])
         self.files.rename(f"{marker}.old", f"{marker}.new")
-        self._settle()
+        self.settle()
+        if replaced and self._keep_replaced is not None:
+            self._retire(copy)
         return True
 
-    def _pending(self) -> list[str]:
-        # An object store renames by copying, so both markers can be left; '.new' sorts first.
-        return self.files.names(f"{self._work}/pending")
-
-    def _settle(self) -> None:
+    def settle(self) -> None:
+        """Complete or undo an interrupted swap, so that the table lies in its own folder alone."""
         markers = self._pending()
         if markers:
-            self.files.merge(f"{self._work}/{markers[0]}", self.path)
+            self.files.merge([(f"{self._work}/{markers[0]}", self.path)])
         for marker in reversed(markers):
             done = f"{self._work}/done/{_committed_id(marker) or marker}"
             self.files.rename(f"{self._work}/pending/{marker}", done)
 
+    def _pending(self) -> list[str]:
+        # An object store renames by copying, so both markers can be left; '.new' sorts first.
+        return self.files.names(f"{self._work}/pending")
+
+    def _retire(self, copy: str) -> None:
+        self._own_copies.append(copy)
+        while len(self._own_copies) > self._keep_replaced:
+            expired = self._own_copies.popleft()
+            for file in self._own_files.intersection(self.files.data_files(expired)):
+                self.files.delete_file(expired + file)
+                self._own_files.remove(file)
+
 
 def _committed_id(marker: str) -> str | None:
     return marker.partition(".")[0] if marker.endswith(".new") else None

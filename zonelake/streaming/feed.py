@@ -1,14 +1,17 @@
 """A folder of arriving files, read as a stream."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonelake.tables import Table
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_FOR_EVER = "36500d"
 
 
 @dataclass(frozen=True)
@@ -19,6 +22,9 @@ class Feed:
     has landed and stops. Either way a new start with the same ``progress`` folder, which the whole
     cluster must share, carries on where the last one ended. Running totals are kept in
     ``state_partitions`` stores, by default one per core; the first start fixes their number.
+
+    A file whose modification time is ``max_file_age``, such as '7d', behind the newest is skipped
+    and forgotten. By default none is, at the price of remembering the name of every file.
     """
 
     spark: SparkSession
@@ -27,14 +33,15 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
     state_partitions: int | None = None
+    max_file_age: str | None = None
 
     def read(self, table: Table) -> DataFrame:
         """The arriving rows, with the table's declared schema."""
         reader = self.spark.readStream.schema(table.schema)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark skips a file whose modification time is a week behind the newest.
-        return reader.option("maxFileAge", "36500d").parquet(self.landing).select(table.columns)
+        reader = reader.option("maxFileAge", self.max_file_age or _FOR_EVER)
+        return reader.parquet(self.landing).select(table.columns)
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Call ``store`` with the new rows of each batch and an id for its write.
@@ -49,19 +56,30 @@ class Feed:
         return self._writer(rows).foreachBatch(store_batch).start()
 
     def start_totals(
-        self, totals: DataFrame, store: Callable[[DataFrame], object]
+        self,
+        table: Table,
+        aggregate: Callable[[DataFrame], DataFrame],
+        store: Callable[[DataFrame], object],
     ) -> StreamingQuery:
-        """Call ``store`` after each batch with all rows of an aggregation, as they then stand."""
+        """Call ``store`` after each batch with ``aggregate`` of all rows that have arrived."""
+        totals = aggregate(replace(self, spark=self._session_for_state()).read(table))
         writer = self._writer(totals).outputMode("complete")
-        # Every batch rewrites every store, and Spark would make one per shuffle partition: far too
-        # many in a session sized for the batch jobs. A query keeps the settings it starts with.
-        settings, n_cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, self.state_partitions or n_cores)
-        try:
-            return writer.foreachBatch(lambda rows, _: store(rows)).start()
-        finally:
-            settings.set(_PARTITIONS_SETTING, usual)
+        return writer.foreachBatch(lambda rows, _: store(rows)).start()
+
+    def _session_for_state(self) -> SparkSession:
+        """A copy of the session with fewer partitions, which other jobs must not pick up.
+
+        Every batch rewrites every store, and Spark makes one per shuffle partition: far too many
+        in a session sized for the batch jobs.
+        """
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            # Settings of the whole application cannot be set on a session.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+        n_cores = self.spark.sparkContext.defaultParallelism
+        session.conf.set(_PARTITIONS_SETTING, self.state_partitions or n_cores)
+        return session
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

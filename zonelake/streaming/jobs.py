@@ -1,6 +1,6 @@
 """The streaming jobs. Each starts and returns a query, and uses the batch jobs' own logic.
 
-Every sink can take a batch twice: appends carry the batch's write id, upserts go by version, and
+Every sink can take a batch twice: appends carry the batch's write id, merges go by version, and
 totals are stored as they stand rather than added to. No job sets a watermark, because no row may be
 dropped for being late. Their state is one small row per product or per hour, not per claim.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonelake.changes.corrections import log_changes
+from zonelake.changes.corrections import merge_changes
 from zonelake.changes.upsert import upsert
 from zonelake.functions import row_count, stamp, totals
 from zonelake.plans.cleanse import clean_claims, clean_drugs
@@ -90,28 +90,29 @@ def maintain_drug_catalog(feed: Feed, lake: Lake) -> StreamingQuery:
 
 def maintain_drug_report(feed: Feed, lake: Lake, drugs: DataFrame) -> StreamingQuery:
     """Keep the drug report of all claims so far, labelled by ``drugs`` as they are at the start."""
-    report = drug_report(clean_claims(feed.read(RAW_CLAIMS)), save(drugs))
-    return feed.start_totals(report, partial(lake.replace, LIVE_REPORT))
+    drugs = save(drugs)
+    return feed.start_totals(
+        RAW_CLAIMS,
+        lambda raw_claims: drug_report(clean_claims(raw_claims), drugs),
+        partial(lake.replace, LIVE_REPORT),
+    )
 
 
 def monitor_load(feed: Feed, lake: Lake) -> StreamingQuery:
     """Keep the rows, bad rows, largest id and totals of each clock hour of ``inserted_at``."""
-    hourly = (
-        feed.read(RAW_CLAIMS)
-        .groupBy(F.window("inserted_at", "1 hour")["start"].alias("window_start"))
-        .agg(
-            row_count().alias("n_rows"),
-            F.count_if(F.isnull("prscrbr_type")).alias("n_no_specialty"),
-            F.count_if(F.isnull("brnd_name") | F.isnull("gnrc_name")).alias("n_no_product"),
-            F.max("id").alias("max_id"),
-            *totals("tot_clms", "tot_drug_cst"),
-        )
-    )
-    return feed.start_totals(hourly, partial(lake.replace, HOURLY_LOAD))
+    return feed.start_totals(RAW_CLAIMS, _hourly_figures, partial(lake.replace, HOURLY_LOAD))
 
 
 def apply_changes(feed: Feed, lake: Lake) -> StreamingQuery:
-    """Log arriving corrections; ``current_claims`` shows each batch as soon as it is stored."""
-    return feed.start(
-        feed.read(RAW_CHANGES), lambda batch, write_id: log_changes(lake, batch, write_id)
+    """Merge each batch of arriving corrections into the files of the stored claims it touches."""
+    return feed.start(feed.read(RAW_CHANGES), lambda batch, _write_id: merge_changes(lake, batch))
+
+
+def _hourly_figures(raw_claims: DataFrame) -> DataFrame:
+    return raw_claims.groupBy(F.window("inserted_at", "1 hour")["start"].alias("window_start")).agg(
+        row_count().alias("n_rows"),
+        F.count_if(F.isnull("prscrbr_type")).alias("n_no_specialty"),
+        F.count_if(F.isnull("brnd_name") | F.isnull("gnrc_name")).alias("n_no_product"),
+        F.max("id").alias("max_id"),
+        *totals("tot_clms", "tot_drug_cst"),
     )
