@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import settings
 from zonelake.concurrency import side_by_side
 from zonelake.functions import row_count
 from zonelake.workspace import checkpoint, measured, save, shared_folder
@@ -43,3 +44,15 @@ def test_side_by_side_finishes_all_jobs_before_it_raises(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+@pytest.mark.parametrize("n_rows", [0, 5000])
+def test_a_small_result_is_not_stored_as_one_file_per_shuffle_partition(spark, n_rows):
+    unmerged = {
+        "spark.sql.shuffle.partitions": "300",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, unmerged):
+        stored, counted = measured(save, save(spark.range(n_rows)).distinct(), row_count())
+    assert stored.count() == counted == n_rows
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism

@@ -3,14 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Callable
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Result = TypeVar("Result")
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_SMALL_INPUT_BYTES_PER_CORE = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,27 +33,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/zonelake/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
+def checkpoint(frame: DataFrame, *, gather: bool = True) -> DataFrame:
     """Compute ``frame`` once, for a summary that several later steps read."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return (_gathered(frame) if gather else frame).checkpoint()
 
 
-def save(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def save(frame: DataFrame, read_as: StructType | None = None, *, gather: bool = True) -> DataFrame:
     """Write ``frame`` as Parquet and read it back, with its own schema or with ``read_as``.
 
     Large results and loops use this rather than :func:`checkpoint`. It is compressed and read by
     column, and later plans see its true size instead of an estimate that every join multiplies.
     """
     path = new_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    (_gathered(frame) if gather else frame).write.parquet(path)
     return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)
 
 
 def measured(
-    action: Callable[[DataFrame], Result], frame: DataFrame, metric: Column
-) -> tuple[Result, Any]:
-    """Run ``action`` on ``frame`` and aggregate ``metric`` over its rows in the same pass."""
+    store: Callable[..., DataFrame], frame: DataFrame, metric: Column
+) -> tuple[DataFrame, Any]:
+    """:func:`save` or :func:`checkpoint` a frame, and aggregate ``metric`` in the same pass."""
     observation = Observation()
-    result = action(frame.observe(observation, metric.alias("value")))
-    return result, observation.get["value"]
+    stored = store(_gathered(frame).observe(observation, metric.alias("value")), gather=False)
+    return stored, observation.get["value"]
+
+
+def _gathered(frame: DataFrame) -> DataFrame:
+    """The result of a step on little input in one piece per core, instead of many tiny files.
+
+    Adaptive execution does this by itself, but not every session has it.
+    """
+    spark = frame.sparkSession
+    if all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS):
+        return frame
+    n_cores = spark.sparkContext.defaultParallelism
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    n_bytes = sum(s.relation().sizeInBytes() for s in scans if s.nodeName() == "LogicalRelation")
+    is_small = n_bytes <= n_cores * _SMALL_INPUT_BYTES_PER_CORE
+    is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > n_cores
+    return frame.repartition(n_cores) if is_small and is_scattered else frame
