@@ -13,6 +13,7 @@ from tests.support import bag, claim, column, drug, frame, run_sql
 from zonelake.models import queries
 from zonelake.models.anomalies import anomaly_scores
 from zonelake.models.cost import estimate_costs
+from zonelake.models.features import Vocabulary
 from zonelake.models.segments import segment_prescribers
 from zonelake.models.specialty import impute_specialties
 from zonelake.sources.source import read_tables
@@ -92,10 +93,22 @@ def test_an_unseen_product_is_priced_like_its_generic_name_or_else_like_all(spar
     assert [row.predicted_cost for row in estimates] == pytest.approx([1, 100, 100, 10])
 
 
-def test_a_label_is_predicted_even_if_every_one_is_rare(spark):
-    rows = [claim(n, prscrbr_npi=n, prscrbr_type=f"kind {n}") for n in range(1500)]
-    predicted = column(impute_specialties(frame(spark, RAW_CLAIMS, rows)), "predicted_specialty")
-    assert predicted == 1500 * ["kind 1"]
+def test_a_specialty_of_one_in_two_thousand_is_recognised_by_its_drugs(spark):
+    def row(number):
+        kind, name = ("rare", "orphan") if number in (1, 2, 5) else (f"{number % 3}", number % 30)
+        return claim(number, prscrbr_npi=number, prscrbr_type=kind, gnrc_name=f"drug {name}")
+
+    shared = [claim(-n, prscrbr_npi=n, prscrbr_type=None) for n in range(1, 6000)]
+    result = impute_specialties(frame(spark, RAW_CLAIMS, [*map(row, range(6000)), *shared]))
+    assert column(result.where("predicted_specialty = 'rare'"), "presc_id") == [1, 2, 5]
+
+
+def test_every_label_and_every_drug_is_learnt_however_many_there_are(spark):
+    rows = [claim(n, prscrbr_npi=n, prscrbr_type=f"{n}", gnrc_name=f"{n}") for n in range(12_000)]
+    claims = frame(spark, RAW_CLAIMS, rows)
+    trained = impute_specialties(claims).where("split = 'train'")
+    assert trained.where("predicted_specialty = known_specialty").count() == 9600
+    assert column(Vocabulary(claims, "gnrc_name").lookup.table, "dimension") == [*range(12_000)]
 
 
 def test_without_training_data_nothing_is_predicted(spark):

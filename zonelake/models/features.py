@@ -1,33 +1,32 @@
-"""Prescribers as sparse vectors of their drugs, for Spark's machine-learning library.
-
-Drugs are hashed into a fixed number of dimensions (Weinberger and others, "Feature hashing for
-large scale multitask learning"). However many drugs there are, that bounds both a prescriber's
-vector and the model that every task needs.
-"""
+"""Prescribers as sparse vectors of their drugs, for Spark's machine-learning library."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.operators.lookup import Lookup
+from zonelake.operators.ordered import numbered
 from zonelake.tables import schema_of
 from zonelake.workspace import save
 
-DIMENSIONS = 2**13
-
 _SPARSE = 0
 
 
-def drug_dimension() -> Column:
-    """The dimension of a cleansed claim row's drug; null without a drug."""
-    return F.when(F.isnotnull("drug"), F.pmod(F.xxhash64("drug"), F.lit(DIMENSIONS))).cast("int")
+class Vocabulary:
+    """A stored ``dimension`` of its own for each distinct value of the column ``name``."""
 
+    def __init__(self, rows: DataFrame, name: str):
+        values = numbered(save(rows.select(name).distinct()), [name], "dimension")
+        self.lookup = Lookup(values.withColumn("dimension", F.col("dimension").cast("int")), [name])
+        self.size = self.lookup.table.count()
 
-def save_vectors(frame: DataFrame) -> DataFrame:
-    """Store ``frame`` with its ascending ``indices`` and their ``values`` as a vector ``features``.
+    def save_vectors(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` with its ascending ``indices`` and their ``values`` as ``features``.
 
-    Spark has no function that makes a sparse vector, but reads one from a struct of these fields.
-    """
-    others = frame.drop("indices", "values")
-    fields = F.lit(_SPARSE).cast("byte").alias("type"), F.lit(DIMENSIONS).alias("size")
-    packed = frame.select(*others.columns, F.struct(*fields, "indices", "values").alias("features"))
-    return save(packed, read_as=schema_of(others.schema, features=VectorUDT()))
+        Spark has no function that makes a sparse vector, but reads one from such a struct.
+        """
+        others = frame.drop("indices", "values")
+        fields = F.lit(_SPARSE).cast("byte").alias("type"), F.lit(self.size).alias("size")
+        vector = F.struct(*fields, "indices", "values").alias("features")
+        packed = frame.select(*others.columns, vector)
+        return save(packed, read_as=schema_of(others.schema, features=VectorUDT()))

@@ -4,10 +4,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import row_count
-from zonelake.models.features import drug_dimension, save_vectors
+from zonelake.models.features import Vocabulary
 from zonelake.plans.cleanse import clean_claims
-from zonelake.workspace import measured
+from zonelake.workspace import save
 
 SEGMENTS = 8
 MAX_ITERATIONS = 30
@@ -19,29 +18,24 @@ def segment_prescribers(
 ) -> DataFrame:
     """Each prescriber's total claims and ``segment``, by the share of those that each drug has."""
     used = clean_claims(raw_claims).where("drug IS NOT NULL AND total_claims > 0")
-    profiles, n_profiles = measured(save_vectors, _profiles(used), row_count())
-    if n_profiles == 0:
+    usage = save(used.groupBy("presc_id", "drug").agg(F.sum("total_claims").alias("n_claims")))
+    drugs = Vocabulary(usage, "drug")
+    profiles = drugs.save_vectors(_profiles(drugs.lookup.join(usage, "inner")))
+    if drugs.size == 0:
         return profiles.drop("features").withColumn("segment", F.lit(0))
     # Spark's other solver fails if there are fewer distinct profiles than segments.
     means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     return means.setPredictionCol("segment").fit(profiles).transform(profiles).drop("features")
 
 
-def _profiles(claims: DataFrame) -> DataFrame:
-    """Each prescriber's shares. Random signs keep drugs that share a dimension from adding up."""
-    sign = F.when(F.xxhash64("drug") < 0, -1).otherwise(1)
-    shares = F.transform("entries.signed", lambda n_claims: n_claims / F.col("total_claims"))
+def _profiles(usage: DataFrame) -> DataFrame:
+    shares = F.transform("entries.n_claims", lambda n_claims: n_claims / F.col("total_claims"))
     return (
-        claims.groupBy("presc_id", drug_dimension().alias("dimension"))
-        .agg(
-            F.sum("total_claims").alias("total_claims"),
-            F.sum(sign * F.col("total_claims")).alias("signed"),
-        )
-        .repartition("presc_id")
+        usage.repartition("presc_id")
         .groupBy("presc_id")
         .agg(
-            F.sum("total_claims").alias("total_claims"),
-            F.sort_array(F.collect_list(F.struct("dimension", "signed"))).alias("entries"),
+            F.sum("n_claims").alias("total_claims"),
+            F.sort_array(F.collect_list(F.struct("dimension", "n_claims"))).alias("entries"),
         )
         .withColumns({"indices": F.col("entries.dimension"), "values": shares})
         .drop("entries")

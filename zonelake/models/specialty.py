@@ -1,19 +1,21 @@
-"""A prescriber's specialty, predicted from the drugs they prescribe by multinomial naive Bayes."""
+"""A prescriber's specialty, predicted from the drugs they prescribe by multinomial naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+The model is a table of counts per label and drug, and scoring is a join and a sum, so it holds
+every label and every drug however many there are. Which drugs a prescriber uses counts, not how
+often. Scores are whole millionths, so the order of summing cannot change a prediction.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
-from zonelake.models.features import drug_dimension, save_vectors
 from zonelake.models.split import TRAIN, split
+from zonelake.operators.lookup import Lookup
 from zonelake.plans.cleanse import claim_columns
-from zonelake.tables import TEXT
-from zonelake.workspace import measured
+from zonelake.workspace import measured, save
 
-SMOOTHING = 0.01
-# A label rarer than this is taken for a slip of the keyboard, which also bounds the model's size.
-RAREST_LABEL_ONE_IN = 1000
+# Each label starts with so many imagined uses of drugs, in the proportions of all prescribers.
+PRIOR_USES = 10.0
 
 
 def known_specialties(raw_claims: DataFrame) -> DataFrame:
@@ -32,39 +34,60 @@ def known_specialties(raw_claims: DataFrame) -> DataFrame:
 def impute_specialties(raw_claims: DataFrame) -> DataFrame:
     """Every claiming prescriber's known specialty, ``split`` and ``predicted_specialty``.
 
-    Only training prescribers shape the model. Those who name no drug get the commonest label.
+    Only training prescribers shape the model. The prediction is the likeliest of the labels seen
+    with any of the prescriber's drugs, or without such a label the commonest.
     """
     labelled = known_specialties(raw_claims).withColumn(
         "split", split(F.isnotnull("known_specialty"), "presc_id")
     )
-    is_training = F.col("split") == TRAIN
-    prescribers, n_training = measured(
-        save_vectors, labelled.join(_drugs_used(raw_claims), "presc_id"), F.count_if(is_training)
+    used = claim_columns(raw_claims).groupBy("presc_id").agg(F.collect_set("drug").alias("drugs"))
+    is_training, n_drugs = F.col("split") == TRAIN, F.size("drugs")
+    prescribers, n_uses = measured(
+        save, labelled.join(used, "presc_id"), F.sum(F.when(is_training, n_drugs))
     )
-    if not n_training:
-        unknown = F.lit(None).cast(TEXT)
-        return prescribers.select(*labelled.columns, unknown.alias("predicted_specialty"))
+    training = prescribers.where(is_training).selectExpr("known_specialty AS label", "drugs")
+    sizes = row_count().alias("n_members"), F.sum(n_drugs).alias("n_uses")
+    labels = Lookup(training.groupBy("label").agg(*sizes), ["label"])
 
-    training = prescribers.where(is_training)
-    labels = F.lit(_common_labels(training, n_training))
-    examples = training.withColumn("label", F.array_position(labels, F.col("known_specialty")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(examples.where("label >= 0"))
-    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted_specialty")
-    return model.transform(prescribers).select(*labelled.columns, predicted)
+    likeliest = _likeliest(prescribers, _evidence_by_drug(training, n_uses or 0), labels)
+    commonest = labels.table.agg(_label_with_most(F.col("n_members"))).scalar()
+    predicted = F.coalesce("likeliest", commonest).alias("predicted_specialty")
+    return prescribers.join(likeliest, "presc_id", "left").select(*labelled.columns, predicted)
 
 
-def _drugs_used(raw_claims: DataFrame) -> DataFrame:
-    """Per prescriber, a one for each drug: which drugs they use says more than how often."""
-    return (
-        claim_columns(raw_claims)
-        .groupBy("presc_id")
-        .agg(F.sort_array(F.collect_set(drug_dimension())).alias("indices"))
-        .withColumn("values", F.array_repeat(F.lit(1.0), F.size("indices")))
+def _evidence_by_drug(training: DataFrame, n_uses: int) -> Lookup:
+    """Per drug and label seen with it: its log-likelihood above that of never having been seen."""
+    counts = training.select("label", F.explode("drugs").alias("drug")).groupBy("drug", "label")
+    drugs = (
+        counts.agg(row_count().alias("n"))
+        .groupBy("drug")
+        .agg(F.collect_list(F.struct("label", "n")).alias("seen"), F.sum("n").alias("n_users"))
     )
 
+    def evidence(seen: Column) -> Column:
+        gain = F.log1p(seen.n / F.col("n_users") * n_uses / PRIOR_USES)
+        return F.struct(seen.label.alias("label"), _millionths(gain).alias("gain"))
+
+    return Lookup(drugs.select("drug", F.transform("seen", evidence).alias("evidence")), ["drug"])
+
+
+def _likeliest(prescribers: DataFrame, evidence: Lookup, labels: Lookup) -> DataFrame:
+    uses = prescribers.selectExpr("presc_id", "size(drugs) AS n_drugs", "explode(drugs) AS drug")
+    gains = (
+        evidence.join(uses, "inner")
+        .select("presc_id", "n_drugs", F.inline("evidence"))
+        .groupBy("presc_id", "n_drugs", "label")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    unseen = _millionths(F.log(PRIOR_USES / (F.col("n_uses") + PRIOR_USES)))
+    score = _millionths(F.log("n_members")) + F.col("n_drugs") * unseen + F.col("gain")
+    scored = labels.join(gains, "inner").groupBy("presc_id")
+    return scored.agg(_label_with_most(score).alias("likeliest"))
+
+
+def _label_with_most(value: Column) -> Column:
+    return F.min(F.struct(-value, "label"))["label"]
+
 
-def _common_labels(training: DataFrame, n_training: int) -> list[str]:
-    """The labels worth learning, commonest first; at least that one."""
-    counts = training.groupBy("known_specialty").count().orderBy(F.desc("count"), "known_specialty")
-    (commonest, _), *others = counts.take(RAREST_LABEL_ONE_IN)
-    return [commonest, *(label for label, n in others if n * RAREST_LABEL_ONE_IN >= n_training)]
+def _millionths(value: Column) -> Column:
+    return F.floor(value * 1e6)
