@@ -7,12 +7,14 @@ position (Li, Deng, Wang and Feng, "Pass-Join"). Where very many texts share tha
 with a common first name at one hospital, the remainders are cut again. Nothing is dropped.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.functions import row_count
 from zonelake.operators.hot_keys import task_count
 from zonelake.operators.lookup import Lookup
 from zonelake.workspace import checkpoint, save
@@ -34,23 +36,83 @@ def near_pairs(
     Neither frame has nulls in ``text`` or ``block``, and each is read twice. Returns the two rows
     as structs ``left`` and ``right``, and their ``distance``. Copies of a text are searched as one.
     """
-    key = F.struct(F.xxhash64(F.lit(0), *block).alias("block"), F.col(text).alias("text"))
-    texts = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
-    texts = texts.toDF("key", "is_left").repartition(task_count(left.sparkSession), "key")
-    pairs = _near_texts(checkpoint(texts.distinct()), max_distance, max_bucket_pairs)
+    key = _key(text, block)
+    texts = _texts(left.select(key, F.lit(True)).union(right.select(key, F.lit(False))))
+    pairs = _near_texts(_entries(texts, max_distance), max_distance, max_bucket_pairs)
+    return _with_rows(pairs, left, right, texts, key, block, max_bucket_pairs)
 
+
+def near_pairs_within(
+    rows: DataFrame,
+    id: str,
+    text: str,
+    max_distance: int,
+    *,
+    block: Sequence[str] = (),
+    max_bucket_pairs: int = MAX_BUCKET_PAIRS,
+) -> DataFrame:
+    """:func:`near_pairs` of a frame with itself: each pair of rows once, either way round.
+
+    The unique column ``id`` tells the rows apart. Only the longer of two texts looks for the other.
+    """
+    key = _key(text, block)
+    texts = _texts(rows.select(key, F.explode(F.lit([True, False]))))
+    longer, shorter = (F.col(f"{side}_key.text") for side in ("left", "right"))
+    is_forward = (F.length(longer) > F.length(shorter)) | (longer > shorter)
+    entries = _entries(texts, max_distance).where("gap >= 0")
+    different = _near_texts(entries, max_distance, max_bucket_pairs, only=is_forward)
+    copies = texts.where("is_left AND n_rows > 1").select("key", "key", F.lit(0))
+    pairs = _with_rows(different.union(copies), rows, rows, texts, key, block, max_bucket_pairs)
+    return pairs.where((F.col("distance") > 0) | (F.col("left")[id] < F.col("right")[id]))
+
+
+def _key(text: str, block: Sequence[str]) -> Column:
+    return F.struct(F.xxhash64(F.lit(0), *block).alias("block"), F.col(text).alias("text"))
+
+
+def _texts(keys: DataFrame) -> DataFrame:
+    """Each side's distinct keys, with the number of rows behind them."""
+    counted = keys.toDF("key", "is_left").groupBy("key", "is_left").agg(row_count().alias("n_rows"))
+    return checkpoint(counted.repartition(task_count(keys.sparkSession), "key"))
+
+
+def _with_rows(
+    pairs: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    texts: DataFrame,
+    key: Column,
+    block: Sequence[str],
+    max_tile_pairs: int,
+) -> DataFrame:
+    """Expand pairs of texts into pairs of rows.
+
+    The copies of a frequent text are dealt into tiles, which different tasks pair up.
+    """
+    n_tasks = task_count(pairs.sparkSession)
+    n_tiles = F.least(F.ceil(F.max("n_rows") / math.sqrt(max_tile_pairs)), F.lit(4 * n_tasks))
+    tiled = Lookup(texts.groupBy("key").agg(n_tiles.alias("n_tiles")).where("n_tiles > 1"), ["key"])
     for side, rows in (("left", left), ("right", right)):
-        keyed = rows.select(key, F.struct(*rows.columns)).toDF(f"{side}_key", side)
-        pairs = pairs.join(keyed, f"{side}_key")
+        keyed = rows.select(key, F.struct(*rows.columns)).toDF("key", side)
+        pairs, on = pairs.withColumnRenamed(f"{side}_key", "key"), ["key"]
+        if not tiled.is_empty:
+            count, on = F.coalesce("n_tiles", F.lit(1)), ["key", "tile"]
+            keyed = tiled.join(keyed).withColumn("tile", F.pmod(F.xxhash64(side), count))
+            pairs = tiled.join(pairs).withColumn("tile", F.explode(F.sequence(F.lit(0), count - 1)))
+            # The rows are few and their pairs many, so Spark must not merge these partitions.
+            keyed, pairs = keyed.hint("merge"), pairs.repartition(n_tasks, *on)
+        pairs = pairs.join(keyed, on).drop(*on, "n_tiles")
     for name in block:
         # The search knew the block only by its hash.
         pairs = pairs.where(F.col("left")[name] == F.col("right")[name])
     return pairs.select("left", "right", "distance")
 
 
-def _near_texts(texts: DataFrame, max_distance: int, max_bucket_pairs: int) -> DataFrame:
+def _near_texts(
+    entries: DataFrame, max_distance: int, max_bucket_pairs: int, only: Column | None = None
+) -> DataFrame:
     """``left_key``, ``right_key`` and ``distance`` of the distinct texts that are near enough."""
-    entries, settled = _entries(texts, max_distance), []
+    settled = []
     while True:
         crowded = Lookup(_crowded_buckets(entries, max_distance, max_bucket_pairs), ["bucket"])
         if crowded.is_empty:
@@ -64,6 +126,7 @@ def _near_texts(texts: DataFrame, max_distance: int, max_bucket_pairs: int) -> D
     distance = F.levenshtein("left_key.text", "right_key.text", max_distance)
     return (
         lefts.join(rights.hint("merge"), "bucket")
+        .where(F.lit(True) if only is None else only)
         .select("left_key", "right_key", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -4,10 +4,10 @@ Shuffle the items, spell each set in that order and sort the sets like words in
 similar sets tend to land close together (the min-hash principle). Searching only each set's own
 stretch of the dictionary, under several shuffles, takes work in proportion to the number of sets.
 How many shuffles are enough depends on the data, so the search measures itself against the exact
-answer for a few probe sets and goes on until it is good enough.
+answer for some probe sets and goes on, in ever wider stretches if need be, until it is good enough.
+Everything is derived from hashes, so the same sets always give the same result.
 """
 
-import logging
 import math
 from itertools import count
 
@@ -18,23 +18,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
-from zonelake.operators.blocks import map_blocks
-from zonelake.operators.hot_keys import task_count
+from zonelake.operators.blocks import map_blocks, map_groups
+from zonelake.operators.ordered import numbered
 from zonelake.workspace import measured, save
 
-log = logging.getLogger(__name__)
-
 SHUFFLES_PER_PASS = 2
 SIGNATURE_HASHES = 8
 BLOCK_SETS = 512
+MAX_BLOCK_SETS = 2048
 ITEMS_AT_ONCE = 4096
-PROBES = 128
+PROBES = 256
 QUALITY = 0.85
-MIN_GAIN = 0.001
+# The measured quality has to exceed the target by so many standard errors.
+CONFIDENCE = 2.0
+# After a pass that adds less than this share of similarity, the stretches are doubled.
+MIN_GAIN = 0.02
 
 _FOUND = "owner bigint, peer bigint, similarity double"
 
 
+class SearchStalled(RuntimeError):
+    """Even the widest stretches find nothing more, and the wanted quality has not been reached."""
+
+
 def nearest_sets(
     members: DataFrame,
     owner: str,
@@ -42,54 +48,68 @@ def nearest_sets(
     k: int,
     *,
     quality: float = QUALITY,
+    n_probes: int = PROBES,
     block_sets: int = BLOCK_SETS,
+    max_block_sets: int = MAX_BLOCK_SETS,
 ) -> DataFrame:
     """Up to ``k`` rows per ``owner``, a bigint: ``peer``, exact ``similarity`` and ``position``.
 
-    Stops when the probes' similarities add up to ``quality`` of their true best, or when a further
-    pass gains next to nothing. A set holds one 64-bit hash per distinct item, however many rows
-    its owner has.
+    Returns once ``n_probes`` sets show, with a margin for chance, that the similarities add up to
+    ``quality`` of the true best, and raises :class:`SearchStalled` if that cannot be reached. A set
+    holds one 64-bit hash per distinct item, however many rows its owner has.
     """
     gathered = members.groupBy(owner).agg(F.collect_set(F.xxhash64(item))).toDF("owner", "items")
     sets, n_sets = measured(save, gathered, row_count())
-    n_tasks = max(1, min(task_count(members.sparkSession), math.ceil(n_sets / block_sets)))
-
-    probes = sets.orderBy(F.xxhash64("owner")).limit(PROBES).toArrow()
+    probes = sets.orderBy(F.xxhash64("owner")).limit(n_probes).toArrow()
     exact = _best(map_blocks(sets, _closest, _FOUND, block_sets, k=k, seekers=probes), k)
-    attainable = exact.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
-    of_probes = F.when(F.col("owner").isin(probes["owner"].to_pylist()), F.col("similarity"))
-    sums = F.array(F.zeroifnull(F.sum(of_probes)), F.zeroifnull(F.sum("similarity")))
+    attainable = _sums_of(probes, exact)
 
-    best, total = None, 0.0
+    best, total, exact_sum = None, 0, F.zeroifnull(F.sum(F.floor(F.col("similarity") * 1e6)))
     for first_shuffle in count(step=SHUFFLES_PER_PASS):
-        dictionary = _dictionary(sets, first_shuffle, n_tasks)
-        found = map_blocks(dictionary, _closest, _FOUND, block_sets, k=k)
+        stretches = _stretches(sets, n_sets, first_shuffle, block_sets)
+        found = map_groups(stretches, "stretch", _closest, _FOUND, k=k)
         if best is not None:
             found = found.unionByName(best.drop("position"))
         before = total
         # An owner has a fixed number of rows here, however many others chose it as their peer.
         ranked = _best(found.repartition("owner").distinct(), k)
-        best, (attained, total) = measured(save, ranked, sums)
-        if attained >= quality * attainable:
-            break
+        best, total = measured(save, ranked, exact_sum)
+        if _assured_share(_sums_of(probes, best), attainable, n_sets) >= quality:
+            return best.withColumnRenamed("owner", owner)
+        if block_sets >= max_block_sets and total == before:
+            raise SearchStalled(f"stretches of {block_sets} sets do not reach {quality:.0%}")
         if total - before <= MIN_GAIN * total:
-            log.warning("neighbour search levelled off at %.0f%%", 100 * attained / attainable)
-            break
-    return best.withColumnRenamed("owner", owner)
+            block_sets = min(2 * block_sets, max_block_sets)
 
 
-def _dictionary(sets: DataFrame, first_shuffle: int, n_tasks: int) -> DataFrame:
-    """Each set once per shuffle, sorted. Ranges of equal size split even a mass of equal sets."""
+def _stretches(sets: DataFrame, n_sets: int, first_shuffle: int, block_sets: int) -> DataFrame:
+    """Each set once per shuffle, sorted and cut by position, which splits even equal sets."""
     shuffles = F.sequence(F.lit(first_shuffle), F.lit(first_shuffle + SHUFFLES_PER_PASS - 1))
     spelling = F.sort_array(F.transform("items", lambda item: F.hash("shuffle", item)))
-    order = F.col("signature")[0], "signature", F.xxhash64("shuffle", "owner")
-    return (
-        sets.withColumn("shuffle", F.explode(shuffles))
-        .withColumn("signature", F.slice(spelling, 1, SIGNATURE_HASHES))
-        .repartitionByRange(n_tasks, *order)
-        .sortWithinPartitions(*order)
-        .select("owner", "items")
+    entries = sets.withColumn("shuffle", F.explode(shuffles)).withColumns(
+        {"signature": F.slice(spelling, 1, SIGNATURE_HASHES), "lot": F.xxhash64("shuffle", "owner")}
     )
+    n_entries = max(SHUFFLES_PER_PASS * n_sets, 1)
+    stretch = F.floor(F.col("place") / n_entries * max(n_entries // block_sets, 1))
+    dictionary = numbered(save(entries), ["signature", "lot"], "place")
+    return dictionary.select(stretch.alias("stretch"), "owner", "items")
+
+
+def _sums_of(probes: pa.Table, found: DataFrame) -> np.ndarray:
+    """Each probe's sum of similarities."""
+    sums = {owner: [] for owner in probes["owner"].to_pylist()}
+    for row in found.where(F.col("owner").isin(list(sums))).collect():
+        sums[row.owner].append(row.similarity)
+    return np.array([math.fsum(similarities) for similarities in sums.values()])
+
+
+def _assured_share(attained: np.ndarray, attainable: np.ndarray, n_sets: int) -> float:
+    """A lower confidence bound on the ratio of the two sums over all sets."""
+    if not attainable.any():
+        return 1.0
+    share = attained.sum() / attainable.sum()
+    variance = ((attained - share * attainable) ** 2).sum() * (1 - len(attained) / n_sets)
+    return share - CONFIDENCE * math.sqrt(variance) / attainable.sum()
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

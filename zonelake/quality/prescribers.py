@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import folded_or_null, row_count
-from zonelake.operators.fuzzy import near_pairs
+from zonelake.operators.fuzzy import near_pairs_within
 from zonelake.plans.cleanse import ADDRESS, claim_columns, current_prescribers
 from zonelake.workspace import checkpoint
 
@@ -57,12 +57,7 @@ def duplicate_candidates(
         .select("presc_id", name.alias("name"), *(folded_or_null(c).alias(c) for c in ADDRESS))
         .dropna()
     )
-    return (
-        near_pairs(people, people, "name", max_distance, block=ADDRESS)
-        .select(
-            F.col("left.presc_id").alias("presc_id_a"),
-            F.col("right.presc_id").alias("presc_id_b"),
-            "distance",
-        )
-        .where(F.col("presc_id_a") < F.col("presc_id_b"))
+    numbers = "left.presc_id", "right.presc_id"
+    return near_pairs_within(people, "presc_id", "name", max_distance, block=ADDRESS).select(
+        F.least(*numbers).alias("presc_id_a"), F.greatest(*numbers).alias("presc_id_b"), "distance"
     )
