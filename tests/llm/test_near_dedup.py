@@ -110,14 +110,18 @@ def test_the_threshold_is_inclusive_and_repeats_count(spark):
 
 def test_repeated_rows_null_ids_and_extra_columns(spark):
     text = prose(8, 100)
-    texts, ids = [text, text, edited(text, 1, 0), text, "other"], [1, 1, 2, None, 3]
+    texts, ids = [text, text, edited(text, 1, 0), text, "other", "lone"], [1, 1, 2, None, 2, None]
     documents = with_clashing_columns(corpus(spark, texts, ids))
-    assert bag(near_duplicates(documents)) == bag(
-        [(1, 1, 2, True), (1, 1, 2, True), (2, 1, 2, False), (None, None, 1, True), (3, 3, 1, True)]
-    )
+    assert bag(near_duplicates(documents)) == {
+        (1, 1, 4, True): 2,
+        (2, 1, 4, False): 1,
+        (None, 1, 4, False): 1,
+        (2, 2, 1, True): 1,
+        (None, None, 1, True): 1,
+    }
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert bag(kept) == bag(documents.where("NOT doc_id <=> 2"))
+    assert bag(kept) == bag(documents.where("doc_id = 1 OR text IN ('other', 'lone')"))
 
 
 @pytest.mark.parametrize("texts", [[], ["alone"]])

@@ -1,7 +1,8 @@
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, corpus
+from tests.llm.support import ODD_TEXTS, by_id, corpus
 from tests.support import bag
 from zonelake.llm import queries, sql
 
@@ -21,3 +22,25 @@ def test_query_matches_its_sql(spark, sample_dir, tmp_path, query):
             result = query(spark, folder)
             assert result.columns == [name for name, *_ in connection.description]
             assert bag(result) == bag(connection.fetchall())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        *STATEMENTS,
+        queries.document_licences,
+        queries.near_duplicate_classes,
+        queries.packed_pieces,
+        queries.quality_verdicts,
+        queries.document_secrets,
+        queries.document_token_counts,
+        queries.mixed_documents,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_bytes_that_are_not_utf8_lose_no_document(spark, tmp_path, query):
+    # Corrupted on purpose.
+    broken = F.concat("text", F.unhex(F.lit("ff20c3")).cast("string"))
+    documents = corpus(spark, ["one", "two"]).withColumn("text", broken)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(by_id(query(spark, str(tmp_path)))) == [0, 1]

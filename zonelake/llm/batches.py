@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from zonelake.llm.corpus import doc_id, or_empty
 
@@ -18,12 +19,21 @@ SLICE_BYTES = 2 << 20
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def valid_text() -> Column:
+    """The ``text`` as Arrow needs it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty("text")).alias("text")
+
+
 def map_texts(
-    documents: DataFrame, task: Callable[..., Iterator[pa.RecordBatch]], schema: str, **arguments
+    documents: DataFrame,
+    task: Callable[..., Iterator[pa.RecordBatch]],
+    schema: str,
+    *more: Column,
+    **arguments,
 ) -> DataFrame:
-    """The rows of ``task(slices, **arguments)``, run per partition on ``doc_id`` and ``text``."""
+    """The rows of ``task(slices, **arguments)``, given ``doc_id``, ``more`` and ``text``."""
     run = partial(task, **arguments)
-    texts = documents.select(doc_id(), or_empty("text").alias("text"))
+    texts = documents.select(doc_id(), *more, valid_text())
     return texts.mapInArrow(lambda batches: run(sliced(batches)), schema)
 
 

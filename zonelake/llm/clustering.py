@@ -30,19 +30,17 @@ BLOCK_BYTES = 2 << 20
 
 def cluster_within_groups(
     members: DataFrame, payloads: DataFrame, matcher: Matcher, block_rows: int = BLOCK_ROWS
-) -> Lookup | None:
+) -> Lookup:
     """The ``leader`` of each ``node`` that is similar to another of one of its groups.
 
-    Nodes have the same leader if a chain of such links joins them; None if there is no link.
+    Nodes have the same leader if a chain of such links joins them.
     ``members`` has ``group``, ``node`` and the payload's ``n_bytes``, with few groups per node.
     ``payloads`` has ``node`` and ``payload``; those of nodes that share no group are not shuffled.
     """
     share = F.greatest(F.lit(1 / block_rows), F.least(F.col("n_bytes") / BLOCK_BYTES, F.lit(1.0)))
-    sizes = members.groupBy("group").agg(row_count().alias("size"), _n_blocks(share))
+    n_blocks = F.ceil(F.sum(share)).alias("n_blocks")
+    sizes = members.groupBy("group").agg(row_count().alias("size"), n_blocks)
     groups = Lookup(sizes.where("size > 1").drop("size"), ["group"])
-    if groups.is_empty:
-        return None
-
     seats = F.collect_set(F.struct("group", "n_blocks", share.alias("share"))).alias("seats")
     nodes = groups.join(members, "inner", identity=["group", "node"]).groupBy("node").agg(seats)
     nodes, most_blocks = measured(save, nodes, F.max(F.array_max("seats.n_blocks")))
@@ -53,20 +51,18 @@ def cluster_within_groups(
     blocks = F.when(F.col("n_blocks") > 1, dealings).otherwise(F.array("group"))
     rows = seated.select(F.col("node").alias("leader"), "*", F.inline("seats"))
     leaders = component_leaders(_forests(rows, blocks, matcher))
-    return leaders if most_blocks == 1 else _with_strays(seated, leaders, matcher)
+    return leaders if most_blocks in (None, 1) else _with_strays(seated, leaders, matcher)
 
 
-def with_leaders(rows: DataFrame, leaders: Lookup | None, identity: list[str]) -> DataFrame:
+def with_leaders(rows: DataFrame, leaders: Lookup) -> DataFrame:
     """Add each row's ``leader``, which is its own ``node`` if that is linked to no other."""
-    if leaders is None:
-        return rows.withColumn("leader", F.col("node"))
-    return leaders.join(rows, identity=identity).withColumn("leader", F.coalesce("leader", "node"))
+    return leaders.join(rows, identity=["node"]).withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _with_strays(seated: DataFrame, leaders: Lookup | None, matcher: Matcher) -> Lookup | None:
+def _with_strays(seated: DataFrame, leaders: Lookup, matcher: Matcher) -> Lookup:
     """Complete the classes of the groups that did not fit in one block."""
     crowded = seated.withColumn("seats", F.filter("seats", lambda seat: seat.n_blocks > 1))
-    crowded = with_leaders(crowded.where(F.size("seats") > 0), leaders, ["node"])
+    crowded = with_leaders(crowded.where(F.size("seats") > 0), leaders)
     crowded = save(crowded).select("node", "leader", "payload", F.inline("seats"))
 
     classes = crowded.groupBy("group", "leader").agg(F.sum("share").alias("share"))
@@ -88,11 +84,7 @@ def _with_strays(seated: DataFrame, leaders: Lookup | None, matcher: Matcher) ->
     is_stray = F.col("leader") != F.col("largest")
     blocks = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
     edges = _forests(divided.join(crowded, "inner", identity=["group", "node"]), blocks, matcher)
-    return component_leaders(edges.union(leaders.table) if leaders else edges)
-
-
-def _n_blocks(share: Column) -> Column:
-    return F.ceil(F.sum(share)).alias("n_blocks")
+    return component_leaders(edges.union(leaders.table))
 
 
 def _dealt(deal: int, n_blocks: str = "n_blocks") -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from zonelake.functions import row_count
-from zonelake.llm.batches import map_texts, offsets_of, run_starts, sliced
+from zonelake.llm.batches import map_texts, offsets_of, run_starts, sliced, valid_text
 from zonelake.llm.corpus import doc_id, or_empty, row_columns, whole_row
 from zonelake.llm.perfect_hash import PerfectHash
 from zonelake.operators.lookup import Lookup
@@ -95,7 +95,7 @@ class LineIndex:
         An index within ``max_broadcast_bytes`` goes to the documents, and nothing is shuffled.
         Beyond that the line hashes go to their shards, with the same result.
         """
-        rows = documents.select(whole_row(), or_empty("text").alias("text"), doc_id())
+        rows = documents.select(whole_row(), valid_text(), doc_id())
         return self._probe_in_place(rows) if self._is_small else self._probe_at_shards(rows)
 
     def _probe_in_place(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@
 2. Sketches that share a band, and agree in enough slots to be possibly similar, form *families*.
 3. Within a family, the texts' multiset overlap is computed exactly and decides the classes.
 
-So no class rests on an estimate, and only the texts of documents with relatives are shuffled.
+So no class rests on an estimate. Of equal texts only one takes part, and only texts with relatives
+are shuffled.
 """
 
 import math
@@ -15,13 +16,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
 from zonelake.llm.bag_minhash import Overlaps, shingle_bags, signatures
-from zonelake.llm.batches import binary_rows, map_texts
+from zonelake.llm.batches import binary_rows, map_texts, valid_text
 from zonelake.llm.clustering import BLOCK_ROWS, cluster_within_groups, with_leaders
 from zonelake.llm.corpus import doc_id, or_empty
 from zonelake.operators.key_filter import KeyFilter
@@ -31,6 +31,8 @@ from zonelake.workspace import save
 # The chance that the sketches of a pair right at the threshold agree too little to be looked at.
 SKETCH_MISS_RATE = 1e-6
 
+_TEXT = ["text_hash", "n_bytes"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -69,76 +71,80 @@ def near_duplicates(
     A class holds the documents joined by a chain of links. Its smallest id names it and is kept.
     Texts of any length are compared whole, ignoring case and the kind of white space. One with
     fewer words than a shingle is linked only to the same words, so all null, empty and blank texts
-    form one class. Rows with the same id are one document, linked through any of their texts. A row
-    with a null id is linked to none, has a null class and is kept. Other columns are ignored, and
-    no rows give no rows.
+    form one class. Each row is classed by its own text. Repeated rows each count for the class's
+    size and all get the same verdict, and a null id is kept only if its class has no other. Other
+    columns are ignored, and no rows give no rows.
     """
-    ids = documents.select(doc_id())
-    labelled = ids.join(_classes(documents, similarity, block_rows), "doc_id", "left")
-    class_id = F.coalesce("class_id", "doc_id")
-    return labelled.select(
-        "doc_id",
-        class_id.alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        class_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    return _classified(documents, similarity, block_rows).drop("node")
 
 
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns, whatever their names."""
-    classes = _classes(documents, similarity, block_rows)
-    dropped = classes.where("doc_id <> class_id").select("doc_id")
-    suspect, clear = KeyFilter(dropped).split(documents, [doc_id()])
-    return clear.union(suspect.join(dropped, suspect["doc_id"] == dropped["doc_id"], "anti"))
+    dropped = save(_classified(documents, similarity, block_rows).where("NOT kept").select("node"))
+    suspect, clear = KeyFilter(dropped).split(documents, [_node()])
+    return clear.union(suspect.join(dropped, _node() == dropped["node"], "anti"))
+
+
+def _node() -> Column:
+    return F.xxhash64(doc_id(), or_empty("text"))
 
 
-def _classes(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``class_size`` of the documents that are linked to another."""
-    documents = documents.where(F.isnotnull("doc_id"))
-    texts = documents.select(doc_id(), or_empty("text")).toDF("node", "payload")
-    families = _families(documents, similarity, block_rows)
+def _classified(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    rows = _sketched(documents, similarity)
+    copies = F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), row_count().alias("n")
+    texts = save(rows.groupBy(*_TEXT, "payload").agg(*copies))
+
+    families = _families(texts, similarity, block_rows)
+    contents = documents.select(_node(), valid_text()).toDF("node", "payload")
     matcher = partial(_match_texts, similarity=similarity)
-    leaders = cluster_within_groups(families, texts, matcher, block_rows)
-    linked = leaders.table if leaders else families.limit(0).selectExpr("node", "node AS leader")
-    classes = linked.groupBy("leader").agg(
-        F.min("node").alias("class_id"), row_count().alias("class_size")
+    leaders = cluster_within_groups(families, contents, matcher, block_rows)
+
+    texts = save(with_leaders(texts.drop("payload"), leaders))
+    classes = texts.groupBy("leader").agg(
+        F.min("doc_id").alias("class_id"), F.sum("n").alias("class_size")
     )
-    labelled = Lookup(classes, ["leader"]).join(linked, "inner", identity=["node"])
-    return save(labelled.select(F.col("node").alias("doc_id"), "class_id", "class_size"))
+    shared = Lookup(classes.where("class_size > 1"), ["leader"]).join(texts, "inner", ["node"])
+    by_text = Lookup(shared.select(*_TEXT, "class_id", "class_size"), _TEXT)
+    class_id = F.coalesce("class_id", "doc_id")
+    return by_text.join(rows.drop("payload"), identity=["node"]).select(
+        "node",
+        "doc_id",
+        class_id.alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        class_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
 
+def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    text = or_empty("text")
+    keys = {"node": _node(), "text_hash": F.xxhash64(text), "n_bytes": F.octet_length(text)}
+    schema = "doc_id bigint, node bigint, text_hash bigint, n_bytes int, payload binary"
+    named = (key.alias(name) for name, key in keys.items())
+    return save(map_texts(documents, _sketch, schema, *named, similarity=similarity))
 
-def _families(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """Each document as a ``node`` in its family's ``group``. Equal sketches are banded once."""
-    schema = "doc_id bigint, n_bytes bigint, payload binary"
-    sketched = save(map_texts(documents, _sketch, schema, similarity=similarity))
-    node = F.xxhash64("payload").alias("node")
-    sketches = save(sketched.select("payload").distinct().select(node, "payload"))
 
+def _families(texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """Each ``node`` that has a relative, in the ``group`` of its family."""
     width = similarity.band_slots
     starts = range(1, similarity.n_slots + 1, width)
     bands = [F.xxhash64(F.lit(start), F.substring("payload", start, width)) for start in starts]
-    buckets = sketches.select(
+    buckets = texts.select(
         F.explode(F.array(bands)).alias("group"), "node", F.lit(similarity.n_slots).alias("n_bytes")
     )
     matcher = partial(_match_sketches, min_agreement=similarity.min_agreement)
-    leaders = cluster_within_groups(buckets, sketches, matcher, block_rows)
-    related = with_leaders(sketched.select(node, "doc_id", "n_bytes"), leaders, ["doc_id"])
-    return save(related.select("leader", "doc_id", "n_bytes").toDF("group", "node", "n_bytes"))
+    leaders = cluster_within_groups(buckets, texts.select("node", "payload"), matcher, block_rows)
+    related = leaders.join(texts.select("node", "n_bytes"), "inner", ["node"])
+    return save(related.withColumnRenamed("leader", "group"))
 
 
 def _sketch(slices: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for rows in slices:
         bags = shingle_bags(rows["text"], similarity.shingle_words)
         sketches = signatures(bags, similarity.n_slots).astype(np.uint8).reshape(-1)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
-                "payload": binary_rows(sketches, np.arange(len(rows) + 1) * similarity.n_slots),
-            }
-        )
+        payloads = binary_rows(sketches, np.arange(len(rows) + 1) * similarity.n_slots)
+        yield rows.drop_columns("text").append_column("payload", payloads)
 
 
 def _match_sketches(payloads: pa.Array, _block_starts: np.ndarray, min_agreement: int) -> Callable:
