@@ -48,6 +48,7 @@ def test_pattern_spans_match_brute_force(spark):
         *ODD_TEXTS,
         "token=token : abcdefgh",
         "😀 passwd=hunter2 " * 3000,
+        "\n".join(key(i, "hex", 32) for i in range(20_000)),
         *("".join(draw.choices(parts, k=60)) for _ in range(400)),
     ]
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, texts)]

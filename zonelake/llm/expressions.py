@@ -1,5 +1,6 @@
 """Building blocks for array expressions that must stay linear in the length of a text."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -25,14 +26,19 @@ def total(numbers: Column) -> Column:
 
 
 def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array of integers, in a logarithmic number of passes over it."""
+    """The prefix sums of an array of integers."""
+    return running(numbers, operator.add)
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each non-negative integer combined with all before it, in a logarithmic number of passes."""
+
+    def with_earlier(values: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - reach)))
+        return F.transform(values, lambda x, i: combine(x, F.zeroifnull(F.get(values, i - reach))))
 
     def scan(values: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_step), values, add_earlier)
+        return F.aggregate(F.sequence(F.lit(0), last_step), values, with_earlier)
 
     return let(numbers.cast("array<bigint>"), scan)

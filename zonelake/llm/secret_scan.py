@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.llm.corpus import doc_id, or_empty
-from zonelake.llm.expressions import let, running_totals
+from zonelake.llm.expressions import let, running, running_totals
 from zonelake.llm.randomness import combined_p_value, infer_encoding, randomness_tests
 from zonelake.operators.lookup import with_single_row
 from zonelake.workspace import save
@@ -54,22 +54,31 @@ def find_secrets(
         )
     )
 
-    def stands(candidate: Column) -> Column:
-        is_structured = candidate.evidence >= F.try_element_at("limits", candidate.family)
-        is_covered = F.exists(
-            "matches", lambda match: (match.start <= candidate.start) & (candidate.end <= match.end)
-        )
-        return ~F.coalesce(is_structured, F.lit(False)) & ~is_covered
+    def passes_for_random(candidate: Column) -> Column:
+        limit = F.try_element_at("limits", candidate.family)
+        return limit.isNull() | (candidate.evidence < limit)
 
-    added = F.transform(F.filter("candidates", stands), lambda found: _span(RANDOM, found))
+    added = F.transform(F.filter("candidates", passes_for_random), lambda each: _span(RANDOM, each))
     spans = F.transform(
-        F.sort_array(F.concat("matches", added)),
+        let(F.sort_array(F.concat("matches", added)), _without_covered),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
     limits = _evidence_limits(found.select(F.inline("candidates")), false_discovery_rate)
     return with_single_row(found, limits).select("doc_id", spans.alias("spans"))
 
 
+def _without_covered(spans: Column) -> Column:
+    """The sorted spans, less the random ones that end no later than a span before them."""
+
+    def needed(reach: Column) -> Column:
+        def adds_something(span: Column, i: Column) -> Column:
+            return (span.kind != RANDOM) | (span.end > F.zeroifnull(F.get(reach, i - 1)))
+
+        return F.filter(spans, adds_something)
+
+    return let(running(spans.end, F.greatest), needed)
+
+
 def _span(kind: str, found: Column) -> Column:
     """A span whose fields sort in the order of the result."""
     rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
