@@ -1,6 +1,7 @@
 """The copyright holders and the custom licence here are made up."""
 
 import textwrap
+from importlib.metadata import distribution
 
 import pytest
 
@@ -34,6 +35,13 @@ def test_entire_texts_match_however_they_are_written(spark, joins):
     assert found == [(["MIT"], True)] * len(variants) + [(["BSD-3-Clause"], True)]
 
 
+def test_a_long_licence_is_known_with_or_without_its_filled_in_appendix(spark):
+    (shipped,) = (file for file in distribution("pyarrow").files if file.name == "LICENSE.txt")
+    apache = shipped.read_text().partition("-" * 20)[0]
+    texts = [apache.replace("[yyyy]", "2031 Example"), apache.partition("APPENDIX")[0]]
+    assert findings(spark, texts) == [(["Apache-2.0"], True)] * 2
+
+
 def test_headers_and_notices_within_longer_texts(spark):
     header = textwrap.indent(textwrap.fill(licence_texts.APACHE_HEADER, 50), "# ")
     texts = [

@@ -4,9 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 from zonelake.llm.encoder import Encoder
 from zonelake.llm.packing import assemble_sequences, pack_documents
 from zonelake.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
@@ -50,6 +51,20 @@ def test_pieces_add_up_to_the_ids_of_whole_texts(spark, encode):
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)
 
 
+def test_tasks_that_are_lost_and_rerun_in_another_order_leave_no_gap(spark, encode):
+    def unsteady(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    texts = [prose(seed, seed) for seed in range(100)]
+    documents = corpus(spark, texts).coalesce(3)
+    pieces = pack(documents.mapInArrow(unsteady, documents.schema), 32).collect()
+    assert_gapless(pieces, 32)
+    assert sum(piece.length for piece in pieces) == sum(len(encode(text)) for text in texts)
+
+
 def test_checksums_on_the_sample(spark, sample_dir, sample_texts, encode):
     pieces = packed_pieces(spark, sample_dir).collect()
     ids = {id: np.array(encode(text), "<u4") for id, text in sample_texts.items()}

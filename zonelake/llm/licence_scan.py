@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from zonelake.llm.corpus import doc_id, or_empty
 from zonelake.llm.expressions import let
-from zonelake.llm.licence_texts import known_wordings
+from zonelake.llm.licence_texts import LONG_TEXT_DIGESTS, known_wordings
 from zonelake.operators.key_filter import KeyFilter
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.frames import small_frame
@@ -40,19 +40,26 @@ _COPYRIGHT_LINE = rf"{_COPYRIGHT}[^\n]*(?:\n{_MARKS}all rights reserved)?"
 _ITEM_NUMBER = r"\d{1,2}[.)] "
 _IGNORED = rf"(?md)^{_MARKS}(?:{_COPYRIGHT_LINE}|{_ITEM_NUMBER})"
 
-_CATALOG = StructType().add("licence", StringType()).add("text", StringType())
+_WORDINGS = StructType().add("licence", StringType()).add("text", StringType())
+
+
+def catalog_of(wordings: DataFrame) -> DataFrame:
+    """The ``licence`` and ``digest`` of each ``text`` in which there is anything to recognise."""
+    texts = wordings.select("licence", canonical(F.col("text")).alias("wording"))
+    return texts.where(F.col("wording").rlike("[^\n]")).select("licence", _digest(F.col("wording")))
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
-    """The built-in wordings, as rows of ``licence`` and ``text``."""
-    return small_frame(spark, known_wordings(), _CATALOG)
+    """The catalog of the common licences' whole texts, headers and notices."""
+    long_texts = small_frame(spark, LONG_TEXT_DIGESTS, _WORDINGS).select("licence", F.unhex("text"))
+    return catalog_of(small_frame(spark, known_wordings(), _WORDINGS)).union(long_texts)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """A catalog from a folder of ``<licence>.txt`` files, as the SPDX licence list is published."""
+    """The catalog of a folder of ``<licence>.txt`` files, as the SPDX licence list is published."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return files.select(licence, "value").toDF(*_CATALOG.fieldNames())
+    return catalog_of(files.select(licence, "value").toDF(*_WORDINGS.fieldNames()))
 
 
 def canonical(text: Column) -> Column:
@@ -66,17 +73,15 @@ def canonical(text: Column) -> Column:
 def scan_licences(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per ``doc_id`` with the sorted ``licences`` found and ``is_licence_text``.
 
-    The latter tells that the entire text is a known wording. ``catalog`` has ``licence`` and
-    ``text``, and defaults to :func:`standard_catalog`; a wording that it gives to several licences
-    reports them all.
+    The latter tells that the entire text is a known wording. ``catalog`` defaults to
+    :func:`standard_catalog`; a digest that it gives to several licences reports them all.
 
     Texts of any length are read whole; a null or empty one has no licence. Rows with the same id,
     null being one, are one document. Other columns are ignored, and no rows give no rows.
     """
     catalog = standard_catalog(documents.sparkSession) if catalog is None else catalog
-    wordings = catalog.select("licence", canonical(F.col("text")).alias("wording"))
-    known = wordings.where(F.col("wording").rlike("[^\n]")).groupBy(_digest(F.col("wording")))
-    known = Lookup(known.agg(F.collect_set("licence").alias("licences")), ["digest"])
+    known = catalog.groupBy("digest").agg(F.collect_set("licence").alias("licences"))
+    known = Lookup(known, ["digest"])
 
     parts = documents.select(doc_id(), F.inline(let(canonical(or_empty("text")), _parts)))
     parts = KeyFilter(known.table.select("digest")).mark(parts, ["digest"], "is_likely")

@@ -60,6 +60,22 @@ BSD_THIRD_CLAUSE = """
 endorse or promote products derived from this software without specific prior written permission.
 """
 
+# What ``licence_scan.catalog_of`` gives for the published texts of the long licences. The second
+# is the Apache licence without its appendix.
+LONG_TEXT_DIGESTS = [
+    ("Apache-2.0", "9933ef71419e3300b420750a0db0df3e039a8a615a311b1c6ae6fa93ea8583e3"),
+    ("Apache-2.0", "e0ff3ddab972fb7fdc1744bf9521f9268c9632e79150fa74c2c43b108f8722b5"),
+    ("CC0-1.0", "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
+    ("GFDL-1.2", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
+    ("GPL-2.0", "d1b6f1ad9f103bb3e13064789167f83386f52867f64064a3c360e4b3fe2d172e"),
+    ("GPL-3.0", "b9f4844a90d43a00c24f2bd4fad39059ae8dc75f427cbe7c3a815f85e4f72ebf"),
+    ("LGPL-2.1", "e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685"),
+    ("LGPL-3.0", "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"),
+    ("MPL-1.1", "f138a4bc0e5bc9df860b34a4c34d75ea24d85ebca7f2fae51aa7c359a97385af"),
+    ("MPL-2.0", "12e2f9723a39c7068d62673ab4fc24de1dd4bde44c56e64712b2eb6710130e15"),
+]
+
 # The paragraphs with which the long licences ask to be named at the top of a file.
 APACHE_HEADER = """\
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
