@@ -95,8 +95,9 @@ def merge_changes(lake: Lake, changes: DataFrame, rows_per_file: int = ROWS_PER_
     """
     changes = save(changes)
     log_changes(lake, changes)
-    stored = lake.locate(CORRECTED_CLAIMS).where(IdRanges(changes, "row_id").cover("id"))
-    altered = stored.join(winning_changes(changes), "id").where(supersedes())
+    winners = Lookup(winning_changes(changes), ["id"])
+    stored = lake.locate(CORRECTED_CLAIMS).where(IdRanges(winners.table, "id").cover("id"))
+    altered = winners.join_few(stored, "inner").where(supersedes())
     pending = Lookup(altered.select("id", "change", FILE), ["id"])
     # One row per file to be replaced, however many changes there are.
     files = [file for (file,) in pending.table.select(FILE).distinct().collect()]
