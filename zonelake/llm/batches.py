@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.corpus import doc_id, or_empty
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # The package's code travels with the tasks, so executors need no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -44,6 +44,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         cuts = [*np.flatnonzero(run_starts(starts // SLICE_BYTES)), len(batch)]
         for first, end in zip(cuts, cuts[1:]):
             yield batch.slice(first, end - first)
+            # Workers outlive their tasks, and Arrow would hold on to its largest need so far.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
