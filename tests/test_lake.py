@@ -255,6 +255,13 @@ def test_the_largest_id_follows_every_kind_of_write(spark, lake):
     assert lake.largest_id(NUMBERS) is None
 
 
+def test_files_stored_without_notes_still_count_for_the_largest_id(spark, lake):
+    spark.range(50).write.parquet(lake.path(NUMBERS, MONDAY))
+    for n_rows in (0, 3):
+        lake.append(NUMBERS, spark.range(n_rows), MONDAY)
+        assert lake.largest_id(NUMBERS) == 49
+
+
 def test_only_its_own_replaced_files_are_deleted_and_only_on_request(spark, lake):
     whole = replace(NUMBERS, dated=False)
     lake.replace(whole, spark.range(1), files=1)

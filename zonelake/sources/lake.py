@@ -28,7 +28,7 @@ _DAY_OF_FILE = r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$"
 _FILE_IN_TABLE = r"(/year=\d+/month=\d+/day=\d+)?/[^/]+$"
 _FILE_LISTING = schema_of(path=TEXT, n_bytes=BIGINT, load_date=DATE)
 
-# Each write leaves a note "<day>_<largest id>" per day, or one of these in place of the id.
+# A note on a day is named "<day>_<largest id written>", or has one of these in place of the id.
 _NO_ID, _UNMEASURED = "none", "unmeasured"
 
 
@@ -82,7 +82,7 @@ class Lake:
     def has_day(self, table: Table, day: date) -> bool:
         """Whether the day was ever written, be it without rows."""
         noted = map(_day_of_note, self._folder(table).notes())
-        return day in noted or bool(self._existing(table, day))
+        return day in noted or bool(_existing(self._folder(table), day))
 
     def largest_id(self, table: Table) -> int | None:
         """The largest id over all stored days; None if there are no rows.
@@ -111,7 +111,7 @@ class Lake:
     def locate(self, table: Table) -> DataFrame:
         """For the table's writer: all rows, with the ``FILE`` that each lies in."""
         self._folder(table).settle()
-        if not self._existing(table, ALL_DAYS):
+        if not _existing(self._folder(table), ALL_DAYS):
             return empty_frame(self.spark, schema_of(table.stored_schema, **{FILE: TEXT}))
         file = F.regexp_extract("_metadata.file_path", _FILE_IN_TABLE, 0)
         return self.read(table).withColumn(FILE, file)
@@ -128,12 +128,12 @@ class Lake:
         days = self.days(table)
         if not days:
             raise LookupError(f"{table} holds no rows that would show its columns")
-        paths = self._existing(table, day if day in days else days[-1])
+        paths = _existing(self._folder(table), day if day in days else days[-1])
         return Table(zone, name, self.spark.read.parquet(*paths, recursiveFileLookup=True).schema)
 
     def data_files(self, table: Table, day: date | None = None) -> DataFrame:
         """The path, size and day of each data file of a table or day. No file is opened."""
-        paths = self._existing(table, day)
+        paths = _existing(self._folder(table), day)
         if not paths:
             return empty_frame(self.spark, _FILE_LISTING)
         listing = self.spark.read.format("binaryFile").load(
@@ -239,7 +239,7 @@ class Lake:
             n_rows, largest_id = written.get.values()
             # Spark leaves a file even for no rows. Going on without it keeps an empty day empty.
             attempt = attempt if n_rows else folder.new_attempt(write_id)
-            return StagedWrite(folder, attempt, day, n_rows, largest_id)
+            return StagedWrite(table, folder, attempt, day, n_rows, largest_id)
 
         staged = write(frame)
         output = folder.output_root(staged.attempt) + _part(day)
@@ -258,15 +258,10 @@ class Lake:
             self._folders[str(table)] = StagedFolder(files, zone, table.name, self._keep_replaced)
         return self._folders[str(table)]
 
-    def _existing(self, table: Table, day: date | None) -> list[str]:
-        folder = self._folder(table)
-        paths = (root + _part(day) for root in folder.roots())
-        return [path for path in paths if folder.files.exists(path)]
-
     def _read(self, table: Table, day: date | None, schema: StructType, options: dict) -> DataFrame:
         frames = [
             self.spark.read.options(**options).schema(schema).parquet(path)
-            for path in self._existing(table, day)
+            for path in _existing(self._folder(table), day)
         ]
         return reduce(DataFrame.union, frames) if frames else empty_frame(self.spark, schema)
 
@@ -275,6 +270,7 @@ class Lake:
 class StagedWrite:
     """Finished output that is not yet part of its table."""
 
+    table: Table
     folder: StagedFolder
     attempt: str
     day: date | None
@@ -288,18 +284,30 @@ class StagedWrite:
     def commit(self, replacing: Iterable[date | None] = (), files: Sequence[str] = ()) -> int:
         """Add it to the table in place of the given days and files; return the rows added."""
         days = set(replacing)
-        for day, figure in self._figures(days - {ALL_DAYS}).items():
+        notes = {part: _day_of_note(note) for note, part in self.folder.notes().items()}
+        for day, figure in self._figures(days, noted=set(notes.values())).items():
             self.folder.add_note(self.attempt, f"{day}_{figure}")
-        notes = self.folder.notes() if days else {}
-        outdated = [part for note, part in notes.items() if _day_of_note(note) in days]
+        outdated = [part for part, day in notes.items() if day in days]
         is_committed = self.folder.commit(self.attempt, [*map(_part, days), *outdated, *files])
         return self.n_rows if is_committed else 0
 
-    def _figures(self, replaced: set[date]) -> dict[date, int | str]:
-        figures = dict.fromkeys(replaced, _NO_ID)
-        if self.day is None:
-            return figures | dict.fromkeys(self.days(), _UNMEASURED)
-        return figures | {self.day: _NO_ID if self.largest_id is None else self.largest_id}
+    def _figures(self, replaced: set[date | None], noted: set[date]) -> dict[date, int | str]:
+        """What to note for each day that this write fills with ids or leaves empty."""
+        if self.day is ALL_DAYS:
+            filled = dict.fromkeys(self.days(), _UNMEASURED)
+        elif self.day not in replaced | noted and _existing(self.folder, self.day):
+            # Files that were put there without a note must not be hidden by this one.
+            filled = {self.day: _UNMEASURED}
+        else:
+            figure = _NO_ID if self.largest_id is None else self.largest_id
+            filled = {self.day: figure} if self.n_rows else {}
+        empty = dict.fromkeys({*replaced, self.day} - {ALL_DAYS, *filled}, _NO_ID)
+        return empty | filled if self.table.has_ids else empty
+
+
+def _existing(folder: StagedFolder, day: date | None) -> list[str]:
+    paths = (root + _part(day) for root in folder.roots())
+    return [path for path in paths if folder.files.exists(path)]
 
 
 def _day_of_note(note: str) -> date:
