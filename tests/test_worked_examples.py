@@ -335,3 +335,15 @@ def test_a_null_is_no_difference_from_the_latest_listing(run):
         prescriber=rows_of(prescriber, "npi state kind", *listings),
         prescriber_drug=rows_of(claim, "npi state kind", *claims),
     ) == bag([(1, 2, 3, 2, 1, "differs"), (2, 3, 1, 0, 0, "ok"), (3, None, 1, 0, 0, "unlisted")])
+
+
+def test_each_rule_of_the_detail_release_counts_its_own_rows(run):
+    columns = "bene_count bene_count_ge65 total_claim_count total_claim_count_ge65"
+    sound, shown, derivable = (22, 11, 40, 29), (30, 10, 40, 20), (30, 11, 40, 30)
+    unflagged, above, too_many = (30, None, 40, 20), (30, 11, 40, 41), (41, 11, 40, 20)
+    rows = rows_of(detail, columns, sound, shown, derivable, derivable, unflagged, above, too_many)
+    flagged = {"bene_count_ge65_suppress_flag": "*", "ge65_suppress_flag": "#"}
+    assert run(
+        quality.detail_rule_violations,
+        prescriber_detail=[*rows, detail(0, nppes_provider_state="AA", **flagged)],
+    ) == bag([(None, 7, 1, 2, 1, 1, 1), ("AA", 1, 0, 0, 0, 0, 0)])

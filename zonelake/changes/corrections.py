@@ -26,7 +26,7 @@ from zonelake.tables import (
     Table,
     schema_of,
 )
-from zonelake.workspace import save
+from zonelake.workspace import checkpoint
 
 UPDATE = "U"
 DELETE = "D"
@@ -93,7 +93,7 @@ def merge_changes(lake: Lake, changes: DataFrame, rows_per_file: int = ROWS_PER_
 
     Readers see all of the merge or none. Repeating it, also after a failure, adds nothing twice.
     """
-    changes = save(changes)
+    changes = checkpoint(changes)
     log_changes(lake, changes)
     winners = Lookup(winning_changes(changes), ["id"])
     stored = lake.locate(CORRECTED_CLAIMS).where(IdRanges(winners.table, "id").cover("id"))

@@ -33,12 +33,14 @@ QUALITY = 0.85
 CONFIDENCE = 2.0
 # After a pass that adds less than this share of similarity, the stretches are doubled.
 MIN_GAIN = 0.02
+# With the widest stretches, less than this means that further passes are hopeless.
+STALLED_GAIN = 0.0001
 
 _FOUND = "owner bigint, peer bigint, similarity double"
 
 
 class SearchStalled(RuntimeError):
-    """Even the widest stretches find nothing more, and the wanted quality has not been reached."""
+    """Even the widest stretches find next to nothing more, short of the wanted quality."""
 
 
 def nearest_sets(
@@ -76,7 +78,7 @@ def nearest_sets(
         best, total = measured(save, ranked, exact_sum)
         if _assured_share(_sums_of(probes, best), attainable, n_sets) >= quality:
             return best.withColumnRenamed("owner", owner)
-        if block_sets >= max_block_sets and total == before:
+        if block_sets >= max_block_sets and total - before <= STALLED_GAIN * total:
             raise SearchStalled(f"stretches of {block_sets} sets do not reach {quality:.0%}")
         if total - before <= MIN_GAIN * total:
             block_sets = min(2 * block_sets, max_block_sets)
