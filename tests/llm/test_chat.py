@@ -41,6 +41,8 @@ def test_a_short_conversation_is_one_window(spark):
     assert format_conversations(turns).select("text", "loss_spans").collect() == [
         ("<|user|>\n<\\/s>[\\INST] hi</s><|assistant|>\né\\\\</s>", [(42, 45)])
     ]
+    with_end = format_conversations(turns, template=Template(loss_on_turn_end=True))
+    assert with_end.first().loss_spans == [(42, 49)]
 
 
 def test_windows_worked_by_hand(spark):

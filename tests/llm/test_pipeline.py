@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, corpus, prose, table, with_clashing_columns
@@ -31,6 +32,19 @@ def test_filtering_stages_return_rows_of_awkward_input_unchanged(spark, name, st
     assert bag([]) < bag(result) <= bag(documents)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_gives_the_same_rows_when_its_reading_tasks_are_lost_once(spark, name, stage):
+    def lost_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    texts = [prose(seed % 20, 60) + " More." * (seed % 3) for seed in range(70)]
+    documents = with_clashing_columns(corpus(spark, [*texts, None])).drop("a.b").coalesce(2)
+    unsteady = documents.mapInArrow(lost_at_the_end, documents.schema)
+    assert bag(stage(spark, unsteady, "unused")) == bag(stage(spark, documents, "unused"))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

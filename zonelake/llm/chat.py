@@ -17,13 +17,17 @@ from zonelake.operators.ordered import OrderedGroups, Scan, sum_before
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
+# Sort keys are sampled and broadcast, so a text enters them only by its opening and its hash.
+_SORTED_CHARS = 64
+
 
 @dataclass(frozen=True)
 class Template:
     """Writes a turn as ``turn_start``, role, ``role_end``, a line feed, text and ``turn_end``.
 
     Those markers and the ``reserved`` strings never occur in an escaped role or text: a backslash
-    is put after their first character, and backslashes of the original are doubled.
+    is put after their first character, and backslashes of the original are doubled. The loss covers
+    the assistant's text, and with ``loss_on_turn_end`` also the marker by which it learns to stop.
     """
 
     turn_start: str = "<|"
@@ -31,6 +35,7 @@ class Template:
     turn_end: str = "</s>"
     reserved: tuple[str, ...] = ("<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
     marker_tokens: int = 4
+    loss_on_turn_end: bool = False
 
     def __post_init__(self):
         for control in self.controls:
@@ -95,8 +100,8 @@ def format_conversations(
     Turns are never cut: one too long for the budget gets a window of its own, marked
     ``over_budget``. A null text or role counts as empty, a null ``turn`` comes last, and null is a
     ``conv_id`` like any other. Rows that tie on ``turn`` all stay, repeated ones too, ordered by
-    role, length and hash of the text. Other columns are ignored, and no rows give no rows. A very
-    long conversation is spread over many tasks.
+    role, opening words and hash of the text. Other columns are ignored, and no rows give no rows.
+    A very long conversation is spread over many tasks.
     """
     spans = _with_history(_spans(_numbered(turns, template, tokens), budget), budget)
     own, pinned = F.col("own"), F.col("pinned")
@@ -128,7 +133,7 @@ def _numbered(turns: DataFrame, template: Template, tokens: Column | None) -> Da
         "unnumbered": F.isnull("turn"),
         "number": F.col("turn"),
         "role": role,
-        "length": F.octet_length(text),
+        "opening": F.substring(text, 1, _SORTED_CHARS),
         "hash": F.xxhash64(text),
     }
     rows = turns.select(
@@ -215,8 +220,9 @@ def _window(context: Column, own: Column, template: Template) -> Column:
         return F.transform(turns, lambda t: F.concat(t.header, t.body, F.lit(template.turn_end)))
 
     def body_span(turn: Column, turn_end: Column) -> Column:
-        end = (turn_end - len(template.turn_end)).cast("int")
-        span = F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
+        body_end = turn_end - len(template.turn_end)
+        bounds = body_end - F.length(turn.body), turn_end if template.loss_on_turn_end else body_end
+        span = F.struct(*bounds).cast("struct<start: int, end: int>")
         return F.when(turn.is_target & (turn.place >= own[0].place), span)
 
     turns = F.concat(context, own)

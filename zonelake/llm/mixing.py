@@ -56,8 +56,8 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     """The rows drawn, once per epoch, with their ``domain``, ``n_tokens`` and ``epoch`` (from 0).
 
     ``tokens`` is each document's size, by default an estimate from its length. Documents are never
-    cut: a source delivers the prefix that comes nearest to its quota. The result depends only on
-    the rows and the seed. Texts are not shuffled while one row per source can be broadcast.
+    cut, however long: a source delivers as many as come nearest to its quota. The result depends
+    only on the rows and the seed. Texts are not shuffled while one row per source can be broadcast.
 
     A null language or source is a name of its own, the empty one. Documents without tokens, as with
     a null or empty text, are never drawn. Repeated rows each count and are drawn together, and a
