@@ -3,9 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT
 
 Every stage is written to the shared folder as Parquet and read again by the next, so a lost
-executor costs only its own tasks. All but the last return the columns that they were given. A null
-text counts as empty and goes in the first stage, repeated rows go in the second, a null language or
-source is mixed as one of its own, and an empty corpus gives no sequences.
+executor costs only its own tasks. All but the last return the columns that they were given. Every
+stage takes texts of any length whole, counts a null text as empty, and gives no rows for no rows.
 """
 
 import argparse
@@ -26,28 +25,48 @@ SINGLE_EPOCH_MIXTURE = replace(TRAINING_MIXTURE, budget_share=0.8, max_epochs=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the standard quality policy keeps."""
+    """The documents that the standard quality policy keeps.
+
+    Null and empty texts go. Rows are judged alone, so repeated ones all stay or all go. Other
+    columns pass through, whatever their names and nulls.
+    """
     return drop_low_quality(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each set of equal texts, one row with the largest id."""
+    """Of each set of equal texts, one row with the largest id.
+
+    Null and empty texts are one set, a null id loses to any other, and of repeated rows one stays.
+    Other columns pass through, whatever their names and nulls.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of similar texts, the document with the smallest id."""
+    """Of each class of similar texts, the document with the smallest id.
+
+    Texts without words are one class, a null id loses to any other, and repeated rows all stay or
+    all go. Other columns pass through, whatever their names and nulls.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn for the target weights, each at most once."""
+    """The documents drawn for the target weights, each at most once.
+
+    Null and empty texts go, a null language or source is one of its own, and repeated rows are
+    drawn together. Other columns pass through, whatever their names and nulls.
+    """
     rows = docs.select("doc_id", "text", "lang", "source", whole_row())
     return mix_sources(rows, SINGLE_EPOCH_MIXTURE).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its place in a sequence."""
+    """The token ids of each piece of each document, with its place in a sequence.
+
+    A null or empty text is just the end id. Repeated rows and those with a null id are packed like
+    any others. Other columns are ignored.
+    """
     return training_pieces(docs)
 
 
