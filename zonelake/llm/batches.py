@@ -29,19 +29,22 @@ def map_texts(
     task: Callable[..., Iterator[pa.RecordBatch]],
     schema: str,
     *more: Column,
+    slice_bytes: int = SLICE_BYTES,
     **arguments,
 ) -> DataFrame:
     """The rows of ``task(slices, **arguments)``, given ``doc_id``, ``more`` and ``text``."""
     run = partial(task, **arguments)
     texts = documents.select(doc_id(), *more, valid_text())
-    return texts.mapInArrow(lambda batches: run(sliced(batches)), schema)
+    return texts.mapInArrow(lambda batches: run(sliced(batches, n_bytes=slice_bytes)), schema)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most ``SLICE_BYTES`` of ``column`` plus one whole value."""
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most ``n_bytes`` of ``column`` plus one whole value."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        cuts = [*np.flatnonzero(run_starts(starts // SLICE_BYTES)), len(batch)]
+        cuts = [*np.flatnonzero(run_starts(starts // n_bytes)), len(batch)]
         for first, end in zip(cuts, cuts[1:]):
             yield batch.slice(first, end - first)
             # Workers outlive their tasks, and Arrow would hold on to its largest need so far.

@@ -1,12 +1,11 @@
 """Token counts under a unigram language model, without producing the tokens.
 
-The best segmentation of a word's first characters does not depend on those that follow. So each
-task inserts its distinct pre-tokens in a trie and computes the forward score of every node once,
-for all words that share that prefix. A document's count is the sum of its words' terminal counts.
+The best segmentation of a word's first characters does not depend on those that follow. So the
+distinct pre-tokens of many documents are inserted in a trie, and the forward score of every node is
+computed once, for all words that share that prefix. A document's count is the sum of its words'
+terminal counts. Each task builds its own tries, so nothing is shuffled.
 """
 
-import math
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,18 +17,18 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from zonelake.llm.batches import map_texts, offsets_of
+from zonelake.llm.unigram import Vocabulary, WordTrie, terminal_counts
 
-# SentencePiece's stand-in for a space, and how far it scores unknown characters below any piece.
+# SentencePiece's stand-in for a space.
 SPACE_MARK = "▁"
-UNKNOWN_PENALTY = 10.0
 
-MAX_TRIE_NODES = 1_000_000
+TRIE_BYTES = 4 << 20
 
 _COUNTS = "doc_id bigint, n_pretokens bigint, n_tokens bigint"
 
 
 def count_tokens(
-    documents: DataFrame, model_file: str, *, max_trie_nodes: int = MAX_TRIE_NODES
+    documents: DataFrame, model_file: str, *, trie_bytes: int = TRIE_BYTES
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_pretokens`` and ``n_tokens``, without special tokens.
 
@@ -40,10 +39,10 @@ def count_tokens(
 
     Texts of any length are counted whole; a null or empty one has 0 tokens. Null ids and repeated
     rows pass through, other columns are ignored, and no rows give no rows. A task starts a new trie
-    after ``max_trie_nodes`` nodes, which bounds its memory and changes no count.
+    after ``trie_bytes`` of text, which bounds its memory and changes no count.
     """
     model = documents.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    return map_texts(documents, _count, _COUNTS, model=model, max_trie_nodes=max_trie_nodes)
+    return map_texts(documents, _count, _COUNTS, slice_bytes=trie_bytes, model=model)
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
@@ -79,71 +78,15 @@ def pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds)
 
 
-class ScoredTrie:
-    """A trie of words whose nodes hold the score and size of their prefix's best segmentation."""
-
-    def __init__(self, scores: dict[str, float], byte_fallback: bool, max_nodes: int):
-        # With every ending of a piece listed, a search backwards can stop at the first miss.
-        endings = {piece[start:]: -math.inf for piece in scores for start in range(len(piece))}
-        self._pieces = endings | scores
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._byte_fallback = byte_fallback
-        self._max_nodes = max_nodes
-        self._clear()
-
-    def __len__(self) -> int:
-        """The number of prefixes scored."""
-        return len(self._children)
-
-    def insert(self, word: str) -> int:
-        """Add the prefixes of ``word`` that are new, and return its number of tokens."""
-        if len(self._children) > self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, []
-        for character in word:
-            path.append(node)
-            edge = node << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._new_node(word, path)
-        return self._tokens[node]
-
-    def _new_node(self, word: str, path: list[int]) -> int:
-        """Score the prefix below ``path`` by trying each piece that it can end with."""
-        pieces, scores, end = self._pieces, self._scores, len(path)
-        origin, n_tokens = path[-1], 1
-        last = pieces.get(word[end - 1], -math.inf)
-        if last == -math.inf:
-            last = self._unknown_score
-            n_tokens = len(word[end - 1].encode()) if self._byte_fallback else 1
-        best = scores[origin] + last
-        for start in range(end - 2, -1, -1):
-            last = pieces.get(word[start:end])
-            if last is None:
-                break
-            if (score := scores[path[start]] + last) >= best:
-                best, origin, n_tokens = score, path[start], 1
-        scores.append(best)
-        self._tokens.append(self._tokens[origin] + n_tokens)
-        return len(scores) - 1
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._tokens = array("d", [0]), array("q", [0])
-
-
-def _count(
-    slices: Iterator[pa.RecordBatch], model: Broadcast, max_trie_nodes: int
-) -> Iterator[pa.RecordBatch]:
+def _count(slices: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model.value)
     byte_fallback = processor.is_byte(processor.piece_to_id("<0x00>"))
-    trie = ScoredTrie(piece_scores(processor), byte_fallback, max_trie_nodes)
+    vocabulary = Vocabulary(piece_scores(processor), byte_fallback)
     for rows in slices:
         normalised = pa.array(map(processor.normalize, rows["text"].to_pylist()), pa.string())
         words, first_words = pretokens(pc.replace_substring(normalised, SPACE_MARK, " "))
         words = words.dictionary_encode()
-        terminal_counts = np.fromiter(map(trie.insert, words.dictionary.to_pylist()), np.int64)
-        counts = terminal_counts[words.indices.to_numpy()]
+        counts = terminal_counts(WordTrie(words.dictionary), vocabulary)[words.indices.to_numpy()]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
