@@ -8,8 +8,10 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, WORD, by_id, corpus, prose, with_clashing_columns
 from tests.support import NO_BROADCAST, bag, settings
+from zonelake.llm import near_dedup
 from zonelake.llm.bag_minhash import Bags, Overlaps, shingle_bags, signatures
 from zonelake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from zonelake.llm.prefix_filter import linkable_groups
 from zonelake.llm.queries import near_duplicate_classes
 
 
@@ -99,6 +101,47 @@ def test_classes_match_brute_force_even_when_groups_span_blocks(spark, block_row
     assert result == bag(brute_force(dict(enumerate(texts))))
 
 
+def templated_pages(n_pages):
+    """Pages that are 70% to 87% template, and so alike without being near copies."""
+    template = prose("template", 200)
+    return [f"{template} {prose(page, 30 + page % 50)}" for page in range(n_pages)]
+
+
+def groups_of(spark, texts):
+    nodes = corpus(spark, texts).selectExpr("doc_id AS node", "coalesce(text, '') AS payload")
+    groups = defaultdict(list)
+    for row in linkable_groups(nodes.select("node"), nodes, 5, 0.8).sort("node").collect():
+        groups[row.group].append(row.node)
+    return list(groups.values())
+
+
+def test_rare_shingles_leave_together_only_the_texts_that_can_be_linked(spark):
+    pages, words, refrain = templated_pages(300), prose(6, 104).split(), prose("song", 30) + " "
+    at_the_threshold = [" ".join(words[::-1]), " ".join(words[:19:-1])]
+    twins = [*at_the_threshold, refrain * 9, refrain * 8, None, " ", edited(pages[0], 1, 0)]
+    assert groups_of(spark, twins + pages) == [[0, 1], [2, 3], [4, 5], [6, 7]]
+    assert groups_of(spark, pages) == []
+
+
+def test_a_crowd_of_templated_pages_is_split_without_losing_a_link(spark, monkeypatch):
+    pages = templated_pages(240)
+    texts = [
+        *pages,
+        *(edited(pages[seed], 1 + seed % 7, seed) for seed in range(40)),
+        *(" ".join(pages[seed].split()[: 212 + seed]) for seed in range(12)),
+    ]
+    crowds = []
+
+    def watched(nodes, *arguments):
+        crowds.append(nodes.count())
+        return linkable_groups(nodes, *arguments)
+
+    monkeypatch.setattr(near_dedup, "linkable_groups", watched)
+    result = bag(near_duplicates(corpus(spark, texts), block_rows=2))
+    assert result == bag(brute_force(dict(enumerate(texts))))
+    assert crowds and min(crowds) > 100
+
+
 def test_the_threshold_is_inclusive_and_repeats_count(spark):
     words, refrain = prose(6, 104).split(), prose(7, 30) + " "
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), refrain * 2, refrain * 9]

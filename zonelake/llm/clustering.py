@@ -4,6 +4,7 @@ A task sees a bounded block of one group, compares only members that it has not
 returns a spanning forest. A larger group is dealt into blocks twice, in two unrelated ways, which
 connects the bulk of a group of copies in linear time. Only the *strays* that this leaves outside
 the group's largest class then meet all the other members, block by block, so no link is lost.
+That would take quadratic time in a group made of strays, so such a group is split up first.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,19 +24,28 @@ from zonelake.workspace import measured, save
 
 # Given payloads and where their blocks start, a test of which pairs of row numbers are similar.
 Matcher = Callable[[pa.Array, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given a frame of ``node``, a ``group`` for each that is similar to another, the same for both.
+Splitter = Callable[[DataFrame], DataFrame]
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
+# A member is copied once per block of strays. Beyond this many, splitting the group costs less.
+MAX_STRAY_BLOCKS = 8
 
 
 def cluster_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_rows: int = BLOCK_ROWS
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    block_rows: int = BLOCK_ROWS,
+    splitter: Splitter | None = None,
 ) -> Lookup:
     """The ``leader`` of each ``node`` that is similar to another of one of its groups.
 
     Nodes have the same leader if a chain of such links joins them.
     ``members`` has ``group``, ``node`` and the payload's ``n_bytes``, with few groups per node.
     ``payloads`` has ``node`` and ``payload``; those of nodes that share no group are not shuffled.
+    ``splitter`` regroups the members of the groups that have many strays.
     """
     share = F.greatest(F.lit(1 / block_rows), F.least(F.col("n_bytes") / BLOCK_BYTES, F.lit(1.0)))
     n_blocks = F.ceil(F.sum(share)).alias("n_blocks")
@@ -51,7 +61,21 @@ def cluster_within_groups(
     blocks = F.when(F.col("n_blocks") > 1, dealings).otherwise(F.array("group"))
     rows = seated.select(F.col("node").alias("leader"), "*", F.inline("seats"))
     leaders = component_leaders(_forests(rows, blocks, matcher))
-    return leaders if most_blocks in (None, 1) else _with_strays(seated, leaders, matcher)
+    if most_blocks in (None, 1):
+        return leaders
+
+    crowded = _crowded(seated, leaders)
+    divided, most_strays = measured(save, _divided(crowded), F.max("n_stray_blocks"))
+    if most_strays is None:
+        return leaders
+    edges = leaders.table
+    if splitter and most_strays > MAX_STRAY_BLOCKS:
+        has_many = F.col("n_stray_blocks") > MAX_STRAY_BLOCKS
+        finer = _split(_members_of(divided.where(has_many), crowded), splitter)
+        stored = seated.select("node", "payload")
+        edges = edges.union(cluster_within_groups(finer, stored, matcher, block_rows).table)
+        divided = divided.where(~has_many)
+    return component_leaders(_stray_links(_members_of(divided, crowded), matcher).union(edges))
 
 
 def with_leaders(rows: DataFrame, leaders: Lookup) -> DataFrame:
@@ -59,21 +83,35 @@ def with_leaders(rows: DataFrame, leaders: Lookup) -> DataFrame:
     return leaders.join(rows, identity=["node"]).withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _with_strays(seated: DataFrame, leaders: Lookup, matcher: Matcher) -> Lookup:
-    """Complete the classes of the groups that did not fit in one block."""
+def _crowded(seated: DataFrame, leaders: Lookup) -> DataFrame:
+    """The members of the groups that did not fit in one block, with their leaders so far."""
     crowded = seated.withColumn("seats", F.filter("seats", lambda seat: seat.n_blocks > 1))
     crowded = with_leaders(crowded.where(F.size("seats") > 0), leaders)
-    crowded = save(crowded).select("node", "leader", "payload", F.inline("seats"))
+    return save(crowded).select("node", "leader", "payload", F.inline("seats"))
 
+
+def _divided(crowded: DataFrame) -> DataFrame:
+    """The groups of several classes, with the ``largest`` and the blocks that the others fill."""
     classes = crowded.groupBy("group", "leader").agg(F.sum("share").alias("share"))
-    divided = classes.groupBy("group").agg(
+    groups = classes.groupBy("group").agg(
         row_count().alias("n_classes"),
         F.max_by("leader", "share").alias("largest"),
         F.ceil(F.sum("share") - F.max("share")).alias("n_stray_blocks"),
     )
-    divided = Lookup(divided.where("n_classes > 1"), ["group"])
-    if divided.is_empty:
-        return leaders
+    return groups.where("n_classes > 1")
+
+
+def _members_of(groups: DataFrame, crowded: DataFrame) -> DataFrame:
+    return Lookup(groups, ["group"]).join(crowded, "inner", identity=["group", "node"])
+
+
+def _split(members: DataFrame, splitter: Splitter) -> DataFrame:
+    sizes = save(members.select("node", F.octet_length("payload").alias("n_bytes")).distinct())
+    return save(splitter(sizes.select("node")).join(sizes, "node"))
+
+
+def _stray_links(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """The edges found when each block of a group's strays meets each block of its members."""
 
     def tiles(n_others: str, tile: Callable[[Column], tuple[Column, Column]]) -> Column:
         others = F.sequence(F.lit(0), F.col(n_others) - 1)
@@ -83,8 +121,7 @@ def _with_strays(seated: DataFrame, leaders: Lookup, matcher: Matcher) -> Lookup
     as_stray = tiles("n_blocks", lambda block: (_dealt(1, "n_stray_blocks"), block))
     is_stray = F.col("leader") != F.col("largest")
     blocks = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
-    edges = _forests(divided.join(crowded, "inner", identity=["group", "node"]), blocks, matcher)
-    return component_leaders(edges.union(leaders.table))
+    return _forests(members, blocks, matcher)
 
 
 def _dealt(deal: int, n_blocks: str = "n_blocks") -> Column:

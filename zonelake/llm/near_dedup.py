@@ -5,7 +5,8 @@
 3. Within a family, the texts' multiset overlap is computed exactly and decides the classes.
 
 So no class rests on an estimate. Of equal texts only one takes part, and only texts with relatives
-are shuffled.
+are shuffled. A band or family that a shared template has filled with unlike texts is split by their
+rarest shingles before they are compared.
 """
 
 import math
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from zonelake.functions import row_count
 from zonelake.llm.bag_minhash import Overlaps, shingle_bags, signatures
 from zonelake.llm.batches import binary_rows, map_texts, valid_text
-from zonelake.llm.clustering import BLOCK_ROWS, cluster_within_groups, with_leaders
+from zonelake.llm.clustering import BLOCK_ROWS, Splitter, cluster_within_groups, with_leaders
 from zonelake.llm.corpus import doc_id, or_empty
+from zonelake.llm.prefix_filter import linkable_groups
 from zonelake.operators.key_filter import KeyFilter
 from zonelake.operators.lookup import Lookup
 from zonelake.workspace import save
@@ -96,10 +98,14 @@ def _classified(documents: DataFrame, similarity: Similarity, block_rows: int) -
     copies = F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), row_count().alias("n")
     texts = save(rows.groupBy(*_TEXT, "payload").agg(*copies))
 
-    families = _families(texts, similarity, block_rows)
     contents = documents.select(_node(), valid_text()).toDF("node", "payload")
+
+    def splitter(nodes: DataFrame) -> DataFrame:
+        return linkable_groups(nodes, contents, similarity.shingle_words, similarity.threshold)
+
+    families = _families(texts, similarity, block_rows, splitter)
     matcher = partial(_match_texts, similarity=similarity)
-    leaders = cluster_within_groups(families, contents, matcher, block_rows)
+    leaders = cluster_within_groups(families, contents, matcher, block_rows, splitter)
 
     texts = save(with_leaders(texts.drop("payload"), leaders))
     classes = texts.groupBy("leader").agg(
@@ -125,7 +131,9 @@ def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return save(map_texts(documents, _sketch, schema, *named, similarity=similarity))
 
 
-def _families(texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _families(
+    texts: DataFrame, similarity: Similarity, block_rows: int, splitter: Splitter
+) -> DataFrame:
     """Each ``node`` that has a relative, in the ``group`` of its family."""
     width = similarity.band_slots
     starts = range(1, similarity.n_slots + 1, width)
@@ -134,7 +142,8 @@ def _families(texts: DataFrame, similarity: Similarity, block_rows: int) -> Data
         F.explode(F.array(bands)).alias("group"), "node", F.lit(similarity.n_slots).alias("n_bytes")
     )
     matcher = partial(_match_sketches, min_agreement=similarity.min_agreement)
-    leaders = cluster_within_groups(buckets, texts.select("node", "payload"), matcher, block_rows)
+    sketches = texts.select("node", "payload")
+    leaders = cluster_within_groups(buckets, sketches, matcher, block_rows, splitter)
     related = leaders.join(texts.select("node", "n_bytes"), "inner", ["node"])
     return save(related.withColumnRenamed("leader", "group"))
 
