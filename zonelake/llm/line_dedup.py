@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -93,7 +93,8 @@ class LineIndex:
         """Each input ``row``, as a struct, with the ``counts`` of its lines in their order.
 
         An index within ``max_broadcast_bytes`` goes to the documents, and nothing is shuffled.
-        Beyond that the line hashes go to their shards, with the same result.
+        Beyond that the line hashes go to their shards, with the same result. Only those found there
+        come back, and a text without any stays where it is read.
         """
         rows = documents.select(whole_row(), valid_text(), doc_id())
         return self._probe_in_place(rows) if self._is_small else self._probe_at_shards(rows)
@@ -112,7 +113,7 @@ class LineIndex:
         # Rows with the same id and text ask the same questions and may share the answers.
         identity = F.struct("doc_id", F.xxhash64("text")).cast("string")
         rows = rows.withColumn("document", identity)
-        asked = rows.select("document", "text").mapInArrow(_all_lines, f"{_LINE}, {_HASHES}")
+        asked = rows.select("document", "text").mapInArrow(_numbered_lines, f"{_LINE}, {_HASHES}")
         asked = self._sharded(save(asked))
 
         # A shard with a very frequent line is copied until no copy has too many probes to answer.
@@ -128,14 +129,26 @@ class LineIndex:
             .cogroup(copies.groupBy("shard", "copy"))
             .applyInArrow(_answer, f"{_LINE}, count bigint")
         )
-        in_order = F.sort_array(F.collect_set(F.struct("line", "count")))["count"]
-        counts = answers.groupBy("document").agg(in_order.alias("counts"))
-        return rows.join(counts, "document").select("row", "counts")
+        in_order = F.sort_array(F.collect_set(F.struct("line", "count"))).alias("found")
+        found = Lookup(answers.groupBy("document").agg(in_order), ["document"])
+        counts = _with_zeros(F.coalesce("found", F.array()), F.size(F.split("text", "\n")))
+        return found.join_few(rows, "left").select("row", counts.alias("counts"))
 
     def _sharded(self, lines: DataFrame) -> DataFrame:
         return lines.withColumn("shard", F.pmod("route", F.lit(self._n_shards)))
 
 
+def _with_zeros(found: Column, n_lines: Column) -> Column:
+    """The counts of all lines, given the ascending ``line`` and the ``count`` of those found."""
+
+    def zeros_before(line: Column, i: Column) -> Column:
+        start = F.zeroifnull(F.get(found, i - 1).line + 1)
+        return F.array_repeat(F.lit(0).cast("long"), (line - start).cast("int"))
+
+    runs = F.transform(found, lambda at, i: F.array_append(zeros_before(at.line, i), at["count"]))
+    return F.concat(F.flatten(runs), zeros_before(n_lines, F.size(found)))
+
+
 class _Shard:
     """One stored shard, ready to be probed."""
 
@@ -196,7 +209,7 @@ def _distinct_lines(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"route": lines.routes[chosen], "key": lines.keys[chosen]})
 
 
-def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in sliced(batches):
         lines = _Lines(rows["text"])
         yield pa.record_batch(
@@ -206,7 +219,7 @@ def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "route": lines.routes,
                 "key": lines.keys,
             }
-        )
+        ).filter(~lines.is_blank)
 
 
 def _probe_texts(texts: Iterator[pa.Array], stored: Broadcast, n_shards: int) -> Iterator[pa.Array]:
@@ -224,4 +237,5 @@ def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
     counts = np.zeros(len(asked), np.int64)
     for shard in map(_Shard, stored.to_pylist()):
         counts = shard.counts(asked["route"].to_numpy(), asked["key"].to_numpy())
-    return asked.select(["document", "line"]).append_column("count", pa.array(counts))
+    answers = asked.select(["document", "line"]).append_column("count", pa.array(counts))
+    return answers.filter(counts > 0)
