@@ -4,6 +4,7 @@ Each takes a folder of source exports, runs its job in a new lake in the shared
 what the job stored. Those that publish use the session's read store.
 """
 
+from collections.abc import Mapping
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -24,6 +25,7 @@ from zonelake.sources.lake import Lake
 from zonelake.sources.layout import TARGET_FILES
 from zonelake.sources.read_store import ReadStore, history_of
 from zonelake.sources.source import ParquetSource, read_tables
+from zonelake.sources.upkeep import store_by_insertion_day
 from zonelake.tables import (
     BIGINT,
     DATE_COLUMNS,
@@ -40,6 +42,7 @@ from zonelake.tables import (
 )
 
 FIRST_LOAD_LIMIT = 1_000_000
+RETENTION_DAYS = {RAW_CLAIMS: 14, RAW_PRESCRIBER: 7}
 
 _LOAD_LOG = schema_of(
     run_number=INT,
@@ -182,6 +185,30 @@ def ingest_all_sources(
     return small_frame(spark, (entry for log in logs for entry in log), _LOAD_LOG)
 
 
+def lake_retention(
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = RUN_DATE,
+    retention: Mapping[Table, int] = RETENTION_DAYS,
+) -> DataFrame:
+    """Store three tables by day up to a week ago, remove their expired days, and load what is new.
+
+    Returns the number of rows and the range of ids of every day that is stored afterwards.
+    """
+    source, lake = ParquetSource(spark, source_dir), Lake.scratch(spark, retention=retention)
+
+    def remaining_days(table: Table) -> DataFrame:
+        store_by_insertion_day(lake, table, source.as_of(run_date - WEEKLY).read(table))
+        lake.expire(table, run_date)
+        ingest(source, lake, table, run_date, files=None)
+        by_day = lake.read(table).groupBy(F.lit(table.name).alias("table_name"), *DATE_COLUMNS)
+        ids = F.min("id").alias("min_id"), F.max("id").alias("max_id")
+        return by_day.agg(row_count().alias("n_rows"), *ids)
+
+    jobs = (partial(remaining_days, table) for table in (RAW_DRUG, RAW_PRESCRIBER, RAW_CLAIMS))
+    return reduce(DataFrame.union, side_by_side(spark, *jobs))
+
+
 def clean_drug(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Cleanse the drug listings into one labelled row per product. Returns the cleansed table."""
     return _run_stage(ParquetSource(spark, source_dir), stages.CLEANSE_DRUGS, run_date)

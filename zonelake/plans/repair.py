@@ -1,4 +1,8 @@
-"""Finding where a raw table has fallen out of step with its source, and fetching what it lacks."""
+"""Finding where a raw table has fallen out of step with its source, and fetching what it lacks.
+
+Once days have expired, only the ids above theirs are compared: among the others, a row that never
+arrived cannot be told from one that was removed on purpose.
+"""
 
 import logging
 from datetime import date
@@ -28,7 +32,7 @@ def compare_with_source(
     The status is 'equal', 'rows_missing' or 'rows_surplus' in the lake, or 'content_differs'. Each
     side is scanned once for a count and a checksum per range; no row is shuffled.
     """
-    return _compare(source.read(table), lake.read(table).select(table.columns), range_bits)
+    return _compare(*_unexpired(source, lake, table), range_bits)
 
 
 def repair_late_rows(source: Source, lake: Lake, table: Table, run_date: date) -> int:
@@ -38,8 +42,8 @@ def repair_late_rows(source: Source, lake: Lake, table: Table, run_date: date) -
     matched, and only where some are missing are whole rows read.
     """
     source.verify(table)
-    rows = source.read(table)
-    offered, stored = ids_in_doubt(rows, lake.read(table))
+    rows, stored_rows = _unexpired(source, lake, table)
+    offered, stored = ids_in_doubt(rows, stored_rows)
     missing = Lookup(offered.join(stored, ID, "anti"), [ID])
     if missing.is_empty:
         return 0
@@ -59,6 +63,11 @@ def ids_in_doubt(offered: DataFrame, stored: DataFrame) -> list[DataFrame]:
     return [differing.join(side, "semi", [ID]).select(ID) for side in placed]
 
 
+def _unexpired(source: Source, lake: Lake, table: Table) -> tuple[DataFrame, DataFrame]:
+    mark, stored = lake.largest_expired_id(table), lake.read(table).select(table.columns)
+    return source.read(table, mark), stored if mark is None else stored.where(F.col(ID) > mark)
+
+
 def _first_id(range_bits: int) -> Column:
     return F.shiftleft(F.shiftright(ID, range_bits), range_bits).alias("first_id")
 

@@ -196,3 +196,23 @@ SELECT *, least(n_rows, 20)::INT AS n_files FROM (VALUES
     ('curated', 'prescriber_report', (SELECT count(*) FROM prescriber_detail))
 ) AS sizes("zone", table_name, n_rows)
 """
+
+
+def _days_after_expiry(table: str, first_kept: str) -> str:
+    early = f"FROM {table} WHERE inserted_at < '2024-03-01'"
+    return f"""
+    SELECT '{table}' AS table_name, {date_parts("stored_on")},
+           count(*) AS n_rows, min(id) AS min_id, max(id) AS max_id
+    FROM (SELECT id, inserted_at::DATE AS stored_on {early} AND inserted_at >= '{first_kept}'
+          UNION ALL
+          SELECT id, DATE '2024-03-07' FROM {table}
+          WHERE coalesce(id > (SELECT max(id) {early}), true))
+    GROUP BY stored_on
+    """
+
+
+DAYS_AFTER_EXPIRY = f"""
+{_days_after_expiry("drug", "-infinity")}
+UNION ALL {_days_after_expiry("prescriber", "2024-03-01")}
+UNION ALL {_days_after_expiry("prescriber_drug", "2024-02-23")}
+"""

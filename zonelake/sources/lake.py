@@ -1,9 +1,10 @@
 """The lake: Parquet tables in a raw, a cleansed and a curated zone, in year/month/day folders."""
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,8 @@ _FILE_LISTING = schema_of(path=TEXT, n_bytes=BIGINT, load_date=DATE)
 
 # A note on a day is named "<day>_<largest id written>", or has one of these in place of the id.
 _NO_ID, _UNMEASURED = "none", "unmeasured"
+# The note on this day stands for all days that have expired.
+_EXPIRED = date.min
 
 
 class Lake:
@@ -42,6 +45,7 @@ class Lake:
 
     Replaced files are moved aside and kept. A long-running job can set ``keep_replaced``: files
     that this object wrote are then deleted once that many later replacements have followed theirs.
+    ``retention`` gives tables the number of calendar days that :meth:`expire` keeps of them.
     """
 
     def __init__(
@@ -51,19 +55,25 @@ class Lake:
         zone_roots: Mapping[str, str] | None = None,
         *,
         keep_replaced: int | None = None,
+        retention: Mapping[Table, int] | None = None,
     ):
         if keep_replaced is not None and keep_replaced < 0:
             raise ValueError(f"cannot keep {keep_replaced} replaced copies")
+        for table, n_days in (retention or {}).items():
+            _require_dated(table)
+            if n_days < 1:
+                raise ValueError(f"cannot keep {n_days} days of {table}")
         self._keep_replaced = keep_replaced
+        self._retention = {str(table): n_days for table, n_days in (retention or {}).items()}
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._zone_roots = {zone: path.rstrip("/") for zone, path in (zone_roots or {}).items()}
         self._folders: dict[str, StagedFolder] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, **options) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "lake"))
+        return cls(spark, new_folder(spark, "lake"), **options)
 
     def path(self, table: Table, day: date | None = None) -> str:
         """The folder of a table, or of one of its days."""
@@ -84,18 +94,24 @@ class Lake:
         noted = map(_day_of_note, self._folder(table).notes())
         return day in noted or bool(_existing(self._folder(table), day))
 
-    def largest_id(self, table: Table) -> int | None:
-        """The largest id over all stored days; None if there are no rows.
+    def largest_id(self, table: Table, before: date = date.max) -> int | None:
+        """The largest id of the days ``before`` a date, expired ones too; None without any rows.
 
         A write to one day notes its own, so only days that were written otherwise are read.
         """
         notes = [(_day_of_note(note), note.split("_")[1]) for note in self._folder(table).notes()]
+        notes = [(day, figure) for day, figure in notes if day < before]
         ids = [int(figure) for _, figure in notes if figure not in (_NO_ID, _UNMEASURED)]
         unmeasured = {day for day, figure in notes if figure == _UNMEASURED}
-        if unknown := set(self.days(table)) - ({day for day, _ in notes} - unmeasured):
+        stored = {day for day in self.days(table) if day < before}
+        if unknown := stored - ({day for day, _ in notes} - unmeasured):
             ids += self.read(table).where(on_days(unknown)).agg(F.max(ID)).first()
         return max((id for id in ids if id is not None), default=None)
 
+    def largest_expired_id(self, table: Table) -> int | None:
+        """The largest id of the days that :meth:`expire` has found past their retention, if any."""
+        return self.largest_id(table, before=_EXPIRED + timedelta(days=1))
+
     def has_write(self, table: Table, write_id: str) -> bool:
         """Whether the write with this id has taken effect."""
         return self._folder(table).has_write(write_id)
@@ -192,6 +208,34 @@ class Lake:
         """Make ``frame`` the content of the whole table."""
         return self.stage(table, frame, **layout).commit([ALL_DAYS])
 
+    def expire(self, table: Table, today: date) -> list[date]:
+        """Remove the days past the table's retention, with their replaced copies.
+
+        The retention counts back from ``today`` inclusive; a table without one keeps everything.
+        The largest expired id stays noted, so no later load fetches those rows again, and an expired
+        day counts as never built.
+
+        Only files that this object wrote are deleted. Expired days that hold any other file are
+        left where they are and returned; their owner can now remove them without causing a reload.
+        """
+        if str(table) not in self._retention:
+            return []
+        first_kept = today - timedelta(days=self._retention[str(table)] - 1)
+        folder = self._folder(table)
+        folder.settle()
+        days = [day for day in self.days(table) if day < first_kept]
+        own = [day for day in days if folder.wrote(_part(day))]
+        notes = {n: part for n, part in folder.notes().items() if _day_of_note(n) < first_kept}
+        mark = self.largest_id(table, first_kept) if table.has_ids else None
+        summary = [] if mark is None else [f"{_EXPIRED}_{mark}"]
+        if own or list(notes) != summary:
+            attempt = folder.new_attempt(uuid.uuid4().hex)
+            for note in summary:
+                folder.add_note(attempt, note)
+            folder.commit(attempt, [*map(_part, own), *notes.values()])
+        folder.delete_replaced(lambda file: _day_of_file(file) < first_kept)
+        return [day for day in days if day not in own]
+
     def stage(
         self,
         table: Table,
@@ -254,8 +298,9 @@ class Lake:
     def _folder(self, table: Table) -> StagedFolder:
         if str(table) not in self._folders:
             zone = self._zone_root(table.zone)
-            files = FileSystem(self.spark, zone)
-            self._folders[str(table)] = StagedFolder(files, zone, table.name, self._keep_replaced)
+            files, expires = FileSystem(self.spark, zone), str(table) in self._retention
+            folder = StagedFolder(files, zone, table.name, self._keep_replaced, expires)
+            self._folders[str(table)] = folder
         return self._folders[str(table)]
 
     def _read(self, table: Table, day: date | None, schema: StructType, options: dict) -> DataFrame:
@@ -314,6 +359,10 @@ def _day_of_note(note: str) -> date:
     return date.fromisoformat(note.split("_")[0])
 
 
+def _day_of_file(file: str) -> date:
+    return date(*map(int, re.search(_DAY_OF_FILE, file).groups()))
+
+
 def _require_dated(table: Table) -> None:
     if not table.dated:
         raise ValueError(f"{table} is not stored by day")

@@ -19,7 +19,7 @@ new one, and the next writer moves the marked folder in. A table has one writer
 import re
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from zonelake.sources.filesystem import FileSystem
 
@@ -30,16 +30,23 @@ class StagedFolder:
     """One table's folder together with its staging area.
 
     Replaced files are kept, unless ``keep_replaced`` limits them to those of so many swaps. Even
-    then only files that this very object committed are deleted, never those of an earlier run.
+    then only files that this very object committed are deleted, never those of an earlier run. It
+    remembers which those are if it has such a limit or ``tracks_files``.
     """
 
     def __init__(
-        self, files: FileSystem, zone_root: str, name: str, keep_replaced: int | None = None
+        self,
+        files: FileSystem,
+        zone_root: str,
+        name: str,
+        keep_replaced: int | None = None,
+        tracks_files: bool = False,
     ):
         self.files = files
         self.path = f"{zone_root}/{name}"
         self._work = f"{zone_root}/_writes/{name}"
         self._keep_replaced = keep_replaced
+        self._tracks_files = tracks_files or keep_replaced is not None
         self._own_files: set[str] = set()
         self._own_copies: deque[str] = deque()
 
@@ -79,15 +86,16 @@ class StagedFolder:
         self.settle()
         if self.has_write(attempt.partition(".")[0]):
             return False
-        if self._keep_replaced is not None:
+        if self._tracks_files:
             self._own_files.update(self.files.data_files(self.output_root(attempt)))
         marker, copy = f"{self._work}/pending/{attempt}", f"{self._work}/{attempt}.old"
         self.files.touch(f"{marker}.old")
         self.files.merge([(self.path + part, copy + part) for part in replaced])
         self.files.rename(f"{marker}.old", f"{marker}.new")
+        if replaced and self._tracks_files:
+            self._own_copies.append(copy)
         self.settle()
-        if replaced and self._keep_replaced is not None:
-            self._retire(copy)
+        self._drop_surplus_copies()
         return True
 
     def settle(self) -> None:
@@ -99,17 +107,29 @@ class StagedFolder:
             done = f"{self._work}/done/{_committed_id(marker) or marker}"
             self.files.rename(f"{self._work}/pending/{marker}", done)
 
+    def wrote(self, part: str) -> bool:
+        """Whether this object committed every file that the table has below the sub-path."""
+        files = self.files.data_files(self.path + part)
+        return self._own_files.issuperset(part + file for file in files)
+
+    def delete_replaced(self, is_due: Callable[[str], bool]) -> None:
+        """Delete the replaced files that this object committed and whose sub-path ``is_due``."""
+        for copy in self._own_copies:
+            self._delete_own(copy, list(filter(is_due, self.files.data_files(copy))))
+
     def _pending(self) -> list[str]:
         # An object store renames by copying, so both markers can be left; '.new' sorts first.
         return self.files.names(f"{self._work}/pending")
 
-    def _retire(self, copy: str) -> None:
-        self._own_copies.append(copy)
-        while len(self._own_copies) > self._keep_replaced:
-            expired = self._own_copies.popleft()
-            for file in self._own_files.intersection(self.files.data_files(expired)):
-                self.files.delete_file(expired + file)
-                self._own_files.remove(file)
+    def _drop_surplus_copies(self) -> None:
+        while self._keep_replaced is not None and len(self._own_copies) > self._keep_replaced:
+            oldest = self._own_copies.popleft()
+            self._delete_own(oldest, self.files.data_files(oldest))
+
+    def _delete_own(self, copy: str, files: Sequence[str]) -> None:
+        for file in self._own_files.intersection(files):
+            self.files.delete_file(copy + file)
+            self._own_files.remove(file)
 
 
 def _committed_id(marker: str) -> str | None:
