@@ -57,6 +57,23 @@ def test_measurements_match_brute_force(spark):
     assert [ledger[id][1:6] for id in range(len(texts))] == list(map(base_measurements, texts))
 
 
+def test_the_starts_and_ends_of_lines_match_brute_force(spark):
+    def edges(text):
+        lines = [line.strip(" \t\r") for line in text.split("\n")]
+        return (
+            sum(line.endswith((".", "”")) for line in lines),
+            sum(line.startswith(("-", "•")) for line in lines),
+            sum(line.endswith(("...", "…")) for line in lines),
+        )
+
+    draw, pieces = random.Random(2), [*"a.”…-• \t\r\n\n\f\x85\u2028", "..."]
+    texts = ["".join(draw.choices(pieces, k=n)) for n in range(300)]
+    texts += ["." * 200_000 + "a", "." + " " * 200_000 + "a"]
+    names = "n_sentence_lines", "n_bullet_lines", "n_ellipsis_lines"
+    counts = by_id(quality_ledger(corpus(spark, texts)).select("doc_id", *names))
+    assert [counts[id][1:] for id in range(len(texts))] == list(map(edges, texts))
+
+
 def test_each_rule_sets_its_own_bit(spark):
     ledger = by_id(quality_ledger(corpus(spark, [*SPOILT.values(), SOUND])))
     assert list(SPOILT) == list(RULES)

@@ -5,6 +5,7 @@ then work on those bits alone, so changing one's mind never means reading the co
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from zonelake.llm.expressions import fields_once, let, total
 
 REPEAT_WINDOW = 8
 
+# The white space of ASCII other than the blank.
+_GAPS = "\t\n\v\f\r"
+_LINE_START, _LINE_END = r"(?md)^[ \t\r]*+", r"[ \t\r]*+(?md)$"
+
 # When a text fails each rule. A rule's place is its bit in stored ledgers, so only append.
 RULES = {
     "too_few_words": "n_words < 20",
@@ -122,53 +127,48 @@ def _bit(rule: str) -> Column:
 
 
 def _measure(text: Column) -> Column:
-    words = F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
+    # Splitting at one plain character takes no regular expression.
+    spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), _GAPS, text)
+    words = F.array_remove(F.split(spaced, " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     parts = F.struct(words.alias("words"), lines.alias("lines"))
     return let(parts, lambda bound: _measurements(text, bound.words, bound.lines))
 
 
 def _measurements(text: Column, words: Column, lines: Column) -> Column:
-    def characters(kind: str) -> Column:
-        return F.regexp_count(text, F.lit(kind))
-
-    def lines_with(start: int, length: int, pattern: str) -> Column:
-        edges = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")).substr(start, length))
-        return F.size(F.filter(edges, lambda edge: edge.rlike(pattern)))
+    def matches(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
 
     word_chars = F.length(F.concat_ws("", words))
     counts = {
         "n_words": F.size(words),
         "word_chars": word_chars,
-        "n_symbols": characters("[#*$%&|<>]"),
+        "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(_window_hashes(words), _words_in_repeated_windows),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letters": word_chars - characters(rf"[^\p{{L}}{SPACE}\p{{M}}]"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_broken_chars": characters(r"[\x00-\x08\x0E-\x1F�]"),
+        "n_letters": word_chars - matches(rf"[^\p{{L}}{SPACE}\p{{M}}]"),
+        "n_capitals": matches(r"\p{Lu}"),
+        "n_broken_chars": matches(r"[\x00-\x08\x0E-\x1F�]"),
         "n_lines": F.size(lines),
-        "n_sentence_lines": lines_with(-1, 1, "[.!?\"'”»。！？]"),
-        "n_bullet_lines": lines_with(1, 1, "[-*•‣◦]"),
-        "n_ellipsis_lines": lines_with(-3, 3, r"(\.\.\.|…)$"),
+        "n_sentence_lines": matches("[.!?\"'”»。！？]" + _LINE_END),
+        "n_bullet_lines": matches(_LINE_START + "[-*•‣◦]"),
+        "n_ellipsis_lines": matches(r"[.…](?<=\.\.\.|…)" + _LINE_END),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _window_hashes(words: Column) -> Column:
-    """A 64-bit hash of each window of words, made from those of its two halves."""
-    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
-    while width < REPEAT_WINDOW:
-        hashes, width = _doubled(hashes, width), 2 * width
-    return hashes
+    """A 64-bit hash of each window of words, made from the hashes of those words."""
 
+    def combined(hashes: Column) -> Column:
+        def window(first: Column, i: Column) -> Column:
+            return F.xxhash64(first, *(hashes[i + step] for step in range(1, REPEAT_WINDOW)))
 
-def _doubled(hashes: Column, width: int) -> Column:
-    def joined(halves: Column) -> Column:
-        firsts = F.slice(halves, 1, F.greatest(F.size(halves) - width, F.lit(0)))
-        return F.transform(firsts, lambda first, i: F.xxhash64(first, halves[i + width]))
+        n_windows = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
+        return F.transform(F.slice(hashes, 1, n_windows), window)
 
-    return let(hashes, joined)
+    return let(F.transform(words, lambda word: F.xxhash64(word)), combined)
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
