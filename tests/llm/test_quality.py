@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from unicodedata import category
 
 import pytest
 
@@ -74,6 +75,15 @@ def test_the_starts_and_ends_of_lines_match_brute_force(spark):
     assert [counts[id][1:] for id in range(len(texts))] == list(map(edges, texts))
 
 
+def test_letters_and_capitals_match_their_unicode_categories(spark):
+    texts = [*ODD_TEXTS, *SPOILT.values(), "aB c\u0301d É1e ß"]
+    ledger = by_id(quality_ledger(corpus(spark, texts)))
+    for id, text in enumerate(texts):
+        kinds = list(map(category, text or ""))
+        assert ledger[id].n_letters == sum(kind[0] in "LM" for kind in kinds)
+        assert ledger[id].n_capitals == kinds.count("Lu")
+
+
 def test_each_rule_sets_its_own_bit(spark):
     ledger = by_id(quality_ledger(corpus(spark, [*SPOILT.values(), SOUND])))
     assert list(SPOILT) == list(RULES)

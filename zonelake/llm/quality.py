@@ -131,13 +131,19 @@ def _measure(text: Column) -> Column:
     spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), _GAPS, text)
     words = F.array_remove(F.split(spaced, " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    parts = F.struct(words.alias("words"), lines.alias("lines"))
-    return let(parts, lambda bound: _measurements(text, bound.words, bound.lines))
+    skeleton = F.regexp_replace(text, "[a-z][a-z ]*+", "a")
+    parts = F.struct(skeleton.alias("skeleton"), words.alias("words"), lines.alias("lines"))
+    return let(parts, lambda bound: _measurements(bound.skeleton, bound.words, bound.lines))
 
 
-def _measurements(text: Column, words: Column, lines: Column) -> Column:
+def _measurements(skeleton: Column, words: Column, lines: Column) -> Column:
+    """``skeleton`` is the text with one letter in place of each stretch of words in a to z.
+
+    It is a fraction as long, and the same to any pattern that counts other characters.
+    """
+
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(skeleton, F.lit(pattern))
 
     word_chars = F.length(F.concat_ws("", words))
     counts = {
