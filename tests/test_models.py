@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import statistics
 from collections import Counter
 from decimal import Decimal
@@ -9,8 +10,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, claim, column, drug, frame, run_sql
-from zonelake.models import queries
+from tests.support import (
+    NO_BROADCAST,
+    bag,
+    claim,
+    column,
+    drug,
+    frame,
+    physical_plan,
+    run_sql,
+    settings,
+)
+from zonelake.models import queries, specialty
 from zonelake.models.anomalies import anomaly_scores
 from zonelake.models.cost import estimate_costs
 from zonelake.models.features import Vocabulary
@@ -60,6 +71,42 @@ def test_specialties_of_held_out_prescribers_beat_the_commonest_guess(raw_claims
     assert bag(relabelled.select("presc_id", "predicted_specialty")) == bag(predictions)
 
 
+def test_scores_per_prescriber_and_label_are_never_shuffled(spark):
+    rows = [claim(n, prscrbr_npi=n, prscrbr_type=f"kind {n % 3}") for n in range(12)]
+    plan = physical_plan(impute_specialties(frame(spark, RAW_CLAIMS, rows)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert shuffles and not [keys for keys in shuffles if "presc_id" in keys and "label" in keys]
+
+
+@pytest.mark.parametrize("n_bytes, joins", [(0, {}), (1500, NO_BROADCAST), (10**6, {})])
+def test_every_drug_counts_however_few_are_broadcast(spark, monkeypatch, n_bytes, joins):
+    monkeypatch.setattr(specialty, "BROADCAST_BYTES", n_bytes)
+    draw, prior = random.Random(7), specialty.PRIOR_USES
+    kinds = {npi: f"kind {draw.randrange(6)}" for npi in range(80)}
+    used = {npi: {f"drug {draw.randrange(40)}" for _ in range(6)} for npi in kinds}
+    uses = [(npi, name) for npi in kinds for name in sorted(used[npi])]
+    seen = [(kinds[npi], name) for npi, name in uses if npi % 5]
+    pairs, (by_kind, by_drug) = Counter(seen), map(Counter, zip(*seen))
+    members = Counter(kind for npi, kind in kinds.items() if npi % 5)
+
+    def likeliest(names):
+        def score(kind):
+            gains = [math.log1p(pairs[kind, n] / by_drug[n] * len(seen) / prior) for n in names]
+            unseen = len(names) * [math.log(prior / (by_kind[kind] + prior))]
+            return sum(math.floor(x * 1e6) for x in (math.log(members[kind]), *unseen, *gains))
+
+        return max(sorted({kind for kind, name in pairs if name in names}), key=score)
+
+    rows = [
+        claim(id, prscrbr_npi=npi, prscrbr_type=kinds[npi], gnrc_name=name)
+        for id, (npi, name) in enumerate(uses)
+    ]
+    with settings(spark, joins):
+        result = impute_specialties(frame(spark, RAW_CLAIMS, rows))
+        found = bag(result.select("presc_id", "predicted_specialty"))
+    assert found == bag([(npi, likeliest(names)) for npi, names in used.items()])
+
+
 def test_every_row_gets_a_finite_positive_cost(spark, source_dir):
     sql = """
     SELECT id, tot_drug_cst,

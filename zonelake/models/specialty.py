@@ -3,19 +3,30 @@
 The model is a table of counts per label and drug, and scoring is a join and a sum, so it holds
 every label and every drug however many there are. Which drugs a prescriber uses counts, not how
 often. Scores are whole millionths, so the order of summing cannot change a prediction.
+
+Scoring makes a row for each use of a drug and each label seen with that drug, far too many to
+shuffle. A prescriber's uses therefore meet in one task first, which makes those rows and sums them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
+from zonelake.models.features import Vocabulary
 from zonelake.models.split import TRAIN, split
+from zonelake.operators.hot_keys import task_count
 from zonelake.operators.lookup import Lookup
 from zonelake.plans.cleanse import claim_columns
 from zonelake.workspace import measured, save
 
 # Each label starts with so many imagined uses of drugs, in the proportions of all prescribers.
 PRIOR_USES = 10.0
+# So much of the model is broadcast, most used drugs first. The rest is joined through a shuffle.
+BROADCAST_BYTES = 16 << 20
+PRESCRIBERS_PER_TASK = 10_000
+
+_GAIN_BITS = 32
+_BYTES_PER_LABEL, _BYTES_PER_DRUG = 8, 64
 
 
 def known_specialties(raw_claims: DataFrame) -> DataFrame:
@@ -45,9 +56,9 @@ def impute_specialties(raw_claims: DataFrame) -> DataFrame:
     prescribers, n_uses = measured(
         save, labelled.join(used, "presc_id"), F.sum(F.when(is_training, n_drugs))
     )
-    training = prescribers.where(is_training).selectExpr("known_specialty AS label", "drugs")
+    training = _with_label_numbers(prescribers.where(is_training))
     sizes = row_count().alias("n_members"), F.sum(n_drugs).alias("n_uses")
-    labels = Lookup(training.groupBy("label").agg(*sizes), ["label"])
+    labels = Lookup(training.groupBy("label_number", "label").agg(*sizes), ["label_number"])
 
     likeliest = _likeliest(prescribers, _evidence_by_drug(training, n_uses or 0), labels)
     commonest = labels.table.agg(_label_with_most(F.col("n_members"))).scalar()
@@ -55,29 +66,70 @@ def impute_specialties(raw_claims: DataFrame) -> DataFrame:
     return prescribers.join(likeliest, "presc_id", "left").select(*labelled.columns, predicted)
 
 
-def _evidence_by_drug(training: DataFrame, n_uses: int) -> Lookup:
-    """Per drug and label seen with it: its log-likelihood above that of never having been seen."""
-    counts = training.select("label", F.explode("drugs").alias("drug")).groupBy("drug", "label")
-    drugs = (
-        counts.agg(row_count().alias("n"))
-        .groupBy("drug")
-        .agg(F.collect_list(F.struct("label", "n")).alias("seen"), F.sum("n").alias("n_users"))
+def _with_label_numbers(prescribers: DataFrame) -> DataFrame:
+    named = prescribers.selectExpr("presc_id", "known_specialty AS label", "drugs")
+    numbered = Vocabulary(named, "label").lookup.join(named, "inner", identity=["presc_id"])
+    return numbered.withColumnRenamed("dimension", "label_number")
+
+
+def _evidence_by_drug(training: DataFrame, n_uses: int) -> DataFrame:
+    """Per drug and label seen with it: its log-likelihood above that of never having been seen.
+
+    Each item of ``evidence`` holds that gain in its low bits and the label's number above them.
+    """
+    uses = training.select("label_number", F.explode("drugs").alias("drug"))
+    counts = uses.groupBy("drug", "label_number").agg(row_count().alias("n"))
+    drugs = counts.groupBy("drug").agg(
+        F.collect_list(F.struct("label_number", "n")).alias("seen"), F.sum("n").alias("n_users")
     )
 
     def evidence(seen: Column) -> Column:
         gain = F.log1p(seen.n / F.col("n_users") * n_uses / PRIOR_USES)
-        return F.struct(seen.label.alias("label"), _millionths(gain).alias("gain"))
+        return F.shiftleft(seen.label_number.cast("long"), _GAIN_BITS) + _millionths(gain)
+
+    return save(drugs.select("drug", "n_users", F.transform("seen", evidence).alias("evidence")))
+
 
-    return Lookup(drugs.select("drug", F.transform("seen", evidence).alias("evidence")), ["drug"])
+def _common_and_rare(evidence: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most used drugs, as far as they fit in ``BROADCAST_BYTES``, and all others.
+
+    The window sees one row per distinct number of users.
+    """
+    n_bytes = F.octet_length("drug") + _BYTES_PER_DRUG + _BYTES_PER_LABEL * F.size("evidence")
+    so_far = F.sum(F.sum(n_bytes)).over(Window.orderBy(F.desc("n_users")))
+    bands = evidence.groupBy("n_users").agg(so_far.alias("n_bytes"))
+    (most_users,) = bands.where(F.col("n_bytes") > BROADCAST_BYTES).agg(F.max("n_users")).first()
+    is_rare = F.col("n_users") <= (most_users or 0)
+    return evidence.where(~is_rare).drop("n_users"), evidence.where(is_rare).drop("n_users")
 
 
-def _likeliest(prescribers: DataFrame, evidence: Lookup, labels: Lookup) -> DataFrame:
+def _evidence_by_use(prescribers: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The evidence of each prescriber's drugs, partitioned by prescriber.
+
+    Only that of rare drugs, which were seen with few labels, travels with their uses.
+    """
+    common, rare = _common_and_rare(evidence)
     uses = prescribers.selectExpr("presc_id", "size(drugs) AS n_drugs", "explode(drugs) AS drug")
+    names = F.broadcast(common.select("drug"))
+    carried = Lookup(rare.withColumnRenamed("evidence", "carried"), ["drug"])
+    rare_uses = carried.join(uses.join(names, "drug", "anti"), "inner")
+    n_tasks = max(task_count(uses.sparkSession), prescribers.count() // PRESCRIBERS_PER_TASK + 1)
+    return (
+        uses.join(names, "drug", "semi")
+        .unionByName(rare_uses, allowMissingColumns=True)
+        .repartition(n_tasks, "presc_id")
+        .join(F.broadcast(common), "drug", "left")
+        .select("presc_id", "n_drugs", F.coalesce("evidence", "carried").alias("evidence"))
+    )
+
+
+def _likeliest(prescribers: DataFrame, evidence: DataFrame, labels: Lookup) -> DataFrame:
+    label_number = F.shiftright("item", _GAIN_BITS).cast("int").alias("label_number")
     gains = (
-        evidence.join(uses, "inner")
-        .select("presc_id", "n_drugs", F.inline("evidence"))
-        .groupBy("presc_id", "n_drugs", "label")
-        .agg(F.sum("gain").alias("gain"))
+        _evidence_by_use(prescribers, evidence)
+        .select("presc_id", "n_drugs", F.explode("evidence").alias("item"))
+        .groupBy("presc_id", "n_drugs", label_number)
+        .agg(F.sum(F.col("item").bitwiseAND(2**_GAIN_BITS - 1)).alias("gain"))
     )
     unseen = _millionths(F.log(PRIOR_USES / (F.col("n_uses") + PRIOR_USES)))
     score = _millionths(F.log("n_members")) + F.col("n_drugs") * unseen + F.col("gain")
