@@ -7,8 +7,19 @@ from functools import cache
 from itertools import combinations
 
 import pytest
-
-from tests.support import bag, claim, column, drug, edit_distance, frame, prescriber, run_sql
+from pyspark.sql import functions as F
+
+from tests.support import (
+    bag,
+    claim,
+    column,
+    drug,
+    edit_distance,
+    frame,
+    physical_plan,
+    prescriber,
+    run_sql,
+)
 from zonelake import SchemaMismatch
 from zonelake.plans.sql import CLEANSED_DRUGS, LATEST_PRESCRIBER_LISTINGS, PRODUCT_TOTALS
 from zonelake.quality import audit, claims, queries
@@ -157,3 +168,18 @@ def test_the_sample_is_unbiased_and_independent_of_row_order(spark, exports):
     assert column(audit_sample(raw, seed=1), "id") != drawn
     median = statistics.median(column(raw, "id"))
     assert abs(statistics.mean(n <= median for n in drawn) - 0.5) <= 3 / math.sqrt(len(drawn))
+
+
+@pytest.mark.parametrize("n_blank", [0, 150_000])
+def test_many_distinct_rows_are_dealt_out_before_they_are_grouped(spark, n_blank):
+    n_paired = 300_000
+    name = F.when(F.col("id") < n_paired, (F.col("id") % (n_paired // 2)).cast("string"))
+    rows = spark.range(n_paired + n_blank, numPartitions=1).select(
+        "id", name.alias("name"), (-F.col("id")).alias("inserted_at")
+    )
+    result = claims.deduplicate(rows)
+    assert "REPARTITION_BY_NUM" in physical_plan(result)
+    assert ("LeftAnti" in physical_plan(result)) == bool(n_blank)
+    pairs = [(id, str(id), -id, 2) for id in range(n_paired // 2)]
+    blanks = [(n_paired, None, -n_paired, n_blank)] if n_blank else []
+    assert bag(result) == bag(pairs + blanks)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonelake.concurrency import side_by_side
 from zonelake.functions import row_count, totals
+from zonelake.operators.grouping import aggregate_many_groups
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.frames import small_frame
 from zonelake.sources.lake import Lake
@@ -65,7 +66,10 @@ def quarantine(
 def deduplicate(rows: DataFrame) -> DataFrame:
     """One row, that with the smallest id, for all ``n_copies`` that differ only in id and time."""
     content = [name for name in rows.columns if name not in ("id", "inserted_at")]
-    originals = rows.groupBy(*content).agg(
+    originals = aggregate_many_groups(
+        rows,
+        content,
+        ["id"],
         F.min("id").alias("id"),
         F.min_by("inserted_at", "id").alias("inserted_at"),
         row_count().alias("n_copies"),
