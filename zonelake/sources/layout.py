@@ -4,6 +4,7 @@ Rows stay in the order of their key where possible, so each file covers a narrow
 later reads can skip it by its statistics.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from zonelake.tables import DATE_COLUMNS
 TARGET_FILES = 20
 # Beyond the target of each day, so many more files per piece are still not worth a shuffle.
 FILES_PER_PIECE = 2
+# The most rows that a task should sort. Ranges are cut by a sample, so they aim somewhat lower.
+MAX_SORTED_ROWS = 1_000_000
+RANGE_FILL = 0.75
 
 _PLACE = "_place"
 
@@ -36,6 +40,20 @@ def dealt_evenly(files: int, stored: DataFrame, key: Sequence[str]) -> DataFrame
     return placed.repartitionByRange(files, *key, _PLACE).drop(_PLACE)
 
 
+def sortable_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """The rows in ranges of ``order`` that a task can sort in memory; None if every piece fits.
+
+    A scan is cut by compressed bytes, which say little about the rows in a piece, so those are
+    counted. Rows that tie in ``order`` are told apart by a hash, the same in a retried task.
+    """
+    pieces = rows.groupBy(F.spark_partition_id()).count()
+    n_rows, largest = pieces.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= MAX_SORTED_ROWS:
+        return None
+    n_ranges = math.ceil(n_rows / (RANGE_FILL * MAX_SORTED_ROWS))
+    return rows.repartitionByRange(n_ranges, *order, F.xxhash64(*rows.columns))
+
+
 def is_scattered_by_day(rows: DataFrame) -> bool:
     """Whether writing each piece to its days' folders would leave many small files."""
     n_pieces = piece_count(rows)

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import row_count, stamp
 from zonelake.sources.lake import Lake
-from zonelake.sources.layout import is_scattered_by_day
-from zonelake.tables import Table
+from zonelake.sources.layout import is_scattered_by_day, sortable_ranges
+from zonelake.tables import DATE_COLUMNS, Table
 
 
 def store_by_insertion_day(lake: Lake, table: Table, rows: DataFrame) -> int:
-    """Store source rows in the days of their ``inserted_at``, replacing those days only."""
+    """Store source rows in the days of their ``inserted_at``, replacing those days only.
+
+    A task sorts its rows by day to write them, so large pieces are first cut into smaller ranges.
+    """
     dated = stamp(rows, "inserted_at")
+    ranges = sortable_ranges(dated, [*DATE_COLUMNS, *(table.key or ["inserted_at"])])
+    if ranges is not None:
+        return lake.replace_days(table, ranges, regroup=False)
     return lake.replace_days(table, dated, regroup=is_scattered_by_day(dated))
 
 
