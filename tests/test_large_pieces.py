@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, claim, export
+from tests.support import NO_BROADCAST, assert_matches_sql, change, claim, column, export, frame, settings
+from zonelake.changes import corrections
 from zonelake.sources import layout, queries, sql
+from zonelake.tables import RAW_CHANGES, RAW_CLAIMS
 
 MOST_ROWS = 40
 BUSY_DAY = datetime(2024, 2, 20, 12)
@@ -40,3 +42,13 @@ def test_a_large_piece_is_stored_by_several_tasks(spark, one_piece):
     stored = queries.lake_backfill_days(spark, one_piece)
     assert most_rows_in_a_file(stored) <= MOST_ROWS
     assert_matches_sql(stored, one_piece, sql.CLAIMS_BY_INSERTION_DAY)
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_a_large_load_is_stored_corrected_by_several_tasks(spark, lake, joins):
+    with settings(spark, joins):
+        corrections.merge_changes(lake, frame(spark, RAW_CHANGES, [change(1, 0, "D")]))
+        rows = frame(spark, RAW_CLAIMS, CLAIMS).coalesce(1)
+        corrections.store_claims(lake, rows, BUSY_DAY.date())
+    assert most_rows_in_a_file(corrections.merged_claims(lake)) <= MOST_ROWS
+    assert column(corrections.merged_claims(lake), "id") == list(range(1, 300))

@@ -16,6 +16,7 @@ from zonelake.functions import row_count
 from zonelake.operators.id_ranges import IdRanges
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.lake import FILE, Lake
+from zonelake.sources.layout import sortable_ranges
 from zonelake.tables import (
     BIGINT,
     BOOLEAN,
@@ -80,7 +81,8 @@ def store_claims(
         "changed_at": F.lit(None).cast(TIMESTAMP),
         "is_deleted": F.lit(False),
     }
-    rows = raw_claims.withColumns(uncorrected)
+    ranges = sortable_ranges(raw_claims, ["id"])
+    rows = (raw_claims if ranges is None else ranges).withColumns(uncorrected)
     if RAW_CHANGES.name in lake.table_names(RAW_CHANGES.zone):
         known = lake.read(RAW_CHANGES).where(IdRanges(raw_claims, "id").cover("row_id"))
         rows = _applied(rows, Lookup(winning_changes(known), ["id"]))

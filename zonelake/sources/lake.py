@@ -1,5 +1,6 @@
 """The lake: Parquet tables in a raw, a cleansed and a curated zone, in year/month/day folders."""
 
+import math
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,6 +25,8 @@ FILE = "_file"
 
 # Spark reads a row group in one task, so this lets even a single large file be read by many.
 ROW_GROUP_ROWS = 1_000_000
+# Named files are read in at most so many scans, which keeps the plan small.
+MAX_SCANS = 64
 
 _DAY_OF_FILE = r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$"
 _FILE_IN_TABLE = r"(/year=\d+/month=\d+/day=\d+)?/[^/]+$"
@@ -133,10 +136,17 @@ class Lake:
         return self.read(table).withColumn(FILE, file)
 
     def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
-        """The rows, with their date columns, of files that :meth:`locate` has named."""
+        """The rows, with their date columns, of files that :meth:`locate` has named.
+
+        Spark spreads a scan over the cores, and packs several files in a task if there are more.
+        Each scan therefore takes a file per core, so a task that rewrites them sorts about one.
+        """
         root = self.path(table)
         reader = self.spark.read.schema(table.stored_schema).option("basePath", root)
-        return reader.parquet(*(root + file for file in files))
+        paths = [root + file for file in files]
+        step = max(self.spark.sparkContext.defaultParallelism, math.ceil(len(paths) / MAX_SCANS))
+        scans = (reader.parquet(*paths[at : at + step]) for at in range(0, len(paths) or 1, step))
+        return reduce(DataFrame.union, scans)
 
     def describe(self, zone: str, name: str, day: date) -> Table:
         """An undeclared table, with the columns of ``day`` or, if that is empty, of its latest."""
