@@ -1,6 +1,6 @@
 """Source pieces that hold more rows than one task should sort."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -44,6 +44,13 @@ def test_a_large_piece_is_stored_by_several_tasks(spark, one_piece):
     assert_matches_sql(stored, one_piece, sql.CLAIMS_BY_INSERTION_DAY)
 
 
+def test_overwriting_a_day_keeps_all_files_of_a_busy_one(spark, one_piece):
+    totals = queries.lake_day_overwrite(spark, one_piece, date(2024, 2, 21))
+    assert most_rows_in_a_file(totals) <= MOST_ROWS
+    counts = {row.day: row.n_rows for row in totals.collect()}
+    assert counts == dict.fromkeys(range(22, 30), 10) | {20: 210, 21: 8}
+
+
 @pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
 def test_a_large_load_is_stored_corrected_by_several_tasks(spark, lake, joins):
     with settings(spark, joins):
