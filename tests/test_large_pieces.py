@@ -6,10 +6,21 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NO_BROADCAST, assert_matches_sql, change, claim, column, export, frame, settings
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    bag,
+    change,
+    claim,
+    column,
+    export,
+    frame,
+    settings,
+)
 from zonelake.changes import corrections
 from zonelake.sources import layout, queries, sql
-from zonelake.tables import RAW_CHANGES, RAW_CLAIMS
+from zonelake.sources.upkeep import store_by_insertion_day
+from zonelake.tables import RAW, RAW_CHANGES, RAW_CLAIMS, Table
 
 MOST_ROWS = 40
 BUSY_DAY = datetime(2024, 2, 20, 12)
@@ -51,6 +62,13 @@ def test_overwriting_a_day_keeps_all_files_of_a_busy_one(spark, one_piece):
     assert counts == dict.fromkeys(range(22, 30), 10) | {20: 210, 21: 8}
 
 
+def test_rows_without_a_key_are_spread_though_they_share_an_instant(spark, lake):
+    rows = frame(spark, RAW_CLAIMS, CLAIMS).drop("tot_benes").coalesce(1)
+    store_by_insertion_day(lake, Table(RAW, RAW_CLAIMS.name, rows.schema), rows)
+    assert most_rows_in_a_file(lake.read(RAW_CLAIMS)) <= MOST_ROWS
+    assert bag(lake.read(RAW_CLAIMS).select(rows.columns)) == bag(rows)
+
+
 @pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
 def test_a_large_load_is_stored_corrected_by_several_tasks(spark, lake, joins):
     with settings(spark, joins):
