@@ -69,6 +69,12 @@ def test_rows_without_a_key_are_spread_though_they_share_an_instant(spark, lake)
     assert bag(lake.read(RAW_CLAIMS).select(rows.columns)) == bag(rows)
 
 
+def test_a_day_written_by_several_tasks_is_read_whole(spark, one_piece):
+    stored = queries.lake_scan_day(spark, one_piece, [BUSY_DAY.date()])
+    assert most_rows_in_a_file(stored) <= MOST_ROWS
+    assert column(stored, "id") == [row["id"] for row in CLAIMS if row["inserted_at"] == BUSY_DAY]
+
+
 @pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
 def test_a_large_load_is_stored_corrected_by_several_tasks(spark, lake, joins):
     with settings(spark, joins):
