@@ -75,6 +75,12 @@ def test_a_day_written_by_several_tasks_is_read_whole(spark, one_piece):
     assert column(stored, "id") == [row["id"] for row in CLAIMS if row["inserted_at"] == BUSY_DAY]
 
 
+def test_inventory_counts_a_day_of_several_files_once(spark, one_piece):
+    found = queries.zone_inventory(spark, one_piece).where("table_name = 'prescriber_drug'").first()
+    assert found.n_days == 10
+    assert found.n_files >= 9 + 210 / MOST_ROWS
+
+
 @pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
 def test_a_large_load_is_stored_corrected_by_several_tasks(spark, lake, joins):
     with settings(spark, joins):
