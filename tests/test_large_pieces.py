@@ -20,6 +20,8 @@ from tests.support import (
 from zonelake.changes import corrections
 from zonelake.sources import layout, queries, sql
 from zonelake.sources.upkeep import store_by_insertion_day
+from zonelake.streaming import jobs
+from zonelake.streaming.feed import Feed
 from zonelake.tables import RAW, RAW_CHANGES, RAW_CLAIMS, Table
 
 MOST_ROWS = 40
@@ -89,3 +91,15 @@ def test_a_large_load_is_stored_corrected_by_several_tasks(spark, lake, joins):
         corrections.store_claims(lake, rows, BUSY_DAY.date())
     assert most_rows_in_a_file(corrections.merged_claims(lake)) <= MOST_ROWS
     assert column(corrections.merged_claims(lake), "id") == list(range(1, 300))
+
+
+def test_a_batch_that_alters_many_files_gives_a_task_about_one(spark, lake, tmp_path):
+    n_rows = 3 * spark.sparkContext.defaultParallelism * MOST_ROWS
+    rows = frame(spark, RAW_CLAIMS, map(claim, range(n_rows)))
+    corrections.store_claims(lake, rows, BUSY_DAY.date(), rows_per_file=MOST_ROWS)
+    deletes = frame(spark, RAW_CHANGES, [change(id, id, "D") for id in range(0, n_rows, 10)])
+    feed = Feed(spark, str(tmp_path / "landing"), str(tmp_path / "progress"))
+    deletes.write.parquet(feed.landing)
+    jobs.apply_changes(feed, lake).awaitTermination()
+    assert most_rows_in_a_file(corrections.merged_claims(lake)) <= MOST_ROWS
+    assert column(corrections.merged_claims(lake), "id") == [id for id in range(n_rows) if id % 10]
