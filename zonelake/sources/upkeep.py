@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count, stamp
-from zonelake.sources.lake import Lake
+from zonelake.sources.lake import ROW_GROUP_ROWS, Lake
 from zonelake.sources.layout import is_scattered_by_day, sortable_ranges
 from zonelake.tables import DATE_COLUMNS, Table
 
@@ -29,10 +29,16 @@ def resize_day(lake: Lake, table: Table, day: date, files: int) -> bool:
     """Merge or split a day into ``files`` files, unless it has that many or none.
 
     The old files stay in place until the new ones are complete. Returns whether it rewrote the day.
+
+    A small day is shuffled into ranges of its key. Beyond a row group per file, each task copies
+    its share straight from the old files, which take a fraction of the bytes of shuffled rows. Such
+    a day is shuffled only if it has too few pieces with rows to fill every file.
     """
     if lake.data_files(table, day).count() in (0, files):
         return False
-    lake.replace_day(table, lake.read_day(table, day), day, files=files)
+    rows = lake.read_day(table, day)
+    is_small = rows.count() <= files * ROW_GROUP_ROWS
+    lake.replace_day(table, rows, day, files=files, regroup=is_small)
     return True
 
 
