@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
-from zonelake.operators.id_ranges import IdRanges
+from zonelake.operators.id_ranges import IdRanges, Span, span_of
+from zonelake.operators.key_filter import Shortlist
 from zonelake.operators.lookup import Lookup
 from zonelake.sources.lake import FILE, Lake
 from zonelake.sources.layout import sortable_ranges
@@ -27,7 +28,7 @@ from zonelake.tables import (
     Table,
     schema_of,
 )
-from zonelake.workspace import checkpoint
+from zonelake.workspace import checkpoint, measured
 
 UPDATE = "U"
 DELETE = "D"
@@ -47,7 +48,7 @@ CORRECTED_CLAIMS = Table(
 
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The updates and deletes. Any other operation is ignored."""
-    return changes.where(F.col("op").isin(UPDATE, DELETE))
+    return changes.where(_is_valid())
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -94,24 +95,37 @@ def merge_changes(lake: Lake, changes: DataFrame, rows_per_file: int = ROWS_PER_
     """Log the changes, rewrite the files in which they alter a row, and return how many those are.
 
     Readers see all of the merge or none. Repeating it, also after a failure, adds nothing twice.
+
+    The claims are scanned once to find the files, and those once to rewrite them. If the changes
+    are too many to broadcast, the first scan sets aside the rows that they may alter.
     """
-    changes = checkpoint(changes)
-    log_changes(lake, changes)
+    spans = F.struct(span_of("change_id"), span_of(F.when(_is_valid(), F.col("row_id"))))
+    changes, (change_span, row_span) = measured(checkpoint, changes, spans)
+    is_repeat = log_changes(lake, changes, change_span) == 0
     winners = Lookup(winning_changes(changes), ["id"])
-    stored = lake.locate(CORRECTED_CLAIMS).where(IdRanges(winners.table, "id").cover("id"))
-    altered = winners.join_few(stored, "inner").where(supersedes())
+    nearby = IdRanges(winners.table, "id", span=row_span).cover("id")
+    stored, shortlist = lake.locate(CORRECTED_CLAIMS), None
+    # A repeat alters rows only after a failure, so its search reads just their ids and versions.
+    if not winners.is_small and not is_repeat:
+        shortlist = Shortlist.of(stored, winners.table.select("id"), within=nearby)
+    altered = winners.join_few(stored.where(nearby), "inner", shortlist).where(supersedes())
     pending = Lookup(altered.select("id", "change", FILE), ["id"])
     # One row per file to be replaced, however many changes there are.
     files = [file for (file,) in pending.table.select(FILE).distinct().collect()]
     if files:
-        rows = _applied(lake.read_files(CORRECTED_CLAIMS, files), pending)
+        in_files = shortlist.where(F.col(FILE).isin(files)) if shortlist else None
+        rows = _applied(lake.read_files(CORRECTED_CLAIMS, files), pending, in_files)
         lake.replace_files(CORRECTED_CLAIMS, rows, files, rows_per_file=rows_per_file)
     return len(files)
 
 
-def log_changes(lake: Lake, changes: DataFrame) -> int:
-    """Append the changes that the log lacks, looking only at its stretches with their numbers."""
-    logged = lake.read(RAW_CHANGES).where(IdRanges(changes, "change_id").cover("change_id"))
+def log_changes(lake: Lake, changes: DataFrame, span: Span | None = None) -> int:
+    """Append the changes that the log lacks, looking only at its stretches with their numbers.
+
+    Giving the ``span`` of those numbers saves a pass over the changes.
+    """
+    nearby = IdRanges(changes, "change_id", span=span).cover("change_id")
+    logged = lake.read(RAW_CHANGES).where(nearby)
     unseen = changes.dropDuplicates(["change_id"]).join(logged, "change_id", "anti")
     return lake.append(RAW_CHANGES, unseen)
 
@@ -133,9 +147,13 @@ def corrected_rows(lake: Lake) -> DataFrame:
     )
 
 
-def _applied(rows: DataFrame, winners: Lookup) -> DataFrame:
+def _is_valid() -> Column:
+    return F.col("op").isin(UPDATE, DELETE)
+
+
+def _applied(rows: DataFrame, winners: Lookup, shortlist: Shortlist | None = None) -> DataFrame:
     changed = {
         name: F.when(supersedes(), F.col("change")[name]).otherwise(F.col(name))
         for name in (*CHANGE_ORDER, "is_deleted", *AMOUNTS)
     }
-    return winners.join_few(rows, "left").withColumns(changed).select(rows.columns)
+    return winners.join_few(rows, "left", shortlist).withColumns(changed).select(rows.columns)

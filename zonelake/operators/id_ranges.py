@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 
 MAX_RANGES = 16
 
+Span = tuple[int | None, int | None]
+
+
+def span_of(ids: str | Column) -> Column:
+    """An aggregate: the smallest and the largest id, both null if there is none."""
+    return F.struct(F.min(ids), F.max(ids))
+
 
 class IdRanges:
     """A few ranges that cover the bigint column ``name`` of ``ids``, leaving out the wide gaps.
 
-    With ``until``, each row stands for all ids up to that column's. ``ids`` are read twice.
+    With ``until``, each row stands for all ids up to that column's. ``ids`` are read twice, or
+    once if an earlier pass has already measured their ``span`` with :func:`span_of`.
     """
 
-    def __init__(self, ids: DataFrame, name: str, until: str | None = None):
+    def __init__(
+        self, ids: DataFrame, name: str, until: str | None = None, *, span: Span | None = None
+    ):
         ends = F.min(name), F.max(until or name)
-        low, high = ids.agg(*ends).first()
+        low, high = span or ids.agg(*ends).first()
         self.ranges: list[tuple[int, int]] = []
         if low is None:
             return

@@ -1,18 +1,21 @@
 """Keeping the rows that cannot match out of a shuffle."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions import row_count
-from zonelake.workspace import measured, save
+from zonelake.workspace import checkpoint, measured, save
 
 MAX_WORDS = 1 << 21
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
 
+_PASSED = "_passed"
+
 
 class KeyFilter:
     """A Bloom filter over the rows of ``keys``, built by aggregation and applied by a join.
@@ -53,3 +56,30 @@ class KeyFilter:
         bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
         word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % self._n_words
         return word, reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """The rows that passed a :class:`KeyFilter`, stored so that several joins share one search."""
+
+    likely: DataFrame
+    key_filter: KeyFilter
+    within: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: DataFrame, within: Column) -> "Shortlist":
+        """Search ``rows`` for ``keys``. Every row that has one of them must satisfy ``within``."""
+        key_filter = KeyFilter(keys)
+        likely, _ = key_filter.split(rows.where(within), keys.columns)
+        return cls(checkpoint(likely), key_filter, within)
+
+    def where(self, condition: Column) -> "Shortlist":
+        """The shortlist of just those searched rows that satisfy ``condition``."""
+        return replace(self, likely=self.likely.where(condition))
+
+    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """:meth:`KeyFilter.split` for the searched ``rows``, which are read only for the others."""
+        # A row outside the search is not on the list, even if it passes the filter by chance.
+        is_listed = F.col(_PASSED) & F.coalesce(self.within, F.lit(False))
+        others = self.key_filter.mark(rows, key, _PASSED).where(~is_listed)
+        return self.likely.select(rows.columns), others.drop(_PASSED)

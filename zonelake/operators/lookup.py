@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelake.operators.hot_keys import HITS, find_hot_keys
-from zonelake.operators.key_filter import KeyFilter
+from zonelake.operators.key_filter import KeyFilter, Shortlist
 from zonelake.workspace import checkpoint, measured
 
 _SALT = "_salt"
@@ -59,14 +59,16 @@ class Lookup:
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return self._join(spread, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
-    def join_few(self, rows: DataFrame, how: str) -> DataFrame:
+    def join_few(self, rows: DataFrame, how: str, shortlist: Shortlist | None = None) -> DataFrame:
         """:meth:`join` for wide rows, each with a key of its own, of which only a few match.
 
         If the table is too large to broadcast, a filter keeps nearly all others out of the shuffle.
+        A ``shortlist`` of these rows, made for at least the table's keys, saves a scan of them.
         """
         if self.is_small:
             return self.join(rows, how)
-        likely, others = KeyFilter(self.table.select(self._keys)).split(rows, self._keys)
+        sieve = shortlist or KeyFilter(self.table.select(self._keys))
+        likely, others = sieve.split(rows, self._keys)
         joined = self.join(likely, how, identity=self._keys)
         if how in ("inner", "semi"):
             return joined
