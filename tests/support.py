@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from zonelake import tables
@@ -121,6 +122,17 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them all jobs together have read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def seen():
+        n_read.add(1)
+        return True
+
+    return rows.where(F.udf(seen, "boolean", useArrow=False).asNondeterministic()()), n_read
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -1,4 +1,18 @@
-from tests.support import assert_matches_sql, bag, claim, drug, frame, prescriber
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    bag,
+    claim,
+    column,
+    counting_reads,
+    drug,
+    frame,
+    prescriber,
+    settings,
+)
 from zonelake.analytics import sql, star
 from zonelake.analytics.queries import claims_star_schema
 from zonelake.tables import PRODUCT, RAW_CLAIMS, RAW_DRUG, RAW_PRESCRIBER
@@ -29,3 +43,29 @@ def test_keys_stay_new_ones_are_higher_and_a_repeated_batch_adds_nothing(spark,
             (10, 2, 1, None, None),
         ]
     )
+
+
+def extend(lake, batch):
+    drugs = frame(lake.spark, RAW_DRUG, [drug(1)])
+    return star.extend_star(lake, batch, drugs, frame(lake.spark, RAW_PRESCRIBER, [prescriber(1)]))
+
+
+def test_a_first_batch_is_read_twice_and_its_hot_prescriber_is_spread(spark, lake):
+    rows = [claim(id, prscrbr_npi=0 if id % 4 else id) for id in range(2000)]
+    batch, n_read = counting_reads(frame(spark, RAW_CLAIMS, rows))
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert extend(lake, batch) == len(rows)
+    by_task = lake.read(star.CLAIM_FACTS).groupBy(F.input_file_name()).count()
+    assert max(column(by_task, "count")) < len(rows) / 3
+    assert n_read.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_null_members_repeated_ids_and_an_empty_batch(spark, lake, joins):
+    nameless = {"brnd_name": None, "gnrc_name": None, "prscrbr_npi": None}
+    first = [claim(1), claim(1), claim(None, **nameless), claim(2, prscrbr_type=None)]
+    with settings(spark, joins):
+        batches = (frame(spark, RAW_CLAIMS, rows) for rows in (first, [], first))
+        assert [extend(lake, batch) for batch in batches] == [3, 0, 1]
+        facts = star.described_facts(lake).select("id", "product_key", "prescriber_key", "presc_id")
+        assert bag(facts) == bag(2 * [(1, 2, 2, 1), (None, 1, 1, None)])

claims_star_schema: count members once and reuse the counts

Symptom: Adding a batch to the star read its claims up to 14 times, and describing the facts read them five times.
Evidence: 3 M claims took 91.9 M rows read; to find hot keys, each dimension join counted and sampled its input, running every earlier join twice more.
Fix: One grouped scan counts the members of both dimensions, and new members, hot keys and id bounds all come from it; a first load does not search for stored ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 968 s, shuffle 3.00 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 2.93 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 5836 -> 3296 s, shuffle 28.78 -> 23.86 GB, spill 0.03 -> 0.00 GB, read 42.68 -> 17.68 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 739 -> 403 MB; with hot keys, at 1 GB of input CPU 1508 -> 879 s, shuffle 3.64 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 2.92 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.concurrency import side_by_side
+from zonelake.operators.hot_keys import KeyCounts
 from zonelake.operators.id_ranges import IdRanges
 from zonelake.operators.lookup import Lookup, join_null_safe
 from zonelake.operators.ordered import numbered
@@ -53,37 +54,48 @@ def extend_star(
 ) -> int:
     """Add the members and facts of a batch of claims that are not stored yet; return the facts.
 
-    A new member is described by its latest listing, or by nulls if it has none.
+    A new member is described by its latest listing, or by nulls if it has none. One scan of the
+    batch gives the members of both dimensions, the hot ones among them, and the span of its ids.
     """
     claims, listings = clean_claims(raw_claims, "id"), current_prescribers(raw_prescriber)
+    ends = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    counts = KeyCounts(claims, [PRODUCT, ["presc_id"]], *ends)
     products, prescribers = side_by_side(
         lake.spark,
-        partial(_keys, lake, PRODUCTS, PRODUCT, claims, clean_drugs(raw_drug)),
-        partial(_keys, lake, PRESCRIBERS, ["presc_id"], claims, listings),
+        partial(_keys, lake, PRODUCTS, PRODUCT, counts.by(PRODUCT), clean_drugs(raw_drug)),
+        partial(_keys, lake, PRESCRIBERS, ["presc_id"], counts.by(["presc_id"]), listings),
     )
-    stored = lake.read(CLAIM_FACTS).where(IdRanges(claims, "id").cover("id"))
-    facts = Lookup(stored.select("id"), ["id"]).join_few(claims, "anti")
+    facts, stored = claims, lake.read(CLAIM_FACTS).select("id")
+    if not stored.isEmpty():
+        span = counts.by(PRODUCT).agg(F.min("first_id"), F.max("last_id")).first()
+        nearby = IdRanges(claims, "id", span=span).cover("id")
+        facts = Lookup(stored.where(nearby), ["id"]).join_few(claims, "anti")
     for dimension in (products, prescribers):
-        facts = dimension.join(facts, "inner", identity=["id"])
+        facts = dimension.join(facts, "inner", identity=["id"], counts=counts)
     return lake.append(CLAIM_FACTS, facts.select(CLAIM_FACTS.columns))
 
 
 def described_facts(lake: Lake) -> DataFrame:
     """Every stored fact with the columns of its product and its prescriber."""
     facts, descriptions = lake.read(CLAIM_FACTS), []
+    counts = KeyCounts(facts, [PRODUCTS.key, PRESCRIBERS.key])
     for dimension in (PRODUCTS, PRESCRIBERS):
-        facts = Lookup(lake.read(dimension), dimension.key).join(facts, "inner", identity=["id"])
+        members = Lookup(lake.read(dimension), dimension.key)
+        facts = members.join(facts, "inner", identity=["id"], counts=counts)
         descriptions += dimension.columns[1:]
     return facts.select(*CLAIM_FACTS.columns[:3], *descriptions, *CLAIM_FACTS.columns[3:])
 
 
 def _keys(
-    lake: Lake, dimension: Table, member: Sequence[str], claims: DataFrame, listings: DataFrame
+    lake: Lake, dimension: Table, member: Sequence[str], claimed: DataFrame, listings: DataFrame
 ) -> Lookup:
-    """Number the claims' new members above the stored ones, store them, and look up any member."""
+    """Number the new members above the stored ones, store them, and look up any member.
+
+    ``claimed`` has one row for each member of the batch.
+    """
     (key,), stored = dimension.key, lake.read(dimension)
     last_key = stored.agg(F.zeroifnull(F.max(key))).first()[0]
-    new = save(join_null_safe(claims.select(*member).distinct(), stored, member, "anti"))
+    new = save(join_null_safe(claimed.select(*member), stored, member, "anti"))
     keyed = numbered(new, member, key).withColumn(key, F.col(key) + last_key + 1)
     lake.append(dimension, keyed.join(listings, list(member), "left").select(dimension.columns))
     return Lookup(lake.read(dimension).select(key, *member), member, null_safe=True)

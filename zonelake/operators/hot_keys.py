@@ -1,10 +1,11 @@
 """Finding the keys that are too large for one task.
 
-They are estimated from a small sample. The estimate only decides how work is spread: operators
-return the same rows whichever keys are taken for hot.
+They are estimated from a small sample, unless they have been counted. That only decides how work
+is spread: operators return the same rows whichever keys are taken for hot.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ MAX_SAMPLES = 100_000
 # A key is hot from about a quarter of one task's fair share of the rows.
 MIN_HITS = SAMPLES_PER_TASK // 4
 
+_N_ROWS = "_n_rows"
+_KEY_SET = "_key_set"
+
 
 class HotKeys(NamedTuple):
     """One row per hot key, made from at most ``MAX_SAMPLES`` rows and so safe to broadcast."""
@@ -28,6 +32,29 @@ class HotKeys(NamedTuple):
     most_hits: int
 
 
+class KeyCounts:
+    """The number of ``rows``, and other ``figures``, by each of several sets of key columns.
+
+    One scan counts all the sets, when the first is asked for.
+    """
+
+    def __init__(self, rows: DataFrame, key_sets: Sequence[Sequence[str]], *figures: Column):
+        self._columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
+        self._counts = rows.groupingSets(key_sets, *self._columns).agg(
+            F.grouping_id().alias(_KEY_SET), row_count().alias(_N_ROWS), *figures
+        )
+
+    def by(self, keys: Sequence[str]) -> DataFrame:
+        """One row per value of ``keys``, which must be one of the sets. Null is a value."""
+        # A grouping id has a bit for each column that its set leaves out, the last one lowest.
+        bits = (1 << at for at, name in enumerate(reversed(self._columns)) if name not in keys)
+        return self._stored.where(F.col(_KEY_SET) == sum(bits))
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return checkpoint(self._counts)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is meant to keep busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,22 +62,28 @@ def task_count(spark: SparkSession) -> int:
 
 
 def find_hot_keys(
-    frame: DataFrame, keys: Sequence[str], identity: Sequence[str], *summaries: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    *summaries: Column,
+    counts: KeyCounts | None = None,
 ) -> HotKeys | None:
     """The hot keys with their number of sampled rows and ``summaries`` of those; None without any.
 
     Rows are sampled by a hash of the ``identity`` columns, which should tell them apart. The result
     is stored, so all who use it, retried tasks included, agree on it.
+
+    Given ``counts`` of its keys, the frame is not read, and there are no summaries.
     """
     wanted = min(SAMPLES_PER_TASK * task_count(frame.sparkSession), MAX_SAMPLES // 2)
-    stride = frame.count() // wanted + 1
-    drawn = F.pmod(F.xxhash64(*identity, F.lit("sample")), F.lit(stride)) == 0
-    hot = (
-        frame.where(drawn)
-        .limit(MAX_SAMPLES)
-        .groupBy(*keys)
-        .agg(row_count().alias(HITS), *summaries)
-        .where(F.col(HITS) >= MIN_HITS)
-    )
-    table, most_hits = measured(checkpoint, hot, F.max(HITS))
+    if counts is None:
+        stride = frame.count() // wanted + 1
+        drawn = F.pmod(F.xxhash64(*identity, F.lit("sample")), F.lit(stride)) == 0
+        sample = frame.where(drawn).limit(MAX_SAMPLES)
+        hits = sample.groupBy(*keys).agg(row_count().alias(HITS), *summaries)
+    else:
+        counted = counts.by(keys)
+        stride = counted.agg(F.zeroifnull(F.sum(_N_ROWS))).first()[0] // wanted + 1
+        hits = counted.select(*keys, F.ceil(F.col(_N_ROWS) / stride).alias(HITS))
+    table, most_hits = measured(checkpoint, hits.where(F.col(HITS) >= MIN_HITS), F.max(HITS))
     return HotKeys(table, most_hits) if most_hits else None

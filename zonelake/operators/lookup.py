@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonelake.operators.hot_keys import HITS, find_hot_keys
+from zonelake.operators.hot_keys import HITS, KeyCounts, find_hot_keys
 from zonelake.operators.key_filter import KeyFilter, Shortlist
 from zonelake.workspace import checkpoint, measured
 
@@ -32,20 +32,26 @@ class Lookup:
         self._null_safe = null_safe
 
     def join(
-        self, rows: DataFrame, how: str = "left", identity: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        identity: Sequence[str] | None = None,
+        counts: KeyCounts | None = None,
     ) -> DataFrame:
         """A left, inner, semi or anti join of ``rows`` with the table on its keys.
 
         ``identity`` names columns that tell the rows apart; all columns by default. Unless those
         are the keys, so that none can be hot, joining a large table first counts and samples
-        ``rows``. Store them beforehand if they are costly to compute.
+        ``rows``. Store them beforehand if they are costly to compute, or give ``counts`` of the
+        keys in them or in the rows that they were chosen from.
         """
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         keys, identity = self._keys, identity or rows.columns
         if self.is_small:
             return self._join(rows, F.broadcast(self.table), keys, how)
-        hot = None if set(identity) <= set(keys) else find_hot_keys(rows, keys, identity)
+        is_unique = set(identity) <= set(keys)
+        hot = None if is_unique else find_hot_keys(rows, keys, identity, counts=counts)
         if hot is None:
             return self._join(rows, self.table.hint("merge"), keys, how)
 
