@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import settings
+from tests.support import bag, counting_reads, frame, settings
 from zonelake.sources.upkeep import resize_day
 from zonelake.tables import BIGINT, RAW, Table, schema_of
 
@@ -68,3 +68,33 @@ def test_a_small_day_is_regrouped_into_ranges_of_its_key(spark, lake):
     store_scrambled(spark, lake, 360, files=12)
     assert resize_day(lake, NUMBERS, DAY, FILES)
     assert sum(map(sorted, ids_by_file(lake)), []) == list(range(360))
+
+
+def rows_read_by_resizing(lake, monkeypatch, **options):
+    rows, n_read = counting_reads(lake.read_day(NUMBERS, DAY))
+    monkeypatch.setattr(lake, "read_day", lambda *_: rows)
+    assert resize_day(lake, NUMBERS, DAY, FILES, **options)
+    assert len(ids_by_file(lake)) == FILES
+    return n_read.value
+
+
+def test_a_day_of_too_few_pieces_is_read_only_to_cut_and_fill_its_ranges(spark, lake, monkeypatch):
+    store_scrambled(spark, lake, 80, files=1)
+    assert rows_read_by_resizing(lake, monkeypatch) == 2 * 80
+    assert sum(map(sorted, ids_by_file(lake)), []) == list(range(80))
+
+
+def test_a_large_day_of_known_size_is_read_once(spark, lake, monkeypatch):
+    store_scrambled(spark, lake, 1200, files=12)
+    assert rows_read_by_resizing(lake, monkeypatch, n_rows=1200) == 1200
+
+
+@pytest.mark.parametrize("files_before", [1, 12])
+def test_null_and_repeated_keys_stay_and_an_empty_day_is_left_alone(spark, lake, files_before):
+    rows = frame(spark, NUMBERS, [{"id": id} for id in 20 * [None, 1, 1]])
+    lake.replace_day(NUMBERS, rows.limit(0), DAY)
+    assert not resize_day(lake, NUMBERS, DAY, FILES)
+    lake.replace_day(NUMBERS, rows.repartition(files_before), DAY)
+    assert resize_day(lake, NUMBERS, DAY, FILES)
+    assert len(ids_by_file(lake)) == FILES
+    assert bag(lake.read_day(NUMBERS, DAY)) == bag(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import row_count, stamp
 from zonelake.sources.lake import ROW_GROUP_ROWS, Lake
-from zonelake.sources.layout import is_scattered_by_day, sortable_ranges
+from zonelake.sources.layout import is_scattered_by_day, piece_count, sortable_ranges
 from zonelake.tables import DATE_COLUMNS, Table
 
 
@@ -25,7 +25,7 @@ def store_by_insertion_day(lake: Lake, table: Table, rows: DataFrame) -> int:
     return lake.replace_days(table, dated, regroup=is_scattered_by_day(dated))
 
 
-def resize_day(lake: Lake, table: Table, day: date, files: int) -> bool:
+def resize_day(lake: Lake, table: Table, day: date, files: int, n_rows: int | None = None) -> bool:
     """Merge or split a day into ``files`` files, unless it has that many or none.
 
     The old files stay in place until the new ones are complete. Returns whether it rewrote the day.
@@ -33,12 +33,18 @@ def resize_day(lake: Lake, table: Table, day: date, files: int) -> bool:
     A small day is shuffled into ranges of its key. Beyond a row group per file, each task copies
     its share straight from the old files, which take a fraction of the bytes of shuffled rows. Such
     a day is shuffled only if it has too few pieces with rows to fill every file.
+
+    The rows are counted only to choose between these two ways. A caller that has just written the
+    day can give the ``n_rows`` that its write returned instead. Both ways keep every stored row.
     """
     if lake.data_files(table, day).count() in (0, files):
         return False
     rows = lake.read_day(table, day)
-    is_small = rows.count() <= files * ROW_GROUP_ROWS
-    lake.replace_day(table, rows, day, files=files, regroup=is_small)
+    if piece_count(rows) < files:
+        regroup = True
+    else:
+        regroup = (rows.count() if n_rows is None else n_rows) <= files * ROW_GROUP_ROWS
+    lake.replace_day(table, rows, day, files=files, regroup=regroup)
     return True
 
 
